@@ -25,7 +25,7 @@ def _parse(text: str) -> dict[str, str]:
                  THEN CAST(split(substring_index(_address, ':', -1), r'\.') AS array<int>) END""",
         "_hex": """
             lower(CASE WHEN _octets IS NOT NULL
-                       THEN concat(regexp_extract(_address, '^(.*:)'),
+                       THEN concat(regexp_extract(_address, '(?s)^(.*:)'),
                                    hex(_octets[0] * 256 + _octets[1]), ':',
                                    hex(_octets[2] * 256 + _octets[3]))
                        WHEN contains(_address, ':') THEN _address END)""",

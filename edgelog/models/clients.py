@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.clock import as_utc
 from edgelog.functions.http import share
+from edgelog.models.linear import fit_linear
 from edgelog.operators.joins import Lookup
 from edgelog.site import NOT_FOUND
 from edgelog.storage.parallel import run_together
@@ -64,20 +65,12 @@ def classify_scanners(star: Star, cutoff: datetime) -> DataFrame:
         # Without examples of both kinds there is nothing to learn.
         score = F.lit(seen["scanner_share"] or 0.0)
     else:
-        score = _fit_probability(clients.where(known), list(features), "is_scanner")
+        regression = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-4)
+        odds = fit_linear(regression, clients.where(known), list(features), "double(is_scanner)")
+        score = 1 / (1 + F.exp(-odds))
     return clients.where(~known).select("client_ip", "is_scanner", score.alias("score"))
 
 
-def _fit_probability(examples: DataFrame, features: list[str], label: str) -> Column:
-    """Fit a logistic regression and return it as a plain expression over the feature columns."""
-    vectors = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({label}) AS label")
-    )
-    model = LogisticRegression(maxIter=20, regParam=0.01, tol=1e-4).fit(vectors)
-    terms = [f"{name} * {weight}D" for name, weight in zip(features, model.coefficients)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
-
-
 def cluster_clients(star: Star, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Each client's habits and its k-means ``cluster``, the best of several random starts."""
     habits = _habits()

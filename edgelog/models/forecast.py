@@ -3,12 +3,12 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgelog.functions.clock import HOUR, as_utc
+from edgelog.models.linear import fit_linear
 from edgelog.storage.scratch import Scratch
 from edgelog.warehouse.star import Star
 
@@ -18,11 +18,7 @@ HALF_LIFE_WEEKS = 8
 
 
 def forecast_hourly_traffic(star: Star, cutoff: datetime, hours: int = WEEK_HOURS) -> DataFrame:
-    """Forecast the hours from ``cutoff`` on from the hours before it, next to their actual counts.
-
-    Counts call for a Poisson regression, in which the time of day, the weekday and the trend
-    multiply. Recent weeks weigh more, and dates without any request count as missing logs.
-    """
+    """Forecast the hours from ``cutoff`` on from those before it, next to their actual counts."""
     spark = star.facts.sparkSession
     first_hour = int(as_utc(cutoff).timestamp()) // HOUR
     hour = F.expr(f"floor(unix_seconds(time) / {HOUR}) AS hour")
@@ -30,34 +26,39 @@ def forecast_hourly_traffic(star: Star, cutoff: datetime, hours: int = WEEK_HOUR
         star.clean(star.facts.where("time IS NOT NULL")).groupBy(hour).count(),
         history=F.count_if(F.col("hour") < first_hour),
     )
-
-    def examples(calendar: DataFrame) -> DataFrame:
-        counted = calendar.join(counts, "hour", "left").fillna(0)
-        return counted.withColumn("features", _features(first_hour))
-
-    ahead = examples(spark.range(first_hour, first_hour + hours, numPartitions=1).toDF("hour"))
-    if seen["history"]:
-        midnights = counts.selectExpr("hour - pmod(hour, 24) AS midnight").distinct()
-        past = midnights.selectExpr("explode(sequence(midnight, midnight + 23)) AS hour")
-        weight = F.expr(f"pow(2, (hour - {first_hour}) / {WEEK_HOURS * HALF_LIFE_WEEKS})")
-        past = examples(past.where(F.col("hour") < first_hour)).withColumn("weight", weight)
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="count", weightCol="weight", regParam=1e-4, tol=1e-3
-        )
-        ahead = regression.fit(past).transform(ahead)
-    else:
-        ahead = ahead.withColumn("prediction", F.lit(0.0))
-    return ahead.selectExpr(
-        f"timestamp_seconds(hour * {HOUR}) AS hour_start", "count AS actual", "prediction AS forecast"
+    forecast = _fit(counts, first_hour) if seen["history"] else F.lit(0.0)
+    ahead = spark.range(first_hour, first_hour + hours, numPartitions=1).toDF("hour")
+    return ahead.join(counts, "hour", "left").select(
+        F.expr(f"timestamp_seconds(hour * {HOUR}) AS hour_start"),
+        F.expr("coalesce(count, 0) AS actual"),
+        forecast.alias("forecast"),
     )
 
 
-def _features(first_hour: int) -> Column:
-    trend = f"(hour - {first_hour}) / {WEEK_HOURS}"
+def _fit(counts: DataFrame, first_hour: int) -> Column:
+    """Regress the square root of past counts, which evens out their noise and tames spikes.
+
+    Recent weeks weigh more. An hour without requests counts as 0, but a whole date without any
+    is taken for missing logs and left out.
+    """
+    past = (
+        counts.selectExpr("hour - pmod(hour, 24) AS midnight")
+        .distinct()
+        .selectExpr("explode(sequence(midnight, midnight + 23)) AS hour")
+        .where(F.col("hour") < first_hour)
+        .join(counts, "hour", "left")
+    )
+    weeks = f"(hour - {first_hour}) / {WEEK_HOURS}"
     weekdays = [f"double(pmod(floor(hour / 24), 7) = {day})" for day in range(1, 7)]
     waves = [
         f"{wave}(pmod(hour, 24) * {2 * math.pi * harmonic / 24}D)"
         for harmonic in range(1, DAILY_HARMONICS + 1)
         for wave in ("sin", "cos")
     ]
-    return array_to_vector(F.expr(f"array({', '.join([trend, *weekdays, *waves])})"))
+    root = fit_linear(
+        LinearRegression(solver="normal", weightCol="weight", regParam=1e-3),
+        past.withColumn("weight", F.expr(f"pow(2, {weeks} / {HALF_LIFE_WEEKS})")),
+        features=[weeks, *weekdays, *waves],
+        label="sqrt(coalesce(count, 0))",
+    )
+    return F.pow(F.greatest(root, F.lit(0.0)), 2)

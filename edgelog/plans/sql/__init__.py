@@ -12,13 +12,16 @@ _INCLUDE = re.compile(r"\{\{ (\w+) \}\}")
 
 
 def statements() -> dict[str, str]:
-    """Each statement by name, with every ``{{ name }}`` replaced by that shared subquery."""
-    return {path.stem: _expand(path) for path in sorted(_FOLDER.glob("*.sql"))}
+    """Each plan's statement, by the plan's name."""
+    return {path.stem: expand(path.read_text()) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _expand(path: Path) -> str:
+def expand(statement: str) -> str:
+    """Replace every ``{{ name }}`` by the shared subquery or the statement of that name."""
+
     def subquery(match: re.Match) -> str:
         shared = _FOLDER / "shared" / f"{match[1]}.sql"
-        return f"({_expand(shared if shared.exists() else _FOLDER / shared.name)})"
+        path = shared if shared.exists() else _FOLDER / shared.name
+        return f"({expand(path.read_text())})"
 
-    return _INCLUDE.sub(subquery, path.read_text())
+    return _INCLUDE.sub(subquery, statement)

@@ -32,6 +32,13 @@ class Report:
         """The name of the report and of its table."""
         return self.build.__name__
 
+    def in_reading_order(self, summary: TableSet) -> DataFrame:
+        """The saved report by rank, the latest date first."""
+        rows = summary.read(self.name)
+        order = {"date": F.desc("date"), "rank": F.asc("rank")}
+        present = [direction for column, direction in order.items() if column in rows.columns]
+        return rows.orderBy(*present) if present else rows
+
 
 REPORTS = (
     Report(weekly.non_404_traffic, "non_404_traffic bigint", row_no="1", count="non_404_traffic"),

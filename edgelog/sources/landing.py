@@ -9,7 +9,9 @@ when an object is unpacked, so objects that were loaded before cost nothing but
 """
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from edgelog.schema import SCHEMAS
+from edgelog.storage.files import Folder
 
 LISTING = "object_name string, delivered_at timestamp, landing string"
 _LISTING_BATCH_ROWS = 10_000
@@ -33,7 +36,7 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
             for folder in batch["landing"].to_pylist():
                 yield from _listing(folder)
 
-    folders = spark.range(1, numPartitions=1).select(F.lit(landing).alias("landing"))
+    folders = spark.range(1, numPartitions=1).select(F.lit(_uri(spark, landing)).alias("landing"))
     return folders.mapInArrow(list_folders, LISTING)
 
 
@@ -44,11 +47,21 @@ def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
     no high-water mark; its consumer knows which names it has handled.
     """
     spark.dataSource.register(_LandingSource)
-    return spark.readStream.format(_LandingSource.name()).option("landing", landing).load()
+    return spark.readStream.format(_LandingSource.name()).load(landing=_uri(spark, landing))
+
+
+def locate(landing: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a landing folder, and the folder's path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(landing, safe="/:@")))
+
+
+def _uri(spark: SparkSession, landing: str) -> str:
+    """The folder that Spark would take a path to mean, so that all executors agree on it."""
+    return Folder(spark, landing).path
 
 
 def _files(landing: str) -> list[fs.FileInfo]:
-    filesystem, folder = fs.FileSystem.from_uri(landing)
+    filesystem, folder = locate(landing)
     return [entry for entry in filesystem.get_file_info(fs.FileSelector(folder)) if entry.is_file]
 
 

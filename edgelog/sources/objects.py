@@ -19,12 +19,12 @@ from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edgelog.operators.joins import spread
+from edgelog.sources.landing import locate
 
 BLOCK_CHARS = 2**20
 LINE_END = re.compile(r"\n")
@@ -100,10 +100,10 @@ def _map_objects(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        locate = cache(fs.FileSystem.from_uri)
+        connect = cache(locate)
         rows, size = [], 0
         for source in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for values in describe(partial(_open, source, locate)):
+            for values in describe(partial(_open, source, connect)):
                 rows.append((source["object_name"], source["delivered_at"], *values))
                 size += sum(len(value) for value in rows[-1] if isinstance(value, str))
                 if size >= _BATCH_CHARS:
@@ -117,10 +117,10 @@ def _map_objects(
     return objects.mapInArrow(run, schema)
 
 
-def _open(source: dict, locate: Callable) -> BinaryIO:
+def _open(source: dict, connect: Callable) -> BinaryIO:
     if "content" in source:
         return io.BytesIO(source["content"])
-    filesystem, folder = locate(source["landing"])
+    filesystem, folder = connect(source["landing"])
     return filesystem.open_input_stream(f"{folder}/{source['object_name']}", compression=None)
 
 
