@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgelog.functions.clock import as_utc
 from edgelog.functions.text import ascii_lower
-from edgelog.operators.joins import Lookup, lookup
+from edgelog.operators.joins import Lookup
 from edgelog.operators.ranking import number_rows, top_per_group
 from edgelog.reports.views import WEEK, started_between
 from edgelog.site import NOT_FOUND
@@ -60,26 +60,20 @@ def related_articles(
 
 def broken_links(star: Star) -> DataFrame:
     """Each referer and path that ended in a 404, and when that path was last served."""
+    served = star.facts.where("status = 200").groupBy("path_id").agg(F.max("time").alias("time"))
+    last_served = F.max("time").over(Window.partitionBy("url_path")).alias("last_served")
+    paths = star.paths.join(served, "path_id", "left").select("path_id", "url_path", last_served)
     followed = star.join(
         star.facts.where(F.col("status") == NOT_FOUND),
         Lookup(star.referers.where("referer != ''"), "referer_id", "inner"),
-        Lookup(star.paths, "path_id", "inner"),
+        Lookup(materialize(paths), "path_id", "inner"),
     )
-    links = followed.groupBy("referer", "url_path").agg(
+    return followed.groupBy("referer", "url_path").agg(
         F.count("*").alias("requests"),
         F.count_distinct("client_ip").alias("clients"),
         F.max("time").alias("last_seen"),
-    )
-    served = materialize(
-        star.facts.where("status = 200")
-        .groupBy("path_id")
-        .agg(F.max("time").alias("time"))
-        .join(star.paths, "path_id")
-        .groupBy("url_path")
-        .agg(F.max("time").alias("last_served"))
-    )
-    return lookup(links, Lookup(served, "url_path"), spread_by=["referer"]).select(
-        *links.columns, star.site.is_own().alias("internal"), "last_served"
+        star.site.is_own().alias("internal"),
+        F.max("last_served").alias("last_served"),
     )
 
 

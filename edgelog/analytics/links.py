@@ -18,14 +18,12 @@ def followed_links(star: Star) -> DataFrame:
     sources = star.referers.where(F.col("referer").startswith(f"{origin}/") & is_page("referer"))
     sources = sources.selectExpr("referer_id", f"substring(referer, {len(origin) + 1}) AS src")
     targets = star.paths.where(is_page()).withColumnRenamed("url_path", "dst")
-    by_id = star.facts.where("status IN (200, 304)").groupBy("referer_id", "path_id").count()
-    clicks = lookup(
-        by_id,
+    clicks = star.join(
+        star.facts.where("status IN (200, 304)"),
         Lookup(sources, "referer_id", "inner"),
         Lookup(targets, "path_id", "inner"),
-        spread_by=["referer_id", "path_id"],
     )
-    links = clicks.where("src != dst").groupBy("src", "dst").agg(F.sum("count").alias("weight"))
+    links = clicks.where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
     return materialize(links)
 
 

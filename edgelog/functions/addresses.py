@@ -77,9 +77,9 @@ def with_subnet(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def by_family(address: str) -> list[str]:
+def by_family(address: str) -> tuple[str, str]:
     """SQL that puts a canonical address in one of the columns ``ipv4`` and ``ipv6``."""
-    return [
+    return (
         f"IF(contains({address}, ':'), NULL, {address}) AS ipv4",
         f"IF(contains({address}, ':'), {address}, NULL) AS ipv6",
-    ]
+    )

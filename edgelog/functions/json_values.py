@@ -1,10 +1,16 @@
-"""Strict JSON on top of Spark's variant type.
+"""Strict JSON.
 
 Spark's JSON readers forgive single quotes, trailing text and mismatched types, all of which
-must reject a log entry. Each function here takes SQL expressions and returns one, so they
-nest freely, also inside lambdas.
+must reject a log entry. ``with_json`` parses a column strictly, and the other functions return
+SQL expressions that read one key of its result.
 """
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from edgelog.functions.steps import derive
+
 MAX_BIGINT = 2**63 - 1
 
 # Inside valid JSON, a closing brace outside a string is followed by a comma or another closing
@@ -15,6 +21,17 @@ _TOP_LEVEL_PIECE = (
     r"\}?"
 )
 
+# A map from each key of the parsed object to the JSON name of its value's type.
+TYPES_BY_KEY = """
+    transform_values(
+        variant_get(json, '$[0]', 'map<string, variant>'),
+        (key, value) -> coalesce(
+            try_element_at(
+                map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
+                    'ARRAY', 'array', 'OBJECT', 'object'),
+                substring_index(schema_of_variant(value), '<', 1)),
+            'number'))"""
+
 
 def split_objects(text: str) -> str:
     """Cut a sequence of JSON objects, which may share or span lines, into an array of texts.
@@ -24,65 +41,68 @@ def split_objects(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_TOP_LEVEL_PIECE}', 0)"
 
 
-def strict_object(text: str, keys: list[str] | None = None) -> str:
-    """Parse a text that is exactly one JSON object with no key twice; anything else gives null.
+def with_json(rows: DataFrame, text: str, keys: Iterable[str] = ()) -> DataFrame:
+    """Add ``json``, which is null unless the column ``text`` is one JSON object with no key twice.
 
-    The result is a struct of variants for ``keys``, null where a key is absent, or a map of all
-    keys if none are given. The parser ignores whatever follows its first value, so the text is
-    parsed inside an array together with its own hash, which must come out as the second element.
+    The variant parser is strict and knows the types, but ignores whatever follows its first value.
+    The text is therefore parsed inside an array together with its own hash, which must come out
+    as the second element. The texts of ``keys`` go to ``fields``; a second, lenient parse gets
+    them faster than reading them from the variant would.
     """
-    shape = "map<string, variant>"
-    if keys is not None:
-        shape = "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
-    return f"""
-        transform(
-            array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))),
-            parsed -> CASE WHEN try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text})
-                           THEN try_variant_get(parsed, '$[0]', '{shape}') END
-        )[0]"""
-
-
-def is_missing(value: str) -> str:
-    """Whether a key is absent or holds JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
-
-
-def json_type(value: str) -> str:
-    """The JSON name of a variant's type."""
-    return f"""
-        CASE substring_index(schema_of_variant({value}), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'VOID' THEN 'null'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE 'number'
-        END"""
-
-
-def as_string(value: str) -> str:
+    steps = {
+        "_hash": f"xxhash64({text})",
+        "_parsed": f"try_parse_json(concat('[', {text}, ',', _hash, ']'))",
+        "json": rf"""
+            CASE WHEN {text} RLIKE r'\A\s*\{{' AND try_variant_get(_parsed, '$[1]', 'bigint') = _hash
+                 THEN _parsed END""",
+    }
+    if schema := ", ".join(f"{key} string" for key in keys):
+        steps["fields"] = f"CASE WHEN json IS NOT NULL THEN from_json({text}, '{schema}') END"
+    return derive(rows, **steps)
+
+
+def _value(key: str) -> str:
+    return f"variant_get(json, '$[0].{key}')"
+
+
+def _is(key: str, kind: str) -> str:
+    return f"schema_of_variant({_value(key)}) = '{kind}'"
+
+
+def is_present(key: str) -> str:
+    """Whether the object has a key, even if its value is null."""
+    return f"({_value(key)} IS NOT NULL)"
+
+
+def is_missing(key: str) -> str:
+    """Whether a key is absent or holds null."""
+    return f"(fields.{key} IS NULL)"
+
+
+def as_string(key: str) -> str:
     """The text of a JSON string, else null."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS string) END"
+    return f"IF({_is(key, 'STRING')}, fields.{key}, NULL)"
 
 
-def as_integer(value: str) -> str:
+def as_integer(key: str) -> str:
     """The value of a 64-bit JSON integer written without fraction or exponent, else null."""
-    return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN CAST({value} AS bigint) END"
+    return f"IF({_is(key, 'BIGINT')}, try_cast(fields.{key} AS bigint), NULL)"
 
 
-def as_number(value: str, largest: int = MAX_BIGINT) -> str:
+def as_number(key: str, largest: int = MAX_BIGINT) -> str:
     """A whole number from 0 to ``largest``, quoted or not, else null."""
-    text = f"CAST({value} AS string)"
-    number = f"try_cast({text} AS bigint)"
+    number = f"try_cast(fields.{key} AS bigint)"
     in_range = "true" if largest == MAX_BIGINT else f"{number} <= {largest}"
-    return rf"""
-        CASE WHEN schema_of_variant({value}) IN ('BIGINT', 'STRING')
-                  AND {text} RLIKE r'\A\+?[0-9]+\z' AND {in_range}
-             THEN {number} END"""
+    return rf"IF(fields.{key} RLIKE r'\A\+?[0-9]+\z' AND {in_range}, {number}, NULL)"
 
 
-def as_flag(value: str) -> str:
+def as_flag(key: str) -> str:
     """A JSON boolean, or the number 0 or 1 quoted or not, else null."""
-    return f"""
-        CASE WHEN schema_of_variant({value}) = 'BOOLEAN' THEN CAST({value} AS boolean)
-             ELSE {as_number(value, largest=1)} = 1 END"""
+    return rf"""
+        CASE WHEN fields.{key} RLIKE r'\A\+?0*[01]\z' THEN endswith(fields.{key}, '1')
+             WHEN {_is(key, 'BOOLEAN')} THEN fields.{key} = 'true' END"""
+
+
+def as_array(key: str, element_type: str) -> str:
+    """A JSON array, else null. Elements that are not of the given type become null."""
+    return f"try_variant_get(json, '$[0].{key}', 'array<{element_type}>')"

@@ -10,4 +10,14 @@ def derive(rows: DataFrame, **steps: str) -> DataFrame:
     step, unlike nesting its expression, keeps Spark from repeating the work at every use.
     """
     added = [f"{expression} AS {name}" for name, expression in steps.items()]
-    return rows.selectExpr("*", *added).drop(*(name for name in steps if name.startswith("_")))
+    intermediate = [name for name in steps if name.startswith("_")]
+    return fence(rows.selectExpr("*", *added).drop(*intermediate))
+
+
+def fence(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator that ends the calculation so far.
+
+    Without it Spark pushes later filters down by inlining every step into them, and fuses long
+    calculations into one generated method that is too large for the JVM to compile.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.json_values import split_objects
 from edgelog.ingest.entry import decode_entries
+from edgelog.operators.joins import spread
 from edgelog.sources.objects import BLOCK_CHARS, ENTRY_END, unpack
 
 LINE_KEY = ["object_name", "line_no"]
@@ -28,7 +29,7 @@ def repaired(line: str = "line") -> Column:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once, however often its file was read. This also spreads a huge file out."""
-    return lines.dropDuplicates(LINE_KEY)
+    return spread(lines, *LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def repair_trailing_commas(lines: DataFrame) -> DataFrame:
@@ -51,8 +52,7 @@ def decode_line_files(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     so_far = Window.partitionBy(*block).orderBy("line_no")
     position = F.when(~is_blank(), F.count_if(~is_blank()).over(so_far) - 1)
     texts = (
-        lines.withColumn("block", F.expr(f"line_no DIV {block_lines}"))
-        .repartition(*block)
+        spread(lines.withColumn("block", F.expr(f"line_no DIV {block_lines}")), *block)
         .dropDuplicates([*block, "line_no"])
         .select(*block, "delivered_at", position.alias("position"), repaired().alias("text"))
     )
@@ -67,8 +67,7 @@ def decode_objects(objects: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFr
     """
     block = ["object_name", "block"]
     texts = (
-        unpack(objects, ENTRY_END, block_chars)
-        .repartition(*block)
+        spread(unpack(objects, ENTRY_END, block_chars), *block)
         .withColumn("readable", F.isnotnull("text"))
         .withColumn("text", F.regexp_replace("text", _TRAILING_COMMA_ON_ANY_LINE, "}"))
         .selectExpr(

@@ -9,7 +9,7 @@ from edgelog.functions.json_values import (
     as_number,
     as_string,
     is_missing,
-    strict_object,
+    with_json,
 )
 from edgelog.functions.steps import derive
 from edgelog.functions.timestamps import with_start_time
@@ -33,32 +33,30 @@ COLUMN_OF_KEY = {
     "reqStartTime": "request_start_time",
 }
 
-# SQL over the parsed object ``fields`` that gives each key's value, or null if it is invalid.
+# SQL over the parsed object that gives each key's value, or null if it is invalid.
 NUMBERS = {
-    "ispID": as_number("fields.ispID", MAX_ASN),
-    "requests": as_number("fields.requests"),
-    "respStatus": as_number("fields.respStatus"),
-    "respTotalBytes": as_number("fields.respTotalBytes"),
-    "timeElapsed": as_number("fields.timeElapsed"),
+    "ispID": as_number("ispID", MAX_ASN),
+    "requests": as_number("requests"),
+    "respStatus": as_number("respStatus"),
+    "respTotalBytes": as_number("respTotalBytes"),
+    "timeElapsed": as_number("timeElapsed"),
 }
-FLAGS = {key: as_flag(f"fields.{key}") for key in ("isIPv6", "isH2")}
+FLAGS = {key: as_flag(key) for key in ("isIPv6", "isH2")}
 STRINGS = {
-    key: as_string(f"fields.{key}")
-    for key in ("countryCode", "urlPath", "httpReferer", "httpUA", "cacheState")
+    key: as_string(key) for key in ("countryCode", "urlPath", "httpReferer", "httpUA", "cacheState")
 }
 
 NOT_JSON = "json"
 
 
 def with_client_address(rows: DataFrame) -> DataFrame:
-    """Add ``address`` from the parsed object ``fields``."""
-    return with_address(rows, as_string("fields.clientIP"))
+    """Add ``address`` from the parsed object."""
+    return with_address(rows, as_string("clientIP"))
 
 
 def with_request_time(rows: DataFrame) -> DataFrame:
-    """Add ``request_start_time`` and ``time_form`` from the parsed object ``fields``."""
-    value = "fields.reqStartTime"
-    return with_start_time(rows, as_string(value), as_integer(value))
+    """Add ``request_start_time`` and ``time_form`` from the parsed object."""
+    return with_start_time(rows, as_string("reqStartTime"), as_integer("reqStartTime"))
 
 
 def decode_entries(rows: DataFrame) -> DataFrame:
@@ -66,17 +64,14 @@ def decode_entries(rows: DataFrame) -> DataFrame:
 
     ``error`` is ``json`` unless the text is exactly one strict JSON object, else the first key
     that is missing or invalid, else null. With an error all 14 columns are null.
-
-    Save the result before filtering on it: Spark would push the filter down and decode twice.
     """
     carried = [column for column in rows.columns if column != "text"]
-    rows = rows.selectExpr(*carried, f"{strict_object('text', list(COLUMN_OF_KEY))} AS fields")
-    rows = with_request_time(with_client_address(rows))
+    rows = with_request_time(with_client_address(with_json(rows, "text", COLUMN_OF_KEY)))
     rows = rows.withColumnRenamed("request_start_time", "time")
 
     values = {**NUMBERS, **FLAGS, **STRINGS, "clientIP": "address", "reqStartTime": "time"}
     faults = {key: f"_{column} IS NULL" for key, column in COLUMN_OF_KEY.items()}
-    faults["countryCode"] += f" AND NOT {is_missing('fields.countryCode')}"
+    faults["countryCode"] += f" AND NOT {is_missing('countryCode')}"
     faults["reqStartTime"] = "time_form IS NULL"
     first_fault = " ".join(f"WHEN {fault} THEN '{key}'" for key, fault in faults.items())
     decoded = derive(

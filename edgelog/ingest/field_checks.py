@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.addresses import by_family
 from edgelog.functions.clock import utc_date
-from edgelog.functions.json_values import is_missing, json_type, strict_object
+from edgelog.functions.json_values import TYPES_BY_KEY, is_missing, with_json
 from edgelog.functions.steps import derive
 from edgelog.ingest.decode import LINE_KEY, distinct_lines, repaired
 from edgelog.ingest.entry import (
@@ -19,22 +19,18 @@ from edgelog.ingest.entry import (
     with_request_time,
 )
 
+_DURATION_SECONDS = "response_duration_us / 1e6"
+
 
-def _json_objects(lines: DataFrame, keys: list[str] | None) -> DataFrame:
-    """The lines that are one JSON object, parsed into ``fields``."""
+def _json_objects(lines: DataFrame, keys: list[str]) -> DataFrame:
     texts = distinct_lines(lines).withColumn("text", repaired())
-    # A filter cannot move below the generator that makes its column, so lines are parsed once.
-    fields = f"explode(array({strict_object('text', keys)})) AS fields"
-    return texts.selectExpr(*LINE_KEY, "delivered_at", fields).where("fields IS NOT NULL")
+    return with_json(texts, "text", keys).where("json IS NOT NULL")
 
 
 def _typed(lines: DataFrame, values: dict[str, str], **more: str) -> DataFrame:
     columns = {COLUMN_OF_KEY[key]: value for key, value in values.items()}
     typed = derive(_json_objects(lines, list(values)), **columns, **more)
-    return typed.drop("delivered_at", "fields")
-
-
-_DURATION_SECONDS = "response_duration_us / 1e6"
+    return typed.select(*LINE_KEY, *columns, *more)
 
 
 def coerce_numbers(lines: DataFrame) -> DataFrame:
@@ -55,7 +51,7 @@ def coerce_flags(lines: DataFrame) -> DataFrame:
     """The two protocol flags, and for each whether it was ``missing`` or ``invalid``."""
     errors = {
         f"{COLUMN_OF_KEY[key]}_error": f"""
-            CASE WHEN {is_missing(f'fields.{key}')} THEN 'missing'
+            CASE WHEN {is_missing(key)} THEN 'missing'
                  WHEN {COLUMN_OF_KEY[key]} IS NULL THEN 'invalid' END"""
         for key in FLAGS
     }
@@ -78,10 +74,10 @@ def split_client_ip(lines: DataFrame) -> DataFrame:
 def format_drift(lines: DataFrame) -> DataFrame:
     """How many lines and files used each top-level key with each JSON type, by delivery date."""
     return (
-        _json_objects(lines, keys=None)
+        _json_objects(lines, keys=[])
         .withColumn("date", utc_date("delivered_at"))
-        .selectExpr("date", "object_name", "explode(fields) AS (json_key, value)")
-        .groupBy("date", "json_key", F.expr(json_type("value")).alias("json_type"))
+        .selectExpr("date", "object_name", f"explode({TYPES_BY_KEY}) AS (json_key, json_type)")
+        .groupBy("date", "json_key", "json_type")
         .agg(F.count("*").alias("lines"), F.count_distinct("object_name").alias("files"))
         .withColumn("known", F.col("json_key").isin(list(COLUMN_OF_KEY)))
     )

@@ -57,8 +57,22 @@ class Screened:
 def screen(decoded: DataFrame, scratch: Scratch) -> Screened:
     """Judge every object, decoding it only once."""
     decoded = scratch.save(decoded)
-    blocks, counts = scratch.save_and_measure(_judge_blocks(decoded), **_outcome_counts())
-    return Screened(_verdicts(blocks), _accepted_entries(decoded, blocks), Outcome(**counts))
+    blocks, counts = scratch.save_and_measure(
+        _judge_blocks(decoded), continued=F.expr("count_if(offset > 0)"), **_outcome_counts()
+    )
+    # Only rejected blocks and those that continue an object need looking up, often few or none.
+    key = F.struct("object_name", "block").alias("block_key")
+    lookups, entry_no = [], "bigint(position)"
+    if counts["errors"]:
+        lookups.append(Lookup(blocks.where("NOT accepted").select(key), "block_key", "anti"))
+    if counts.pop("continued"):
+        lookups.append(Lookup(blocks.where("offset > 0").select(key, "offset"), "block_key"))
+        entry_no = "coalesce(offset, 0) + position"
+    entries = decoded.where("position IS NOT NULL").select("*", key)
+    entries = lookup(entries, *lookups, spread_by=["position"]).selectExpr(
+        "object_name", f"{entry_no} AS entry_no", "delivered_at", *ENTRY_COLUMNS
+    )
+    return Screened(_verdicts(blocks), entries, Outcome(**counts))
 
 
 def count_outcomes(decoded: DataFrame) -> DataFrame:
@@ -148,20 +162,3 @@ def _verdicts(blocks: DataFrame) -> DataFrame:
         F.expr("min(offset + fault.position) AS first_bad_entry"),
         F.expr("min_by(fault.error, block) FILTER (WHERE fault IS NOT NULL) AS reason"),
     )
-
-
-def _accepted_entries(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Only rejected blocks and those further into an object need looking up, usually few."""
-    key = F.struct("object_name", "block").alias("block_key")
-    special = blocks.where("NOT accepted OR offset > 0").select(key, "accepted", "offset")
-    entries = decoded.where("position IS NOT NULL").select("*", key)
-    return (
-        lookup(entries, Lookup(special, "block_key"), spread_by=["position"])
-        .where("accepted IS NOT FALSE")
-        .selectExpr(
-            "object_name",
-            "coalesce(offset, 0) + position AS entry_no",
-            "delivered_at",
-            *ENTRY_COLUMNS,
-        )
-    )

@@ -9,80 +9,68 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgelog.functions.json_values import as_integer, as_string, split_objects, strict_object
+from edgelog.functions.json_values import as_integer, as_string, split_objects, with_json
 from edgelog.functions.steps import derive
-from edgelog.schema import MAX_ASN
+from edgelog.schema import MAX_ASN, column_names
 from edgelog.storage.tableset import Table, TableSet
 
 log = logging.getLogger(__name__)
 
-_PARSED = Table("""
-    fetched_at timestamp, problem string, notices array<string>, asns array<bigint>,
-    asnames array<string>
-""")
+RECORD = "fetched_at timestamp, problem string, pos int, asn bigint, asname string, notice string"
 
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
-    """One row per download: its entries as ``asns`` and ``asnames``, and its ``notices``.
+    """The records of each download, at least one row: an ``asn`` and ``asname``, or a ``notice``.
 
-    ``problem`` is null if it is usable, else ``http_error``, ``no_body`` or ``bad_record``; an
-    unusable download has neither entries nor notices.
+    ``problem`` is null throughout a usable download, else it is ``http_error``, ``no_body`` or
+    ``bad_record``.
     """
-    record = f"""named_struct(
-        'asn', {as_integer('r.asn')},
-        'asname', {as_string('r.asname')},
-        'notice', {as_string('r.copyright')})"""
-    fields = strict_object("text", ["asn", "asname", "copyright"])
-    is_entry = f"((r.asn >= 0 AND r.asn <= {MAX_ASN} AND r.asname IS NOT NULL) IS TRUE)"
-    judged = derive(
-        downloads,
-        _records=f"transform(transform({split_objects('body')}, text -> {fields}), r -> {record})",
-        problem=f"""
-            CASE WHEN (http_status DIV 100 = 2) IS NOT TRUE THEN 'http_error'
-                 WHEN body IS NULL THEN 'no_body'
-                 WHEN exists(_records, r -> NOT {is_entry} AND r.notice IS NULL) THEN 'bad_record'
-            END""",
-        _usable="IF(problem IS NULL, _records, NULL)",
-        _entries=f"filter(_usable, r -> {is_entry})",
-        notices=f"filter(_usable, r -> NOT {is_entry}).notice",
-        asns="_entries.asn",
-        asnames="_entries.asname",
+    texts = downloads.selectExpr(
+        "fetched_at",
+        """CASE WHEN (http_status DIV 100 = 2) IS NOT TRUE THEN 'http_error'
+                WHEN body IS NULL THEN 'no_body' END AS problem""",
+        f"posexplode_outer({split_objects('body')}) AS (pos, text)",
+    )
+    records = derive(
+        with_json(texts, "text", ["asn", "asname", "copyright"]),
+        _number=as_integer("asn"),
+        asname=f"IF(_number >= 0 AND _number <= {MAX_ASN}, {as_string('asname')}, NULL)",
+        asn="IF(asname IS NULL, NULL, _number)",
+        notice=f"IF(asname IS NULL, {as_string('copyright')}, NULL)",
     )
-    # Filters on generated columns stay above the generator, so callers' filters parse nothing.
-    return judged.selectExpr("fetched_at", "inline(array(struct(problem, notices, asns, asnames)))")
+    fault = F.expr("IF(pos IS NOT NULL AND asn IS NULL AND notice IS NULL, 'bad_record', NULL)")
+    problem = F.coalesce("problem", F.max(fault).over(Window.partitionBy("fetched_at")))
+    return records.withColumn("problem", problem).selectExpr(*column_names(RECORD))
 
 
-def latest(downloads: DataFrame) -> DataFrame:
-    """The most recent of some downloads, parsed or not."""
-    return downloads.orderBy(F.desc("fetched_at")).limit(1)
+def latest(rows: DataFrame) -> DataFrame:
+    """The rows of the most recent download, before or after parsing."""
+    return rows.where(F.col("fetched_at") == rows.agg(F.max("fetched_at")).scalar())
 
 
-def usable(parsed: DataFrame) -> DataFrame:
-    """The parsed downloads that have no problem."""
-    return parsed.where("problem IS NULL")
+def usable(records: DataFrame) -> DataFrame:
+    """The records of downloads that have no problem."""
+    return records.where("problem IS NULL")
 
 
-def listed_networks(parsed: DataFrame) -> DataFrame:
-    """One row per download and listed ``asn``, with the ``asname`` of its last entry."""
-    entries = parsed.selectExpr("fetched_at", "posexplode(arrays_zip(asns, asnames))")
-    return entries.groupBy("fetched_at", F.col("col.asns").alias("asn")).agg(
-        F.max_by("col.asnames", "pos").alias("asname")
-    )
+def listed_networks(records: DataFrame) -> DataFrame:
+    """One row per usable download and listed ``asn``, with the ``asname`` of its last entry."""
+    entries = usable(records).where("asn IS NOT NULL")
+    return entries.groupBy("fetched_at", "asn").agg(F.max_by("asname", "pos").alias("asname"))
 
 
-def download_report(parsed: DataFrame) -> DataFrame:
-    """Per download, what is wrong with it, its number of entries and its copyright notices."""
-    return parsed.selectExpr(
-        "fetched_at",
-        "problem",
-        "bigint(coalesce(array_size(asns), 0)) AS entries",
-        r"array_join(notices, '\n') AS notices",
+def download_report(records: DataFrame) -> DataFrame:
+    """Per download its problem or, if it has none, its number of entries and its notices."""
+    notices = "sort_array(collect_list(IF(notice IS NULL, NULL, struct(pos, notice)))).notice"
+    return records.groupBy("fetched_at", "problem").agg(
+        F.expr("IF(problem IS NULL, count(asn), 0) AS entries"),
+        F.expr(rf"IF(problem IS NULL, array_join({notices}, '\n'), NULL) AS notices"),
     )
 
 
-def log_downloads(parsed: DataFrame) -> None:
-    """Log the copyright notices, as the list's terms of use ask, and each unusable download."""
-    for download in download_report(parsed).collect():
+def log_downloads(records: DataFrame) -> None:
+    """Log one line per download: its copyright notices, which must be shown, or its problem."""
+    for download in sorted(download_report(records).collect()):
         if download.problem:
             log.warning("drop list of %s is unusable: %s", download.fetched_at, download.problem)
         else:
@@ -90,34 +78,36 @@ def log_downloads(parsed: DataFrame) -> None:
 
 
 def open_droplists(spark: SparkSession, folder: str) -> TableSet:
-    """The saved table ``downloads``, laid out as ``parse_downloads`` returns it."""
-    return TableSet(spark, folder, {"downloads": _PARSED})
+    """The saved table ``records``, laid out as ``parse_downloads`` returns it."""
+    return TableSet(spark, folder, {"records": Table(RECORD)})
 
 
 def import_downloads(downloads: DataFrame, folder: str) -> DataFrame:
-    """Parse and save all downloads, log their notices and problems, and return them as saved."""
+    """Parse and save all downloads, log their notices and problems, and return their records."""
     saved = open_droplists(downloads.sparkSession, folder)
-    saved.replace("downloads", parse_downloads(downloads))
-    parsed = saved.read("downloads")
-    log_downloads(parsed)
-    return parsed
+    saved.replace("records", parse_downloads(downloads))
+    records = saved.read("records")
+    log_downloads(records)
+    return records
 
 
-def listing_periods(parsed: DataFrame) -> DataFrame:
+def listing_periods(records: DataFrame) -> DataFrame:
     """One row per network and unbroken run of usable downloads that list it.
 
     ``listed_until`` is the time of the next usable download, null while the network is listed.
     The windows hold at most one short row per download.
     """
     in_order = Window.orderBy("fetched_at")
-    calendar = usable(parsed).select(
-        "fetched_at",
-        F.row_number().over(in_order).alias("download_no"),
-        F.lead("fetched_at").over(in_order).alias("next_fetched_at"),
+    calendar = (
+        usable(records)
+        .select("fetched_at")
+        .distinct()
+        .withColumn("download_no", F.row_number().over(in_order))
+        .withColumn("next_fetched_at", F.lead("fetched_at").over(in_order))
     )
     nth_listing = F.row_number().over(Window.partitionBy("asn").orderBy("fetched_at"))
     return (
-        listed_networks(parsed)
+        listed_networks(records)
         .join(calendar, "fetched_at")
         .withColumn("run", F.col("download_no") - nth_listing)
         .groupBy("asn", "run")

@@ -10,13 +10,13 @@ from edgelog.storage.scratch import materialize
 from edgelog.warehouse.star import Star
 
 
-def droplisted_traffic(star: Star, parsed: DataFrame) -> DataFrame:
+def droplisted_traffic(star: Star, records: DataFrame) -> DataFrame:
     """Daily traffic from each network while it was listed: what blocking would have stopped.
 
     A network's few periods travel in one row, so the as-of join is a plain lookup by network.
     """
     period = F.struct("listed_from", "listed_until")
-    periods = listing_periods(parsed).groupBy("asn").agg(F.collect_list(period).alias("periods"))
+    periods = listing_periods(records).groupBy("asn").agg(F.collect_list(period).alias("periods"))
     scans = star.scan_targets.selectExpr("path_id", "true AS is_scan")
     facts = star.join(
         star.facts, Lookup(materialize(periods), "asn", "inner"), Lookup(scans, "path_id")
@@ -35,9 +35,9 @@ def droplisted_traffic(star: Star, parsed: DataFrame) -> DataFrame:
     )
 
 
-def flag_audit(networks: DataFrame, parsed: DataFrame, requests: DataFrame) -> DataFrame:
+def flag_audit(networks: DataFrame, records: DataFrame, requests: DataFrame) -> DataFrame:
     """Stored networks whose flag disagrees with the latest usable download, if there is one."""
-    current = materialize(latest(usable(parsed)))
+    current = materialize(latest(usable(records)))
     listed = listed_networks(current).selectExpr("asn", "asname AS listed_name")
     traffic = requests.groupBy("asn").agg(
         F.count("*").alias("requests"), F.max("request_start_time").alias("last_seen")

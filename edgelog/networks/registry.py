@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from edgelog.functions.json_values import as_string, strict_object
+from edgelog.functions.json_values import as_array, is_present, with_json
 from edgelog.functions.steps import derive
 
 
@@ -13,12 +13,11 @@ def read_responses(responses: DataFrame) -> DataFrame:
     as values) and ``no_match`` (a sound response about other networks).
     """
     judged = derive(
-        responses,
-        _body=strict_object("body", ["data", "meta"]),
-        _data="try_cast(_body.data AS array<map<string, variant>>)",
+        with_json(responses, "body"),
+        _data=as_array("data", "map<string, variant>"),
         _sound=f"""
-            _body.meta IS NOT NULL AND forall(
-                _data, item -> forall(map_values(item), v -> {as_string('v')} IS NOT NULL))""",
+            {is_present('meta')} AND forall(
+                _data, item -> forall(map_values(item), v -> schema_of_variant(v) = 'STRING'))""",
         _name="get(array_compact(transform(_data, item -> string(item[string(asn)]))), 0)",
         reason="""
             CASE WHEN (http_status DIV 100 = 2) IS NOT TRUE THEN 'http_error'
@@ -26,8 +25,7 @@ def read_responses(responses: DataFrame) -> DataFrame:
                  WHEN _name IS NULL THEN 'no_match' END""",
         name="IF(reason IS NULL, _name, NULL)",
     )
-    # Filters on generated columns stay above the generator, so callers' filters parse nothing.
-    return judged.selectExpr("asn", "inline(array(struct(name, reason)))")
+    return judged.select("asn", "name", "reason")
 
 
 def registry_names(responses: DataFrame) -> DataFrame:

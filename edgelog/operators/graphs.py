@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgelog.operators.joins import Lookup, find_hot_keys, lookup, salted_join
+from edgelog.operators.joins import Lookup, find_hot_keys, fits_broadcast, lookup, salted_join
 from edgelog.storage.scratch import Scratch, materialize
 
 STEPS_PER_JOB = 6
@@ -21,9 +21,12 @@ class _Graph:
 
     def __init__(self, scratch: Scratch, edges: DataFrame, nodes: DataFrame):
         loops = nodes.withColumns({"src": F.col("node"), "dst": F.col("node"), "loop": F.lit(True)})
-        self._edges = scratch.save(edges.unionByName(loops.drop("node"), allowMissingColumns=True))
-        self._hubs = find_hot_keys(self._edges, ["src"])["src"]
-        self.nodes = self._edges.where("loop").selectExpr("src AS node")
+        edges = scratch.save(edges.unionByName(loops.drop("node"), allowMissingColumns=True))
+        self.nodes = edges.where("loop").selectExpr("src AS node")
+        if fits_broadcast(edges):
+            self._edges, self._hubs = F.broadcast(edges), []
+        else:
+            self._edges, self._hubs = edges, find_hot_keys(edges, ["src"])["src"]
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per edge out of a ``node`` of the state, with the receiver as ``node``."""

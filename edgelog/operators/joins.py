@@ -85,11 +85,11 @@ def salted_join(
     return spread.join(copies, [side.key, "_salt"], side.how).drop("_salt")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out small rows that each cause much work; going by size, Spark would use few tasks."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that each cause much work; going by their size, Spark would use few tasks."""
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), key)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

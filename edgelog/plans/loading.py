@@ -1,6 +1,6 @@
 """Plans that fill and maintain a warehouse, and previews of single steps of a load."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,13 +104,8 @@ def dim_user_agents(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_text_values(spark: SparkSession, folder: str) -> DataFrame:
     """The three extended text dimensions as one table."""
-    parts = [
-        _extended(spark, folder, dimension).selectExpr(
-            f"'{dimension.table}' AS table_name", f"{dimension.value_sql} AS value", "id", "kept_id"
-        )
-        for dimension in dimensions.TEXT_DIMENSIONS
-    ]
-    return reduce(DataFrame.union, parts)
+    stored = {d: read_table(spark, folder, d.table) for d in dimensions.TEXT_DIMENSIONS}
+    return dimensions.extend_together(stored, read_table(spark, folder, "log_entries"))
 
 
 def dim_asns(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +116,7 @@ def dim_asns(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded entries with the ids that their values have so far."""
-    tables = {d.table: read_table(spark, folder, d.table) for d in dimensions.DIMENSIONS}
+    stored = {d: read_table(spark, folder, d.table) for d in dimensions.DIMENSIONS}
     ids = [dimension.column for dimension in dimensions.DIMENSIONS]
-    built = facts.build_facts(read_table(spark, folder, "log_entries"), tables)
+    built = facts.build_facts(stored, read_table(spark, folder, "log_entries"))
     return built.select(*facts.ENTRY_KEY, *ids, "asn", "response_status", "request_start_time")

@@ -28,8 +28,8 @@ def load_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_droplist(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate and save every download, and return the networks that the usable ones list."""
-    parsed = droplist.import_downloads(_downloads(spark, folder), or_scratch(spark, output))
-    return droplist.listed_networks(parsed)
+    records = droplist.import_downloads(_downloads(spark, folder), or_scratch(spark, output))
+    return droplist.listed_networks(records)
 
 
 def droplist_download_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,15 +44,15 @@ def droplist_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def droplisted_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The daily traffic of networks while they were listed."""
-    parsed = droplist.parse_downloads(_downloads(spark, folder))
-    return exposure.droplisted_traffic(star(spark, folder), parsed)
+    records = droplist.parse_downloads(_downloads(spark, folder))
+    return exposure.droplisted_traffic(star(spark, folder), records)
 
 
 def droplist_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored networks whose flag no longer agrees with the drop list."""
-    parsed = droplist.parse_downloads(_downloads(spark, folder))
+    records = droplist.parse_downloads(_downloads(spark, folder))
     requests = read_table(spark, folder, "requests")
-    return exposure.flag_audit(_networks(spark, folder), parsed, requests)
+    return exposure.flag_audit(_networks(spark, folder), records, requests)
 
 
 def unnamed_asns(spark: SparkSession, folder: str) -> DataFrame:

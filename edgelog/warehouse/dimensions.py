@@ -1,7 +1,12 @@
-"""Insert-if-absent for the dimensions. Values compare exactly, and existing rows never change."""
+"""Insert-if-absent for the dimensions. Values compare exactly, and existing rows never change.
 
-from collections.abc import Sequence
+Several dimensions are handled in one pass over the entries, as rows of ``table_name``, ``value``
+and ``id``.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,52 +28,31 @@ class Dimension:
     table: str
     column: str
     value_sql: str
-    columns_sql: Sequence[str]
+    columns_sql: tuple[str, ...]
 
     def values(self, rows: DataFrame) -> DataFrame:
-        """The ``id`` and ``value`` of stored rows."""
-        return rows.selectExpr("id", f"{self.value_sql} AS value").where("value IS NOT NULL")
-
-    def known_ids(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
-        """Each distinct ``value`` of the entries with its stored ``id``, null if it has none.
-
-        The dimension is first cut down to the batch's values, so a small batch does not cause a
-        shuffle of a large dimension. If a value was stored twice, its smallest id counts.
-        """
-        values = entries.select(F.col(self.column).alias("value")).distinct()
-        known = lookup(self.values(rows), Lookup(values, "value", "semi"), spread_by=["id"])
-        both = values.unionByName(known, allowMissingColumns=True)
-        return both.groupBy("value").agg(F.min("id").alias("id"))
-
-    def assign_ids(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
-        """Like ``known_ids``, with an unused id and ``is_new`` for each value that had none.
-
-        Unlike a hash, such an id cannot collide, and unlike a counter it needs no single task.
-        """
-        last_id = rows.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
-        sequence = F.pmod(F.xxhash64("value"), F.lit(ID_SEQUENCES))
-        new_first = Window.partitionBy(sequence).orderBy("id", "value")
-        turn = F.row_number().over(new_first).cast("bigint") - 1
-        unused_id = last_id + 1 + turn * ID_SEQUENCES + sequence
-        return self.known_ids(rows, entries).select(
-            "value", F.coalesce("id", unused_id).alias("id"), F.isnull("id").alias("is_new")
-        )
+        """The ``table_name``, ``value`` and ``id`` of stored rows."""
+        pairs = rows.selectExpr(f"'{self.table}' AS table_name", f"{self.value_sql} AS value", "id")
+        return pairs.where("value IS NOT NULL")
+
+    def part_of(self, ids: DataFrame) -> DataFrame:
+        """This dimension's rows in a result of ``assign_ids``."""
+        return ids.where(f"table_name = '{self.table}'")
 
     def new_rows(self, ids: DataFrame) -> DataFrame:
-        """The rows to store for the result of ``assign_ids``."""
-        return ids.where("is_new").selectExpr("id", *self.columns_sql)
+        """The rows to store for a result of ``assign_ids``."""
+        return self.part_of(ids).where("is_new").selectExpr("id", *self.columns_sql)
 
     def extend(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
         """The dimension with the entries' new values added; ``kept_id`` is null for those."""
-        added = self.new_rows(self.assign_ids(rows, entries))
-        return rows.withColumn("kept_id", F.col("id")).unionByName(added, allowMissingColumns=True)
+        return _kept_and_added(rows, self.new_rows(assign_ids({self: rows}, entries)))
 
 
 CLIENT_IPS = Dimension(
     "client_ips",
     "client_ip",
     "explode(array(IF(contains(ipv4, ':'), NULL, ipv4), IF(contains(ipv6, ':'), ipv6, NULL)))",
-    tuple(by_family("value")),
+    by_family("value"),
 )
 PATHS = Dimension("paths", "url_path", "path", ("value AS path",))
 REFERERS = Dimension("referers", "referer", "referer", ("value AS referer",))
@@ -77,6 +61,52 @@ USER_AGENTS = Dimension("user_agents", "user_agent", "user_agent", ("value AS us
 TEXT_DIMENSIONS = (PATHS, REFERERS, USER_AGENTS)
 DIMENSIONS = (CLIENT_IPS, *TEXT_DIMENSIONS)
 
+Stored = Mapping[Dimension, DataFrame]
+
+
+def assign_ids(stored: Stored, entries: DataFrame) -> DataFrame:
+    """Each distinct value of the entries with its stored id or, if it ``is_new``, an unused one.
+
+    The dimensions are first cut down to the batch's values, so a small batch never causes a large
+    dimension to be shuffled. If a value was stored twice, its smallest id counts. Unlike a hash, a
+    new id cannot collide, and unlike a counter it needs no single task.
+    """
+    columns = [f"{dimension.column} AS {dimension.table}" for dimension in stored]
+    offered = entries.selectExpr(*columns).unpivot([], None, "table_name", "value").distinct()
+    wanted = Lookup(offered.select("value"), "value", "semi")
+    known = lookup(_values(stored), wanted, spread_by=["id"])
+    batch = (
+        offered.unionByName(known, allowMissingColumns=True)
+        .withColumn("sequence", F.expr(f"pmod(xxhash64(value), {ID_SEQUENCES})"))
+        .repartition("sequence")
+        .groupBy("table_name", "sequence", "value")
+        .agg(F.min("id").alias("id"), F.bool_or(F.isnull("id")).alias("offered"))
+        .where("offered")
+    )
+    all_ids = reduce(DataFrame.union, (rows.select("id") for rows in stored.values()))
+    last_id = all_ids.selectExpr("greatest(max(id), 0)").scalar()
+    turn = F.row_number().over(Window.partitionBy("table_name", "sequence").orderBy("id", "value"))
+    return batch.withColumns({"last_id": last_id, "turn": turn}).selectExpr(
+        "table_name",
+        "value",
+        f"coalesce(id, last_id + 1 + (turn - 1L) * {ID_SEQUENCES} + sequence) AS id",
+        "id IS NULL AS is_new",
+    )
+
+
+def extend_together(stored: Stored, entries: DataFrame) -> DataFrame:
+    """Like ``Dimension.extend``, for several dimensions as one table."""
+    added = assign_ids(stored, entries).where("is_new").drop("is_new")
+    return _kept_and_added(_values(stored), added)
+
+
+def _values(stored: Stored) -> DataFrame:
+    return reduce(DataFrame.union, (dimension.values(rows) for dimension, rows in stored.items()))
+
+
+def _kept_and_added(kept: DataFrame, added: DataFrame) -> DataFrame:
+    return kept.selectExpr("*", "id AS kept_id").unionByName(added, allowMissingColumns=True)
+
 
 def new_networks(networks: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``asn`` of each network in the entries that is not stored. It is its own id."""

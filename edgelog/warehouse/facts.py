@@ -10,55 +10,45 @@ from edgelog.operators.joins import Lookup, lookup
 from edgelog.schema import ENTRY_COLUMNS
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
-from edgelog.warehouse.dimensions import DIMENSIONS, Dimension, new_networks
+from edgelog.warehouse.dimensions import DIMENSIONS, Dimension, Stored, assign_ids, new_networks
 from edgelog.warehouse.tables import Warehouse, arrange_by_date
 
 ENTRY_KEY = ["object_name", "entry_no"]
 LAST_FACT_ID = "last_fact_id"
 
 
-def build_facts(entries: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace address, path, referer and agent by their ids in the tables as they stand.
-
-    ``dimensions`` holds the four tables by name. A value that is not stored gives a null id.
-    """
+def build_facts(stored: Stored, entries: DataFrame) -> DataFrame:
+    """Replace the entries' values by their ids in the dimensions as they stand, else by null."""
     ids = {
-        dimension: dimension.values(dimensions[dimension.table])
-        .groupBy("value")
-        .agg(F.min("id").alias("id"))
-        for dimension in DIMENSIONS
+        dimension: dimension.values(rows).groupBy("value").agg(F.min("id").alias("id"))
+        for dimension, rows in stored.items()
     }
     return _translate(entries, ids, "value", "id")
 
 
 def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     """Add the entries' new values to the five dimensions and one fact per entry, in one commit."""
-
-    def extend(dimension: Dimension) -> DataFrame:
-        ids, counts = scratch.save_and_measure(
-            dimension.assign_ids(warehouse.read(dimension.table), entries),
-            new=F.count_if("is_new"),
-        )
-        if counts["new"]:
-            warehouse.append(dimension.table, dimension.new_rows(ids))
-        return ids
-
-    def extend_networks() -> None:
-        networks = warehouse.read("autonomous_systems")
-        warehouse.append("autonomous_systems", new_networks(networks, entries))
-
-    with Scratch(warehouse.spark) as scratch, warehouse.transaction():
-        *ids, last_id, _ = run_together(
-            warehouse.spark,
-            *(partial(extend, dimension) for dimension in DIMENSIONS),
-            partial(last_fact_id, warehouse),
-            extend_networks,
+    spark = warehouse.spark
+    stored = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
+    networks = new_networks(warehouse.read("autonomous_systems"), entries)
+    with Scratch(spark) as scratch, warehouse.transaction():
+        grown = F.expr("collect_set(IF(is_new, table_name, NULL))")
+        (ids, seen), last_id, _ = run_together(
+            spark,
+            lambda: scratch.save_and_measure(assign_ids(stored, entries), grown=grown),
+            lambda: last_fact_id(warehouse),
+            lambda: warehouse.append("autonomous_systems", networks),
         )
-        facts = arrange_by_date(_translate(entries, dict(zip(DIMENSIONS, ids)), "value", "id"))
+        facts = _translate(entries, {d: d.part_of(ids) for d in DIMENSIONS}, "value", "id")
         # Ids are drawn by the tasks that write the files, after the last shuffle, so they are
         # unique whichever attempt of a task is the one that succeeds.
-        facts = facts.withColumn("id", last_id + 1 + F.monotonically_increasing_id())
-        append_facts(warehouse, facts, last_id)
+        facts = arrange_by_date(facts).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
+        additions = [
+            partial(warehouse.append, dimension.table, dimension.new_rows(ids))
+            for dimension in DIMENSIONS
+            if dimension.table in seen["grown"]
+        ]
+        run_together(spark, partial(append_facts, warehouse, facts, last_id), *additions)
 
 
 def last_fact_id(warehouse: Warehouse) -> int:

@@ -96,7 +96,7 @@ def start_time(value) -> tuple[str, datetime | None]:
         form, moment = "rfc2822", parsedate_to_datetime(text)
         require("," not in text or text[:3].title() == moment.strftime("%a"))
     require(moment.tzinfo)
-    return form, moment.replace(microsecond=0) if text == value else None
+    return form, moment.replace(microsecond=0).astimezone(timezone.utc) if text == value else None
 
 
 CONVERTERS = dict.fromkeys(RAW_ENTRY, string) | {
@@ -222,3 +222,10 @@ def named_networks(folder: str, networks: list[dict]) -> list[dict]:
         return row | {"source": "unresolved"}
 
     return [name(row) for row in networks]
+
+
+def networks_after(stored: list[dict], entries: list[dict], folder: str) -> dict[int, dict]:
+    """The network table by ``asn`` after the entries are loaded and the feeds applied."""
+    new = [{"asn": row["asn"], "name": None, "droplist": None} for row in entries]
+    networks = {row["asn"]: row for row in new + stored}
+    return {row["asn"]: row for row in named_networks(folder, list(networks.values()))}

@@ -33,12 +33,6 @@ from tests.support import (
 ENTRY_WITH_KEY = ["object_name", "entry_no", *ENTRY_COLUMNS]
 
 
-def networks_after(folder: str, entries: list[dict]) -> dict[int, dict]:
-    new = {e["asn"]: {"asn": e["asn"], "name": None, "droplist": None} for e in entries}
-    stored = {row["asn"]: row for row in read_rows(folder, "autonomous_systems")}
-    return {row["asn"]: row for row in brute.named_networks(folder, list((new | stored).values()))}
-
-
 def land(folder: Path, name: str, *lines: str) -> None:
     folder.mkdir(exist_ok=True)
     (folder / name).write_bytes(gzip.compress("\n".join(lines).encode()))
@@ -57,7 +51,7 @@ def assert_sound(warehouse: Warehouse) -> None:
 
 def check_ingest(spark, folder: str, root: str) -> None:
     entries = brute.landed_entries(folder)
-    networks = networks_after(folder, entries)
+    networks = brute.networks_after(read_rows(folder, "autonomous_systems"), entries, folder)
     expected = [
         e | {"asn_name": networks[e["asn"]]["name"], "droplist": networks[e["asn"]]["droplist"]}
         for e in entries
@@ -80,7 +74,7 @@ def test_ingest_with_shuffled_and_salted_joins(spark, odd, as_if_huge, tmp_path)
 def test_refresh_reports_on_old_and_new_facts(spark, folder, tmp_path):
     entries = brute.landed_entries(folder)
     tables = {name: read_rows(folder, name) for name in STAR_TABLES}
-    tables["autonomous_systems"] = list(networks_after(folder, entries).values())
+    tables["autonomous_systems"] = list(brute.networks_after(read_rows(folder, "autonomous_systems"), entries, folder).values())
     # Reports go by text, so every new fact can simply get dimension rows of its own.
     for new_id, entry in enumerate(entries, start=10**12):
         ids = dict.fromkeys(("id", "client_ip", "url_path", "referer", "user_agent"), new_id)

@@ -46,18 +46,21 @@ def test_new_addresses_go_to_the_column_of_their_family(spark, folder):
     assert_extended(rows(loading.dim_client_ips(spark, folder)), stored, new)
 
 
-def test_new_texts_are_added_once_and_always_get_the_same_ids(spark, folder):
-    together = []
+def test_new_texts_are_added_once(spark, folder):
+    together = tuples(loading.dim_text_values(spark, folder), "table_name", "id", "value", "kept_id")
     for dimension, plan in TEXT_PLANS.items():
         stored, text = read_rows(folder, dimension.table), dimension.value_sql
         offered = {row[dimension.column] for row in read_rows(folder, "log_entries")}
-        found = rows(plan(spark, folder))
-        assert_extended(found, stored, [{text: v} for v in offered - {r[text] for r in stored}])
-        together += [
-            {"table_name": dimension.table, "value": r[text], "id": r["id"], "kept_id": r["kept_id"]}
-            for r in found
-        ]
-    assert_same(loading.dim_text_values(spark, folder), together)
+        new = [{text: value} for value in offered - {row[text] for row in stored}]
+        assert_extended(rows(plan(spark, folder)), stored, new)
+        part = [row[1:] for row in together if row[0] == dimension.table]
+        assert_extended([dict(zip(("id", text, "kept_id"), row)) for row in part], stored, new)
+
+
+def test_new_ids_do_not_depend_on_how_entries_are_partitioned(spark, sample):
+    stored, entries = read_table(spark, sample, "paths"), read_table(spark, sample, "log_entries")
+    expected = rows(dimensions.PATHS.extend(stored, entries))
+    assert_same(dimensions.PATHS.extend(stored.repartition(3), entries.repartition(5)), expected)
 
 
 def test_ids_stay_unique_with_many_values_per_sequence(spark):
