@@ -25,9 +25,10 @@ def scans(star: Star) -> DataFrame:
 def scanner_subnets(star: Star) -> DataFrame:
     """Subnets that scan, and the requests of their other clients that a block would also stop."""
     targets = star.scan_targets.selectExpr("path_id", "path_id AS target")
-    counts = star.join(star.facts, Lookup(targets, "path_id")).groupBy("client_ip", "target").count()
-    subnets = with_subnet(star.addresses, "address").drop("address")
-    placed = materialize(lookup(counts, Lookup(subnets, "client_ip", "inner"), spread_by=["target"]))
+    facts = star.join(star.facts, Lookup(targets, "path_id"))
+    counts = facts.groupBy("client_ip", "target").count()
+    subnets = Lookup(with_subnet(star.addresses, "address").drop("address"), "client_ip", "inner")
+    placed = materialize(lookup(counts, subnets, spread_by=["target"]))
     clients = (
         placed.groupBy("subnet", "client_ip")
         .agg(F.sum("count").alias("requests"), F.expr("sum(IF(target IS NULL, 0, count)) AS scans"))

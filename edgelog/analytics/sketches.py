@@ -50,7 +50,8 @@ class VisitorSketches(TableSet):
             .groupBy("date")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias(f"visitors_{days}d"))
         )
-        return daily.withColumn("visitors", F.hll_sketch_estimate("visitors")).join(trailing, "date")
+        alone = daily.withColumn("visitors", F.hll_sketch_estimate("visitors"))
+        return alone.join(trailing, "date")
 
 
 def latency_quantiles(star: Star) -> DataFrame:
@@ -98,7 +99,8 @@ def audience_overlap(star: Star, articles: int = 20) -> DataFrame:
     best = counts.orderBy(F.desc("count"), "url_path").limit(articles)
     chosen = materialize(star.articles.join(best, "url_path", "semi"))
     readers = F.theta_sketch_agg("client_ip", SKETCH_LOG_SIZE).alias("readers")
-    audiences = star.clean(facts, Lookup(chosen, "path_id", "inner")).groupBy("url_path").agg(readers)
+    reads = star.clean(facts, Lookup(chosen, "path_id", "inner"))
+    audiences = reads.groupBy("url_path").agg(readers)
     # The list has one sketch of fixed size for each of the few chosen articles.
     return (
         audiences.selectExpr("sort_array(collect_list(struct(url_path, readers))) AS list")

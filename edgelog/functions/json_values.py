@@ -53,7 +53,8 @@ def with_json(rows: DataFrame, text: str, keys: Iterable[str] = ()) -> DataFrame
         "_hash": f"xxhash64({text})",
         "_parsed": f"try_parse_json(concat('[', {text}, ',', _hash, ']'))",
         "json": rf"""
-            CASE WHEN {text} RLIKE r'\A\s*\{{' AND try_variant_get(_parsed, '$[1]', 'bigint') = _hash
+            CASE WHEN {text} RLIKE r'\A\s*\{{'
+                      AND try_variant_get(_parsed, '$[1]', 'bigint') = _hash
                  THEN _parsed END""",
     }
     if schema := ", ".join(f"{key} string" for key in keys):

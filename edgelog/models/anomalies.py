@@ -1,6 +1,6 @@
 """Hours in which a network's or a path's traffic departs from its normal pattern."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgelog.functions.clock import HOUR
@@ -11,6 +11,8 @@ from edgelog.warehouse.star import Star
 _SERIES = ["kind", "key"]
 # A series' own time-of-day profile is blended with this many requests of the site's profile.
 PROFILE_PRIOR = 20
+# Silence that has lasted this long is the series' new normal.
+RETIRED_AFTER_HOURS = 168
 
 
 def traffic_anomalies(star: Star, min_score: float = 5.0, min_change: int = 20) -> DataFrame:
@@ -32,12 +34,13 @@ def traffic_anomalies(star: Star, min_score: float = 5.0, min_change: int = 20)
 
     filled = _with_silent_hours(counts.where("key IS NOT NULL"), min_change)
     scored = _score(lookup(filled, Lookup(site, "hour", "inner"), spread_by=_SERIES), site)
-    flagged = scored.where(f"abs(score) >= {min_score} AND abs(requests - expected) >= {min_change}")
+    unusual = f"abs(score) >= {min_score} AND abs(requests - expected) >= {min_change}"
 
     names = star.paths.selectExpr("'path' AS kind", "path_id AS key", "url_path AS name").union(
         star.networks.selectExpr("'network'", "asn", "asn_name")
     )
-    return flagged.join(names, _SERIES, "left").selectExpr(
+    flagged = scored.where(unusual).join(names, _SERIES, "left")
+    return flagged.selectExpr(
         "kind",
         "key AS id",
         "name",
@@ -49,15 +52,16 @@ def traffic_anomalies(star: Star, min_score: float = 5.0, min_change: int = 20)
     )
 
 
-def _time_of_day():
+def _time_of_day() -> Column:
     return F.pmod("hour", F.lit(24))
 
 
 def _with_silent_hours(counts: DataFrame, min_change: int) -> DataFrame:
-    """Add zero rows between the active hours of each series that ever reaches ``min_change``."""
+    """Add zero rows after the active hours of each series that ever reaches ``min_change``."""
     series = Window.partitionBy(*_SERIES)
     busy = F.max("requests").over(series) >= min_change
-    until = F.coalesce(F.lead("hour").over(series.orderBy("hour")) - 1, "hour")
+    next_active = F.lead("hour").over(series.orderBy("hour"))
+    until = F.least(next_active - 1, F.col("hour") + RETIRED_AFTER_HOURS)
     return (
         counts.withColumns({"busy": busy, "active": F.col("hour"), "until": until})
         .where("busy")
@@ -67,6 +71,7 @@ def _with_silent_hours(counts: DataFrame, min_change: int) -> DataFrame:
 
 
 def _score(hours: DataFrame, site: DataFrame) -> DataFrame:
+    """Add ``expected`` and ``score``, leaving each hour out of the sums that it is judged by."""
     series, same_time = Window.partitionBy(*_SERIES), Window.partitionBy(*_SERIES, _time_of_day())
     requests, site_now = F.col("requests"), F.col("site")
     site_otherwise = site.agg(F.sum("site")).scalar() - site_now
@@ -76,11 +81,10 @@ def _score(hours: DataFrame, site: DataFrame) -> DataFrame:
     )
     deviance = "2 * (coalesce(requests * ln(requests / expected), 0) - requests + expected)"
     other_hours = F.greatest(F.count("*").over(series) - 1, F.lit(1))
+    burstiness = (F.sum("deviance").over(series) - F.col("deviance")) / other_hours
     return (
         hours.withColumn("expected", site_now * usual_share * profile)
         .withColumn("deviance", F.greatest(F.expr(deviance), F.lit(0.0)))
-        .withColumn("burstiness", (F.sum("deviance").over(series) - F.col("deviance")) / other_hours)
-        .withColumn(
-            "score", F.expr("sign(requests - expected) * sqrt(deviance / greatest(burstiness, 1))")
-        )
+        .withColumn("burstiness", F.greatest(burstiness, F.lit(1.0)))
+        .withColumn("score", F.expr("sign(requests - expected) * sqrt(deviance / burstiness)"))
     )

@@ -1,9 +1,10 @@
 """Telling clients apart by how they behave, since agent strings are easily faked."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def _habits() -> dict[str, Column]:
 
 
 def _per_client(facts: DataFrame, **aggregates: Column) -> DataFrame:
-    return facts.groupBy("client_ip").agg(*(value.alias(name) for name, value in aggregates.items()))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return facts.groupBy("client_ip").agg(*named)
 
 
 def classify_scanners(star: Star, cutoff: datetime) -> DataFrame:
@@ -89,13 +91,9 @@ def cluster_clients(star: Star, clusters: int = 5, starts: int = 3) -> DataFrame
 
     # Most clients make a handful of requests and so share their habits with very many others.
     profiles = scratch.save(clients.groupBy(*habits).count()).withColumn("features", features)
-
-    def start_from(seed: int):
-        return lambda: KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.01).fit(
-            profiles
-        )
-
-    models: list[KMeansModel] = run_together(scratch.spark, *map(start_from, range(starts)))
+    kmeans = partial(KMeans, k=clusters, weightCol="count", maxIter=50, tol=0.01)
+    fits = [partial(kmeans(seed=seed).fit, profiles) for seed in range(starts)]
+    models = run_together(scratch.spark, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(clients.withColumn("features", features))
     return assigned.select(*clients.columns, F.col("prediction").alias("cluster"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def fit_linear(
     estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str
 ) -> Column:
-    """Fit to SQL ``features`` and ``label``, and return the intercept plus the weighted features."""
+    """Fit to SQL ``features`` and ``label``, and return the fitted linear expression."""
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
     model = estimator.fit(examples.withColumns({"features": vector, "label": F.expr(label)}))
     terms = [f"({feature}) * {weight}D" for feature, weight in zip(features, model.coefficients)]

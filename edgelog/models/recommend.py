@@ -61,12 +61,12 @@ def _neighbours(history: DataFrame) -> DataFrame:
     counts = both_ways(pairs).groupBy("src", "dst").count()
     closest = top_per_group(counts, ["src"], NEIGHBOURS, [F.desc("count"), "dst"])
     affinity = F.col("count") / (F.sum("count").over(Window.partitionBy("src")) + SHRINKAGE)
-    return materialize(closest.select("src", "dst", affinity).toDF("article", "neighbour", "affinity"))
+    return closest.select("src", "dst", affinity).toDF("article", "neighbour", "affinity")
 
 
 def _score_unread(history: DataFrame, limit: int) -> DataFrame:
     """Each client's candidate articles and their ``score``."""
-    related = Lookup(_neighbours(history), "article", "inner")
+    related = Lookup(materialize(_neighbours(history)), "article", "inner")
     # Among the n + limit most popular articles, a client with n reads has enough unread ones.
     popular = f"explode(sequence(IF(nth = 1, 1, nth + {limit}), nth + {limit}))"
     evidence = [

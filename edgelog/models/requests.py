@@ -48,7 +48,8 @@ def predict_duration(star: Star, cutoff: datetime) -> DataFrame:
         }
     )
     past, later = _split(facts, cutoff)
-    model = SmoothedMeans.fit(past, "log_us", ["cache_state", "size_class", "status"], prior_weight=2)
+    levels = ["cache_state", "size_class", "status"]
+    model = SmoothedMeans.fit(past, "log_us", levels, prior_weight=2)
     return model.predict(later, "expected", ["id"]).selectExpr(
         "id", "response_duration_us AS actual_us", "expm1(expected) AS expected_us"
     )

@@ -68,13 +68,16 @@ def download_report(records: DataFrame) -> DataFrame:
     )
 
 
-def log_downloads(records: DataFrame) -> None:
-    """Log one line per download: its copyright notices, which must be shown, or its problem."""
+def log_downloads(records: DataFrame) -> list[str]:
+    """Log each download's problem or its copyright notices, which must be shown; return those."""
+    notices = []
     for download in sorted(download_report(records).collect()):
         if download.problem:
             log.warning("drop list of %s is unusable: %s", download.fetched_at, download.problem)
-        else:
+        elif download.notices:
             log.info("drop list of %s: %s", download.fetched_at, download.notices)
+            notices.append(download.notices)
+    return notices
 
 
 def open_droplists(spark: SparkSession, folder: str) -> TableSet:

@@ -51,15 +51,17 @@ def name_networks(warehouse: Warehouse, responses: DataFrame, downloads: DataFra
     """Update the warehouse's network table from the feeds.
 
     Only the latest download counts. If it is unusable, the registry's names are still stored.
+    Its copyright notices are logged and kept in the property ``droplist_notices``.
     """
     current = parse_downloads(latest(downloads))
     networks = apply_registry_names(warehouse.read("autonomous_systems"), registry_names(responses))
     networks = apply_droplist(networks, listed_networks(current)).hint("rebalance", "asn")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace("autonomous_systems", networks),
-        lambda: log_downloads(current),
-    )
+    with warehouse.transaction():
+        warehouse.properties["droplist_notices"], _ = run_together(
+            warehouse.spark,
+            lambda: log_downloads(current),
+            lambda: warehouse.replace("autonomous_systems", networks),
+        )
 
 
 def try_naming(warehouse: Warehouse, feeds: str) -> bool:

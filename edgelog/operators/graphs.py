@@ -59,9 +59,9 @@ def at_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each node's ``score`` over edges with a ``weight``, within a relative ``tolerance``.
 
-    Nodes without outgoing edges spread their score evenly, as does the random jump. If no score
-    moves by more than a fraction e of that evenly spread ``base`` in a step, none is further than
-    e from its limit; normalising the scores to a sum of 1 can double that.
+    Nodes without outgoing edges spread their score evenly, as does the random jump. Scores are
+    scaled so that every node gets 1 that way. If none then moves by more than e in a step, none is
+    further than a fraction e from its limit; normalising them to a sum of 1 can double that.
     """
     with Scratch(edges.sparkSession) as scratch:
         ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, out)")
@@ -70,27 +70,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             mass=F.count("*"),
             stuck=F.expr("count_if(out = 0)"),
         )
-        size = seen["mass"]
-        scores = nodes.selectExpr("node", "1D AS score")
+        size, scores = seen["mass"], nodes.selectExpr("node", "1D AS score")
         if not size:
             return materialize(scores)
         outs = Lookup(nodes.withColumnRenamed("node", "src"), "src", "inner")
-        shares = lookup(edges, outs, spread_by=["dst"]).selectExpr("src", "dst", "weight / out share")
-        graph = _Graph(scratch, shares, nodes)
-        while True:
-            base = ((1 - damping) * seen["mass"] + damping * seen["stuck"]) / size
-            score = F.expr(f"{base}D + {damping}D * coalesce(sum(score * share), 0) AS score")
+        edges = lookup(edges, outs, spread_by=["dst"])
+        graph = _Graph(scratch, edges.selectExpr("src", "dst", "weight / out AS share"), nodes)
+        update = [
+            F.expr(f"1 + {damping}D * coalesce(sum(score * share), 0) AS score"),
+            _own("score").alias("before"),
+            _own("out = 0").alias("dead_end"),
+        ]
+        while seen.get("moved", 1) > tolerance / (2 + tolerance):
+            spread_evenly = ((1 - damping) * seen["mass"] + damping * seen["stuck"]) / size
+            scores = scores.selectExpr("node", f"score / {spread_evenly}D AS score")
             for _ in range(STEPS_PER_JOB):
-                received = graph.send(scores.select("node", "score")).groupBy("node")
-                scores = received.agg(score, _own("score").alias("before"), _own("out").alias("out"))
+                scores = graph.send(scores).groupBy("node").agg(*update)
             scores, seen = scratch.save_and_measure(
                 scores,
                 mass=F.sum("score"),
-                stuck=F.expr("sum(IF(out = 0, score, 0))"),
+                stuck=F.expr("sum(IF(dead_end, score, 0))"),
                 moved=F.expr("max(abs(score - before))"),
             )
-            if seen["moved"] / base <= tolerance / (2 + tolerance):
-                return materialize(scores.selectExpr("node", f"score / {seen['mass']}D AS score"))
+        return materialize(scores.selectExpr("node", f"score / {seen['mass']}D AS score"))
 
 
 def hop_distances(edges: DataFrame, start: object) -> DataFrame:
@@ -112,7 +114,7 @@ def hop_distances(edges: DataFrame, start: object) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each bigint ``node`` with its ``component``, the smallest node in it, and that one's ``size``.
+    """Each bigint ``node`` with its ``component``, named by its smallest node, and its ``size``.
 
     Every pass gives the nodes fresh random names, lets each adopt the smallest name within a few
     hops, and contracts nodes of equal name into one. A chain of any length so needs only
@@ -158,12 +160,13 @@ def label_propagation(edges: DataFrame, jobs: int = 2, activity: float = 0.7) ->
         for step in range(1, jobs * STEPS_PER_JOB + 1):
             moves = f"pmod(xxhash64(node, {step}), 1000) < {activity * 1000}"
             heaviest = f"max_by(label, struct(weight, xxhash64(label, {step})))"
+            label = F.when(F.expr(moves), F.expr(heaviest)).otherwise(_own("label"))
             labels = (
                 graph.send(labels)
                 .groupBy("node", "label")
                 .agg(F.sum("weight").alias("weight"), F.max("loop").alias("loop"))
                 .groupBy("node")
-                .agg(F.when(F.expr(moves), F.expr(heaviest)).otherwise(_own("label")).alias("label"))
+                .agg(label.alias("label"))
             )
             if step % STEPS_PER_JOB == 0 and step < jobs * STEPS_PER_JOB:
                 labels = scratch.save(labels)

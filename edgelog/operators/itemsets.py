@@ -38,8 +38,8 @@ def frequent_itemsets(
             .groupBy("basket")
             .agg(F.count("*").alias("owners"))
         )
-        found = baskets.selectExpr("*", "posexplode(transform(basket, i -> array(i))) (last, itemset)")
-        levels = []
+        singles = "posexplode(transform(basket, item -> array(item))) AS (last, itemset)"
+        found, levels = baskets.selectExpr("*", singles), []
         for _ in range(2, max_size + 1):
             if levels:
                 frequent = Lookup(levels[-1].select("itemset"), "itemset", "semi")

@@ -64,7 +64,8 @@ def rolling_counts(events: DataFrame, key: str, seconds: int) -> DataFrame:
     also lent the closing seconds of the slice before it.
     """
     length = max(HOUR, seconds)
-    own_slice, last_slice = f"floor(second / {length})", f"floor((second + {seconds - 1}) / {length})"
+    own_slice = f"floor(second / {length})"
+    last_slice = f"floor((second + {seconds - 1}) / {length})"
     trailing = Window.partitionBy(key, "slice").orderBy("second").rangeBetween(1 - seconds, 0)
     return (
         events.groupBy(key, F.unix_seconds("time").alias("second"))

@@ -11,6 +11,7 @@ when an object is unpacked, so objects that were loaded before cost nothing but
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -60,16 +61,18 @@ def _uri(spark: SparkSession, landing: str) -> str:
     return Folder(spark, landing).path
 
 
-def _files(landing: str) -> list[fs.FileInfo]:
+def _files(landing: str) -> dict[str, datetime]:
+    """When each object was written, by its path below the folder."""
     filesystem, folder = locate(landing)
-    return [entry for entry in filesystem.get_file_info(fs.FileSelector(folder)) if entry.is_file]
+    found = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
+    return {file.path[len(folder) :].lstrip("/"): file.mtime for file in found if file.is_file}
 
 
 def _listing(landing: str) -> list[pa.RecordBatch]:
     files = _files(landing)
     columns = {
-        "object_name": pa.array([file.base_name for file in files], pa.string()),
-        "delivered_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        "object_name": pa.array(files.keys(), pa.string()),
+        "delivered_at": pa.array(files.values(), pa.timestamp("us", "UTC")),
         "landing": pa.repeat(landing, len(files)),
     }
     return pa.table(columns).to_batches(_LISTING_BATCH_ROWS)
@@ -95,7 +98,7 @@ class _LandingStream(DataSourceStreamReader):
         return {"listing": ""}
 
     def latestOffset(self) -> dict:
-        state = sorted((file.base_name, file.mtime_ns) for file in _files(self.landing))
+        state = sorted((name, time.timestamp()) for name, time in _files(self.landing).items())
         return {"listing": hashlib.sha256(repr(state).encode()).hexdigest()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:

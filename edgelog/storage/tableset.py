@@ -109,6 +109,12 @@ class TableSet:
                 kept = [folder for folder in self._folders[name] if folder not in replaced]
             self._folders[name] = kept + self._write(name, rows)
 
+    def compact(self, name: str, from_writes: int = 2) -> None:
+        """Rewrite an unpartitioned table in few files once it is scattered over so many writes."""
+        if len(self._folders[name]) >= from_writes:
+            rows = self.read(name)
+            self.replace(name, rows.hint("rebalance", rows.columns[0]))
+
     def writes_per_partition(self, name: str) -> Counter[str]:
         """How many separate writes make up each partition, by its value as text."""
         return Counter(_partition_value(folder) for folder in self._folders[name])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edgelog.analytics.audience import SESSION_GAP
 from edgelog.functions.clock import utc_date
+from edgelog.operators.joins import Lookup, lookup
 from edgelog.operators.ranking import top_per_group
 from edgelog.operators.sequences import merge_spans, to_spans
 from edgelog.reports.weekly import TOP_ROWS_PER_DATE
@@ -125,8 +126,11 @@ class NewReferers(LiveTables):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        unknown = self._combine(batch).join(self.known, "referer", "anti")
-        merge_into(self, "referers", unknown, self._combine)
+        seen = self._combine(batch)
+        # Cutting the dimension down to the batch first saves shuffling all of it every time.
+        in_batch = Lookup(seen.select("referer"), "referer", "semi")
+        known = lookup(self.known, in_batch, spread_by=["referer"])
+        merge_into(self, "referers", seen.join(known, "referer", "anti"), self._combine)
 
     def _combine(self, referers: DataFrame) -> DataFrame:
         first = F.min(F.struct("first_seen", "first_path")).alias("first")

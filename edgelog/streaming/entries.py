@@ -8,8 +8,8 @@ from edgelog.site import NOT_FOUND, Site
 
 def timed(entries: DataFrame) -> DataFrame:
     """Entries that have a start time, with the short names ``time`` and ``status``."""
-    renamed = entries.withColumnsRenamed({"request_start_time": "time", "response_status": "status"})
-    return renamed.where("time IS NOT NULL")
+    short_names = {"request_start_time": "time", "response_status": "status"}
+    return entries.withColumnsRenamed(short_names).where("time IS NOT NULL")
 
 
 def clean(entries: DataFrame, site: Site) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.clock import utc_date
 from edgelog.functions.http import is_cache_hit, is_server_error
+from edgelog.operators.joins import Lookup, lookup
 from edgelog.storage.merge import merge_into, rewrite_partitions
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
@@ -114,14 +115,18 @@ class ErrorRetries(LiveTables):
 def _match(errors: DataFrame, successes: DataFrame) -> DataFrame:
     """Lower each error's ``recovered_after_seconds`` to its first retry among the successes.
 
-    The distinct success seconds within reach of a slice are gathered into one short array, so an
-    error meets one row however many requests its client sent.
+    Most successes follow no error and are dropped before the shuffle. Of the rest, the distinct
+    seconds within reach of a slice are gathered into one short array, so an error meets one row
+    however many requests its client sent.
     """
     key = ["client_ip", "url_path", "slice"]
     own_slice = f"floor(unix_seconds(time) / {RETRY_SECONDS})"
     errors = errors.withColumn("slice", F.expr(own_slice))
+    request = F.xxhash64("client_ip", "url_path").alias("request")
+    failing = Lookup(errors.select(request).distinct(), "request", "semi")
     retries = (
-        successes.withColumn("slice", F.expr(f"explode(array({own_slice} - 1, {own_slice}))"))
+        lookup(successes.select("*", request), failing, spread_by=["time"])
+        .withColumn("slice", F.expr(f"explode(array({own_slice} - 1, {own_slice}))"))
         .groupBy(*key)
         .agg(F.collect_set(F.unix_seconds("time")).alias("seconds"))
     )

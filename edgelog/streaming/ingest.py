@@ -79,6 +79,7 @@ class DecodedLines(LiveTables):
                 lambda: self.append("quarantine", decoded.where("error IS NOT NULL")),
                 lambda: self.append("files", decoded.select("object_name", "version").distinct()),
             )
+        self.compact("files", from_writes=32)
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
         same_files = self.read("files").join(lines.select("object_name").distinct(), "object_name")

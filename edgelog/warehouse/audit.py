@@ -127,12 +127,13 @@ def object_contents(warehouse: Warehouse) -> DataFrame:
             F.count_distinct("url_path").alias("paths"),
         )
     )
-    loads = warehouse.read("loaded_objects").selectExpr("object_name", "load_no AS committed_in_run")
+    loads = warehouse.read("loaded_objects")
+    loads = loads.selectExpr("object_name", "load_no AS committed_in_run")
     return loads.join(contents, "object_name", "left").fillna(0)
 
 
 def object_status(warehouse: Warehouse, waiting: DataFrame) -> DataFrame:
-    """For each object tried so far: whether it loaded, how often it was tried, if it still waits."""
+    """For each object tried so far: if it loaded, how often it was tried, if it still waits."""
     tries = [
         warehouse.read("loaded_objects").selectExpr("object_name", "true AS loaded"),
         warehouse.read("rejected_objects").selectExpr("object_name", "false AS loaded"),

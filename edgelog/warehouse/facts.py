@@ -42,7 +42,8 @@ def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
         facts = _translate(entries, {d: d.part_of(ids) for d in DIMENSIONS}, "value", "id")
         # Ids are drawn by the tasks that write the files, after the last shuffle, so they are
         # unique whichever attempt of a task is the one that succeeds.
-        facts = arrange_by_date(facts).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
+        new_id = last_id + 1 + F.monotonically_increasing_id()
+        facts = arrange_by_date(facts).withColumn("id", new_id)
         additions = [
             partial(warehouse.append, dimension.table, dimension.new_rows(ids))
             for dimension in DIMENSIONS

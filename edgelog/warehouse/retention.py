@@ -32,7 +32,11 @@ def expire_and_compact(warehouse: Warehouse, keep_from: datetime) -> dict[str, i
     with warehouse.transaction():
         _rewrite_facts(warehouse, as_utc(keep_from))
         facts = warehouse.read("requests")
-        run_together(warehouse.spark, *(partial(prune, dimension) for dimension in DIMENSIONS))
+        run_together(
+            warehouse.spark,
+            *(partial(prune, dimension) for dimension in DIMENSIONS),
+            *(partial(warehouse.compact, name) for name in warehouse.tables if name not in names),
+        )
     after = row_counts(warehouse.read, names)
     removed = {name: before[name] - after[name] for name in names}
     log.info("rows removed: %s", removed)

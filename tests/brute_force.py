@@ -32,7 +32,9 @@ def _distinct_keys(pairs: list) -> dict:
     return dict(pairs)
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_distinct_keys, parse_constant=lambda _: require(False))
+_DECODER = json.JSONDecoder(
+    object_pairs_hook=_distinct_keys, parse_constant=lambda name: require(False)
+)
 
 
 def repair(line: str) -> str:

@@ -1,14 +1,17 @@
 """The Spark session and the sets of tables that the tests run on."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark import SparkConf
 
+from edgelog.plans.reports import register_views
 from edgelog.session import start_session
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import routes_for_huge_tables, run_to_arrow, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,21 +52,42 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+def table_sets(module) -> tuple[str, ...]:
+    return getattr(module, "TABLE_SETS", ("sample", "odd", "empty"))
+
+
+def pytest_generate_tests(metafunc):
+    if "folder" in metafunc.fixturenames:
+        metafunc.parametrize("folder", table_sets(metafunc.module), indirect=True)
+
+
+@pytest.fixture
 def folder(request) -> str:
-    """Each of the three sets of tables in turn."""
+    """Each set of tables in turn. A test module can choose them with ``TABLE_SETS``."""
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """A plan's result per folder. Small jobs mostly wait, so the folders are run side by side."""
+    folders = [request.getfixturevalue(name) for name in table_sets(request.module)]
+
+    @cache
+    def on_all_folders(plan) -> dict[str, Future]:
+        # Views are registered under fixed names, so that plan cannot run beside itself.
+        with ThreadPoolExecutor(1 if plan is register_views else len(folders)) as pool:
+            return {folder: pool.submit(run_to_arrow, plan, spark, folder) for folder in folders}
+
+    return on_all_folders
+
+
+@pytest.fixture
+def run(spark, results, folder):
+    """Run a plan on the current folder."""
+    return lambda plan: spark.createDataFrame(results(plan)[folder].result())
+
+
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small tables take the routes meant for huge ones: no broadcasts, and hot keys salted."""
-    monkeypatch.setattr("edgelog.operators.joins.SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr("edgelog.operators.joins.HOT_KEY_ROWS", 10)
-    monkeypatch.setattr("edgelog.operators.joins.SALTS", 7)
-    huge = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, huge):
+def as_if_huge(spark):
+    with routes_for_huge_tables(spark):
         yield

@@ -8,7 +8,7 @@ import json
 import random
 from datetime import timedelta
 
-from tests.support import DELIVERED, RAW_ENTRY, entry_row, line_rows, log_line, utc
+from tests.support import DELIVERED, RAW_ENTRY, entry_row, line_rows, log_line, object_rows, utc
 
 PATHS = [
     "/",
@@ -85,8 +85,8 @@ OFFSETS = [-3601, -1801, -1800, -60, -59, -1, 0, 0, 0, 1, 30, 59, 60, 61, 1800,
 
 # JSON texts to try in place of each key's value.
 ODD_NUMBERS = (
-    '0 "012" "+12" "+" -1 "-0" 1.0 2e2 "" true null [1] {} "1_0" "２" "12\\n" "\\u002012" 4294967295 '
-    '4294967296 9223372036854775807 "9223372036854775808" 18446744073709551616 '
+    '0 "012" "+12" "+" -1 "-0" 1.0 2e2 "" true null [1] {} "1_0" "２" "12\\n" "\\u002012" '
+    '4294967295 4294967296 9223372036854775807 "9223372036854775808" 18446744073709551616 '
     '"000000000000000000000000007"'
 ).split()
 ODD_FLAGS = 'true false 0 1 2 "0" "01" "+1" "true" "" 1.0 null [true]'.split()
@@ -185,11 +185,12 @@ def _request(chance: random.Random, number: int) -> dict:
 
 def _entry(chance: random.Random, number: int) -> dict:
     file = _hot(chance, range(8))
+    addresses = ["192.0.2.1", "::ffff:192.0.2.1", "2001:db8:7::", "10.0.0.1", "a::"]
     return entry_row(
         f"file:{file}",
         number,
         delivered_at=DELIVERED + timedelta(hours=7 * file),
-        client_ip=_hot(chance, ["192.0.2.1", "::ffff:192.0.2.1", "2001:db8:7::", "10.0.0.1", "a::"]),
+        client_ip=_hot(chance, addresses),
         url_path=_hot(chance, ["/new.php", "/New.php", *PATHS[:10]]),
         referer=chance.choice([*REFERERS[:9], "https://new.example/", "https://NEW.example/"]),
         user_agent=chance.choice([*AGENTS, "é", "e\u0301"]),
@@ -210,12 +211,14 @@ def _lines() -> list[dict]:
         "clientIP": [*map(json.dumps, ODD_ADDRESSES), "3221225985"],
         "reqStartTime": map(json.dumps, ODD_TIMES),
     }
+    endings = (",}", ", \t\v}\f\r", ",,}", ",\u00a0}", "", ',"a":{"b":1,}}')
+    openings = ('"httpUA":"",', '"x":"\t",', '"x":NaN,', '"":[{}],')
     singles = [
         *(_with_value(key, text) for key, texts in values.items() for text in texts),
         *(json.dumps({k: v for k, v in RAW_ENTRY.items() if k != key}) for key in RAW_ENTRY),
-        *(good[:-1] + end for end in (",}", ", \t\v}\f\r", ",,}", ",\u00a0}", "", ',"a":{"b":1,}}')),
+        *(good[:-1] + end for end in endings),
         *(good + end for end in (good, f",{good}", "]", ",1]", " #", "\r", "\f")),
-        *("{" + start + good[1:] for start in ('"httpUA":"",', '"x":"\t",', '"x":NaN,', '"":[{}],')),
+        *("{" + start + good[1:] for start in openings),
         *("{}", "null", "7", f"[{good}]", f"\ufeff{good}", "\f", good.replace('"', "'")),
         good.replace("urlPath", "urlpath"),
     ]
@@ -259,8 +262,8 @@ def _objects() -> list[dict]:
         "bad utf-8": gzip.compress(good.encode() + b"\n\xe2\x82", mtime=0),
     }
     return [
-        {"object_name": name, "delivered_at": DELIVERED + timedelta(days=len(name) % 2), "content": c}
-        for name, c in contents.items()
+        row | {"delivered_at": DELIVERED + timedelta(days=len(row["object_name"]) % 2)}
+        for row in object_rows(contents)
     ]
 
 

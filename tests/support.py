@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from edgelog.operators import joins
 from edgelog.plans.sql import expand
 from edgelog.schema import SCHEMAS
 
@@ -118,6 +120,10 @@ def query(folder: str, statement: str) -> list[dict]:
         return database.sql(expand(statement)).to_arrow_table().to_pylist()
 
 
+def run_to_arrow(plan, spark: SparkSession, folder: str) -> pa.Table:
+    return plan(spark, folder).toArrow()
+
+
 def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -162,3 +168,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def routes_for_huge_tables(spark: SparkSession):
+    """Treat small tables like huge ones: no broadcasts, many tasks, and hot keys salted."""
+    huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    easily_hot = patch.multiple(joins, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=10, SALTS=7)
+    with settings(spark, huge), easily_hot:
+        yield

@@ -60,15 +60,15 @@ def test_known_times(spark):
     assert {text: (form, time) for text, form, time in found} == expected
 
 
-def test_parse_logs(spark, folder):
+def test_parse_logs(run, folder):
     expected = []
     for line in brute.lines(folder):
         values, error = brute.entry(line["fields"])
         expected.append(line["key"] | values | {"error": error})
-    assert_same(decoding.parse_logs(spark, folder), expected)
+    assert_same(run(decoding.parse_logs), expected)
 
 
-def test_numbers_and_durations(spark, folder):
+def test_numbers_and_durations(run, folder):
     keys = ("ispID", "requests", "respStatus", "respTotalBytes", "timeElapsed")
     numbers, durations = [], []
     for line in json_lines(folder):
@@ -82,11 +82,11 @@ def test_numbers_and_durations(spark, folder):
         rejected = ",".join(key for key in keys if values[key] is None)
         numbers.append(line["key"] | typed | duration | {"rejected": rejected})
         durations.append(line["key"] | duration)
-    assert_same(decoding.coerce_numbers(spark, folder), numbers)
-    assert_same(decoding.normalize_duration(spark, folder), durations)
+    assert_same(run(decoding.coerce_numbers), numbers)
+    assert_same(run(decoding.normalize_duration), durations)
 
 
-def test_flags(spark, folder):
+def test_flags(run, folder):
     expected = []
     for line in json_lines(folder):
         raw = {"ipv6": line["fields"].get("isIPv6"), "http2": line["fields"].get("isH2")}
@@ -95,25 +95,25 @@ def test_flags(spark, folder):
             problem = "missing" if value is None else "invalid"
             row[f"{name}_error"] = problem if row[name] is None else None
         expected.append(row)
-    assert_same(decoding.coerce_flags(spark, folder), expected)
+    assert_same(run(decoding.coerce_flags), expected)
 
 
-def test_start_times(spark, folder):
+def test_start_times(run, folder):
     expected = []
     for line in json_lines(folder):
         parsed = attempt(brute.start_time, line["fields"].get("reqStartTime"))
         form, time = parsed or ("rejected", None)
         expected.append(line["key"] | {"form": form, "request_start_time": time})
-    assert_same(decoding.normalize_start_time(spark, folder), expected)
+    assert_same(run(decoding.normalize_start_time), expected)
 
 
-def test_client_addresses(spark, folder):
+def test_client_addresses(run, folder):
     expected = []
     for line in json_lines(folder):
         text = attempt(brute.address, line["fields"].get("clientIP"))
         family = {"ipv6" if ":" in text else "ipv4": text} if text else {}
         expected.append(line["key"] | {"ipv4": None, "ipv6": None, "valid": bool(text)} | family)
-    assert_same(decoding.split_client_ip(spark, folder), expected)
+    assert_same(run(decoding.split_client_ip), expected)
 
 
 _GROUPS = st.sampled_from(["0", "0", "0", "00", "1", "0a0", "FFFF", "ffff", "", "1.2.3.4"])
@@ -127,7 +127,7 @@ def test_any_spelling_of_an_ipv6_address(spark, texts):
     assert found == {text: attempt(brute.address, text) for text in texts}
 
 
-def test_format_drift(spark, folder):
+def test_format_drift(run, folder):
     names = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
     files = defaultdict(list)
     for line in json_lines(folder):
@@ -138,7 +138,7 @@ def test_format_drift(spark, folder):
         (*group, len(found), len(set(found)), group[1] in brute.COLUMN_OF_KEY)
         for group, found in files.items()
     ]
-    assert tuples(decoding.log_format_drift(spark, folder)) == sorted(expected)
+    assert tuples(run(decoding.log_format_drift)) == sorted(expected)
 
 
 def test_one_bad_line_rejects_its_file(spark, folder, tmp_path):
@@ -146,8 +146,9 @@ def test_one_bad_line_rejects_its_file(spark, folder, tmp_path):
     for name, decoded in brute.line_files(folder).items():
         bad = [position for position, (_, error) in enumerate(decoded) if error]
         passed = [] if bad else [values for values, _ in decoded]
-        verdicts.append((name, len(decoded), len(bad), min(bad, default=None), not bad, len(passed)))
-        entries += [{"object_name": name, "entry_no": n} | values for n, values in enumerate(passed)]
+        first_bad = min(bad, default=None)
+        verdicts.append((name, len(decoded), len(bad), first_bad, not bad, len(passed)))
+        entries += [{"object_name": name, "entry_no": n} | row for n, row in enumerate(passed)]
         if bad:
             faults[name] = (decoded[bad[0]][1], bad[0])
     assert tuples(decoding.accept_whole_files(spark, folder, str(tmp_path))) == sorted(verdicts)
@@ -174,16 +175,16 @@ def expected_lines(folder: str) -> list[tuple]:
     return sorted(expected)
 
 
-def test_scan_logs(spark, folder):
-    assert tuples(decoding.scan_logs(spark, folder)) == expected_lines(folder)
+def test_scan_logs(run, folder):
+    assert tuples(run(decoding.scan_logs)) == expected_lines(folder)
 
 
-def test_ingest_stats(spark, folder):
+def test_ingest_stats(run, folder):
     contents = [row["content"] for row in read_rows(folder, "log_objects")]
     ok = [found for found in map(brute.object_entries, contents) if found is not None]
     unreadable = sum(brute.unpack(content) is None for content in contents)
     expected = (len(contents), len(ok), len(contents) - len(ok), unreadable, sum(map(len, ok)))
-    assert tuples(decoding.ingest_stats(spark, folder)) == [expected]
+    assert tuples(run(decoding.ingest_stats)) == [expected]
 
 
 def test_rejected_objects_name_their_first_fault(spark, odd):
@@ -203,7 +204,7 @@ def test_rejected_objects_name_their_first_fault(spark, odd):
     ]
 
 
-def test_duplicate_deliveries(spark, folder):
+def test_duplicate_deliveries(run, folder):
     originals, expected = {}, []
     objects = read_rows(folder, "log_objects")
     for row in sorted(objects, key=lambda row: (row["delivered_at"], row["object_name"])):
@@ -212,7 +213,7 @@ def test_duplicate_deliveries(spark, folder):
         if text and first is not row:
             same = row["content"] == first["content"]
             expected.append((row["object_name"], first["object_name"], len(text.encode()), same))
-    assert tuples(decoding.duplicate_deliveries(spark, folder)) == sorted(expected)
+    assert tuples(run(decoding.duplicate_deliveries)) == sorted(expected)
 
 
 def test_lines_do_not_depend_on_the_block_size(spark, odd):

@@ -11,10 +11,7 @@ from edgelog.analytics.sketches import VisitorSketches
 from edgelog.plans import analytics
 from tests.support import query, read_rows, tuples
 
-
-@pytest.fixture(params=["large_sample", "odd", "empty"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+TABLE_SETS = ("large_sample", "odd", "empty")
 
 
 def grouped(folder: str, key: str, value: str, condition: str) -> dict[object, list]:
@@ -40,9 +37,9 @@ def test_rolling_visitors(spark, folder, tmp_path):
     assert estimate == [(len(month), pytest.approx(len(set(month)), rel=0.05))]
 
 
-def test_latency_quantiles(spark, folder):
+def test_latency_quantiles(run, folder):
     durations = grouped(folder, "asn", "response_duration_us", "true")
-    found = tuples(analytics.approx_latency_quantiles(spark, folder))
+    found = tuples(run(analytics.approx_latency_quantiles))
     assert {asn: size for asn, size, *_ in found} == {a: len(d) for a, d in durations.items()}
     for asn, size, *estimates in found:
         assert estimates == sorted(estimates)
@@ -51,18 +48,18 @@ def test_latency_quantiles(spark, folder):
             assert estimate in sorted(durations[asn])[max(low - 1, 0) : high]
 
 
-def test_heavy_hitters(spark, folder):
+def test_heavy_hitters(run, folder):
     entries = read_rows(folder, "log_entries")
     fields = ("client_ip", "url_path", "referer", "user_agent")
     counts = Counter((field, entry[field]) for entry in entries for field in fields)
     expected = [(*key, n, len(entries)) for key, n in counts.items() if n * 200 >= len(entries)]
-    assert tuples(analytics.approx_heavy_hitters(spark, folder)) == sorted(expected)
+    assert tuples(run(analytics.approx_heavy_hitters)) == sorted(expected)
 
 
-def test_audience_overlap(spark, folder):
+def test_audience_overlap(run, folder):
     readers = grouped(folder, "url_path", "client_ip", "is_clean AND is_article")
     chosen = sorted(readers, key=lambda path: (-len(readers[path]), path))[:20]
-    found = tuples(analytics.approx_audience_overlap(spark, folder))
+    found = tuples(run(analytics.approx_audience_overlap))
     assert [row[:2] for row in found] == list(combinations(sorted(chosen), 2))
     for path_a, path_b, either, both in found:
         a, b = set(readers[path_a]), set(readers[path_b])

@@ -26,8 +26,8 @@ def exact_pagerank(edges: list[tuple]) -> dict:
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15)) / max(len(nodes), 1)))
 
 
-def test_page_importance(spark, folder):
-    edges, found = clicks(folder), tuples(analytics.page_importance(spark, folder))
+def test_page_importance(run, folder):
+    edges, found = clicks(folder), tuples(run(analytics.page_importance))
     scores = {page: score for page, _, score in found}
     assert scores == pytest.approx(exact_pagerank(edges), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1 if edges else 0)
@@ -41,7 +41,7 @@ def test_pagerank_with_a_hub_dead_ends_and_a_trap(spark, as_if_huge):
     assert dict(tuples(found)) == pytest.approx(exact_pagerank(edges), rel=0.001)
 
 
-def test_click_depth(spark, folder):
+def test_click_depth(run, folder):
     edges = sorted(clicks(folder))
     expected = {page: (None, None) for src, dst, _ in edges for page in (src, dst)}
     level, depth = {"/": None} if "/" in expected else {}, 0
@@ -49,7 +49,7 @@ def test_click_depth(spark, folder):
         expected |= {page: (depth, via) for page, via in level.items()}
         onward = [(dst, src) for src, dst, _ in edges if src in level and expected[dst][0] is None]
         level, depth = dict(reversed(onward)), depth + 1
-    found = tuples(analytics.click_depth(spark, folder))
+    found = tuples(run(analytics.click_depth))
     assert found == sorted((page, *place) for page, place in expected.items())
 
 

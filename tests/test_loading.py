@@ -71,10 +71,11 @@ def test_ingest_with_shuffled_and_salted_joins(spark, odd, as_if_huge, tmp_path)
     check_ingest(spark, odd, str(tmp_path))
 
 
-def test_refresh_reports_on_old_and_new_facts(spark, folder, tmp_path):
+def test_refresh_reports_on_old_and_new_facts(run, folder, tmp_path):
     entries = brute.landed_entries(folder)
     tables = {name: read_rows(folder, name) for name in STAR_TABLES}
-    tables["autonomous_systems"] = list(brute.networks_after(read_rows(folder, "autonomous_systems"), entries, folder).values())
+    networks = brute.networks_after(tables["autonomous_systems"], entries, folder)
+    tables["autonomous_systems"] = list(networks.values())
     # Reports go by text, so every new fact can simply get dimension rows of its own.
     for new_id, entry in enumerate(entries, start=10**12):
         ids = dict.fromkeys(("id", "client_ip", "url_path", "referer", "user_agent"), new_id)
@@ -83,10 +84,10 @@ def test_refresh_reports_on_old_and_new_facts(spark, folder, tmp_path):
         tables["referers"].append({"id": new_id, "referer": entry["referer"]})
         tables["user_agents"].append({"id": new_id, "user_agent": entry["user_agent"]})
     expected = query(write_tables(tmp_path, **tables), sql.statements()["write_summary"])
-    assert_same(loading.refresh_and_report(spark, folder), expected)
+    assert_same(run(loading.refresh_and_report), expected)
 
 
-def test_bootstrap_fills_all_dimensions_from_accepted_files(spark, folder):
+def test_bootstrap_fills_all_dimensions_from_accepted_files(run, folder):
     expected = Counter(
         (table, str(values[column]))
         for decoded in brute.line_files(folder).values()
@@ -94,7 +95,7 @@ def test_bootstrap_fills_all_dimensions_from_accepted_files(spark, folder):
         for values, _ in decoded
         for table, column in audit.FACT_COLUMN_OF.items()
     )
-    found = tuples(loading.bootstrap_warehouse(spark, folder))
+    found = tuples(run(loading.bootstrap_warehouse))
     assert found == sorted((*key, facts) for key, facts in expected.items())
 
 
@@ -195,8 +196,8 @@ def test_incremental_runs_take_only_what_is_new(spark, odd, tmp_path):
     assert run() == Outcome(total=2, ok=1, errors=1, entries=2)
     assert run() == Outcome()
 
-    land(landing, "slow upload", log_line(ispID=77))
-    os.utime(landing / "slow upload", (0, 0))
+    land(landing / "subfolder", "slow upload", log_line(ispID=77))
+    os.utime(landing / "subfolder" / "slow upload", (0, 0))
     assert run() == Outcome(total=1, ok=1, entries=1)
     assert run("lost checkpoint") == Outcome()
 

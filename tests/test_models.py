@@ -14,10 +14,7 @@ from edgelog.plans import models
 from edgelog.plans.settings import NEW_CLIENTS_FROM, TRAIN_UNTIL
 from tests.support import assert_same, query, read_rows, rows, tuples, utc, write_tables
 
-
-@pytest.fixture(params=["large_sample", "sample", "odd", "empty"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+TABLE_SETS = ("large_sample", "sample", "odd", "empty")
 
 
 def area_under_roc(labels, scores) -> float:
@@ -25,14 +22,14 @@ def area_under_roc(labels, scores) -> float:
     return (ranks[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
 
-def test_scanner_classifier(spark, folder):
+def test_scanner_classifier(run, folder):
     expected = query(
         folder,
         f"""SELECT client_ip, bool_or(is_scan IS TRUE) AS is_scanner FROM {{{{ spelled_out }}}}
             WHERE client_ip IS NOT NULL AND time IS NOT NULL
             GROUP BY client_ip HAVING min(time) >= '{NEW_CLIENTS_FROM}'""",
     )
-    result = models.classify_scanners(spark, folder)
+    result = run(models.classify_scanners)
     assert_same(result.drop("score"), expected)
     scored = tuples(result, "is_scanner", "score")
     assert all(0 <= score <= 1 for _, score in scored)
@@ -40,13 +37,13 @@ def test_scanner_classifier(spark, folder):
         assert area_under_roc(*zip(*scored)) >= 0.85
 
 
-def test_cache_miss_model(spark, folder):
+def test_cache_miss_model(run, folder):
     expected = query(
         folder,
         f"""SELECT id, NOT regexp_matches(cache_state, '^[Hh][Ii][Tt]') AS missed FROM requests
             WHERE cache_state IS NOT NULL AND request_start_time >= '{TRAIN_UNTIL}'""",
     )
-    result = models.predict_cache_miss(spark, folder)
+    result = run(models.predict_cache_miss)
     assert_same(result.drop("probability"), expected)
     scored = tuples(result, "missed", "probability")
     assert all(0 <= probability <= 1 for _, probability in scored)
@@ -56,11 +53,11 @@ def test_cache_miss_model(spark, folder):
         assert np.mean(probabilities) == pytest.approx(np.mean(missed), abs=0.07)
 
 
-def test_duration_model(spark, folder):
+def test_duration_model(run, folder):
     timed = "FROM requests WHERE response_duration_us >= 0 AND request_start_time"
-    later = query(folder, f"SELECT id, response_duration_us AS actual_us {timed} >= '{TRAIN_UNTIL}'")
+    later = query(folder, f"SELECT id, response_duration_us actual_us {timed} >= '{TRAIN_UNTIL}'")
     (past,) = query(folder, f"SELECT avg(ln(1 + response_duration_us)) m {timed} < '{TRAIN_UNTIL}'")
-    result = models.predict_duration(spark, folder)
+    result = run(models.predict_duration)
     assert_same(result.drop("expected_us"), later)
     pairs = tuples(result, "actual_us", "expected_us")
     assert all(0 <= expected < math.inf for _, expected in pairs)
@@ -69,7 +66,7 @@ def test_duration_model(spark, folder):
         assert np.linalg.norm(actual - expected) <= 0.4 * np.linalg.norm(actual - past["m"])
 
 
-def test_hourly_forecast(spark, folder):
+def test_hourly_forecast(run, folder):
     counts = Counter(
         row["hour"]
         for row in query(
@@ -77,7 +74,7 @@ def test_hourly_forecast(spark, folder):
         )
     )
     hours = [TRAIN_UNTIL + timedelta(hours=number) for number in range(168)]
-    found = tuples(models.forecast_hourly_traffic(spark, folder))
+    found = tuples(run(models.forecast_hourly_traffic))
     assert [row[:2] for row in found] == [(hour, counts[hour]) for hour in hours]
     assert all(0 <= forecast < math.inf for *_, forecast in found)
     if sum(counts[hour] for hour in hours) >= 2000:
@@ -109,7 +106,7 @@ def test_predictions_ignore_the_outcomes_they_predict(spark, sample, tmp_path, p
     assert_same(altered, rows(plan(spark, sample).select(*columns)))
 
 
-def test_client_segments(spark, folder):
+def test_client_segments(run, folder):
     expected = query(
         folder,
         """SELECT client_ip, ln(1 + count(*)) AS log_requests,
@@ -118,7 +115,7 @@ def test_client_segments(spark, folder):
                   count(*) FILTER (http2) / count(*) AS http2_share
            FROM {{ spelled_out }} WHERE client_ip IS NOT NULL GROUP BY client_ip""",
     )
-    result = models.cluster_clients(spark, folder)
+    result = run(models.cluster_clients)
     assert_same(result.drop("cluster"), expected)
     if expected:
         table = np.array(tuples(result))
@@ -130,7 +127,7 @@ def test_client_segments(spark, folder):
         assert distances[np.arange(len(points)), cluster].sum() <= 0.45 * (points**2).sum()
 
 
-def test_recommendations(spark, folder):
+def test_recommendations(run, folder):
     before, after = defaultdict(set), defaultdict(set)
     for read in query(
         folder,
@@ -140,7 +137,7 @@ def test_recommendations(spark, folder):
         (before if read["time"] < TRAIN_UNTIL else after)[read["client_ip"]].add(read["url_path"])
     popular = dict(Counter(path for paths in before.values() for path in paths).most_common())
     offered = defaultdict(dict)
-    for client, rank, path in tuples(models.recommend_articles(spark, folder)):
+    for client, rank, path in tuples(run(models.recommend_articles)):
         offered[client][path] = rank
     assert offered.keys() <= before.keys()
 
@@ -182,8 +179,8 @@ def test_anomalies_are_the_planted_ones(spark, tmp_path):
     ]
 
 
-def test_anomalies_are_rare(spark, folder):
-    flagged = rows(models.traffic_anomalies(spark, folder))
+def test_anomalies_are_rare(run, folder):
+    flagged = rows(run(models.traffic_anomalies))
     assert len(flagged) <= len(read_rows(folder, "requests")) / 100
     assert all(math.isfinite(row["score"]) and row["expected"] > 0 for row in flagged)
 
@@ -212,6 +209,6 @@ def test_agent_families_ignore_versions_platforms_and_compatibility_tokens(spark
     assert skiff == [(1, 2, 3), (2, 2, 3)]
 
 
-def test_every_agent_gets_one_family(spark, folder):
+def test_every_agent_gets_one_family(run, folder):
     ids = sorted((row["id"],) for row in read_rows(folder, "user_agents"))
-    assert tuples(models.agent_families(spark, folder).dropna(), "agent_id") == ids
+    assert tuples(run(models.agent_families).dropna(), "agent_id") == ids

@@ -16,13 +16,14 @@ def usable(folder: str) -> dict:
     return {time: listed for time, listed in brute.droplists(folder).items() if listed is not None}
 
 
-def test_registry_names(spark, folder):
-    assert tuples(networks.load_registry(spark, folder)) == sorted(brute.registry(folder).items())
+def test_registry_names(run, folder):
+    assert tuples(run(networks.load_registry)) == sorted(brute.registry(folder).items())
 
 
-def test_droplist_entries(spark, folder):
-    expected = [(time, *entry) for time, listed in usable(folder).items() for entry in listed.items()]
-    assert tuples(networks.load_droplist(spark, folder)) == sorted(expected)
+def test_droplist_entries(run, folder):
+    lists = usable(folder)
+    expected = [(time, *entry) for time, listed in lists.items() for entry in listed.items()]
+    assert tuples(run(networks.load_droplist)) == sorted(expected)
 
 
 def test_download_report(spark, odd):
@@ -40,16 +41,16 @@ def test_download_report(spark, odd):
     ]
 
 
-def test_enrichment(spark, folder):
+def test_enrichment(run, folder):
     stored = read_rows(folder, "autonomous_systems")
     expected = brute.named_networks(folder, stored)
-    assert_same(networks.enrich_networks(spark, folder), expected)
-    assert_same(networks.apply_droplist(spark, folder), expected)
+    assert_same(run(networks.enrich_networks), expected)
+    assert_same(run(networks.apply_droplist), expected)
     registry_only = [
         before | {"source": "unresolved"} if after["source"] == "droplist" else after
         for before, after in zip(stored, expected)
     ]
-    assert_same(networks.apply_registry_names(spark, folder), registry_only)
+    assert_same(run(networks.apply_registry_names), registry_only)
 
 
 def test_precedence_of_stored_name_registry_and_droplist(spark, odd, tmp_path, caplog):
@@ -66,6 +67,7 @@ def test_precedence_of_stored_name_registry_and_droplist(spark, odd, tmp_path, c
             (7, None, None),
         ]
     assert "made up" in caplog.text
+    assert Warehouse(spark, str(tmp_path)).properties["droplist_notices"] == ["made up"]
 
 
 def test_an_unusable_latest_download_leaves_only_registry_names(spark, odd, tmp_path, caplog):
@@ -77,7 +79,7 @@ def test_an_unusable_latest_download_leaves_only_registry_names(spark, odd, tmp_
     assert "unusable: bad_record" in caplog.text
 
 
-def test_unresolved_networks(spark, folder):
+def test_unresolved_networks(run, folder):
     responses = read_rows(folder, "registry_responses")
     reasons = {row["asn"]: brute.registry_answer(row)[1] for row in responses}
     traffic = Counter(row["asn"] for row in read_rows(folder, "requests"))
@@ -86,21 +88,21 @@ def test_unresolved_networks(spark, folder):
         for row in read_rows(folder, "autonomous_systems")
         if row["name"] is None and (reason := reasons.get(row["asn"], "no_response"))
     ]
-    assert tuples(networks.unresolved_asns(spark, folder)) == sorted(expected)
+    assert tuples(run(networks.unresolved_asns)) == sorted(expected)
 
 
-def test_listing_periods(spark, folder):
+def test_listing_periods(run, folder):
     lists, expected = usable(folder), []
     for asn in set().union(*lists.values()):
-        for listed, run in groupby(lists, key=lambda time: asn in lists[time]):
-            times = list(run)
+        for listed, stretch in groupby(lists, key=lambda time: asn in lists[time]):
+            times = list(stretch)
             until = min((time for time in lists if time > times[-1]), default=None)
             if listed:
                 expected.append((asn, times[0], until, len(times), lists[times[-1]][asn]))
-    assert tuples(networks.droplist_history(spark, folder)) == sorted(expected)
+    assert tuples(run(networks.droplist_history)) == sorted(expected)
 
 
-def test_traffic_while_listed(spark, folder):
+def test_traffic_while_listed(run, folder):
     lists, groups = usable(folder), defaultdict(list)
     for request in query(folder, "FROM {{ spelled_out }} WHERE time IS NOT NULL"):
         in_force = max((time for time in lists if time <= request["time"]), default=None)
@@ -116,10 +118,10 @@ def test_traffic_while_listed(spark, folder):
         )
         for key, group in groups.items()
     ]
-    assert tuples(networks.droplisted_traffic(spark, folder)) == sorted(expected)
+    assert tuples(run(networks.droplisted_traffic)) == sorted(expected)
 
 
-def test_flag_audit(spark, folder):
+def test_flag_audit(run, folder):
     times, expected = defaultdict(list), []
     for request in read_rows(folder, "requests"):
         times[request["asn"]].append(request["request_start_time"])
@@ -129,7 +131,7 @@ def test_flag_audit(spark, folder):
                 finding = "not_flagged" if flag is None else "no_longer_listed"
                 last_seen = max(filter(None, times[asn]), default=None)
                 expected.append((asn, finding, name, current.get(asn), len(times[asn]), last_seen))
-    assert tuples(networks.droplist_flag_audit(spark, folder)) == sorted(expected)
+    assert tuples(run(networks.droplist_flag_audit)) == sorted(expected)
 
 
 def test_flag_audit_tells_an_empty_list_from_no_list(spark, tmp_path):

@@ -1,9 +1,11 @@
 """Every plan that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from edgelog.plans import analytics, decoding, loading, networks, reports, sql, streams
-from tests.support import assert_same, query
+from tests.support import assert_same, query, routes_for_huge_tables, run_to_arrow
 
 STATEMENTS = sql.statements()
 MODULES = (analytics, decoding, loading, networks, reports, streams)
@@ -14,13 +16,19 @@ def plan(name: str):
     return getattr(module, name)
 
 
+@pytest.fixture(scope="module")
+def results_as_if_huge(spark, odd):
+    with routes_for_huge_tables(spark), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run_to_arrow, plan(name), spark, odd) for name in STATEMENTS}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, folder, name):
-    assert_same(plan(name)(spark, folder), query(folder, STATEMENTS[name]))
+def test_plan_matches_its_statement(run, folder, name):
+    assert_same(run(plan(name)), query(folder, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_is_the_same_with_shuffled_and_salted_joins(spark, odd, as_if_huge, name):
+def test_result_is_the_same_with_shuffled_and_salted_joins(results_as_if_huge, odd, name):
     expected = query(odd, STATEMENTS[name])
     assert expected, "the odd tables should give every plan something to return"
-    assert_same(plan(name)(spark, odd), expected)
+    assert_same(results_as_if_huge[name].result().to_pylist(), expected)

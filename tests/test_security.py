@@ -14,7 +14,7 @@ def subnet(text: str) -> str:
     return str(ipaddress.ip_network((address, 24 if address.version == 4 else 48), strict=False))
 
 
-def test_scanner_subnets(spark, folder):
+def test_scanner_subnets(run, folder):
     subnets, expected = defaultdict(list), []
     for request in query(
         folder,
@@ -29,4 +29,4 @@ def test_scanner_subnets(spark, folder):
         if name and scans:
             targets = {scan["path_id"] for scan in scans}
             expected.append((name, len(scans), len(scanners), len(targets), others))
-    assert tuples(analytics.scanner_subnets(spark, folder)) == sorted(expected)
+    assert tuples(run(analytics.scanner_subnets)) == sorted(expected)

@@ -74,8 +74,8 @@ def test_entries_in_any_order_with_a_crash(spark, odd, tmp_path, crash_after_com
     assert_same(result, query(odd, sql.statements()[name]))
 
 
-def test_lines_are_decoded_or_quarantined(spark, folder):
-    assert tuples(streams.stream_decode_lines(spark, folder)) == decoded_per_file(folder)
+def test_lines_are_decoded_or_quarantined(run, folder):
+    assert tuples(run(streams.stream_decode_lines)) == decoded_per_file(folder)
 
 
 def test_lines_that_come_again_much_later_are_dropped(spark, odd, tmp_path, crash_after_commit):
@@ -115,7 +115,8 @@ def test_errors_meet_retries_across_midnight_in_either_order(spark, tmp_path):
             )
             for second, status in events
         ]
-        result = streams.stream_error_retries(spark, arrive(tmp_path, "log_entries", entries), output)
+        inbox = arrive(tmp_path, "log_entries", entries)
+        result = streams.stream_error_retries(spark, inbox, output)
         return tuples(result, "entry_no", "recovered_after_seconds")
 
     assert add((30, 200)) == []

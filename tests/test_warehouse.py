@@ -36,18 +36,18 @@ def assert_extended(found: list[dict], stored: list[dict], new: list[dict]) -> N
     assert len({row["id"] for row in found} - {None}) == len(found)
 
 
-def test_new_addresses_go_to_the_column_of_their_family(spark, folder):
+def test_new_addresses_go_to_the_column_of_their_family(run, folder):
     stored = read_rows(folder, "client_ips")
     known = {row[family] for row in stored for family in ("ipv4", "ipv6")}
     new = [
         {"ipv4": None, "ipv6": None} | {"ipv6" if ":" in address else "ipv4": address}
         for address in {row["client_ip"] for row in read_rows(folder, "log_entries")} - known
     ]
-    assert_extended(rows(loading.dim_client_ips(spark, folder)), stored, new)
+    assert_extended(rows(run(loading.dim_client_ips)), stored, new)
 
 
-def test_new_texts_are_added_once(spark, folder):
-    together = tuples(loading.dim_text_values(spark, folder), "table_name", "id", "value", "kept_id")
+def test_new_texts_are_added_once(spark, run, folder):
+    together = tuples(run(loading.dim_text_values), "table_name", "id", "value", "kept_id")
     for dimension, plan in TEXT_PLANS.items():
         stored, text = read_rows(folder, dimension.table), dimension.value_sql
         offered = {row[dimension.column] for row in read_rows(folder, "log_entries")}
@@ -95,9 +95,9 @@ def converted(old: dict) -> dict:
     return {column: new[column] for column in FACT_COLUMNS}
 
 
-def test_old_facts_get_todays_types(spark, folder):
+def test_old_facts_get_todays_types(run, folder):
     expected = [converted(old) for old in read_rows(folder, "legacy_requests")]
-    assert_same(loading.migrate_legacy_requests(spark, folder), expected)
+    assert_same(run(loading.migrate_legacy_requests), expected)
 
 
 def test_migration_reports_lost_values_and_can_be_repeated(spark, odd, tmp_path):
