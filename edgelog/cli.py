@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,7 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
     "--feeds": {"help": "folder with the saved registry responses and drop lists"},
     "--checkpoint": {"help": "read the landing folder as a stream, keeping its progress here"},
+    "--commits": {"type": int, "default": 1, "help": "split a large backlog into this many loads"},
     "--site": {"required": True, "type": Site, "help": "the site's domain"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time to run for; now by default"},
     "--days": {"required": True, "type": int, "help": "days of requests to keep"},
@@ -36,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="edgelog", description="CDN access-log analytics")
     commands = parser.add_subparsers(required=True)
     for name, command, arguments in (
-        ("ingest", _ingest, "landing warehouse --feeds --checkpoint"),
+        ("ingest", _ingest, "landing warehouse --feeds --checkpoint --commits"),
         ("summary", _summary, "warehouse output --site --as-of --rows"),
         ("refresh", _refresh, "landing warehouse output --site --feeds --as-of --rows"),
         ("sql", _sql, "warehouse statement --site --as-of --rows"),
@@ -54,10 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the waiting log objects and name their networks."""
-    if args.checkpoint:
-        print(ingest_available(spark, args.landing, args.warehouse, args.checkpoint, args.feeds))
-    else:
-        print(ingest(spark, args.landing, args.warehouse, args.feeds))
+    job = partial(ingest_available, checkpoint=args.checkpoint) if args.checkpoint else ingest
+    print(job(spark, args.landing, args.warehouse, feeds=args.feeds, commits=args.commits))
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:

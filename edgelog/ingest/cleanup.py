@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelog.operators.joins import spread
+from edgelog.operators.partitioning import spread
 from edgelog.storage.scratch import Scratch
 from edgelog.warehouse.tables import Warehouse
 

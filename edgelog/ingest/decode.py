@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.json_values import split_objects
 from edgelog.ingest.entry import decode_entries
-from edgelog.operators.joins import spread
-from edgelog.sources.objects import BLOCK_CHARS, ENTRY_END, unpack
+from edgelog.operators.partitioning import spread
+from edgelog.sources.objects import BLOCK_CHARS, ENTRY_END, packed_bytes, unpack
 
 LINE_KEY = ["object_name", "line_no"]
 BLOCK_LINES = 4096
@@ -67,7 +67,7 @@ def decode_objects(objects: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFr
     """
     block = ["object_name", "block"]
     texts = (
-        spread(unpack(objects, ENTRY_END, block_chars), *block)
+        spread(unpack(objects, ENTRY_END, block_chars), *block, size=packed_bytes(objects))
         .withColumn("readable", F.isnotnull("text"))
         .withColumn("text", F.regexp_replace("text", _TRAILING_COMMA_ON_ANY_LINE, "}"))
         .selectExpr(

@@ -4,6 +4,8 @@ Each load is one commit, and an object's name is stored once: repeating a load,
 one that died, adds exactly what is still missing.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,17 @@ from edgelog.warehouse.facts import store_entries
 from edgelog.warehouse.tables import Warehouse
 
 
-def load_objects(warehouse: Warehouse, objects: DataFrame) -> Outcome:
-    """Load gzipped objects. Rejected ones are recorded and are tried again when offered again."""
-    waiting = _not_loaded(warehouse, objects, "object_name")
-    with Scratch(warehouse.spark) as scratch:
-        return _commit(warehouse, screen(decode_objects(waiting), scratch))
+def load_objects(warehouse: Warehouse, objects: DataFrame, commits: int = 1) -> Outcome:
+    """Load gzipped objects. Rejected ones are recorded and are tried again when offered again.
+
+    A large backlog can go in several ``commits``, oldest first, which bounds both the scratch
+    space in use and the work that a failure loses.
+    """
+    outcome = Outcome()
+    for batch in _by_delivery(_not_loaded(warehouse, objects, "object_name"), commits):
+        with Scratch(warehouse.spark) as scratch:
+            outcome += _commit(warehouse, screen(decode_objects(batch), scratch))
+    return outcome
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> Outcome:
@@ -50,6 +58,17 @@ def _not_loaded(warehouse: Warehouse, rows: DataFrame, row_key: str) -> DataFram
     return lookup(rows, Lookup(loaded, "object_name", "anti"), spread_by=[row_key])
 
 
+def _by_delivery(objects: DataFrame, parts: int) -> Iterator[DataFrame]:
+    """All objects, in consecutive spans of delivery time that hold about as many each."""
+    if parts > 1:
+        delivered = F.unix_micros("delivered_at")
+        ends = F.percentile_approx(delivered, [part / parts for part in range(1, parts)])
+        for end in objects.agg(F.array_distinct(ends)).first()[0] or []:
+            yield objects.where(delivered <= end)
+            objects = objects.where(delivered > end)
+    yield objects
+
+
 def _commit(warehouse: Warehouse, screened: Screened, **rejects: DataFrame) -> Outcome:
     """Store the entries together with the record of which objects they came from."""
     outcome = screened.outcome

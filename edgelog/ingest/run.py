@@ -34,15 +34,17 @@ def ingest(
     warehouse_root: str,
     feeds: str | None = None,
     retire: Retire | None = None,
+    commits: int = 1,
 ) -> RunReport:
     """Load every waiting object of a landing area, then name the networks.
 
     A bad object rejects only itself: it stays where it is, and ``rejected_objects`` says why.
     ``feeds`` is the folder with the saved registry responses and drop lists. Loaded objects stay
     in the landing area unless ``retire`` is given; either way they are not loaded again.
+    ``commits`` splits a large backlog into that many loads.
     """
     warehouse = Warehouse.create(spark, warehouse_root)
-    outcome = load_objects(warehouse, read_landing(spark, landing))
+    outcome = load_objects(warehouse, read_landing(spark, landing), commits)
     return finish_run(warehouse, outcome, landing, feeds, retire)
 
 

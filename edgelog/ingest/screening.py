@@ -6,7 +6,7 @@ entry; it lets empty and unreadable objects be judged too. Verdicts are reached
 counts and joined back per block, so an object of any size is never gathered in one task.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,9 @@ class Outcome:
     unreadable: int = 0
     entries: int = 0
 
+    def __add__(self, other: "Outcome") -> "Outcome":
+        return Outcome(*map(sum, zip(astuple(self), astuple(other))))
+
 
 @dataclass(frozen=True)
 class Screened:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgelog.operators.partitioning import estimated_bytes
+
 SALTS = 256
 # The hottest keys are found on a sample. Which keys get salted affects balance, never results.
 SAMPLE_FRACTION = 0.01
@@ -54,7 +56,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _broadcast_limit(table)
     if limit <= 0:
         return False
-    if _estimated_bytes(table) <= limit:
+    if estimated_bytes(table) <= limit:
         return True
     measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (measured or 0) <= limit
@@ -63,7 +65,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     """For each key column, the hashes of its most frequent values, null included."""
     hot: dict[str, list[int]] = {key: [] for key in keys}
-    if not keys or _estimated_bytes(rows) <= _broadcast_limit(rows):
+    if not keys or estimated_bytes(rows) <= _broadcast_limit(rows):
         return hot
     hashes = F.posexplode(F.array(*(F.xxhash64(key) for key in keys))).alias("column", "hash")
     counts = rows.sample(SAMPLE_FRACTION, seed=0).select(hashes).groupBy("column", "hash").count()
@@ -85,16 +87,5 @@ def salted_join(
     return spread.join(copies, [side.key, "_salt"], side.how).drop("_salt")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that each cause much work; going by their size, Spark would use few tasks."""
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
-
-
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

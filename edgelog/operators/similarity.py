@@ -10,7 +10,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelog.operators.joins import Lookup, lookup, spread
+from edgelog.operators.joins import Lookup, lookup
+from edgelog.operators.partitioning import spread
 from edgelog.operators.ranking import number_rows
 from edgelog.storage.scratch import materialize
 

@@ -4,14 +4,15 @@ Spark's file sources skip empty files and names that start with ``_`` or ``.``,
 colons of timestamped names. Every object has to be accounted for, so a landing folder is listed
 and read through Arrow's file systems (local, ``s3://``, ``gs://``, ``hdfs://``) inside tasks.
 
-A listing has ``object_name``, ``delivered_at`` and ``landing``, the folder. Bytes are fetched only
-when an object is unpacked, so objects that were loaded before cost nothing but their name.
+A listing has ``object_name``, ``delivered_at``, ``size`` and ``landing``, the folder. Bytes are
+fetched only when an object is unpacked, so objects that were loaded before cost just their name.
+Listings are saved before use: listing again after the loss of an executor could bring up a new
+object for only some of the tasks that share its entries.
 """
 
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,9 +23,11 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 from edgelog.schema import SCHEMAS
 from edgelog.storage.files import Folder
+from edgelog.storage.scratch import materialize
 
-LISTING = "object_name string, delivered_at timestamp, landing string"
+LISTING = "object_name string, delivered_at timestamp, size bigint, landing string"
 _LISTING_BATCH_ROWS = 10_000
+_TIMESTAMP = pa.timestamp("us", "UTC")
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
@@ -38,7 +41,7 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
                 yield from _listing(folder)
 
     folders = spark.range(1, numPartitions=1).select(F.lit(_uri(spark, landing)).alias("landing"))
-    return folders.mapInArrow(list_folders, LISTING)
+    return materialize(folders.mapInArrow(list_folders, LISTING))
 
 
 def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
@@ -61,18 +64,19 @@ def _uri(spark: SparkSession, landing: str) -> str:
     return Folder(spark, landing).path
 
 
-def _files(landing: str) -> dict[str, datetime]:
-    """When each object was written, by its path below the folder."""
+def _files(landing: str) -> dict[str, fs.FileInfo]:
+    """The objects by name, which is their path below the folder."""
     filesystem, folder = locate(landing)
     found = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
-    return {file.path[len(folder) :].lstrip("/"): file.mtime for file in found if file.is_file}
+    return {file.path[len(folder) :].lstrip("/"): file for file in found if file.is_file}
 
 
 def _listing(landing: str) -> list[pa.RecordBatch]:
     files = _files(landing)
     columns = {
         "object_name": pa.array(files.keys(), pa.string()),
-        "delivered_at": pa.array(files.values(), pa.timestamp("us", "UTC")),
+        "delivered_at": pa.array([file.mtime for file in files.values()], _TIMESTAMP),
+        "size": pa.array([file.size for file in files.values()], pa.int64()),
         "landing": pa.repeat(landing, len(files)),
     }
     return pa.table(columns).to_batches(_LISTING_BATCH_ROWS)
@@ -98,7 +102,7 @@ class _LandingStream(DataSourceStreamReader):
         return {"listing": ""}
 
     def latestOffset(self) -> dict:
-        state = sorted((name, time.timestamp()) for name, time in _files(self.landing).items())
+        state = sorted((name, file.mtime_ns) for name, file in _files(self.landing).items())
         return {"listing": hashlib.sha256(repr(state).encode()).hexdigest()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:

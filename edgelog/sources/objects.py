@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from edgelog.operators.joins import spread
+from edgelog.operators.partitioning import estimated_bytes, spread
 from edgelog.sources.landing import locate
 
 BLOCK_CHARS = 2**20
@@ -92,6 +92,13 @@ def fingerprint(objects: DataFrame) -> DataFrame:
     return _map_objects(objects, describe, schema)
 
 
+def packed_bytes(objects: DataFrame) -> int:
+    """About how much there is to unpack."""
+    if "content" in objects.columns:
+        return estimated_bytes(objects)
+    return objects.selectExpr("coalesce(sum(size), 0)").first()[0]
+
+
 def _map_objects(
     objects: DataFrame, describe: Callable[[Opener], Iterable[tuple]], columns: str
 ) -> DataFrame:
@@ -113,7 +120,7 @@ def _map_objects(
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     if "content" not in objects.columns:
-        objects = spread(objects, "object_name")
+        objects = spread(objects, "object_name", size=packed_bytes(objects))
     return objects.mapInArrow(run, schema)
 
 

@@ -1,7 +1,5 @@
 """Incremental loading: of a landing folder into the warehouse, and of a live feed of lines."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ def ingest_available(
     checkpoint: str,
     feeds: str | None = None,
     retire: Retire | None = None,
+    commits: int = 1,
 ) -> RunReport:
     """Load the objects that have arrived in a landing folder since the last run, then stop.
 
@@ -35,20 +34,20 @@ def ingest_available(
     is read again only if it is delivered again. The other arguments are those of ``ingest``.
     """
     warehouse = Warehouse.create(spark, warehouse_root)
-    outcomes = [Outcome()]
+    outcomes = []
 
     def load(listing: DataFrame, batch_id: int) -> None:
         rejected = warehouse.read("rejected_objects")
         arrived = listing.join(rejected, ["object_name", "delivered_at"], "anti")
-        outcomes.append(load_objects(warehouse, arrived))
+        with Scratch(spark) as scratch:
+            outcomes.append(load_objects(warehouse, scratch.save(arrived), commits))
 
     query = start_stream(stream_landing(spark, landing), load, checkpoint, interval="0 seconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    outcome = Outcome(*map(sum, zip(*map(astuple, outcomes))))
-    return finish_run(warehouse, outcome, landing, feeds, retire)
+    return finish_run(warehouse, sum(outcomes, Outcome()), landing, feeds, retire)
 
 
 class DecodedLines(LiveTables):

@@ -12,6 +12,7 @@ from edgelog.ingest.run import ingest
 from edgelog.ingest.screening import Outcome
 from edgelog.plans import loading, sql
 from edgelog.schema import ENTRY_COLUMNS, FACT_COLUMNS, STAR_TABLES
+from edgelog.sources.landing import read_landing
 from edgelog.sources.tables import read_table
 from edgelog.streaming.ingest import ingest_available
 from edgelog.warehouse import audit
@@ -161,6 +162,23 @@ def test_a_landing_folder_is_read_whatever_the_names_and_left_alone(spark, odd,
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == contents
 
 
+def test_a_listing_stays_as_it_was_when_the_folder_changes(spark, tmp_path):
+    land(tmp_path, "first", log_line())
+    listing = read_landing(spark, str(tmp_path))
+    land(tmp_path, "second", log_line())
+    assert tuples(listing, "object_name") == [("first",)]
+
+
+def test_a_backlog_is_committed_in_parts_oldest_first(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
+    for second, name in enumerate("dcba"):
+        land(landing, name, log_line())
+        os.utime(landing / name, (second, second))
+    assert ingest(spark, str(landing), root, commits=2).outcome == Outcome(4, ok=4, entries=4)
+    loads = tuples(Warehouse(spark, root).read("loaded_objects"), "object_name", "load_no")
+    assert loads == [("a", 2), ("b", 2), ("c", 1), ("d", 1)]
+
+
 def test_only_committed_objects_are_retired_and_failures_are_retried(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
     for name in ("good", "locked", "overwritten"):
