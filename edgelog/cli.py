@@ -81,10 +81,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop old requests, compact the rest, and print the folders that are no longer used."""
+    """Drop old requests, compact the rest, and print the paths that are no longer used."""
     warehouse = _existing(spark, args.warehouse)
     expire_and_compact(warehouse, args.as_of - timedelta(days=args.days))
-    print(*warehouse.unused_folders(), sep="\n")
+    print(*warehouse.unused_paths(), sep="\n")
 
 
 def _existing(spark: SparkSession, root: str) -> Warehouse:

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
+from edgelog.functions.clock import DAY
 from edgelog.site import Site
 from edgelog.storage.scratch import Scratch
 from edgelog.warehouse.star import Star
@@ -15,6 +16,8 @@ TRAIN_UNTIL = AS_OF - timedelta(days=7)
 NEW_CLIENTS_FROM = AS_OF - timedelta(days=30)
 KEEP_FROM = AS_OF - timedelta(days=30)
 BACKFILL_FROM = date(2023, 12, 11)
+# Seconds per partition of a live table: a day for daily catch-up runs, less for frequent batches.
+STREAM_PERIOD = DAY
 
 
 def star(spark: SparkSession, folder: str) -> Star:

@@ -5,7 +5,7 @@ Run again with the same ``output``, each carries on with the files that have bee
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgelog.plans.settings import SITE, or_scratch
+from edgelog.plans.settings import SITE, STREAM_PERIOD, or_scratch
 from edgelog.sources.tables import read_table, stream_table
 from edgelog.streaming.audience import NewReferers, Sessions, TopArticles
 from edgelog.streaming.health import ErrorRetries, SiteHealth
@@ -21,7 +21,7 @@ def stream_site_health(spark: SparkSession, folder: str, output: str | None = No
 
 def stream_error_retries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each server error, and how soon its client got past it."""
-    live = ErrorRetries(spark, or_scratch(spark, output))
+    live = ErrorRetries(spark, or_scratch(spark, output), STREAM_PERIOD)
     return live.catch_up(stream_table(spark, folder, "log_entries"))
 
 
@@ -33,7 +33,7 @@ def stream_top_articles(spark: SparkSession, folder: str, output: str | None = N
 
 def stream_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The visits of each pair of address and agent."""
-    live = Sessions(spark, or_scratch(spark, output), SITE)
+    live = Sessions(spark, or_scratch(spark, output), SITE, STREAM_PERIOD)
     return live.catch_up(stream_table(spark, folder, "log_entries"))
 
 
@@ -47,11 +47,11 @@ def stream_new_referers(spark: SparkSession, folder: str, output: str | None = N
 def stream_scanner_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clients that sent five scans within ten minutes, with their network's name and flag."""
     networks = read_table(spark, folder, "autonomous_systems")
-    live = ScannerAlerts(spark, or_scratch(spark, output), SITE, networks)
+    live = ScannerAlerts(spark, or_scratch(spark, output), SITE, networks, STREAM_PERIOD)
     return live.catch_up(stream_table(spark, folder, "log_entries"))
 
 
 def stream_decode_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raw lines decoded or quarantined once each, summed up per file."""
-    live = DecodedLines(spark, or_scratch(spark, output))
+    live = DecodedLines(spark, or_scratch(spark, output), STREAM_PERIOD)
     return live.catch_up(stream_table(spark, folder, "log_lines"))

@@ -42,9 +42,14 @@ SCHEMAS = {
 STAR_TABLES = ("requests", "client_ips", "paths", "referers", "user_agents", "autonomous_systems")
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a flat schema written as ``name type, name type``."""
+    return dict(column.split() for column in schema.split(","))
+
+
 def column_names(schema: str) -> list[str]:
-    """The column names of a flat schema written as ``name type, name type``."""
-    return [column.split()[0] for column in schema.split(",")]
+    """The column names of such a schema."""
+    return list(column_types(schema))
 
 
 ENTRY_COLUMNS = column_names(ENTRY)

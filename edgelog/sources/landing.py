@@ -3,11 +3,12 @@
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, and fail on the
 colons of timestamped names. Every object has to be accounted for, so a landing folder is listed
 and read through Arrow's file systems (local, ``s3://``, ``gs://``, ``hdfs://``) inside tasks.
+Its subfolders, such as one per date, are listed in parallel.
 
-A listing has ``object_name``, ``delivered_at``, ``size`` and ``landing``, the folder. Bytes are
-fetched only when an object is unpacked, so objects that were loaded before cost just their name.
-Listings are saved before use: listing again after the loss of an executor could bring up a new
-object for only some of the tasks that share its entries.
+A listing has ``object_name`` (the path below the folder), ``delivered_at``, ``size`` and
+``landing``, the folder. Bytes are fetched only when an object is unpacked, so objects that were
+loaded before cost just their name. Listings are saved before use: listing again after the loss of
+an executor could bring up a new object for only some of the tasks that share its entries.
 """
 
 import hashlib
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from edgelog.operators.partitioning import spread
 from edgelog.schema import SCHEMAS
 from edgelog.storage.files import Folder
-from edgelog.storage.scratch import materialize
+from edgelog.storage.scratch import Scratch
 
 LISTING = "object_name string, delivered_at timestamp, size bigint, landing string"
-_LISTING_BATCH_ROWS = 10_000
+_BATCH_ROWS = 10_000
 _TIMESTAMP = pa.timestamp("us", "UTC")
 
 
@@ -34,24 +36,32 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The objects of a landing folder, or of a ``.parquet`` table with their ``content``."""
     if landing.endswith(".parquet"):
         return spark.read.schema(SCHEMAS["log_objects"]).parquet(landing)
+    landing, scratch = Folder(spark, landing).path, Scratch(spark)
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for folder in batch["landing"].to_pylist():
-                yield from _listing(folder)
+            for folder in batch["object_name"].to_pylist():
+                yield from _as_listing(landing, _contents(landing, folder))
 
-    folders = spark.range(1, numPartitions=1).select(F.lit(_uri(spark, landing)).alias("landing"))
-    return materialize(folders.mapInArrow(list_folders, LISTING))
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS object_name")
+    is_folder = F.isnull("size")
+    top, seen = scratch.save_and_measure(
+        root.mapInArrow(list_folders, LISTING), folders=F.count_if(is_folder)
+    )
+    if not seen["folders"]:
+        return top
+    nested = spread(top.where(is_folder), "object_name").mapInArrow(list_folders, LISTING)
+    return top.union(scratch.save(nested)).where(~is_folder)
 
 
 def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """A stream that offers a landing folder's listing whenever the folder has changed.
+    """A stream that offers the listing of the landing folder, or of a subfolder, when it changes.
 
     A slow upload can appear with an earlier time than objects already seen, so the stream keeps
     no high-water mark; its consumer knows which names it has handled.
     """
     spark.dataSource.register(_LandingSource)
-    return spark.readStream.format(_LandingSource.name()).load(landing=_uri(spark, landing))
+    return spark.readStream.format(_LandingSource.name()).load(landing=Folder(spark, landing).path)
 
 
 def locate(landing: str) -> tuple[fs.FileSystem, str]:
@@ -59,27 +69,30 @@ def locate(landing: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(landing, safe="/:@")))
 
 
-def _uri(spark: SparkSession, landing: str) -> str:
-    """The folder that Spark would take a path to mean, so that all executors agree on it."""
-    return Folder(spark, landing).path
+def _contents(landing: str, folder: str) -> dict[str, fs.FileInfo]:
+    """By name, everything below a subfolder, or for ``""`` what lies at the top level."""
+    filesystem, root = locate(landing)
+    found = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=bool(folder)))
+    return {entry.path[len(root) :].lstrip("/"): entry for entry in found}
 
 
-def _files(landing: str) -> dict[str, fs.FileInfo]:
-    """The objects by name, which is their path below the folder."""
-    filesystem, folder = locate(landing)
-    found = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
-    return {file.path[len(folder) :].lstrip("/"): file for file in found if file.is_file}
+def _files(contents: dict[str, fs.FileInfo]) -> dict[str, fs.FileInfo]:
+    return {name: entry for name, entry in contents.items() if entry.is_file}
 
 
-def _listing(landing: str) -> list[pa.RecordBatch]:
-    files = _files(landing)
+def _as_listing(landing: str, contents: dict[str, fs.FileInfo]) -> list[pa.RecordBatch]:
     columns = {
-        "object_name": pa.array(files.keys(), pa.string()),
-        "delivered_at": pa.array([file.mtime for file in files.values()], _TIMESTAMP),
-        "size": pa.array([file.size for file in files.values()], pa.int64()),
-        "landing": pa.repeat(landing, len(files)),
+        "object_name": pa.array(contents.keys(), pa.string()),
+        "delivered_at": pa.array([entry.mtime for entry in contents.values()], _TIMESTAMP),
+        "size": pa.array([entry.size for entry in contents.values()], pa.int64()),
+        "landing": pa.repeat(landing, len(contents)),
     }
-    return pa.table(columns).to_batches(_LISTING_BATCH_ROWS)
+    return pa.table(columns).to_batches(_BATCH_ROWS)
+
+
+def _digest(contents: dict[str, fs.FileInfo]) -> str:
+    state = sorted((name, file.mtime_ns) for name, file in _files(contents).items())
+    return hashlib.sha256(repr(state).encode()).hexdigest()
 
 
 class _LandingSource(DataSource):
@@ -95,18 +108,21 @@ class _LandingSource(DataSource):
 
 
 class _LandingStream(DataSourceStreamReader):
+    """An offset holds a digest per folder, and a batch lists the folders whose digest differs."""
+
     def __init__(self, landing: str):
         self.landing = landing
 
     def initialOffset(self) -> dict:
-        return {"listing": ""}
+        return {}
 
     def latestOffset(self) -> dict:
-        state = sorted((name, file.mtime_ns) for name, file in _files(self.landing).items())
-        return {"listing": hashlib.sha256(repr(state).encode()).hexdigest()}
+        top = _contents(self.landing, "")
+        folders = sorted(top.keys() - _files(top).keys())
+        return {"": _digest(top)} | {f: _digest(_contents(self.landing, f)) for f in folders}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self.landing)]
+        return [InputPartition(folder) for folder in end if start.get(folder) != end[folder]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield from _listing(partition.value)
+        yield from _as_listing(self.landing, _files(_contents(self.landing, partition.value)))

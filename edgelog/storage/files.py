@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,13 +34,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str, draft_name: str) -> None:
-        """Make a new file appear whole or not at all; fail if the name is taken."""
-        draft, target = self._child(draft_name), self._child(name)
+    def publish(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. Returns false if the name is taken."""
+        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        return not self._fs.exists(target) and self._fs.rename(draft, target)

@@ -1,6 +1,6 @@
 """Upserts into partitioned tables that cost as much as the partitions they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ def merge_into(tables: TableSet, name: str, changes: DataFrame, combine: Combine
     return touched
 
 
-def rewrite_partitions(tables: TableSet, name: str, rows: DataFrame, partitions: Sequence) -> None:
+def rewrite_partitions(
+    tables: TableSet, name: str, rows: DataFrame, partitions: Collection
+) -> None:
     """Replace some partitions, in files of even size however unequal the partitions are."""
     if partitions:
         tables.replace(name, rows.hint("rebalance", tables.tables[name].partition_by), partitions)

@@ -18,10 +18,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from edgelog.schema import column_names
+from edgelog.schema import column_names, column_types
 from edgelog.storage.files import Folder
 
 
@@ -44,7 +42,7 @@ class TableSet:
         self.spark = spark
         self.tables = tables
         self._root = Folder(spark, root)
-        commit = json.loads(self._root.read_last("_commits/*.json") or "{}")
+        commit = self._latest_commit()
         self.version: int = commit.get("version", 0)
         self.properties: dict[str, Any] = commit.get("properties", {})
         self._folders: dict[str, list[str]] = {name: [] for name in tables}
@@ -73,13 +71,15 @@ class TableSet:
         finally:
             self._in_transaction = False
 
+    def _latest_commit(self) -> dict[str, Any]:
+        return json.loads(self._root.read_last("_commits/*.json") or "{}")
+
     def _commit(self) -> None:
         commit = {"version": self.version, "properties": self.properties, "folders": self._folders}
-        name, draft = f"_commits/{self.version:010d}.json", f"_commits/{uuid.uuid4().hex}.draft"
-        try:
-            self._root.publish(name, json.dumps(commit), draft)
-        except FileExistsError as error:
-            raise ConcurrentCommitError(f"{error} was committed by another writer") from error
+        up_to_date = self._latest_commit().get("version", 0) == self.version - 1
+        name = f"_commits/{self.version:010d}.json"
+        if not (up_to_date and self._root.publish(name, json.dumps(commit))):
+            raise ConcurrentCommitError(f"another writer has committed to {self._root.path}")
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         """A whole table, or only the partitions with the given values."""
@@ -87,9 +87,9 @@ class TableSet:
         if partitions is not None:
             folders = self._folders_of(name, partitions)
         if not folders:
-            fields = StructType.fromDDL(table.schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(0).select(*nulls).limit(0)
+            types = column_types(table.schema).items()
+            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in types]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         base = f"{self._root.path}/{name}"
         reader = self.spark.read.schema(table.schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
@@ -109,28 +109,36 @@ class TableSet:
                 kept = [folder for folder in self._folders[name] if folder not in replaced]
             self._folders[name] = kept + self._write(name, rows)
 
-    def compact(self, name: str, from_writes: int = 2) -> None:
-        """Rewrite an unpartitioned table in few files once it is scattered over so many writes."""
-        if len(self._folders[name]) >= from_writes:
-            rows = self.read(name)
-            self.replace(name, rows.hint("rebalance", rows.columns[0]))
+    def compact(self, name: str, spare: Collection = ()) -> None:
+        """Rewrite what is scattered over several writes: the table, or each such partition.
+
+        Partitions that are still being added to are best listed in ``spare``.
+        """
+        column, writes = self.tables[name].partition_by, self.writes_per_partition(name)
+        if column is None:
+            if writes.total() > 1:
+                rows = self.read(name)
+                self.replace(name, rows.hint("rebalance", rows.columns[0]))
+        elif scattered := {value for value in writes if writes[value] > 1} - set(map(str, spare)):
+            self.replace(name, self.read(name, scattered).hint("rebalance", column), scattered)
 
     def writes_per_partition(self, name: str) -> Counter[str]:
         """How many separate writes make up each partition, by its value as text."""
         return Counter(_partition_value(folder) for folder in self._folders[name])
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced data and failed writes.
+    def unused_paths(self) -> list[str]:
+        """Earlier commit files, and the folders left by replaced data and failed writes.
 
         Their owner can delete them once no writer is running and no reader still uses them.
         """
-        unused = []
-        for name in self.tables:
-            current = set(self._folders[name])
+        commits = sorted(self._root.names("_commits/*.json"))
+        unused = [f"_commits/{commit}" for commit in commits[:-1]]
+        for name, folders in self._latest_commit().get("folders", {}).items():
+            current = set(folders)
             for write in self._root.names(f"{name}/write=*"):
                 stale = [leaf for leaf in self._leaves(name, write) if leaf not in current]
-                unused += [f"{self._root.path}/{name}/{leaf}" for leaf in stale]
-        return unused
+                unused += [f"{name}/{leaf}" for leaf in stale]
+        return [f"{self._root.path}/{path}" for path in unused]
 
     def _folders_of(self, name: str, partitions: Collection) -> list[str]:
         values = {str(value) for value in partitions}

@@ -1,13 +1,10 @@
 """Live views of the site's readers: what they read, their visits, and who sends them."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelog.analytics.audience import SESSION_GAP
-from edgelog.functions.clock import utc_date
+from edgelog.functions.clock import HOUR, utc_date
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.operators.ranking import top_per_group
 from edgelog.operators.sequences import merge_spans, to_spans
@@ -17,7 +14,7 @@ from edgelog.storage.merge import merge_into, rewrite_partitions, summing
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table
 from edgelog.streaming.entries import clean, timed
-from edgelog.streaming.sink import LiveTables
+from edgelog.streaming.sink import LiveTables, PeriodicTables
 
 
 class TopArticles(LiveTables):
@@ -47,8 +44,8 @@ class TopArticles(LiveTables):
         return self.read("ranking")
 
 
-class Sessions(LiveTables):
-    """The visits of each pair of address and agent, filed under the date on which they end.
+class Sessions(PeriodicTables):
+    """The visits of each pair of address and agent, filed under the period in which they end.
 
     A late entry that bridges two stored sessions merges them.
     """
@@ -56,47 +53,46 @@ class Sessions(LiveTables):
     TABLES = {
         "sessions": Table(
             """client_ip string, user_agent string, started_at timestamp, ended_at timestamp,
-            requests bigint, response_bytes bigint, date date""",
-            "date",
+            requests bigint, response_bytes bigint, period bigint""",
+            "period",
         )
     }
     _VISITOR = ("client_ip", "user_agent")
     _MEASURES = {"requests": F.sum, "response_bytes": F.sum}
 
-    def __init__(self, spark: SparkSession, root: str, site: Site, gap: int = SESSION_GAP):
-        super().__init__(spark, root)
-        self.site, self.gap = site, gap
+    def __init__(self, spark: SparkSession, root: str, site: Site, period_seconds: int = HOUR):
+        super().__init__(spark, root, period_seconds)
+        self.site = site
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = clean(stream, self.site)
         return entries.selectExpr(*self._VISITOR, "time", "1L AS requests", "response_bytes")
 
     def apply(self, batch: DataFrame) -> None:
-        reach = F.sequence(utc_date("started_at", -self.gap), utc_date("ended_at", self.gap))
+        first, last = self.period("started_at", -SESSION_GAP), self.period("ended_at", SESSION_GAP)
         with Scratch(self.spark) as scratch:
             spans, seen = scratch.save_and_measure(
-                to_spans(batch, self._VISITOR, self.gap, self._MEASURES),
-                dates=F.flatten(F.collect_set(reach)),
+                to_spans(batch, self._VISITOR, SESSION_GAP, self._MEASURES),
+                within_reach=F.flatten(F.collect_set(F.sequence(first, last))),
             )
-            dates = self._with_sessions_running_through(seen["dates"])
-            spans = self.read("sessions", dates).drop("date").unionByName(spans)
-            sessions = merge_spans(spans, self._VISITOR, self.gap, self._MEASURES)
-            dated = sessions.withColumn("date", utc_date("ended_at"))
-            rewrite_partitions(self, "sessions", dated, dates)
-
-    def _with_sessions_running_through(self, dates: Collection[date]) -> list[date]:
-        """The dates, plus the later ones under which sessions that cover them are filed."""
-        affected = set(dates)
-        if affected and self.writes_per_partition("sessions"):
-            later = (F.col("date") > min(dates)) & ~F.col("date").isin(list(dates))
-            extents = self.read("sessions").where(later).select(utc_date("started_at"), "date")
-            for first, last in extents.distinct().collect():
-                if any(first <= day <= last for day in dates):
-                    affected.add(last)
-        return sorted(affected)
+            periods = self._with_sessions_running_through(set(seen["within_reach"]))
+            spans = self.read("sessions", periods).drop("period").unionByName(spans)
+            sessions = merge_spans(spans, self._VISITOR, SESSION_GAP, self._MEASURES)
+            filed = sessions.withColumn("period", self.period("ended_at"))
+            rewrite_partitions(self, "sessions", filed, periods)
+
+    def _with_sessions_running_through(self, periods: set[int]) -> set[int]:
+        """The periods, plus the later ones under which sessions that cover them are filed."""
+        others = set(map(int, self.writes_per_partition("sessions"))) - periods
+        later = [other for other in others if periods and other > min(periods)]
+        if not later:
+            return periods
+        extents = self.read("sessions", later).groupBy("period")
+        extents = extents.agg(F.min(self.period("started_at"))).collect()
+        return periods | {end for end, start in extents if any(start <= p < end for p in periods)}
 
     def result(self) -> DataFrame:
-        return self.read("sessions").drop("date")
+        return self.read("sessions").drop("period")
 
 
 class NewReferers(LiveTables):

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from edgelog.functions.clock import utc_date
 from edgelog.functions.http import is_cache_hit, is_server_error
 from edgelog.operators.joins import Lookup, lookup
+from edgelog.schema import column_names
 from edgelog.storage.merge import merge_into, rewrite_partitions
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table
 from edgelog.streaming.entries import timed
-from edgelog.streaming.sink import LiveTables
+from edgelog.streaming.sink import LiveTables, PeriodicTables
 
 RETRY_SECONDS = 60
 
+_REQUEST = "client_ip string, url_path string, time timestamp, period bigint"
+
 
 class SiteHealth(LiveTables):
     """Requests, server errors, cache hits and bytes per five minutes.
@@ -59,7 +62,7 @@ class SiteHealth(LiveTables):
         return self.read("windows").drop("date")
 
 
-class ErrorRetries(LiveTables):
+class ErrorRetries(PeriodicTables):
     """Each server error, and how soon the same client got the same path after all.
 
     Either side may arrive first and at any delay, so successes are kept in a table too.
@@ -67,44 +70,42 @@ class ErrorRetries(LiveTables):
 
     TABLES = {
         "errors": Table(
-            """object_name string, entry_no bigint, client_ip string, url_path string,
-            time timestamp, recovered_after_seconds bigint, date date""",
-            "date",
+            f"{_REQUEST}, object_name string, entry_no bigint, recovered_after_seconds bigint",
+            "period",
         ),
-        "successes": Table("client_ip string, url_path string, time timestamp, date date", "date"),
+        "successes": Table(_REQUEST, "period"),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        entries = timed(stream).withColumns({"failed": is_server_error(), "date": utc_date("time")})
-        return entries.where("failed OR status BETWEEN 200 AND 399").select(
-            "object_name", "entry_no", "client_ip", "url_path", "time", "date", "failed"
+        return (
+            timed(stream)
+            .withColumns({"failed": is_server_error(), "period": self.period("time")})
+            .where("failed OR status BETWEEN 200 AND 399")
+            .select(*column_names(_REQUEST), "object_name", "entry_no", "failed")
         )
 
     def apply(self, batch: DataFrame) -> None:
-        failed, failed_at = F.col("failed"), F.expr("IF(failed, unix_seconds(time), NULL)")
+        failed = F.col("failed")
+        looking_back = F.sequence(self.period("time", -RETRY_SECONDS), "period")
+        looking_ahead = F.sequence("period", self.period("time", RETRY_SECONDS))
         with Scratch(self.spark) as scratch:
             batch, seen = scratch.save_and_measure(
                 batch,
-                dates=F.collect_set("date"),
-                looking_back=F.collect_set(F.when(~failed, utc_date("time", -RETRY_SECONDS))),
-                looking_ahead=F.collect_set(F.when(failed, utc_date("time", RETRY_SECONDS))),
-                first_failure=F.min(failed_at),
-                last_retry=F.max(failed_at + RETRY_SECONDS),
+                error_periods=F.array_distinct(F.flatten(F.collect_set(looking_back))),
+                retry_periods=F.flatten(F.collect_set(F.when(failed, looking_ahead))),
             )
-            new_successes = batch.where(~failed).select("client_ip", "url_path", "time", "date")
+            new_successes = batch.where(~failed).select(*column_names(_REQUEST))
             # Stored errors have met the stored successes already; only new ones need them.
-            reach = (F.timestamp_seconds(F.lit(seen[k])) for k in ("first_failure", "last_retry"))
-            stored = self.read("successes", [*seen["dates"], *seen["looking_ahead"]])
-            successes = stored.where(F.col("time").between(*reach)).union(new_successes)
-
-            dates = list({*seen["dates"], *seen["looking_back"]})
-            new_errors = batch.where(failed).drop("failed")
-            errors = self.read("errors", dates).unionByName(new_errors, allowMissingColumns=True)
+            successes = self.read("successes", seen["retry_periods"]).union(new_successes)
+            periods = seen["error_periods"]
+            errors = self.read("errors", periods)
+            errors = errors.unionByName(batch.where(failed), allowMissingColumns=True)
             run_together(
                 self.spark,
-                lambda: rewrite_partitions(self, "errors", _match(errors, successes), dates),
-                lambda: self.append("successes", new_successes.hint("rebalance", "date")),
+                lambda: rewrite_partitions(self, "errors", _match(errors, successes), periods),
+                lambda: self.append("successes", new_successes.hint("rebalance", "period")),
             )
+        self.compact("successes", spare=periods)
 
     def result(self) -> DataFrame:
         return self.read("errors").selectExpr(

@@ -14,7 +14,7 @@ from edgelog.sources.landing import stream_landing
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table
-from edgelog.streaming.sink import LiveTables, start_stream
+from edgelog.streaming.sink import PeriodicTables, start_stream
 from edgelog.warehouse.tables import Warehouse
 
 
@@ -50,41 +50,45 @@ def ingest_available(
     return finish_run(warehouse, sum(outcomes, Outcome()), landing, feeds, retire)
 
 
-class DecodedLines(LiveTables):
+class DecodedLines(PeriodicTables):
     """A feed of raw lines, sorted line by line into typed ``entries`` and ``quarantine``.
 
     A line that comes again, however much later, is dropped. To find out, a batch is compared only
-    with those earlier batches that had lines of the same files, as the table ``files`` tells.
+    with the delivery periods that had lines of the same files, as the table ``files`` tells.
     """
 
     TABLES = {
         "entries": Table(
-            f"object_name string, line_no bigint, delivered_at timestamp, {ENTRY}, version int",
-            "version",
+            f"object_name string, line_no bigint, delivered_at timestamp, {ENTRY}, period bigint",
+            "period",
         ),
-        "quarantine": Table(f"{SCHEMAS['log_lines']}, error string, version int", "version"),
-        "files": Table("object_name string, version int"),
+        "quarantine": Table(f"{SCHEMAS['log_lines']}, error string, period bigint", "period"),
+        "files": Table("object_name string, period bigint", "period"),
     }
 
     def apply(self, batch: DataFrame) -> None:
         decoded = parse_lines(self._unseen(batch), "delivered_at", "line").withColumns(
-            {"line": F.expr("IF(error IS NULL, NULL, line)"), "version": F.lit(self.version)}
+            {"line": F.expr("IF(error IS NULL, NULL, line)"), "period": self.period("delivered_at")}
         )
+
+        def add(table: str, rows: DataFrame) -> None:
+            self.append(table, rows.hint("rebalance", "period"))
+            self.compact(table, spare=seen["periods"])
+
         with Scratch(self.spark) as scratch:
-            decoded = scratch.save(decoded)
+            decoded, seen = scratch.save_and_measure(decoded, periods=F.collect_set("period"))
             run_together(
                 self.spark,
-                lambda: self.append("entries", decoded.where("error IS NULL")),
-                lambda: self.append("quarantine", decoded.where("error IS NOT NULL")),
-                lambda: self.append("files", decoded.select("object_name", "version").distinct()),
+                lambda: add("entries", decoded.where("error IS NULL")),
+                lambda: add("quarantine", decoded.where("error IS NOT NULL")),
+                lambda: add("files", decoded.select("object_name", "period").distinct()),
             )
-        self.compact("files", from_writes=32)
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
         same_files = self.read("files").join(lines.select("object_name").distinct(), "object_name")
-        versions = same_files.agg(F.collect_set("version")).first()[0]
+        periods = same_files.agg(F.collect_set("period")).first()[0]
         for table in ("entries", "quarantine"):
-            lines = lines.join(self.read(table, versions), LINE_KEY, "anti")
+            lines = lines.join(self.read(table, periods), LINE_KEY, "anti")
         return lines
 
     def result(self) -> DataFrame:

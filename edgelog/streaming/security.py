@@ -3,33 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgelog.functions.clock import utc_date
+from edgelog.functions.clock import HOUR
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.site import Site
 from edgelog.storage.merge import merge_into, rewrite_partitions, summing
 from edgelog.storage.tableset import Table
 from edgelog.streaming.entries import timed
-from edgelog.streaming.sink import LiveTables
+from edgelog.streaming.sink import PeriodicTables
 
-_KEY = ["window_start", "client_ip", "asn", "date"]
-_COUNTS = "window_start timestamp, client_ip string, asn bigint, scan_requests bigint, date date"
+_KEY = ["window_start", "client_ip", "asn", "period"]
+_COUNTS = """
+    window_start timestamp, client_ip string, asn bigint, scan_requests bigint, period bigint
+"""
 
 
-class ScannerAlerts(LiveTables):
+class ScannerAlerts(PeriodicTables):
     """Clients with at least ``min_scans`` scans in a sliding ten-minute window.
 
     Counts below the threshold are kept as well, since late entries can still lift them over it.
     """
 
     TABLES = {
-        "counts": Table(_COUNTS, "date"),
-        "alerts": Table(f"{_COUNTS}, asn_name string, droplist string", "date"),
+        "counts": Table(_COUNTS, "period"),
+        "alerts": Table(f"{_COUNTS}, asn_name string, droplist string", "period"),
     }
 
     def __init__(
-        self, spark: SparkSession, root: str, site: Site, networks: DataFrame, min_scans: int = 5
+        self,
+        spark: SparkSession,
+        root: str,
+        site: Site,
+        networks: DataFrame,
+        period_seconds: int = HOUR,
+        min_scans: int = 5,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, period_seconds)
         self.site, self.min_scans = site, min_scans
         self.networks = networks.selectExpr("asn", "name AS asn_name", "droplist")
 
@@ -37,14 +45,14 @@ class ScannerAlerts(LiveTables):
         window_start = F.window("time", "10 minutes", "5 minutes").start.alias("window_start")
         scans = timed(stream).where(self.site.is_scan_target())
         scans = scans.select(window_start, "client_ip", "asn")
-        return scans.withColumn("date", utc_date("window_start"))
+        return scans.withColumn("period", self.period("window_start"))
 
     def apply(self, batch: DataFrame) -> None:
         counts = batch.groupBy(*_KEY).agg(F.count("*").alias("scan_requests"))
-        dates = merge_into(self, "counts", counts, summing(_KEY, "scan_requests"))
-        alerts = self.read("counts", dates).where(F.col("scan_requests") >= self.min_scans)
+        periods = merge_into(self, "counts", counts, summing(_KEY, "scan_requests"))
+        alerts = self.read("counts", periods).where(F.col("scan_requests") >= self.min_scans)
         named = lookup(alerts, Lookup(self.networks, "asn"), spread_by=_KEY)
-        rewrite_partitions(self, "alerts", named, dates)
+        rewrite_partitions(self, "alerts", named, periods)
 
     def result(self) -> DataFrame:
-        return self.read("alerts").drop("date")
+        return self.read("alerts").drop("period")

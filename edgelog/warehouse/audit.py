@@ -3,7 +3,7 @@
 ``table`` is a function from a table's name to its rows, such as ``Warehouse.read``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,26 +27,26 @@ def _id_column(name: str) -> str:
     return "asn" if name == NETWORKS else "id"
 
 
-def _ids(table: TableReader, names: Iterable[str]) -> DataFrame:
+def _ids(table: TableReader, names: Collection[str]) -> DataFrame:
     parts = [table(n).selectExpr(f"'{n}' AS table_name", f"{_id_column(n)} AS id") for n in names]
     return reduce(DataFrame.union, parts)
 
 
-def _uses(facts: DataFrame, names: Iterable[str]) -> DataFrame:
+def _uses(facts: DataFrame, names: Collection[str]) -> DataFrame:
     """How many ``facts`` hold each id, null included, for several dimensions in one scan."""
     columns = [F.col(FACT_COLUMN_OF[name]).alias(name) for name in names]
     ids = facts.select(*columns).unpivot([], None, "table_name", "id")
     return ids.groupBy("table_name", "id").agg(F.count("*").alias("facts"))
 
 
-def _one_row_each(names: Iterable[str], counts: DataFrame) -> DataFrame:
+def _one_row_each(names: Collection[str], counts: DataFrame) -> DataFrame:
     """Counts per ``table_name``, with zeros for tables that have no rows to count."""
     listed = F.explode(F.lit(list(names))).alias("table_name")
     every = counts.sparkSession.range(1, numPartitions=1).select(listed)
     return every.join(counts, "table_name", "left").fillna(0)
 
 
-def row_counts(table: TableReader, names: Iterable[str]) -> dict[str, int]:
+def row_counts(table: TableReader, names: Collection[str]) -> dict[str, int]:
     """The number of rows of each named star table."""
     counts = _ids(table, names).groupBy("table_name").count().collect()
     return dict.fromkeys(names, 0) | dict(counts)
@@ -89,30 +89,39 @@ def growth(before: Warehouse, after: Warehouse) -> DataFrame:
 
     For ``requests``, ``rows_used`` is the number of added facts whose five ids all match.
     """
-    added = after.read("requests").where("object_name IS NOT NULL")
-    if LAST_FACT_ID in before.properties:
-        added = added.where(F.col("id") > before.properties[LAST_FACT_ID])
-    matches = [
-        Lookup(
-            after.read(n).selectExpr(f"{_id_column(n)} AS {column}", f"{_id_column(n)} AS {n}"),
-            column,
-        )
-        for n, column in FACT_COLUMN_OF.items()
+    tagged = [
+        _ids(before.read, STAR_TABLES).selectExpr("table_name", "NULL AS id", "'before' AS tag"),
+        _ids(after.read, STAR_TABLES).selectExpr("*", "'after'"),
+        _matched_ids(_added_facts(before, after), after.read).selectExpr("*", "'used'"),
     ]
+    per_id = reduce(DataFrame.union, tagged).groupBy("table_name", "tag", "id").count()
+    counts = per_id.groupBy("table_name").agg(
+        F.expr("sum(IF(tag = 'before', count, 0)) AS rows_before"),
+        F.expr("sum(IF(tag = 'after', count, 0)) AS rows_after"),
+        F.expr("count(IF(tag = 'after', id, NULL)) AS distinct_ids"),
+        F.expr("count(IF(tag = 'used', id, NULL)) AS rows_used"),
+    )
+    return _one_row_each(STAR_TABLES, counts)
+
+
+def _added_facts(before: Warehouse, after: Warehouse) -> DataFrame:
+    loaded = after.read("requests").where("object_name IS NOT NULL")
+    last_id = before.properties.get(LAST_FACT_ID)
+    return loaded if last_id is None else loaded.where(F.col("id") > last_id)
+
+
+def _matched_ids(facts: DataFrame, table: TableReader) -> DataFrame:
+    """Per fact and table its id if that matches, else null; its own id needs all five to match."""
+    lookups = []
+    for name, column in FACT_COLUMN_OF.items():
+        ids = table(name).selectExpr(f"{_id_column(name)} AS {column}")
+        lookups.append(Lookup(ids.selectExpr("*", f"{column} AS {name}"), column))
     complete = " AND ".join(f"{name} IS NOT NULL" for name in FACT_COLUMN_OF)
-    used = (
-        lookup(added, *matches, spread_by=["id"])
+    return (
+        lookup(facts, *lookups, spread_by=["id"])
         .selectExpr(f"IF({complete}, id, NULL) AS requests", *FACT_COLUMN_OF)
         .unpivot([], None, "table_name", "id")
     )
-    rows, distinct = F.count("*"), F.count_distinct("id")
-    measures = [
-        (_ids(before.read, STAR_TABLES), [rows.alias("rows_before")]),
-        (_ids(after.read, STAR_TABLES), [rows.alias("rows_after"), distinct.alias("distinct_ids")]),
-        (used, [distinct.alias("rows_used")]),
-    ]
-    counts = [ids.groupBy("table_name").agg(*aggregates) for ids, aggregates in measures]
-    return _one_row_each(STAR_TABLES, reduce(lambda a, b: a.join(b, "table_name", "full"), counts))
 
 
 def object_contents(warehouse: Warehouse) -> DataFrame:

@@ -19,7 +19,7 @@ def expire_and_compact(warehouse: Warehouse, keep_from: datetime) -> dict[str, i
     """Remove requests that started before ``keep_from``, then dimension rows that none refers to.
 
     Requests without a time stay, and so do all ids. Returns the rows removed per table. The
-    replaced files stay on disk for running readers; ``unused_folders`` lists them.
+    replaced files stay on disk for running readers; ``unused_paths`` lists them.
     """
     names = ["requests", *(dimension.table for dimension in DIMENSIONS)]
     before = row_counts(warehouse.read, names)

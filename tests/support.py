@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgelog.operators import joins
 from edgelog.plans.sql import expand
-from edgelog.schema import SCHEMAS
+from edgelog.schema import SCHEMAS, column_types
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -90,7 +90,7 @@ def object_rows(contents: Mapping[str, bytes]) -> list[dict]:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    columns = (column.split() for column in SCHEMAS[name].split(","))
+    columns = column_types(SCHEMAS[name]).items()
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist(rows, schema)
 

@@ -35,7 +35,7 @@ ENTRY_WITH_KEY = ["object_name", "entry_no", *ENTRY_COLUMNS]
 
 
 def land(folder: Path, name: str, *lines: str) -> None:
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes(gzip.compress("\n".join(lines).encode()))
 
 
@@ -142,7 +142,7 @@ def test_a_load_that_dies_before_its_commit_leaves_no_trace(spark, tmp_path):
 
     warehouse = Warehouse(spark, root)
     assert tuples(audit.object_contents(warehouse)) == [("a", 1, 1, 5120, 1, 1)]
-    assert any("/requests/" in folder for folder in warehouse.unused_folders())
+    assert any("/requests/" in folder for folder in warehouse.unused_paths())
     load_entries(warehouse, frame(spark, "log_entries", entries))
     assert tuples(audit.object_contents(warehouse))[1:] == [("b", 2, 2, 10240, 1, 1)]
     assert_sound(warehouse)
@@ -164,9 +164,10 @@ def test_a_landing_folder_is_read_whatever_the_names_and_left_alone(spark, odd,
 
 def test_a_listing_stays_as_it_was_when_the_folder_changes(spark, tmp_path):
     land(tmp_path, "first", log_line())
+    land(tmp_path / "2024" / "01", "nested", log_line())
     listing = read_landing(spark, str(tmp_path))
-    land(tmp_path, "second", log_line())
-    assert tuples(listing, "object_name") == [("first",)]
+    land(tmp_path / "2024", "later", log_line())
+    assert tuples(listing, "object_name") == [("2024/01/nested",), ("first",)]
 
 
 def test_a_backlog_is_committed_in_parts_oldest_first(spark, tmp_path):

@@ -43,7 +43,7 @@ def test_a_failed_transaction_changes_nothing(spark, open_tables):
         raise ConnectionError
     for view in (tables, open_tables()):
         assert (view.version, view.properties, tuples(view.read("plain"))) == (1, {}, [(1,)])
-    assert len(tables.unused_folders()) == 1
+    assert len(tables.unused_paths()) == 1
 
 
 def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, open_tables):
@@ -64,6 +64,14 @@ def test_the_slower_of_two_writers_fails(spark, open_tables):
     assert tuples(open_tables().read("plain")) == [(1,)]
 
 
+def test_paths_of_a_later_commit_are_never_listed_as_unused(spark, open_tables):
+    stale, tables = open_tables(), open_tables()
+    tables.append("plain", numbers(spark, 1))
+    tables.replace("plain", numbers(spark, 2))
+    commit, folder = stale.unused_paths()
+    assert commit.endswith("_commits/0000000001.json") and "/plain/write=v1-" in folder
+
+
 def test_the_latest_of_many_commits_is_found(open_tables):
     tables = open_tables()
     for number in range(12):

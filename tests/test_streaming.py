@@ -15,9 +15,20 @@ from edgelog.plans.settings import SITE
 from edgelog.sources.tables import stream_table
 from edgelog.streaming.audience import Sessions, TopArticles
 from edgelog.streaming.health import SiteHealth
+from edgelog.streaming.ingest import DecodedLines
 from edgelog.streaming.sink import LiveTables
 from tests import brute_force as brute
-from tests.support import arrow_table, assert_same, entry_row, query, read_rows, tuples, utc
+from tests.support import (
+    arrow_table,
+    assert_same,
+    entry_row,
+    line_rows,
+    log_line,
+    query,
+    read_rows,
+    tuples,
+    utc,
+)
 
 ENTRY_STREAMS = [name for name in sql.statements() if name.startswith("stream_")]
 
@@ -85,7 +96,7 @@ def test_lines_that_come_again_much_later_are_dropped(spark, odd, tmp_path, cras
     assert tuples(result) == decoded_per_file(odd)
 
 
-def test_late_entries_bridge_and_join_sessions_across_dates(spark, tmp_path):
+def test_late_entries_bridge_and_join_sessions_across_periods(spark, tmp_path):
     start, step = utc("2024-01-01 23:00"), timedelta(minutes=30)
     sessions = Sessions(spark, str(tmp_path / "output"), SITE)
 
@@ -97,10 +108,11 @@ def test_late_entries_bridge_and_join_sessions_across_dates(spark, tmp_path):
 
     far_off = (start + 900 * step, start + 900 * step, 1)
     assert len(add(0, *range(2, 200), 900)) == 3
-    untouched = sessions.read("sessions", [far_off[0].date()]).inputFiles()
+    far_period = [int(far_off[0].timestamp()) // sessions.period_seconds]
+    (untouched,) = sessions.read("sessions", far_period).inputFiles()
     assert add(1) == [(start, start + 199 * step, 200), far_off]
     assert add(70) == [(start, start + 199 * step, 201), far_off]
-    assert sessions.read("sessions", [far_off[0].date()]).inputFiles() == untouched
+    assert sessions.read("sessions", far_period).inputFiles() == [untouched]
 
 
 def test_errors_meet_retries_across_midnight_in_either_order(spark, tmp_path):
@@ -124,6 +136,19 @@ def test_errors_meet_retries_across_midnight_in_either_order(spark, tmp_path):
     assert add((5, 304)) == [(-31, 36), (-30, 35)]
 
 
+def test_a_period_is_compacted_once_batches_have_moved_on(spark, tmp_path):
+    lines = DecodedLines(spark, str(tmp_path / "output"))
+
+    def add(name: str, hour: int) -> list[int]:
+        (line,) = line_rows(name, [log_line()])
+        inbox = arrive(tmp_path, "log_lines", [line | {"delivered_at": utc(f"2024-01-01 {hour}")}])
+        lines.catch_up(stream_table(spark, inbox, "log_lines"))
+        return list(lines.writes_per_partition("entries").values())
+
+    assert [add("a", 10), add("b", 10), add("c", 11), add("a", 12)] == [[1], [2], [1, 1], [1, 1]]
+    assert tuples(lines.result(), "object_name", "entries") == [("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_one_run_can_take_several_batches_and_keep_running(spark, tmp_path):
     for _ in range(3):
         inbox = arrive(tmp_path, "log_entries", [entry_row()])

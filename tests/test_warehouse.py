@@ -144,7 +144,7 @@ def test_retention_rewrites_only_what_it_must(spark, tmp_path):
     assert removed == {"requests": 2, "client_ips": 0, "paths": 2, "referers": 0, "user_agents": 0}
     assert set(warehouse.writes_per_partition("requests").values()) == {1}
     assert warehouse.read("requests", [last.date()]).inputFiles() == compact
-    assert any(folder.endswith("date=2023-01-01") for folder in warehouse.unused_folders())
+    assert any(folder.endswith("date=2023-01-01") for folder in warehouse.unused_paths())
 
     facts = rows(warehouse.read("requests"))
     assert not any(expire_and_compact(warehouse, noon).values())
