@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from edgelog.ingest.run import ingest, refresh
+from edgelog.networks.fetch import fetch_droplist, fetch_registry
+from edgelog.networks.naming import name_networks, unnamed
 from edgelog.reports.summary import REPORTS, write_summary
 from edgelog.reports.views import run_sql
 from edgelog.session import start_session
@@ -25,6 +27,8 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
     "--feeds": {"help": "folder with the saved registry responses and drop lists"},
     "--checkpoint": {"help": "read the landing folder as a stream, keeping its progress here"},
+    "--registry-url": {"required": True, "help": "the registry's URL, with {asn} for the number"},
+    "--droplist-url": {"required": True, "help": "the drop list's URL"},
     "--commits": {"type": int, "default": 1, "help": "split a large backlog into this many loads"},
     "--site": {"required": True, "type": Site, "help": "the site's domain"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time to run for; now by default"},
@@ -39,6 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     for name, command, arguments in (
         ("ingest", _ingest, "landing warehouse --feeds --checkpoint --commits"),
+        ("name", _name, "warehouse --registry-url --droplist-url"),
         ("summary", _summary, "warehouse output --site --as-of --rows"),
         ("refresh", _refresh, "landing warehouse output --site --feeds --as-of --rows"),
         ("sql", _sql, "warehouse statement --site --as-of --rows"),
@@ -60,6 +65,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(job(spark, args.landing, args.warehouse, feeds=args.feeds, commits=args.commits))
 
 
+def _name(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the unnamed networks from the live feeds."""
+    warehouse = _existing(spark, args.warehouse)
+    responses = fetch_registry(unnamed(warehouse.read("autonomous_systems")), args.registry_url)
+    name_networks(warehouse, responses, fetch_droplist(spark, args.droplist_url))
+
+
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save and print the weekly summary."""
     star = _existing(spark, args.warehouse).star(args.site)

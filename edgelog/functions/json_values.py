@@ -80,9 +80,15 @@ def is_missing(key: str) -> str:
     return f"(fields.{key} IS NULL)"
 
 
+def as_text(key: str) -> str:
+    """The text of a JSON string, or the JSON of any other value; null if it is missing."""
+    return f"fields.{key}"
+
+
 def as_string(key: str) -> str:
-    """The text of a JSON string, else null."""
-    return f"IF({_is(key, 'STRING')}, fields.{key}, NULL)"
+    """The text of a JSON string, else null. Its first character mostly settles the type."""
+    only_a_string = rf"fields.{key} NOT RLIKE r'\A[-0-9tf\[{{\x22]'"
+    return f"IF({only_a_string} OR {_is(key, 'STRING')}, fields.{key}, NULL)"
 
 
 def as_integer(key: str) -> str:

@@ -8,6 +8,7 @@ from edgelog.functions.json_values import (
     as_integer,
     as_number,
     as_string,
+    as_text,
     is_missing,
     with_json,
 )
@@ -51,12 +52,12 @@ NOT_JSON = "json"
 
 def with_client_address(rows: DataFrame) -> DataFrame:
     """Add ``address`` from the parsed object."""
-    return with_address(rows, as_string("clientIP"))
+    return with_address(rows, as_text("clientIP"))
 
 
 def with_request_time(rows: DataFrame) -> DataFrame:
     """Add ``request_start_time`` and ``time_form`` from the parsed object."""
-    return with_start_time(rows, as_string("reqStartTime"), as_integer("reqStartTime"))
+    return with_start_time(rows, as_text("reqStartTime"), as_integer("reqStartTime"))
 
 
 def decode_entries(rows: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def decode_entries(rows: DataFrame) -> DataFrame:
     decoded = derive(
         rows,
         **{f"_{column}": values[key] for key, column in COLUMN_OF_KEY.items()},
-        error=f"CASE WHEN fields IS NULL THEN '{NOT_JSON}' {first_fault} END",
+        error=f"CASE WHEN json IS NULL THEN '{NOT_JSON}' {first_fault} END",
         **{column: f"IF(error IS NULL, _{column}, NULL)" for column in ENTRY_COLUMNS},
     )
     return decoded.selectExpr(*carried, *ENTRY_COLUMNS, "error")

@@ -91,6 +91,7 @@ ODD_NUMBERS = (
 ).split()
 ODD_FLAGS = 'true false 0 1 2 "0" "01" "+1" "true" "" 1.0 null [true]'.split()
 ODD_STRINGS = ['""', '"\\u00e9\\"\\\\\\n"', '"}{ ,}"', '"\\ud83d\\ude00"', "7", "null", "{}"]
+ODD_STRINGS += '-1 1e999 -1e999 true false [] "7" "true" "{}"'.split()
 ODD_ADDRESSES = (
     "0.0.0.0 255.255.255.255 256.0.0.1 192.0.2.01 1.2.3 1.2.3.4.5 :: ::1 1:: ::: :1 1: 1::2::3 "
     "2001:0DB8:0:0:0:0:0:1 1:0:0:2:0:0:3:4 1:0:0:2:0:0:0:3 1:0:2:3:4:5:6:7 1::2:3:4:5:6:7 "

@@ -2,9 +2,14 @@
 
 import logging
 from collections import Counter, defaultdict
+from io import BytesIO
 from itertools import groupby
+from unittest.mock import patch
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
-from edgelog.networks.naming import name_networks
+from edgelog.networks import fetch
+from edgelog.networks.naming import name_networks, unnamed
 from edgelog.plans import networks
 from edgelog.sources.tables import read_table
 from edgelog.warehouse.tables import Warehouse
@@ -79,6 +84,35 @@ def test_an_unusable_latest_download_leaves_only_registry_names(spark, odd, tmp_
     assert "unusable: bad_record" in caplog.text
 
 
+def test_fetched_feeds_cover_only_unnamed_networks(spark, odd, tmp_path):
+    # Made-up services; every other call fails.
+    pages = {
+        "registry/4": (200, '{"data":[{"4":"FOUR"}],"meta":{}}'),
+        "list": (200, '{"asn":5,"asname":"FIVE"}'),
+    }
+
+    def get(url: str) -> tuple:
+        return pages.get(url, (None, None))
+
+    warehouse = Warehouse.create(spark, str(tmp_path), copy_of=odd)
+    wanted = unnamed(warehouse.read("autonomous_systems"))
+    responses = fetch.fetch_registry(wanted, "registry/{asn}", get=get)
+    assert tuples(responses, "asn") == tuples(wanted)
+    name_networks(warehouse, responses, fetch.fetch_droplist(spark, "list", get))
+    named = warehouse.read("autonomous_systems").where("source IN ('registry', 'droplist')")
+    assert tuples(named, "name", "source") == [("FIVE", "droplist"), ("FOUR", "registry")]
+
+
+def test_failed_calls_become_responses_without_a_body():
+    outcomes = [
+        addinfourl(BytesIO("é".encode()), {}, "url", 200),
+        HTTPError("url", 429, "slow down", {}, None),
+        TimeoutError(),
+    ]
+    with patch.object(fetch, "urlopen", side_effect=outcomes):
+        assert [fetch.http_get("url") for _ in outcomes] == [(200, "é"), (429, None), (None, None)]
+
+
 def test_unresolved_networks(run, folder):
     responses = read_rows(folder, "registry_responses")
     reasons = {row["asn"]: brute.registry_answer(row)[1] for row in responses}
