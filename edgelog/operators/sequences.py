@@ -5,11 +5,14 @@ the key's window, so that window is bounded by the calendar and not by the key's
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgelog.functions.clock import HOUR, MINUTE, floor_time, seconds_between
+from edgelog.functions.clock import DAY, HOUR, floor_time, seconds_between
+
+IDS_PER_SLICE = 2**16
 
 # Per column an aggregate that can be applied again to its own results, such as sum, min or max.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -40,21 +43,24 @@ def _collapse(spans: DataFrame, keys: Sequence[str], measures: Measures) -> Data
     return spans.groupBy(*keys, "span").agg(*aggregates).drop("span")
 
 
-def consecutive_pairs(events: DataFrame, key: str, tie_break: str, *values: str) -> DataFrame:
-    """Each event and the key's next one, as structs ``first`` and ``second`` of time and values."""
-    in_slice = Window.partitionBy(key, floor_time("time", MINUTE)).orderBy("time", tie_break)
-    linked = events.withColumn("first", F.struct("time", *values)).withColumns(
-        {"second": F.lead("first").over(in_slice), "nth": F.row_number().over(in_slice)}
-    )
-    # The last event of a slice is followed by the first event of the key's next slice.
-    across_slices = Window.partitionBy(key).orderBy("time", tie_break)
-    bridges = (
-        linked.where("nth = 1 OR second IS NULL")
-        .withColumn("following", F.lead("first").over(across_slices))
-        .where("second IS NULL")
-        .selectExpr(key, "first", "following AS second")
-    )
-    return linked.select(key, "first", "second").union(bridges).where("second IS NOT NULL")
+def consecutive_pairs(events: DataFrame, key: str, *values: str) -> DataFrame:
+    """Each event and the key's next one by ``time`` and ``id``, as ``first`` and ``second``.
+
+    Both are structs of the time and the values. Events are linked within ever wider slices, and
+    only the two ends of a slice go on to the next. The narrowest slice is a range of ids within
+    one second, which even splits up a flood of identical requests.
+    """
+    slices = (["time", F.expr(f"id DIV {IDS_PER_SLICE}")], [floor_time("time", DAY)], [])
+    ends = events.selectExpr(key, "time", "id", f"struct(time, {', '.join(values)}) AS first")
+    ends, pairs = ends.withColumn("unpaired", F.lit(True)), []
+    for columns in slices:
+        in_slice = Window.partitionBy(key, *columns).orderBy("time", "id")
+        linked = ends.withColumns(
+            {"second": F.lead("first").over(in_slice), "nth": F.row_number().over(in_slice)}
+        )
+        pairs.append(linked.where("unpaired AND second IS NOT NULL").select(key, "first", "second"))
+        ends = linked.withColumn("unpaired", F.isnull("second")).where("nth = 1 OR unpaired")
+    return reduce(DataFrame.union, pairs)
 
 
 def rolling_counts(events: DataFrame, key: str, seconds: int) -> DataFrame:

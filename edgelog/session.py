@@ -1,25 +1,30 @@
-"""A Spark session with the settings these jobs run best under."""
+"""A Spark session with the settings these jobs run best under. No result depends on them."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on any of these; they affect speed and how times are displayed.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Lets the identical steps of an iterative job share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Unlike the default encoding, this one has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def start_session(app_name: str = "edgelog", conf: SparkConf | None = None) -> SparkSession:
-    """Start or join a session; whatever the cluster or ``conf`` sets is left as it is."""
-    builder = SparkSession.builder.appName(app_name)
-    # Recording a Python call site for every column expression makes plans slow to build.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    """Start or join a session. The cluster's configuration and ``conf`` override the defaults."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     spark = (builder.config(conf=conf) if conf else builder).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    for key, value in DEFAULT_SETTINGS.items():
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -36,7 +36,7 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The objects of a landing folder, or of a ``.parquet`` table with their ``content``."""
     if landing.endswith(".parquet"):
         return spark.read.schema(SCHEMAS["log_objects"]).parquet(landing)
-    landing, scratch = Folder(spark, landing).path, Scratch(spark)
+    landing, scratch = Folder(spark, landing).resolved(), Scratch(spark)
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +61,8 @@ def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
     no high-water mark; its consumer knows which names it has handled.
     """
     spark.dataSource.register(_LandingSource)
-    return spark.readStream.format(_LandingSource.name()).load(landing=Folder(spark, landing).path)
+    reader = spark.readStream.format(_LandingSource.name())
+    return reader.load(landing=Folder(spark, landing).resolved())
 
 
 def locate(landing: str) -> tuple[fs.FileSystem, str]:

@@ -19,6 +19,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    def resolved(self) -> str:
+        """Where an existing folder really is, past any mount table, for non-Hadoop readers."""
+        return self._fs.resolvePath(self._location).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern))]

@@ -120,18 +120,19 @@ def _match(errors: DataFrame, successes: DataFrame) -> DataFrame:
     seconds within reach of a slice are gathered into one short array, so an error meets one row
     however many requests its client sent.
     """
-    key = ["client_ip", "url_path", "slice"]
-    own_slice = f"floor(unix_seconds(time) / {RETRY_SECONDS})"
-    errors = errors.withColumn("slice", F.expr(own_slice))
     request = F.xxhash64("client_ip", "url_path").alias("request")
     failing = Lookup(errors.select(request).distinct(), "request", "semi")
+    own_slice = f"floor(unix_seconds(time) / {RETRY_SECONDS})"
+    key = F.struct("client_ip", "url_path", "slice").alias("key")
     retries = (
         lookup(successes.select("*", request), failing, spread_by=["time"])
         .withColumn("slice", F.expr(f"explode(array({own_slice} - 1, {own_slice}))"))
-        .groupBy(*key)
+        .groupBy(key)
         .agg(F.collect_set(F.unix_seconds("time")).alias("seconds"))
     )
+    errors = errors.withColumn("slice", F.expr(own_slice)).select("*", key)
+    matched = lookup(errors, Lookup(retries, "key"), spread_by=["object_name", "entry_no"])
     delays = "transform(seconds, second -> second - unix_seconds(time))"
     soonest = f"array_min(filter({delays}, delay -> delay > 0 AND delay <= {RETRY_SECONDS}))"
     recovered = F.expr(f"least(recovered_after_seconds, {soonest})")
-    return errors.join(retries, key, "left").withColumn("recovered_after_seconds", recovered)
+    return matched.withColumn("recovered_after_seconds", recovered)

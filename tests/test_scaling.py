@@ -9,6 +9,7 @@ from edgelog.ingest.load import load_entries
 from edgelog.operators.joins import Lookup, fits_broadcast, lookup
 from edgelog.operators.percentiles import exact_percentiles
 from edgelog.operators.ranking import number_rows
+from edgelog.operators.sequences import IDS_PER_SLICE, consecutive_pairs
 from edgelog.plans import analytics, decoding, reports
 from edgelog.plans.settings import AS_OF, SITE
 from edgelog.reports import views, weekly
@@ -93,6 +94,19 @@ def test_rows_are_numbered_across_many_tasks(spark, as_if_huge):
     assert [rank for *_, rank in grouped] == [*range(1, 1001), *range(1, 2001)]
 
 
+def test_consecutive_events_are_paired_across_all_kinds_of_slices(spark):
+    # Nine events per second, with ids that span several slices, and two such seconds a day.
+    events = spark.range(90).selectExpr(
+        "id AS position",
+        "'hot' AS client",
+        "timestamp_seconds(id DIV 9 * 43200) AS time",
+        f"(id % 9 - 4) * {IDS_PER_SLICE // 3} AS id",
+    )
+    pairs = consecutive_pairs(events, "client", "position")
+    found = tuples(pairs.selectExpr("first.position AS a", "second.position AS b"))
+    assert found == [(position, position + 1) for position in range(89)]
+
+
 def test_percentiles_of_extreme_negative_and_repeated_values(spark):
     groups = {None: [-(2**63), -5, -1, 0, 1, 2**63 - 2, 2**63 - 1], "ties": [10**6] * 97 + [7] * 3}
     percents = {f"p{percent}": percent for percent in (1, 3, 4, 28, 50, 85, 100)}
