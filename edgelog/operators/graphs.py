@@ -117,7 +117,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each bigint ``node`` with its ``component``, named by its smallest node, and its ``size``.
 
     Every pass gives the nodes fresh random names, lets each adopt the smallest name within a few
-    hops, and contracts nodes of equal name into one. A chain of any length so needs only
+    hops, and merges nodes of equal name into one. Even a long chain therefore needs only
     logarithmically many passes. On bigints ``xxhash64`` is one-to-one, so names never collide.
     """
     with Scratch(edges.sparkSession) as scratch:

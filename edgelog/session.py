@@ -11,7 +11,7 @@ STARTUP_SETTINGS = {
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Lets the identical steps of an iterative job share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # Unlike the default encoding, this one has statistics that time filters can skip by.

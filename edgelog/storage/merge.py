@@ -11,13 +11,14 @@ from edgelog.storage.tableset import TableSet
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def merge_into(tables: TableSet, name: str, changes: DataFrame, combine: Combine) -> list:
+def merge_into(tables: TableSet, name: str, changes: DataFrame, combine: Combine) -> list[str]:
     """Merge ``changes`` into a table and return the values of the partitions they fall in.
 
     ``combine`` gets the stored rows of those partitions together with the changes and reduces
     them to one row per key. Other partitions are neither read nor written.
     """
-    column = tables.tables[name].partition_by
+    # As text, dates come back exactly as the folders spell them, whatever the calendar.
+    column = F.col(tables.tables[name].partition_by).cast("string")
     with Scratch(tables.spark) as scratch:
         changes, seen = scratch.save_and_measure(changes, touched=F.collect_set(column))
         touched = list(seen["touched"])

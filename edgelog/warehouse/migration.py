@@ -49,7 +49,7 @@ def convert(legacy: DataFrame) -> DataFrame:
             "response_status": F.expr(r"""
                 CASE WHEN old_response_status RLIKE r'\A\d+\z'
                      THEN try_cast(old_response_status AS bigint) END"""),
-            # A decimal rounds the written digits half up; a double would round them twice.
+            # A decimal takes exact halves up; a double would blur the written digits first.
             "response_duration_us": F.expr(r"""
                 CASE WHEN old_response_duration RLIKE r'\A(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z'
                      THEN try_cast(try_cast(old_response_duration AS decimal(25, 6)) * 1000000

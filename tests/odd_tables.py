@@ -81,6 +81,7 @@ ANCHORS = [
     utc(text)
     for text in ("2023-12-04", "2024-01-01", "2024-01-17", "2024-01-24", "2024-01-29", "2024-01-31")
 ]
+WILD_TIMES = [None, utc("1582-10-10"), utc("1969-12-31 23:59:59"), utc("2999-01-01")]
 OFFSETS = [-3601, -1801, -1800, -60, -59, -1, 0, 0, 0, 1, 30, 59, 60, 61, 1800, 1861, 3662]
 
 # JSON texts to try in place of each key's value.
@@ -154,7 +155,7 @@ def _hot(chance: random.Random, values):
 
 def _time(chance: random.Random):
     if chance.random() < 0.02:
-        return chance.choice([None, utc("1969-12-31 23:59:59"), utc("2999-01-01")])
+        return chance.choice(WILD_TIMES)
     return chance.choice(ANCHORS) + timedelta(seconds=chance.choice(OFFSETS))
 
 

@@ -149,6 +149,14 @@ def test_a_period_is_compacted_once_batches_have_moved_on(spark, tmp_path):
     assert tuples(lines.result(), "object_name", "entries") == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_dates_that_the_old_calendar_skipped_are_merged_like_any_other(spark, tmp_path):
+    skipped = utc("1582-10-10")
+    for _ in range(2):
+        inbox = arrive(tmp_path, "log_entries", [entry_row(request_start_time=skipped)])
+        result = streams.stream_top_articles(spark, inbox, str(tmp_path / "output"))
+    assert tuples(result, "date", "count") == [(skipped.date(), 2)]
+
+
 def test_one_run_can_take_several_batches_and_keep_running(spark, tmp_path):
     for _ in range(3):
         inbox = arrive(tmp_path, "log_entries", [entry_row()])
