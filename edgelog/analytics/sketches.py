@@ -25,11 +25,13 @@ class VisitorSketches(TableSet):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, {"daily": _DAILY_VISITORS})
 
-    def rebuild(self, star: Star) -> None:
-        """Sketch the clients of each date's clean requests."""
+    def rebuild(self, star: Star, since: date | None = None) -> None:
+        """Sketch the clients of each date's clean requests; dates before ``since`` keep theirs."""
+        redo = F.lit(True) if since is None else F.col("date") >= since
         sketch = F.hll_sketch_agg("client_ip", SKETCH_LOG_SIZE).alias("visitors")
-        days = star.clean(star.timed_visits).groupBy("date")
-        self.replace("daily", days.agg(F.count("*").alias("requests"), sketch))
+        days = star.clean(star.timed_visits.where(redo)).groupBy("date")
+        sketched = days.agg(F.count("*").alias("requests"), sketch)
+        self.replace("daily", self.read("daily").where(~redo).union(sketched))
 
     def between(self, first: date, last: date) -> DataFrame:
         """One row with the requests and the estimated distinct visitors of a date range."""

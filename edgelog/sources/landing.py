@@ -113,17 +113,23 @@ class _LandingStream(DataSourceStreamReader):
 
     def __init__(self, landing: str):
         self.landing = landing
+        self.latest: dict[str, str] = {}
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
         top = _contents(self.landing, "")
-        folders = sorted(top.keys() - _files(top).keys())
-        return {"": _digest(top)} | {f: _digest(_contents(self.landing, f)) for f in folders}
+        self.latest = {"": _digest(top)}
+        for folder in sorted(top.keys() - _files(top).keys()):
+            self.latest[folder] = _digest(_contents(self.landing, folder))
+        return self.latest
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(folder) for folder in end if start.get(folder) != end[folder]]
+        # A batch that is replayed after a crash is its run's only one, so it reaches up to now.
+        now = self.latest or self.latestOffset()
+        changed = [folder for folder in now if start.get(folder) != now[folder]]
+        return [InputPartition(folder) for folder in changed or [""]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         yield from _as_listing(self.landing, _files(_contents(self.landing, partition.value)))

@@ -42,12 +42,15 @@ class TableSet:
         self.spark = spark
         self.tables = tables
         self._root = Folder(spark, root)
+        self._in_transaction = False
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the latest commit."""
         commit = self._latest_commit()
         self.version: int = commit.get("version", 0)
         self.properties: dict[str, Any] = commit.get("properties", {})
-        self._folders: dict[str, list[str]] = {name: [] for name in tables}
-        self._folders.update(commit.get("folders", {}))
-        self._in_transaction = False
+        self._folders = {name: [] for name in self.tables} | commit.get("folders", {})
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -59,7 +62,8 @@ class TableSet:
         if self._in_transaction:
             yield
             return
-        before = copy.deepcopy((self.version, self.properties, self._folders))
+        before = self.version, self.properties, self._folders
+        self.properties, self._folders = copy.deepcopy(self.properties), dict(self._folders)
         self._in_transaction = True
         self.version += 1
         try:

@@ -42,11 +42,7 @@ def ingest_available(
         with Scratch(spark) as scratch:
             outcomes.append(load_objects(warehouse, scratch.save(arrived), commits))
 
-    query = start_stream(stream_landing(spark, landing), load, checkpoint, interval="0 seconds")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    start_stream(stream_landing(spark, landing), load, checkpoint).awaitTermination()
     return finish_run(warehouse, sum(outcomes, Outcome()), landing, feeds, retire)
 
 

@@ -5,6 +5,7 @@ Spark's state store would grow forever. State that grows with traffic therefore
 output tables, partitioned by time, and a batch reads and rewrites only the periods it touches.
 """
 
+import copy
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,9 +77,12 @@ class LiveTables(TableSet):
             # A replayed batch still has to run, so that Spark's own state catches up.
             batch.write.format("noop").mode("append").save()
             return
-        with self.transaction():
-            self.apply(batch)
-            self.properties.update(query_id=query_id, batch_id=batch_id)
+        # Working on a copy keeps half-applied batches out of ``result`` while the query runs.
+        writer = copy.copy(self)
+        with writer.transaction():
+            writer.apply(batch)
+            writer.properties.update(query_id=query_id, batch_id=batch_id)
+        self.refresh()
 
 
 class PeriodicTables(LiveTables):

@@ -9,6 +9,7 @@ import pytest
 
 from edgelog.analytics.sketches import VisitorSketches
 from edgelog.plans import analytics
+from edgelog.plans.settings import star
 from tests.support import query, read_rows, tuples
 
 TABLE_SETS = ("large_sample", "odd", "empty")
@@ -37,6 +38,16 @@ def test_rolling_visitors(spark, folder, tmp_path):
     assert estimate == [(len(month), pytest.approx(len(set(month)), rel=0.05))]
 
 
+def test_sketches_of_earlier_dates_outlive_their_facts(spark, odd, empty, tmp_path):
+    sketches, since = VisitorSketches(spark, str(tmp_path)), date(2024, 1, 17)
+    sketches.rebuild(star(spark, odd))
+    everything = tuples(sketches.rolling())
+    sketches.rebuild(star(spark, empty), since)
+    assert tuples(sketches.rolling()) == [row for row in everything if row[0] < since]
+    sketches.rebuild(star(spark, odd), since)
+    assert tuples(sketches.rolling()) == everything
+
+
 def test_latency_quantiles(run, folder):
     durations = grouped(folder, "asn", "response_duration_us", "true")
     found = tuples(run(analytics.approx_latency_quantiles))

@@ -3,11 +3,15 @@
 import gzip
 import os
 from collections import Counter
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from edgelog.ingest.load import load_entries, load_lines
+from edgelog.ingest.load import load_entries, load_lines, load_objects
 from edgelog.ingest.run import ingest
 from edgelog.ingest.screening import Outcome
 from edgelog.plans import loading, sql
@@ -222,3 +226,27 @@ def test_incremental_runs_take_only_what_is_new(spark, odd, tmp_path):
 
     stored = tuples(stored_entries(Warehouse(spark, root)), "asn", "asn_name")
     assert stored == [(77, "Newcomer"), (64512, None), (64512, None)]
+
+
+def test_a_run_stops_while_objects_keep_arriving_and_survives_a_replay(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
+    run = partial(ingest_available, spark, str(landing), root, str(tmp_path / "checkpoint"))
+
+    def load_then_crash(*arguments) -> Outcome:
+        load_objects(*arguments)
+        raise ConnectionError
+
+    def load_while_more_arrives(*arguments) -> Outcome:
+        outcome = load_objects(*arguments)
+        land(landing, str(uuid4()), log_line())
+        return outcome
+
+    land(landing, "first", log_line())
+    with patch("edgelog.streaming.ingest.load_objects", load_then_crash):
+        with pytest.raises(StreamingQueryException, match="ConnectionError"):
+            run()
+    land(landing / "next day", "second", log_line())
+    with patch("edgelog.streaming.ingest.load_objects", load_while_more_arrives):
+        run()
+    facts = tuples(Warehouse(spark, root).read("requests"), "object_name")
+    assert facts == [("first",), ("next day/second",)]

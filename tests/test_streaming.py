@@ -169,6 +169,19 @@ def test_one_run_can_take_several_batches_and_keep_running(spark, tmp_path):
     assert (health.version, tuples(health.result(), "requests")) == (3, [(3,)])
 
 
+def test_the_result_never_shows_an_uncommitted_batch(spark, tmp_path):
+    rows_seen = []
+
+    class Watched(TopArticles):
+        def apply(self, batch):
+            super().apply(batch)
+            rows_seen.append(articles.result().count())
+
+    articles = Watched(spark, str(tmp_path / "output"), SITE)
+    stream = stream_table(spark, arrive(tmp_path, "log_entries", [entry_row()]), "log_entries")
+    assert (articles.catch_up(stream).count(), rows_seen) == (1, [0])
+
+
 def test_tables_refuse_another_checkpoint(spark, tmp_path):
     stream = stream_table(spark, arrive(tmp_path, "log_entries", [entry_row()]), "log_entries")
     articles = TopArticles(spark, str(tmp_path / "output"), SITE)
