@@ -13,6 +13,7 @@ an executor could bring up a new object for only some of the tasks that share it
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -60,9 +61,10 @@ def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
     A slow upload can appear with an earlier time than objects already seen, so the stream keeps
     no high-water mark; its consumer knows which names it has handled.
     """
-    spark.dataSource.register(_LandingSource)
-    reader = spark.readStream.format(_LandingSource.name())
-    return reader.load(landing=Folder(spark, landing).resolved())
+    # Streams that start together from one registration corrupt it, so each gets its own.
+    name = f"landing_{uuid.uuid4().hex}"
+    spark.dataSource.register(type(name, (_LandingSource,), {}))
+    return spark.readStream.format(name).load(landing=Folder(spark, landing).resolved())
 
 
 def locate(landing: str) -> tuple[fs.FileSystem, str]:
@@ -97,10 +99,6 @@ def _digest(contents: dict[str, fs.FileInfo]) -> str:
 
 
 class _LandingSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "edgelog_landing"
-
     def schema(self) -> str:
         return LISTING
 
