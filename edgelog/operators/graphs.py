@@ -113,15 +113,16 @@ def hop_distances(edges: DataFrame, start: object) -> DataFrame:
                 return materialize(depths)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each bigint ``node`` with its ``component``, named by its smallest node, and its ``size``.
+def connected_components(nodes: DataFrame, edges: DataFrame, named_by: str = "node") -> DataFrame:
+    """Each bigint ``node`` with its ``component`` and the component's ``size``.
 
+    A component is named by the smallest value that its nodes have in the column ``named_by``.
     Every pass gives the nodes fresh random names, lets each adopt the smallest name within a few
     hops, and merges nodes of equal name into one. Even a long chain therefore needs only
     logarithmically many passes. On bigints ``xxhash64`` is one-to-one, so names never collide.
     """
     with Scratch(edges.sparkSession) as scratch:
-        members = nodes.selectExpr("node", "node AS name")
+        members = nodes.selectExpr("node", f"{named_by} AS value", "node AS name")
         while True:
             renamed = edges.where("src != dst").selectExpr("xxhash64(src) src", "xxhash64(dst) dst")
             edges, seen = scratch.save_and_measure(both_ways(renamed).distinct(), left=F.count("*"))
@@ -139,12 +140,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 Lookup(adopted.withColumnRenamed("node", "name"), "name"),
                 spread_by=["node"],
             )
-            members = scratch.save(members.selectExpr("node", "coalesce(smallest, name) AS name"))
+            members = members.selectExpr("node", "value", "coalesce(smallest, name) AS name")
+            members = scratch.save(members)
         components = members.groupBy("name").agg(
-            F.min("node").alias("component"), F.count("*").alias("size")
+            F.min("value").alias("component"), F.count("*").alias("size")
         )
         labelled = lookup(members, Lookup(components, "name"), spread_by=["node"])
-        return materialize(labelled.drop("name"))
+        return materialize(labelled.drop("name", "value"))
 
 
 def label_propagation(edges: DataFrame, jobs: int = 2, activity: float = 0.7) -> DataFrame:

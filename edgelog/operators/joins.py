@@ -7,10 +7,11 @@ would not do: it leaves a skewed join as it is when the other side comes out of
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgelog.operators.partitioning import estimated_bytes
 
@@ -20,6 +21,9 @@ SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 5_000
 # A key beyond the thousand most frequent holds too small a share of the rows to matter.
 MAX_HOT_KEYS = 1_000
+# Distinct eight-byte keys take a byte or more each in a compressed file.
+NUMBER_COMPRESSION = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,25 +45,41 @@ def lookup(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataF
     hot = find_hot_keys(rows, [side.key for side in large])
     for side in lookups:
         if side in large:
-            rows = salted_join(rows, side, hot[side.key], spread_by)
+            # Without the hint, Spark would broadcast any table whose files are small.
+            shuffled = replace(side, table=side.table.hint("merge"))
+            rows = salted_join(rows, shuffled, hot[side.key], spread_by)
         else:
             rows = rows.join(F.broadcast(side.table), side.key, side.how)
     return rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a table, once unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate ignores filters, so a table that looks too large is measured before the
-    much larger side is shuffled on its account.
+    Spark's estimate goes by compressed files and ignores filters. It is trusted, with a margin,
+    only for tables of numbers; text can unpack to any size, so its length is added up.
     """
     limit = _broadcast_limit(table)
     if limit <= 0:
         return False
-    if estimated_bytes(table) <= limit:
+    numbers_only = all(isinstance(field.dataType, _FIXED_WIDTH) for field in table.schema)
+    if numbers_only and estimated_bytes(table) * NUMBER_COMPRESSION <= limit:
         return True
-    measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (measured or 0) <= limit
+    row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(8))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """The room that a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, _FIXED_WIDTH):
+        return slot
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    return F.coalesce(F.octet_length(value.cast("string")) + slot, slot)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
