@@ -1,7 +1,7 @@
 """Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
+from collections import defaultdict, deque
 from typing import NamedTuple
 
 import numpy as np
@@ -17,53 +17,58 @@ class Tile(NamedTuple):
     length: int
 
 
+class _Sequence:
+    """Tokens, and which of them are not yet under a tile."""
+
+    def __init__(self, tokens: np.ndarray, hasher: RunningHash):
+        self.tokens, self.free, self._hasher = tokens, np.ones(len(tokens), bool), hasher
+
+    def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of all runs of ``length`` free tokens."""
+        free_before = np.concatenate(([0], self.free.cumsum()))
+        starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
+        return starts, self._hasher.windows(self.tokens, length)[starts]
+
+
 def greedy_tiles(
-    item: np.ndarray, doc: np.ndarray, min_match: int, hasher: RunningHash
+    item_tokens: np.ndarray, doc_tokens: np.ndarray, min_match: int, hasher: RunningHash
 ) -> list[Tile]:
     """Mark the longest match of unmarked tokens again and again, down to ``min_match`` tokens.
 
     Tiles overlap in neither sequence and may come in any order in the document. Ties go to the
-    earlier place in the item, then in the document. Each pass hashes the unmarked windows of one
-    search length, which is then halved.
+    earlier place in the item, then in the document. The longest length is found by bisecting the
+    search length, so matches are never listed in pairs and periodic text costs no more than prose.
     """
-    free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
-
-    def match_length(item_start: int, doc_start: int) -> int:
-        most = min(len(item) - item_start, len(doc) - doc_start)
-        here, there = slice(item_start, item_start + most), slice(doc_start, doc_start + most)
-        agree = (item[here] == doc[there]) & free_item[here] & free_doc[there]
-        return most if agree.all() else int(agree.argmin())
-
-    tiles, search = [], min(len(item), len(doc))
-    while search >= min_match and free_item.sum() >= min_match:
-        item_starts, item_hashes = _free_windows(item, free_item, search, hasher)
-        doc_starts, doc_hashes = _free_windows(doc, free_doc, search, hasher)
-        by_hash = defaultdict(list)
-        for start, value in zip(item_starts.tolist(), item_hashes.tolist()):
-            by_hash[value].append(start)
-        hits = np.isin(doc_hashes, item_hashes)
-        queue = [
-            (-match_length(item_start, doc_start), item_start, doc_start)
-            for doc_start, value in zip(doc_starts[hits].tolist(), doc_hashes[hits].tolist())
-            for item_start in by_hash[value]
-        ]
-        heapq.heapify(queue)
-        while queue and -queue[0][0] >= search:
-            queued, item_start, doc_start = heapq.heappop(queue)
-            length = match_length(item_start, doc_start) if free_item[item_start] else 0
-            if length == -queued:
-                tiles.append(Tile(item_start, doc_start, length))
-                free_item[item_start : item_start + length] = False
-                free_doc[doc_start : doc_start + length] = False
-            elif length >= search:
-                heapq.heappush(queue, (-length, item_start, doc_start))
-        search = max(search // 2, min_match) if search > min_match else 0
+    item, doc = _Sequence(item_tokens, hasher), _Sequence(doc_tokens, hasher)
+
+    def too_long(length: int) -> bool:
+        return not _among(doc.free_windows(length)[1], item.free_windows(length)[1]).any()
+
+    tiles, lengths = [], range(min_match, min(len(item_tokens), len(doc_tokens)) + 1)
+    while item.free.any() and (matching := bisect_left(lengths, True, key=too_long)):
+        tiles += _mark_matches(item, doc, lengths[matching - 1])
+        lengths = lengths[: matching - 1]
+    return tiles
+
+
+def _mark_matches(item: _Sequence, doc: _Sequence, length: int) -> list[Tile]:
+    """Lay all tiles of one length, comparing the tokens wherever the hashes agree."""
+    item_starts, item_hashes = item.free_windows(length)
+    doc_starts, doc_hashes = doc.free_windows(length)
+    shared, places, tiles = _among(doc_hashes, item_hashes), defaultdict(deque), []
+    for start, value in zip(doc_starts[shared].tolist(), doc_hashes[shared].tolist()):
+        places[value].append(slice(start, start + length))
+    for start, value in zip(item_starts.tolist(), item_hashes.tolist()):
+        here = slice(start, start + length)
+        while places[value] and item.free[here].all():
+            there = places[value].popleft()
+            if doc.free[there].all() and np.array_equal(item.tokens[here], doc.tokens[there]):
+                item.free[here] = doc.free[there] = False
+                tiles.append(Tile(start, there.start, length))
     return tiles
 
 
-def _free_windows(
-    tokens: np.ndarray, free: np.ndarray, length: int, hasher: RunningHash
-) -> tuple[np.ndarray, np.ndarray]:
-    free_before = np.concatenate(([0], free.cumsum()))
-    starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
-    return starts, hasher.windows(tokens, length)[starts]
+def _among(many: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, without sorting the long array."""
+    few = np.sort(few)
+    return np.searchsorted(few, many, "left") < np.searchsorted(few, many, "right")
