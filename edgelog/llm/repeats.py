@@ -145,7 +145,7 @@ def _search(
         for key, text, shared, diverse in rows:
             shared, diverse = set(shared), set(diverse)
             for runs in winnower.sheets(text):
-                places = _cut_segments(text, runs, winnower.window, shared, diverse)
+                places = runs.segments(text, winnower.window, shared, diverse)
                 for (anchor, segment), positions in places.items():
                     yield key, positions, anchor, "pivot", *segment[:4]
 
@@ -198,22 +198,6 @@ def _shared_anchors(texts: DataFrame, winnower: Winnower, scratch: Scratch) -> D
         return scratch.save(listed)
 
 
-def _cut_segments(
-    text: bytes, runs: Runs, window: int, shared: set[int], diverse: set[int]
-) -> dict[tuple[int, Segment], list[int]]:
-    """The segments of a sheet in which a repeat may start, with their anchor's positions."""
-    places, end = defaultdict(list), None
-    for first, stop, position, anchor, _, opens in zip(*(part[::-1].tolist() for part in runs)):
-        end = (end or stop - 1 + window) if anchor in shared else None
-        if anchor in diverse:
-            before = text[first if opens else first - 1 : position][::-1]
-            segment = Segment(text[position:end], before, position - stop + 1, position - first)
-            places[anchor, segment].append(position)
-        if opens:
-            end = None
-    return places
-
-
 def _split_crowded_buckets(placed: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
     """Split buckets at random pivots, as quicksort does, until none is crowded.
 

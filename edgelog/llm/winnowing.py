@@ -5,12 +5,14 @@ A window's anchor is the substring of just over half its length with the smalles
 windows mostly share one, so a text has only about four anchors per window length.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from edgelog.llm.hashing import RunningHash
+from edgelog.llm.suffix_arrays import Segment
 
 # An anchor that recurs more often within a sheet marks periodic text.
 MAX_RECURRENCES = 8
@@ -32,6 +34,24 @@ class Runs(NamedTuple):
     context: np.ndarray
     opens: np.ndarray
 
+    def segments(
+        self, text: bytes, window: int, shared: set[int], diverse: set[int]
+    ) -> dict[tuple[int, Segment], list[int]]:
+        """The suffixes at each ``diverse`` anchor, with the positions at which they are equal.
+
+        They are cut off where the following anchors stop being ``shared``: no repeat goes further.
+        """
+        places, end = defaultdict(list), None
+        for first, stop, position, anchor, _, opens in zip(*(part[::-1].tolist() for part in self)):
+            end = (end or stop - 1 + window) if anchor in shared else None
+            if anchor in diverse:
+                before = text[first if opens else first - 1 : position][::-1]
+                segment = Segment(text[position:end], before, position - stop + 1, position - first)
+                places[anchor, segment].append(position)
+            if opens:
+                end = None
+        return places
+
 
 class Winnower:
     """Finds the runs of a text, for one *sheet* of ``sheet_bytes`` window starts at a time."""
