@@ -39,6 +39,39 @@ FEATURES = {
 }
 # Every count starts from this many imagined lines per state, so no training is required.
 PRIOR_LINES = 20
+# The shares of each feature's values among those imagined lines.
+_FIRST_LINE = {
+    "style": (0.02, 0.97, 0.01),
+    "above": (0.25, 0.37, 0.37, 0.01),
+    "fenced": (1 - 1e-6, 1e-6),
+}
+_HABITS = {
+    "system": {
+        "speaker": (0.01, 0.94, 0.02, 0.02, 0.01),
+        "passage": (0.01, 0.32, 0.32, 0.25, 0.1),
+        "ending": (0.01, 0.04, 0.95),
+    },
+    "user": {
+        "speaker": (0.01, 0.3, 0.6, 0.06, 0.03),
+        "passage": (0.01, 0.4, 0.3, 0.2, 0.09),
+        "ending": (0.01, 0.39, 0.6),
+    },
+    "assistant": {
+        "speaker": (0.01, 0.3, 0.06, 0.6, 0.03),
+        "passage": (0.01, 0.2, 0.2, 0.24, 0.35),
+        "ending": (0.01, 0.09, 0.9),
+    },
+}
+_LATER_LINE = {
+    "marker": (0.8, 0.08, 0.04, 0.04, 0.04),
+    "style": (0.8, 0.05, 0.15),
+    "speaker": (0.8, 0.14, 0.02, 0.02, 0.02),
+    "above": (0.01, 0.15, 0.42, 0.42),
+    "fenced": (0.8, 0.2),
+    "passage": (0.8, 0.08, 0.04, 0.04, 0.04),
+    "ending": (0.2, 0.1, 0.7),
+}
+
 _NAME = r"[^\W\d_][\w.'-]{0,19}(?: [\w.'-]{1,20})?"
 _TIME = r"(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?"
 _MARKER = re.compile(
@@ -211,18 +244,9 @@ def _prior_counts() -> np.ndarray:
     shares = np.zeros((STATES + 1, STATES + _FIRST_VALUE[-1]))
     shares[:STATES, :STATES] = np.tile(np.c_[0.3 * next_speaker, 0.7 * np.eye(len(ROLES))], (2, 1))
     shares[STATES, : len(ROLES)] = first_speaker
-    # How first lines differ by role: their speaker, passage and ending.
-    habits = {
-        "system": ([0.05, 0.9, 0.02, 0.02, 0.01], [0.05, 0.3, 0.3, 0.25, 0.1], [0.01, 0.04, 0.95]),
-        "user": ([0.01, 0.3, 0.6, 0.06, 0.03], [0.01, 0.4, 0.3, 0.2, 0.09], [0.01, 0.39, 0.6]),
-        "assistant": ([0.01, 0.3, 0.06, 0.6, 0.03], [0.01, 0.2, 0.2, 0.24, 0.35], [0.01, 0.09, 0.9]),
-    }
-    for state, (speaker, passage, ending) in enumerate(habits.values()):
-        marker = [0.02, 0.27, *(0.7 if role == ROLES[state] else 0.005 for role in ROLES)]
-        style, above, fenced = [0.02, 0.97, 0.01], [0.25, 0.37, 0.37, 0.01], [0.9999, 0.0001]
-        shares[state, STATES:] = marker + style + speaker + above + fenced + passage + ending
-    marker, style = [0.8, 0.08, 0.04, 0.04, 0.04], [0.8, 0.05, 0.15]
-    speaker, above = [0.8, 0.14, 0.02, 0.02, 0.02], [0.01, 0.15, 0.42, 0.42]
-    fenced, passage, ending = [0.8, 0.2], [0.8, 0.08, 0.04, 0.04, 0.04], [0.2, 0.1, 0.7]
-    shares[len(ROLES) : STATES, STATES:] = marker + style + speaker + above + fenced + passage + ending
+    for state, role in enumerate(ROLES):
+        marker = [0.02, 0.27, *(0.7 if named == role else 0.005 for named in ROLES)]
+        opening = _FIRST_LINE | _HABITS[role] | {"marker": marker}
+        shares[state, STATES:] = np.concatenate([opening[name] for name in FEATURES])
+    shares[len(ROLES) : STATES, STATES:] = np.concatenate([_LATER_LINE[name] for name in FEATURES])
     return shares * PRIOR_LINES
