@@ -13,7 +13,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql.types import StructType
 from edgelog.llm.texts import utf8
 from edgelog.llm.warc_format import dictionary_frame, format_record, read_records
 from edgelog.operators.joins import Lookup, lookup
+from edgelog.sources.landing import locate
 from edgelog.storage.files import Folder
 
 # An extension field that carries a page's id through the archive.
@@ -92,7 +92,7 @@ def write_archives(
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_store(location)
+        store, root = locate(location)
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compress = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True).compress
         pending = (row for batch in batches for row in zip(*batch.columns))
@@ -119,8 +119,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     if source.names(f"{{{MANIFEST}}}"):
         return spark.read.schema(_FILES).parquet(f"{source.path}/{MANIFEST}")
     reader = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    path = "url_decode(replace(path, '+', '%2B')) AS path"
-    return reader.load(source.resolved(), "binaryFile").selectExpr(path, "length")
+    return reader.load(source.resolved(), "binaryFile").select("path", "length")
 
 
 def read_archives(files: DataFrame, max_record_bytes: int = 2**29) -> DataFrame:
@@ -137,7 +136,7 @@ def read_archives(files: DataFrame, max_record_bytes: int = 2**29) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            store, name = _open_store(path)
+            store, name = locate(path)
             with io.BufferedReader(store.open_input_file(name), 2**20) as stream:
                 for record in read_records(stream, max_record_bytes):
                     rows.append((path, *record))
@@ -209,8 +208,3 @@ def _page_record(
         headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original)}
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}"
     return format_record(headers, f"{http}\r\n\r\n".encode() + payload)
-
-
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path in Hadoop's spelling, which does not escape characters."""
-    return fs.FileSystem.from_uri(quote(path, "/:@"))
