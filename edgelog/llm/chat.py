@@ -188,11 +188,11 @@ def parse_transcripts(
 
 
 def render(turns: Column) -> Column:
-    """Turns in the ChatML layout. A space is put into any ``<|`` of a text, so none can fake one."""
+    """Turns in the ChatML layout. Any ``<|`` in a text gets a space, so none can fake a turn."""
 
     def one(turn: Column) -> Column:
         text = F.replace(turn["text"], F.lit("<|"), F.lit("< |"))
-        return F.concat(F.lit("<|im_start|>"), turn["role"], F.lit("\n"), text, F.lit("<|im_end|>\n"))
+        return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", turn["role"], text)
 
     return F.array_join(F.transform(turns, one), "")
 

@@ -60,7 +60,9 @@ def find_contamination(
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: Benchmark, text_column: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: Benchmark, text_column: str = "text"
+) -> DataFrame:
     """The rows that contain no item, unchanged. Null texts and repeated clean rows all stay."""
     for block, matches in enumerate(_matches_by_block(benchmark, text_column)):
         docs = (materialize(docs) if block else docs).where(F.size(matches) == 0)

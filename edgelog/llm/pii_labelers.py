@@ -181,7 +181,7 @@ def candidates(text: str) -> Iterator[Candidate]:
 
 
 def _lines_with(sign: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
-    """The bounds of the lines that hold a sign. No pattern crosses a line, so others are skipped."""
+    """The bounds of the lines that hold a sign. No pattern crosses a line."""
     end = 0
     while found := sign.search(text, end):
         start, end = text.rfind("\n", 0, found.start()) + 1, text.find("\n", found.start())

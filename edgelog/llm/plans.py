@@ -134,7 +134,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base ones."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        spelled = F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
+        return F.array_join(spelled, ",")
 
     docs = read_corpus_table(spark, folder)
     counts = (

@@ -13,7 +13,7 @@ the same one, so every interval that matters lies within one bucket.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -257,10 +257,10 @@ def _map_rows(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE))
-        tuples = (row for part in slices for row in zip(*part.to_pydict().values()))
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(ROWS_AT_ONCE))
+        tuples = (row for part in parts for row in zip(*part.to_pydict().values()))
         results = iter(transform(tuples))
-        while some := [row for _, row in zip(range(ROWS_AT_ONCE), results)]:
+        while some := list(islice(results, ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return rows.mapInArrow(over_batches, schema)

@@ -82,7 +82,7 @@ def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], str | None, bytes]:
-    """A record's fields, HTTP headers and payload, after checking its syntax, length and digests."""
+    """A record's fields, HTTP headers and payload. Syntax, length and digests are checked."""
     head, blank_line, rest = data.partition(_END)
     version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
     if version not in ("WARC/1.0", "WARC/1.1"):

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 import numpy as np
 
 NO, ABSTAIN, YES = -1, 0, 1
-# Imagined votes of no, abstain and yes on false and on true candidates. They say that a labeler
-# is better than chance, which tells the two classes apart, and they steady a small corpus.
-PRIOR_VOTES = np.array([[4.0, 5.5, 0.5], [0.5, 5.5, 4.0]])
+# Every labeler starts from a few imagined votes, most of them right. They steady a small corpus.
+PRIOR_VOTES = 4.5
+PRIOR_RIGHT = 4.0
 # Imagined false and true candidates of every kind.
 PRIOR_CANDIDATES = np.array([7.0, 3.0])
 TOLERANCE = 1e-7
@@ -45,19 +45,16 @@ def fit_label_model(
 ) -> LabelModel:
     """Expectation-maximisation (Dawid and Skene, 1979), run until the posteriors settle.
 
-    A labeler is taken to abstain equally often on both classes, and to be right at least as often
-    as imagined votes would make it by chance. Without that, the model would explain any pattern
-    that is frequent as a class of its own.
+    A labeler is taken to be no worse than chance, which tells the classes apart, and to abstain
+    equally often on both, or the model would make a class of any pattern that is frequent.
     """
     of_kind = np.eye(n_kinds)[kinds] * counts[:, None]
-    cast = patterns != ABSTAIN
-    prior_right, prior_wrong = PRIOR_VOTES[1, YES + 1], PRIOR_VOTES[1, NO + 1]
-    coverage = (of_kind.T @ cast + 1) / (of_kind.sum(axis=0)[:, None] + 2)
+    cast = of_kind.T @ (patterns != ABSTAIN)
+    coverage = (cast + 1) / (of_kind.sum(axis=0)[:, None] + 2)
     belief = 1 / (1 + np.exp(-2.0 * patterns.sum(axis=1) + 1))
     while True:
         right = (patterns == YES) * belief[:, None] + (patterns == NO) * (1 - belief[:, None])
-        accuracy = (of_kind.T @ right + prior_right) / (of_kind.T @ cast + prior_right + prior_wrong)
-        accuracy = accuracy.clip(0.5)
+        accuracy = ((of_kind.T @ right + PRIOR_RIGHT) / (cast + PRIOR_VOTES)).clip(0.5)
         on_true = np.stack([coverage * (1 - accuracy), 1 - coverage, coverage * accuracy], axis=-1)
         classes = of_kind.T @ np.stack([1 - belief, belief], axis=1) + PRIOR_CANDIDATES
         model = LabelModel(
@@ -75,8 +72,8 @@ def fit_logistic(
     """The weights of a logistic regression on probabilistic targets, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + ridge * weights @ weights / 2
+        margins, penalty = features @ weights, ridge * weights @ weights / 2
+        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty
 
     weights = np.zeros(features.shape[1])
     while True:

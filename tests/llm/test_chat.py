@@ -34,7 +34,11 @@ TRANSCRIPTS = {
         ("user", "Good"),
         ("assistant", "Bye"),
     ],
-    "Bot: Welcome!\nUser: one\nUser: two": [("assistant", "Welcome!"), ("user", "one"), ("user", "two")],
+    "Bot: Welcome!\nUser: one\nUser: two": [
+        ("assistant", "Welcome!"),
+        ("user", "one"),
+        ("user", "two"),
+    ],
     "no marker at all\njust lines": [("user", "no marker at all\njust lines")],
 }
 

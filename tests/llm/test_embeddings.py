@@ -79,7 +79,8 @@ def test_no_vectors(spark):
 def test_recall_does_not_fall_with_the_size_of_the_corpus(size):
     chance, hashing = np.random.default_rng(3), CrossPolytope.tuned(64, size, 0.9, 0.99, 8, 0)
     vectors = unit(chance.normal(size=(400, 64)))
-    one, other = (hashing.buckets(v).swapaxes(0, 1) for v in (vectors, turned(vectors, 0.9, chance)))
+    sides = (vectors, turned(vectors, 0.9, chance))
+    one, other = (hashing.buckets(side).swapaxes(0, 1) for side in sides)
     assert np.any([visits(a, b) | visits(b, a) for a, b in zip(one, other)], axis=0).mean() >= 0.97
 
 

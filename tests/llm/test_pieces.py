@@ -43,7 +43,8 @@ def encode(encoder: Encoder, text: str) -> list[int]:
 
 
 def test_sample_documents(spark, sample):
-    ids = [(row["doc_id"], variant()[0].encode(row["text"])) for row in read_rows(sample, "documents")]
+    docs = read_rows(sample, "documents")
+    ids = [(row["doc_id"], variant()[0].encode(row["text"])) for row in docs]
     result = plans.document_tokens(spark, sample)
     assert physical_plan(result).count("ArrowEvalPython") == 1
     assert tuples(result) == [(name, len(own), own, True) for name, own in ids]

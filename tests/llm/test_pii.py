@@ -57,11 +57,12 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 def test_sample_documents(spark, sample):
-    found = tuples(plans.personal_data(spark, sample))
-    for row, (name, *counts, digest, spans) in zip(read_rows(sample, "documents"), found, strict=True):
+    docs, found = read_rows(sample, "documents"), tuples(plans.personal_data(spark, sample))
+    for row, (name, *counts, digest, spans) in zip(docs, found, strict=True):
         base = plain_spans(row["text"])
         listed = [":".join(map(str, span)) for span in base]
-        assert (name, digest) == (row["doc_id"], hashlib.sha256(",".join(listed).encode()).hexdigest())
+        assert name == row["doc_id"]
+        assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert counts == [sum(span[0] == kind for span in base) for kind in PATTERNS]
         assert set(listed) <= set(spans.split(",")) and bool(spans) == bool(base)
 

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from edgelog.llm import pieces, plans
 from edgelog.storage.scratch import materialize
-from tests.llm.support import document_table, documents, in_order, odd_rows, prose
+from tests.llm.support import document_table, documents, odd_rows, prose
 from tests.support import physical_plan, tuples
 
 ITEM = prose("item", 30)
@@ -50,7 +50,7 @@ def test_each_stage_on_odd_rows_with_clashing_columns(spark, corpus):
     assert kept["benchmark_decontamination"] == [row for row in everything if row[0] != 52]
     recounted = (53, len(prose(53, 60)) + len(" <EMAIL>"))
     assert kept["pii"] == [recounted if row[0] == 53 else row for row in everything]
-    assert in_order(tuples(tokenize(spark, docs, corpus), "doc_id")) == in_order(tuples(docs, "doc_id"))
+    assert tuples(tokenize(spark, docs, corpus), "doc_id") == tuples(docs, "doc_id")
 
 
 def test_no_documents(spark, corpus, tmp_path):

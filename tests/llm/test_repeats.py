@@ -123,17 +123,19 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(texts):
 @given(SMALL_TEXTS, st.integers(1, 9), st.integers(1, 50), st.integers(0, 3))
 @settings(deadline=None, max_examples=300)
 def test_sheets_and_splits_lose_no_byte(texts, length, sheet_bytes, splits):
-    sheets = [(n, runs) for n, t in enumerate(texts) for runs in Winnower(length, sheet_bytes).sheets(t)]
+    winnower = Winnower(length, sheet_bytes)
+    sheets = [(n, runs) for n, text in enumerate(texts) for runs in winnower.sheets(text)]
     contexts = defaultdict(list)
     for _, runs in sheets:
         for anchor, context, opens in zip(runs.anchor.tolist(), runs.context, runs.opens):
             contexts[anchor].append(object() if opens else context)
     shared = {anchor for anchor, own in contexts.items() if len(own) > 1}
     diverse = {anchor for anchor, own in contexts.items() if len(set(own)) > 1}
+    cut = [(n, runs.segments(texts[n], length, shared, diverse)) for n, runs in sheets]
     placed = [
         (anchor, segment, number, position)
-        for number, runs in sheets
-        for (anchor, segment), positions in runs.segments(texts[number], length, shared, diverse).items()
+        for number, places in cut
+        for (anchor, segment), positions in places.items()
         for position in positions
     ]
     for _ in range(splits):

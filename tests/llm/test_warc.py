@@ -74,9 +74,11 @@ def test_the_dictionary_is_loaded_and_other_skippable_frames_are_skipped(compres
     samples = [format_record(HEADERS, prose(n, 30).encode()) for n in range(200)]
     dictionary = zstandard.train_dictionary(2048, samples, k=64, d=8)
     raw = dictionary.as_bytes()
-    lead = dictionary_frame(raw) if compressed else struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw
+    plain = struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw
+    lead = dictionary_frame(raw) if compressed else plain
     frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
-    assert outcomes(lead + frame + struct.pack("<II", 0x184D2A50, 2) + b"hi" + frame) == [b"hello"] * 2
+    extension = struct.pack("<II", 0x184D2A50, 2) + b"hi"
+    assert outcomes(lead + frame + extension + frame) == [b"hello"] * 2
     assert "ictionary" in outcomes(frame)[0]
 
 
