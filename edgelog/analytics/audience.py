@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.clock import seconds_between
 from edgelog.functions.http import is_page
-from edgelog.operators.joins import Lookup, lookup
+from edgelog.operators.joins import Lookup, fits_broadcast, lookup
 from edgelog.operators.sequences import consecutive_pairs, merge_spans, to_spans
 from edgelog.storage.scratch import materialize
 from edgelog.warehouse.star import Star
@@ -15,20 +15,34 @@ SESSION_GAP = 1800
 
 def visitor_sessions(star: Star, gap: int = SESSION_GAP) -> DataFrame:
     """Each client's visits: runs of clean requests no more than ``gap`` seconds apart."""
-    request = F.struct("time", "id", "url_path")
-    events = star.clean(star.timed_visits, Lookup(star.paths, "path_id")).select(
+    request = F.struct("time", "id", "path_id")
+    pages = Lookup(star.paths.where(is_page()).selectExpr("path_id", "1 AS page"), "path_id")
+    events = star.clean(star.timed_visits, pages).select(
         "client_ip",
         "time",
         F.lit(1).alias("requests"),
-        F.when(is_page(), 1).otherwise(0).alias("pages"),
+        F.coalesce("page", F.lit(0)).alias("pages"),
         request.alias("entry"),
         request.alias("exit"),
     )
     measures = {"requests": F.sum, "pages": F.sum, "entry": F.min, "exit": F.max}
     spans = to_spans(events, ["client_ip"], gap, measures)
-    return merge_spans(spans, ["client_ip"], gap, measures).selectExpr(
-        "* EXCEPT (entry, exit)", "entry.url_path AS entry_path", "exit.url_path AS exit_path"
+    sessions = merge_spans(spans, ["client_ip"], gap, measures).selectExpr(
+        "* EXCEPT (entry, exit)", "entry.path_id AS entry_path", "exit.path_id AS exit_path"
     )
+    return _spell_out_paths(sessions, star, "entry_path", "exit_path")
+
+
+def _spell_out_paths(rows: DataFrame, star: Star, *columns: str) -> DataFrame:
+    """Replace the path ids in some columns by their texts."""
+    if fits_broadcast(star.paths):
+        named = rows
+        for column in columns:
+            named = named.join(F.broadcast(star.paths.toDF(column, f"_{column}")), column, "left")
+    else:
+        texts = (Lookup(star.paths.toDF(column, f"_{column}"), column) for column in columns)
+        named = lookup(materialize(rows), *texts, spread_by=rows.columns)
+    return named.selectExpr(*(f"_{c} AS {c}" if c in columns else c for c in rows.columns))
 
 
 def reader_retention(star: Star) -> DataFrame:
@@ -47,17 +61,23 @@ def reader_retention(star: Star) -> DataFrame:
 
 def page_transitions(star: Star, gap: int = SESSION_GAP) -> DataFrame:
     """How often, and how soon, readers go from one page straight to another."""
-    views = star.clean(star.timed_visits, Lookup(star.paths.where(is_page()), "path_id", "inner"))
-    transitions = materialize(
-        consecutive_pairs(views, "client_ip", "id", "url_path")
+    pages = Lookup(star.paths.where(is_page()).select("path_id"), "path_id", "semi")
+    by_id = (
+        consecutive_pairs(star.clean(star.timed_visits, pages), "client_ip", "id", "path_id")
         .select(
-            F.col("first.url_path").alias("from_path"),
-            F.col("second.url_path").alias("to_path"),
+            F.col("first.path_id").alias("from_path"),
+            F.col("second.path_id").alias("to_path"),
             seconds_between("first.time", "second.time").alias("seconds"),
         )
-        .where(f"seconds <= {gap} AND from_path != to_path")
+        .where(f"seconds <= {gap}")
+        .groupBy("from_path", "to_path")
+        .agg(F.count("*").alias("count"), F.sum("seconds").alias("seconds"))
+    )
+    transitions = materialize(
+        _spell_out_paths(by_id, star, "from_path", "to_path")
+        .where("from_path != to_path")
         .groupBy("from_path", "to_path")
-        .agg(F.count("*").alias("transitions"), F.avg("seconds").alias("mean_seconds"))
+        .agg(F.expr("sum(count) AS transitions"), F.expr("sum(seconds) / sum(count) mean_seconds"))
     )
     leaving = transitions.groupBy("from_path").agg(F.sum("transitions").alias("leaving"))
     return lookup(transitions, Lookup(leaving, "from_path"), spread_by=["to_path"]).selectExpr(

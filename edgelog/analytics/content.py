@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.clock import as_utc
 from edgelog.functions.text import ascii_lower
-from edgelog.operators.joins import Lookup
+from edgelog.operators.joins import Lookup, lookup
 from edgelog.operators.ranking import number_rows, top_per_group
 from edgelog.reports.views import WEEK, started_between
 from edgelog.site import NOT_FOUND
 from edgelog.storage.scratch import materialize
-from edgelog.warehouse.star import Star, count_by_text
+from edgelog.warehouse.star import Star
 
 
 def trending_articles(star: Star, as_of: datetime) -> DataFrame:
     """Every article's clean requests this week and the week before, ranked by the gain."""
     week_start = as_utc(as_of) - WEEK
-    facts = star.clean(started_between(star.facts, week_start - WEEK, as_of))
+    facts = started_between(star.facts, week_start - WEEK, as_of)
     facts = facts.withColumn("current", F.col("time") > week_start)
     weeks = (
-        count_by_text(facts, star.articles, "current")
+        star.count_clean_by_text(facts, star.articles, "current")
         .groupBy("url_path")
         .agg(
             F.expr("sum(IF(current, count, 0)) AS this_week"),
@@ -40,21 +40,31 @@ def related_articles(
     A client that read more than ``max_articles`` is a crawler or a gateway and says nothing about
     taste. One article more than that is enough to recognise it, so no longer list is ever built.
     """
-    reads = star.article_reads(star.facts.where("client_ip IS NOT NULL"))
-    reads = reads.select("client_ip", "url_path").distinct()
-    shared = (
-        top_per_group(reads, ["client_ip"], max_articles + 1, ["url_path"])
+    article = F.min("path_id").over(Window.partitionBy("url_path"))
+    articles = materialize(star.articles.withColumn("article", article))
+    ids = Lookup(articles.drop("url_path"), "path_id", "inner")
+    reads = star.clean(star.facts.where("client_ip IS NOT NULL"), ids)
+    reads = reads.select("client_ip", "article").distinct()
+    shared = materialize(
+        top_per_group(reads, ["client_ip"], max_articles + 1, ["article"])
         .groupBy("client_ip")
-        .agg(F.collect_list("url_path").alias("articles"))
+        .agg(F.collect_list("article").alias("articles"))
         .where(F.size("articles").between(2, max_articles))
-        .selectExpr("articles", "explode(articles) AS url_path")
-        .selectExpr("url_path", "explode(articles) AS related_path")
-        .where("url_path != related_path")
-        .groupBy("url_path", "related_path")
+        .selectExpr("articles", "explode(articles) AS article")
+        .selectExpr("article", "explode(articles) AS related")
+        .where("article != related")
+        .groupBy("article", "related")
         .agg(F.count("*").alias("shared_readers"))
         .where(F.col("shared_readers") >= min_readers)
     )
-    best = top_per_group(shared, ["url_path"], limit, [F.desc("shared_readers"), "related_path"])
+    texts = articles.select("path_id", "url_path")
+    named = lookup(
+        shared,
+        Lookup(texts.toDF("article", "url_path"), "article"),
+        Lookup(texts.toDF("related", "related_path"), "related"),
+        spread_by=["article", "related"],
+    )
+    best = top_per_group(named, ["url_path"], limit, [F.desc("shared_readers"), "related_path"])
     return best.select("url_path", "rank", "related_path", "shared_readers")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from edgelog.operators.joins import Lookup
 from edgelog.storage.scratch import materialize
 from edgelog.storage.tableset import Table, TableSet
-from edgelog.warehouse.star import Star, count_by_text
+from edgelog.warehouse.star import Star
 
 # 2^14 buckets give a standard error of 0.8%, in 16 KB for HyperLogLog and 256 KB for theta.
 SKETCH_LOG_SIZE = 14
@@ -97,7 +97,7 @@ def heavy_hitters(
 def audience_overlap(star: Star, articles: int = 20) -> DataFrame:
     """For each pair of the most requested articles, the estimated readers of either and both."""
     facts = star.facts.where("client_ip IS NOT NULL")
-    counts = count_by_text(star.clean(facts), star.articles)
+    counts = star.count_clean_by_text(facts, star.articles)
     best = counts.orderBy(F.desc("count"), "url_path").limit(articles)
     chosen = materialize(star.articles.join(best, "url_path", "semi"))
     readers = F.theta_sketch_agg("client_ip", SKETCH_LOG_SIZE).alias("readers")

@@ -8,12 +8,14 @@ would not do: it leaves a skewed join as it is when the other side comes out of
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgelog.operators.partitioning import estimated_bytes
+from edgelog.storage.parallel import run_together
 
 SALTS = 256
 # The hottest keys are found on a sample. Which keys get salted affects balance, never results.
@@ -41,7 +43,11 @@ def lookup(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataF
     ``spread_by`` names columns that tell rows of one key apart. Their hash is the salt, so a
     task that is run again sends every row to the same place as before.
     """
-    large = [side for side in lookups if not fits_broadcast(side.table)]
+    if not lookups:
+        return rows
+    checks = (partial(fits_broadcast, side.table) for side in lookups)
+    fitting = run_together(rows.sparkSession, *checks)
+    large = [side for side, fits in zip(lookups, fitting) if not fits]
     hot = find_hot_keys(rows, [side.key for side in large])
     for side in lookups:
         if side in large:
@@ -53,6 +59,11 @@ def lookup(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataF
     return rows
 
 
+def sized_for_joining(table: DataFrame) -> DataFrame:
+    """A table that Spark will broadcast if it fits and shuffle if not, for a join without salt."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, once unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 BYTES_PER_TASK = 4 * 2**20
+MAX_TASKS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,9 +14,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
     """Deal rows out by key to all cores, and to more tasks as their compressed ``size`` grows.
 
-    Left to itself, Spark would pack rows that are small but costly into a few tasks.
+    Left to itself, Spark would pack rows that are small but costly into a few tasks. Without a
+    known size, an estimate is used, and is not trusted beyond the session's shuffle partitions.
     """
     spark = rows.sparkSession
-    by_size = (estimated_bytes(rows) if size is None else size) // BYTES_PER_TASK
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, min(by_size, most)), *keys)
+    if size is None:
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by_size = min(estimated_bytes(rows) // BYTES_PER_TASK, most)
+    else:
+        by_size = min(size // BYTES_PER_TASK, MAX_TASKS)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)

@@ -10,7 +10,7 @@ from edgelog.warehouse.star import Star
 
 
 def _weekly(report: Callable[[Star, DataFrame], DataFrame], tables: Star) -> DataFrame:
-    return report(tables, weekly.clean_week(tables, AS_OF))
+    return report(tables, weekly.last_week(tables, AS_OF))
 
 
 def denormalize_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from edgelog.reports import weekly
 from edgelog.reports.views import WEEK, started_between
 from edgelog.storage.parallel import run_together
 from edgelog.storage.tableset import Table, TableSet
-from edgelog.warehouse.star import Star, count_by_text
+from edgelog.warehouse.star import Star
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def open_summary(spark: SparkSession, folder: str) -> TableSet:
 
 def write_summary(star: Star, as_of: datetime, folder: str) -> TableSet:
     """Compute all reports from one scan of the week and replace the saved summary in one step."""
-    week = weekly.clean_week(star, as_of).persist()
+    week = weekly.last_week(star, as_of).persist()
     summary = open_summary(week.sparkSession, folder)
 
     def save(report: Report) -> None:
@@ -119,12 +119,12 @@ def backfill_top_articles(
     hold it.
     """
     start, end = datetime.combine(first, time()) - WEEK, datetime.combine(last, time())
-    facts = star.clean(started_between(star.facts, start, end))
+    facts = started_between(star.facts, start, end)
     # A request made exactly at midnight belongs to the week that ends then.
     facts = facts.withColumn("next_midnight", utc_date("time", shift_seconds=DAY - 1))
     weeks = F.explode(F.sequence("next_midnight", F.date_add("next_midnight", WEEK.days - 1)))
     counts = (
-        count_by_text(facts, star.articles, "next_midnight")
+        star.count_clean_by_text(facts, star.articles, "next_midnight")
         .withColumn("as_of", weeks)
         .where(F.col("as_of").between(first, last))
         .groupBy("as_of", "url_path")

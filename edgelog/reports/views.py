@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgelog.functions.clock import as_utc
-from edgelog.operators.joins import Lookup
+from edgelog.operators.joins import Lookup, sized_for_joining
 from edgelog.schema import STAR_TABLES
 from edgelog.site import NOT_FOUND, Site
 from edgelog.warehouse.star import Star
@@ -56,7 +56,15 @@ def drop_probes(requests: DataFrame, site: Site) -> DataFrame:
 
 def drop_spam(requests: DataFrame, site: Site) -> DataFrame:
     """Leave out 404s and spoofed agents, and requests without a status or an agent."""
-    return requests.where((F.col("status") != NOT_FOUND) & ~site.is_spoofed())
+    return requests.where(_is_no_spam(site))
+
+
+def _is_no_spam(site: Site) -> Column:
+    return (F.col("status") != NOT_FOUND) & ~site.is_spoofed()
+
+
+def _is_after(moment: datetime) -> Column:
+    return (F.col("time") > as_utc(moment)) & (F.col("date") >= as_utc(moment).date())
 
 
 def started_between(
@@ -66,11 +74,11 @@ def started_between(
 
     The conditions on ``date`` add nothing to the result; they let Spark skip whole partitions.
     """
-    time, date, after = F.col("time"), F.col("date"), as_utc(after)
-    requests = requests.where((time > after) & (date >= after.date()))
+    requests = requests.where(_is_after(after))
     if until is None:
         return requests
-    return requests.where((time <= as_utc(until)) & (date <= as_utc(until).date()))
+    until = as_utc(until)
+    return requests.where((F.col("time") <= until) & (F.col("date") <= until.date()))
 
 
 def recent(requests: DataFrame, as_of: datetime, period: timedelta = WEEK) -> DataFrame:
@@ -78,43 +86,75 @@ def recent(requests: DataFrame, as_of: datetime, period: timedelta = WEEK) -> Da
     return started_between(requests, as_utc(as_of) - period)
 
 
-def register_views(star: Star, as_of: datetime) -> list[str]:
+def _layers(site: Site, as_of: datetime) -> dict[str, Column]:
+    """Each view, with the condition by which it narrows the one before."""
+    return {
+        "reqs": F.lit(True),
+        "alltime_allreq": ~site.is_probe(),
+        "alltime": _is_no_spam(site),
+        "r": _is_after(as_utc(as_of) - WEEK),
+        "recent_articles": site.is_article(),
+    }
+
+
+def register_views(star: Star, as_of: datetime, salted: bool = False) -> list[str]:
     """Open the warehouse to ``spark.sql`` for this session and return the names of the views.
 
     Besides the six tables there are five views with the same columns, each narrowing the one
-    before. They are plain joins, so that opening them reads nothing, a query's own filters reach
-    the scans, and adaptive execution splits whatever is skewed in the rows it ends up reading.
+    before. By default they are plain joins, so that opening them reads no facts, and adaptive
+    execution splits whatever is skewed in the rows that a query ends up reading. For queries over
+    the whole history, ``salted`` views first sample the facts and spread their hot keys.
     """
     for name in STAR_TABLES:
         star.table(name).createOrReplaceTempView(name)
-    joined = star.facts
-    for side in _lookups(star, TEXTS):
-        joined = joined.join(side.table, side.key, side.how)
-    views = {"reqs": joined.selectExpr(*_VIEW_COLUMNS)}
-    views["alltime_allreq"] = drop_probes(views["reqs"], star.site)
-    views["alltime"] = drop_spam(views["alltime_allreq"], star.site)
-    views["r"] = recent(views["alltime"], as_of)
-    views["recent_articles"] = views["r"].where(star.site.is_article())
-    for name, view in views.items():
+    if salted:
+        view = star.join(star.facts, *_lookups(star, TEXTS))
+    else:
+        view = star.facts
+        for side in _lookups(star, TEXTS):
+            view = view.join(sized_for_joining(side.table), side.key, side.how)
+    view, layers = view.selectExpr(*_VIEW_COLUMNS), _layers(star.site, as_of)
+    for name, condition in layers.items():
+        view = view.where(condition)
         view.createOrReplaceTempView(name)
-    return list(views)
+    return list(layers)
 
 
-def run_sql(star: Star, as_of: datetime, statement: str) -> DataFrame:
+def run_sql(star: Star, as_of: datetime, statement: str, salted: bool = False) -> DataFrame:
     """Answer a Spark SQL statement over the tables and views of ``register_views``."""
-    register_views(star, as_of)
+    register_views(star, as_of, salted)
     return star.facts.sparkSession.sql(statement)
 
 
 def profile_views(star: Star, as_of: datetime) -> DataFrame:
-    """Show what each view holds per date: its requests and its distinct texts."""
-    rows = " UNION ALL ".join(
-        f"SELECT '{view}' AS view_name, date, url_path, referer, asn_name FROM {view}"
-        for view in register_views(star, as_of)
-    )
-    return star.facts.sparkSession.sql(f"""
-        SELECT view_name, date, count(*) AS requests, count(DISTINCT url_path) AS paths,
-               count(DISTINCT referer) AS referers, count(DISTINCT asn_name) AS asn_names
-        FROM ({rows})
-        GROUP BY view_name, date
-    """)
+    """Show what each view holds per date: its requests and its distinct texts.
+
+    The views are nested, so one scan of the widest is enough. Each row is tagged with the number
+    of views that it is in, and the counts fan out to the views only after they are summed up.
+    """
+    spark, names = star.facts.sparkSession, register_views(star, as_of, salted=True)
+    depth = F.lit(0)
+    for condition in reversed(_layers(star.site, as_of).values()):
+        depth = F.when(condition, depth + 1).otherwise(0)
+    statement = """
+        WITH texts AS (
+            SELECT date, kind, text, depth, count(*) AS requests
+            FROM {tagged}
+            LATERAL VIEW stack(3, 0, url_path, 1, referer, 2, asn_name) AS kind, text
+            GROUP BY ALL
+        ), depths AS (
+            SELECT date, kind, depth, sum(requests) AS requests,
+                   count(IF(deepest, text, NULL)) AS texts
+            FROM (SELECT *, depth = max(depth) OVER (PARTITION BY date, kind, text) AS deepest
+                  FROM texts)
+            GROUP BY ALL
+        )
+        SELECT view_name, date, sum(requests) FILTER (WHERE kind = 0) AS requests,
+               sum(texts) FILTER (WHERE kind = 0) AS paths,
+               sum(texts) FILTER (WHERE kind = 1) AS referers,
+               sum(texts) FILTER (WHERE kind = 2) AS asn_names
+        FROM depths
+        LATERAL VIEW explode(slice(split({names}, ' '), 1, depth)) AS view_name
+        GROUP BY ALL"""
+    tagged = spark.table(names[0]).withColumn("depth", depth)
+    return spark.sql(statement, tagged=tagged, names=" ".join(names))

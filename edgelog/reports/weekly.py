@@ -1,7 +1,8 @@
 """The nine reports of the weekly summary.
 
-Each takes the star schema and the facts of ``clean_week``, so that one scan can serve them all.
-Rankings go by count, ties by the full group key, and texts are shortened only for display.
+Each takes the star schema and the facts of ``last_week``, so that one scan can serve them all, and
+counts the clean ones. Rankings go by count, ties by the full group key, and texts are shortened
+only for display.
 """
 
 from datetime import datetime
@@ -13,74 +14,76 @@ from edgelog.functions.http import is_page, total
 from edgelog.functions.text import label
 from edgelog.operators.ranking import top, top_per_group
 from edgelog.reports.views import recent
-from edgelog.warehouse.star import Star, count_by_text
+from edgelog.warehouse.star import Star
 
 TOP_ROWS = 20
 TOP_ROWS_PER_DATE = 3
 
 
-def clean_week(star: Star, as_of: datetime) -> DataFrame:
-    """The clean facts of the last seven days, with the columns that the reports use."""
-    week = star.clean(recent(star.facts, as_of))
+def last_week(star: Star, as_of: datetime) -> DataFrame:
+    """The facts of the last seven days, with the columns that the reports use."""
+    week = recent(star.facts, as_of)
     return week.select("date", "status", "asn", "path_id", "referer_id", "agent_id")
 
 
 def _top_texts(
-    week: DataFrame, dimension: DataFrame, heading: str, limit: int, *keys: str
+    star: Star, week: DataFrame, dimension: DataFrame, heading: str, limit: int, *keys: str
 ) -> DataFrame:
     text = dimension.columns[1]
-    best = top(count_by_text(week, dimension, *keys), limit, [F.desc("count"), *keys, text])
+    counts = star.count_clean_by_text(week, dimension, *keys)
+    best = top(counts, limit, [F.desc("count"), *keys, text])
     return best.select("rank", *keys, label(text).alias(heading), "count")
 
 
 def non_404_traffic(star: Star, week: DataFrame) -> DataFrame:
     """The number of requests."""
-    return week.agg(F.count("*").alias("non_404_traffic"))
+    return star.count_clean(week).toDF("non_404_traffic")
 
 
 def article_views(star: Star, week: DataFrame) -> DataFrame:
     """The number of requests for articles, counting their feeds too."""
     wanted = star.paths.where(star.site.is_article_or_feed())
-    counts = week.groupBy("path_id").count().join(wanted, "path_id", "semi")
+    counts = star.count_clean(week, "path_id").join(wanted, "path_id", "semi")
     return counts.agg(total("count").alias("article_views"))
 
 
 def top_articles(star: Star, week: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The most requested articles."""
-    return _top_texts(week, star.articles, "top_articles", limit)
+    return _top_texts(star, week, star.articles, "top_articles", limit)
 
 
 def top_articles_by_date(star: Star, week: DataFrame, limit: int = TOP_ROWS_PER_DATE) -> DataFrame:
     """The most requested articles of each date."""
-    counts = count_by_text(week, star.articles, "date")
+    counts = star.count_clean_by_text(week, star.articles, "date")
     best = top_per_group(counts, ["date"], limit, [F.desc("count"), "url_path"])
     return best.select("date", "rank", label("url_path").alias("top_articles"), "count")
 
 
 def top_pages(star: Star, week: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The most requested pages of any kind."""
-    return _top_texts(week, star.paths.where(is_page()), "top_page", limit)
+    return _top_texts(star, week, star.paths.where(is_page()), "top_page", limit)
 
 
 def top_referers(star: Star, week: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The outside pages that sent the most requests."""
-    return _top_texts(week, star.referers.where(star.site.is_outside()), "top_referer", limit)
+    outside = star.referers.where(star.site.is_outside())
+    return _top_texts(star, week, outside, "top_referer", limit)
 
 
 def top_user_agents(star: Star, week: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The most common user agents, the empty one included."""
-    return _top_texts(week, star.agents, "top_agents", limit)
+    return _top_texts(star, week, star.agents, "top_agents", limit)
 
 
 def top_errors(star: Star, week: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The most common pairs of error status and path, without the paths that scanners try."""
     paths = star.paths.where(~star.site.is_ignored_error())
-    return _top_texts(week.where("status >= 400"), paths, "top_errors", limit, "status")
+    return _top_texts(star, week.where("status >= 400"), paths, "top_errors", limit, "status")
 
 
 def top_scanning_asns(star: Star, week: DataFrame, limit: int = TOP_ROWS) -> DataFrame:
     """The networks that sent the most vulnerability scans; an unknown network is one group."""
-    counts = week.groupBy("asn", "path_id").count().join(star.scan_targets, "path_id", "semi")
+    counts = star.count_clean(week, "asn", "path_id").join(star.scan_targets, "path_id", "semi")
     scans = counts.groupBy("asn").agg(F.sum("count").alias("count"))
     best = top(scans.join(star.networks, "asn", "left"), limit, [F.desc("count"), "asn"])
     return best.selectExpr("rank", "asn AS client_asn", "asn_name", "count")

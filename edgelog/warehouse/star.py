@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelog.functions.clock import utc_date
-from edgelog.operators.joins import Lookup, lookup
+from edgelog.functions.http import total
+from edgelog.operators.joins import Lookup, fits_broadcast, lookup, sized_for_joining
 from edgelog.site import NOT_FOUND, Site
 from edgelog.sources.tables import read_table
+from edgelog.storage.scratch import materialize
 
 
 class Star:
@@ -95,20 +97,41 @@ class Star:
 
     def clean(self, facts: DataFrame, *lookups: Lookup) -> DataFrame:
         """Keep facts with a status other than 404 and a genuine agent, then join lookups."""
-        genuine = self.agents.where(self.site.is_genuine()).select("agent_id")
         found = facts.where(F.col("status") != NOT_FOUND)
-        return self.join(found, Lookup(genuine, "agent_id", "semi"), *lookups)
+        return self.join(found, Lookup(self._genuine_agents, "agent_id", "semi"), *lookups)
 
-    def article_reads(self, facts: DataFrame) -> DataFrame:
-        """Keep clean facts for articles, and add their ``url_path``."""
-        return self.clean(facts, Lookup(self.articles, "path_id", "inner"))
+    def count_clean(self, facts: DataFrame, *keys: str) -> DataFrame:
+        """The ``count`` of clean facts per ``keys``, without ever shuffling the facts themselves.
 
+        If the agents are too many to broadcast, facts are counted by agent first.
+        """
+        found = facts.where(F.col("status") != NOT_FOUND)
+        if self._few_agents:
+            genuine = found.join(F.broadcast(self._genuine_agents), "agent_id", "semi")
+            return genuine.groupBy(*keys).count()
+        by_agent = materialize(found.groupBy(*dict.fromkeys([*keys, "agent_id"])).count())
+        agents = Lookup(self._genuine_agents, "agent_id", "semi")
+        genuine = lookup(by_agent, agents, spread_by=by_agent.columns)
+        return genuine.groupBy(*keys).agg(total("count").alias("count"))
+
+    def count_clean_by_text(self, facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
+        """Count clean facts per ``keys`` and text of an (id, text) dimension, if they have one.
+
+        Facts are counted by id first, so the join sees one row per id and key, however hot it is.
+        """
+        id_column, text = dimension.columns
+        counts = self.count_clean(facts, *keys, id_column)
+        counts = counts.join(sized_for_joining(dimension), id_column)
+        return counts.groupBy(*keys, text).agg(F.sum("count").alias("count"))
 
-def count_by_text(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
-    """Count facts per ``keys`` and text of an (id, text) dimension, leaving out unmatched ids.
+    @cached_property
+    def _genuine_agents(self) -> DataFrame:
+        return self.agents.where(self.site.is_genuine()).select("agent_id")
 
-    Facts are counted by id first, so the join sees one row per id and key, however hot it is.
-    """
-    id_column, text = dimension.columns
-    counts = facts.groupBy(*keys, id_column).count().join(dimension, id_column)
-    return counts.groupBy(*keys, text).agg(F.sum("count").alias("count"))
+    @cached_property
+    def _few_agents(self) -> bool:
+        return fits_broadcast(self._genuine_agents)
+
+    def article_reads(self, facts: DataFrame) -> DataFrame:
+        """Keep clean facts for articles, and add their ``url_path``."""
+        return self.clean(facts, Lookup(self.articles, "path_id", "inner"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgelog.ingest.load import load_entries
 from edgelog.operators.joins import Lookup, fits_broadcast, lookup
+from edgelog.operators.partitioning import estimated_bytes
 from edgelog.operators.percentiles import exact_percentiles
 from edgelog.operators.ranking import number_rows
 from edgelog.operators.sequences import IDS_PER_SLICE, consecutive_pairs
@@ -44,6 +45,28 @@ def test_a_side_is_broadcast_by_its_measured_size(spark, sample):
         assert "Broadcast" not in physical_plan(reports.denormalize_requests(spark, sample))
 
 
+def test_text_that_compresses_well_is_not_broadcast(spark, tmp_path):
+    long_paths = spark.range(20_000).selectExpr("id AS key", "repeat('/a', 1500) || id AS path")
+    long_paths.write.parquet(str(tmp_path / "paths"))
+    paths = spark.read.parquet(str(tmp_path / "paths"))
+    assert estimated_bytes(paths) < 8 * 2**20 and not fits_broadcast(paths)
+    joined = lookup(spark.range(10).toDF("key"), Lookup(paths, "key"), spread_by=["key"])
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_without_broadcasts_facts_are_counted_before_any_join(spark, sample):
+    with settings(spark, NO_BROADCAST):
+        result = reports.top_pages(spark, sample)
+        assert not any("requests" in file for file in result.inputFiles())
+        assert "count:bigint" in physical_plan(result)
+
+
+def test_the_views_are_profiled_in_one_salted_scan(spark, odd, as_if_huge):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(reports.register_views(spark, odd))
+    assert plan.count("/requests.parquet") == 1 and "_salt" in plan
+
+
 def test_adaptive_execution_splits_skewed_joins_of_the_sql_views(spark, large_sample):
     small_scale = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -62,7 +85,7 @@ def test_reports_read_only_the_dates_and_columns_they_need(spark, odd, tmp_path)
     load_entries(warehouse, read_table(spark, odd, "log_entries"))
     star = warehouse.star(SITE)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(weekly.top_pages(star, weekly.clean_week(star, AS_OF)))
+        plan = physical_plan(weekly.top_pages(star, weekly.last_week(star, AS_OF)))
     (scan,) = (line for line in plan.splitlines() if "/requests/" in line)
     assert re.search(r"PartitionFilters: \[[^]]*date#\d+ >= 2024-01-24", scan)
     read = re.findall(r"(\w+):", scan.partition("ReadSchema: struct")[2])
