@@ -34,6 +34,7 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time to run for; now by default"},
     "--days": {"required": True, "type": int, "help": "days of requests to keep"},
     "--rows": {"type": int, "default": 100, "help": "most rows to print"},
+    "--save": {"help": "write the whole answer as Parquet to this new folder instead"},
 }
 
 
@@ -45,8 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         ("ingest", _ingest, "landing warehouse --feeds --checkpoint --commits"),
         ("name", _name, "warehouse --registry-url --droplist-url"),
         ("summary", _summary, "warehouse output --site --as-of --rows"),
-        ("refresh", _refresh, "landing warehouse output --site --feeds --as-of --rows"),
-        ("sql", _sql, "warehouse statement --site --as-of --rows"),
+        ("refresh", _refresh, "landing warehouse output --site --feeds --commits --as-of --rows"),
+        ("sql", _sql, "warehouse statement --site --as-of --rows --save"),
         ("expire", _expire, "warehouse --days --as-of"),
     ):
         options = commands.add_parser(name, help=command.__doc__)
@@ -68,8 +69,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _name(spark: SparkSession, args: argparse.Namespace) -> None:
     """Name the unnamed networks from the live feeds."""
     warehouse = _existing(spark, args.warehouse)
-    responses = fetch_registry(unnamed(warehouse.read("autonomous_systems")), args.registry_url)
-    name_networks(warehouse, responses, fetch_droplist(spark, args.droplist_url))
+    wanted = unnamed(warehouse.read("autonomous_systems"))
+    responses = partial(fetch_registry, wanted, args.registry_url)
+    print(name_networks(warehouse, responses, partial(fetch_droplist, spark, args.droplist_url)))
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,16 +82,20 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, then save and print the weekly summary."""
-    summary = refresh(
-        spark, args.landing, args.warehouse, args.feeds, args.site, args.as_of, args.output
-    )
+    arguments = (args.landing, args.warehouse, args.feeds, args.site, args.as_of, args.output)
+    report, summary = refresh(spark, *arguments, commits=args.commits)
+    print(report)
     _show(summary, args.rows)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the answer to an SQL statement."""
+    """Print or save the answer to an SQL statement."""
     star = _existing(spark, args.warehouse).star(args.site)
-    run_sql(star, args.as_of, args.statement).show(args.rows, truncate=False)
+    answer = run_sql(star, args.as_of, args.statement)
+    if args.save:
+        answer.write.parquet(args.save)
+    else:
+        answer.show(args.rows, truncate=False)
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,6 +3,9 @@
 Spark's JSON readers forgive single quotes, trailing text and mismatched types, all of which
 must reject a log entry. ``with_json`` parses a column strictly, and the other functions return
 SQL expressions that read one key of its result.
+
+Spark's parser refuses numbers of more than 1,000 digits and nesting of about 1,000 levels. A text
+beyond those limits counts as no JSON, even if the offending key would have been ignored.
 """
 
 from collections.abc import Iterable
@@ -21,6 +24,9 @@ _TOP_LEVEL_PIECE = (
     r"\}?"
 )
 
+# A text in which every escaped surrogate is half of a pair. Spark would read a lone one as "?".
+_WHOLE_CHARACTERS = r"(?is)\A(?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+\z"
+
 # A map from each key of the parsed object to the JSON name of its value's type.
 TYPES_BY_KEY = """
     transform_values(
@@ -55,6 +61,7 @@ def with_json(rows: DataFrame, text: str, keys: Iterable[str] = ()) -> DataFrame
         "json": rf"""
             CASE WHEN {text} RLIKE r'\A\s*\{{'
                       AND try_variant_get(_parsed, '$[1]', 'bigint') = _hash
+                      AND (NOT contains({text}, r'\u') OR {text} RLIKE r'{_WHOLE_CHARACTERS}')
                  THEN _parsed END""",
     }
     if schema := ", ".join(f"{key} string" for key in keys):

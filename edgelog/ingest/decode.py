@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from edgelog.functions.json_values import split_objects
 from edgelog.ingest.entry import decode_entries
 from edgelog.operators.partitioning import spread
-from edgelog.sources.objects import BLOCK_CHARS, ENTRY_END, packed_bytes, unpack
+from edgelog.sources.objects import BLOCK_CHARS, entry_end, packed_bytes, unpack
 
 LINE_KEY = ["object_name", "line_no"]
 BLOCK_LINES = 4096
-UNREADABLE = "unreadable"
 
 # A misconfigured log format leaves a comma before the brace that ends a line.
 _TRAILING_COMMA = r",\s*+\}\s*+\z"
-_TRAILING_COMMA_ON_ANY_LINE = r",[ \t\x0B\f\r]*+\}[ \t\x0B\f\r]*+(?=\n|\z)"
+_TRAILING_COMMA_ON_ANY_LINE = r",[ \t\x0B\f\r]*+\}[ \t\x0B\f\r]*+(?=\n)"
 
 
 def is_blank(line: str = "line") -> Column:
@@ -67,15 +66,14 @@ def decode_objects(objects: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFr
     """
     block = ["object_name", "block"]
     texts = (
-        spread(unpack(objects, ENTRY_END, block_chars), *block, size=packed_bytes(objects))
-        .withColumn("readable", F.isnotnull("text"))
+        spread(unpack(objects, entry_end, block_chars), *block, size=packed_bytes(objects))
         .withColumn("text", F.regexp_replace("text", _TRAILING_COMMA_ON_ANY_LINE, "}"))
         .selectExpr(
             *block,
             "delivered_at",
-            "readable",
+            "fault",
             f"posexplode_outer({split_objects('text')}) AS (position, text)",
         )
     )
-    error = f"CASE WHEN NOT readable THEN '{UNREADABLE}' WHEN position IS NOT NULL THEN error END"
-    return decode_entries(texts).withColumn("error", F.expr(error)).drop("readable")
+    error = F.expr("IF(position IS NULL, fault, error)")
+    return decode_entries(texts).withColumn("error", error).drop("fault")

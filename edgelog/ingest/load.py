@@ -22,13 +22,15 @@ from edgelog.warehouse.tables import Warehouse
 def load_objects(warehouse: Warehouse, objects: DataFrame, commits: int = 1) -> Outcome:
     """Load gzipped objects. Rejected ones are recorded and are tried again when offered again.
 
-    A large backlog can go in several ``commits``, oldest first, which bounds both the scratch
-    space in use and the work that a failure loses.
+    An object that was delivered anew under a loaded name adds nothing, but is recorded too. A
+    large backlog can go in several ``commits``, oldest first, which bounds both the scratch space
+    in use and the work that a failure loses.
     """
-    outcome = Outcome()
+    run_no = _next_run(warehouse)
+    outcome = _record_redeliveries(warehouse, objects, run_no)
     for batch in _by_delivery(_not_loaded(warehouse, objects, "object_name"), commits):
         with Scratch(warehouse.spark) as scratch:
-            outcome += _commit(warehouse, screen(decode_objects(batch), scratch))
+            outcome += _commit(warehouse, screen(decode_objects(batch), scratch), run_no)
     return outcome
 
 
@@ -37,7 +39,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> Outcome:
     waiting = _not_loaded(warehouse, lines, "line_no")
     with Scratch(warehouse.spark) as scratch:
         screened = screen(decode_line_files(waiting), scratch)
-        return _commit(warehouse, screened, quarantined_lines=quarantine(waiting, screened))
+        rejects = quarantine(waiting, screened)
+        return _commit(warehouse, screened, _next_run(warehouse), quarantined_lines=rejects)
 
 
 def load_entries(warehouse: Warehouse, entries: DataFrame) -> Outcome:
@@ -50,10 +53,34 @@ def load_entries(warehouse: Warehouse, entries: DataFrame) -> Outcome:
         objects, counts = scratch.save_and_measure(
             objects, total=F.count("*"), ok=F.count("*"), entries=total("entries")
         )
-        return _commit(warehouse, Screened(objects, waiting, Outcome(**counts)))
+        screened = Screened(objects, waiting, Outcome(**counts))
+        return _commit(warehouse, screened, _next_run(warehouse))
+
+
+def _next_run(warehouse: Warehouse) -> int:
+    """Runs that had any object to deal with are numbered from 1."""
+    return warehouse.properties.get("runs", 0) + 1
+
+
+def _record_redeliveries(warehouse: Warehouse, objects: DataFrame, run_no: int) -> Outcome:
+    if not warehouse.paths("loaded_objects"):
+        return Outcome()
+    loaded = warehouse.read("loaded_objects").selectExpr("object_name", "delivered_at AS first_at")
+    again = objects.select("object_name", "delivered_at").join(loaded, "object_name")
+    with Scratch(warehouse.spark) as scratch:
+        again, counts = scratch.save_and_measure(
+            again.where("delivered_at != first_at"), redelivered=F.count("*")
+        )
+        if counts["redelivered"]:
+            with warehouse.transaction():
+                warehouse.properties["runs"] = run_no
+                warehouse.append("redelivered_objects", again.withColumn("run_no", F.lit(run_no)))
+    return Outcome(**counts)
 
 
 def _not_loaded(warehouse: Warehouse, rows: DataFrame, row_key: str) -> DataFrame:
+    if not warehouse.paths("loaded_objects"):
+        return rows
     loaded = warehouse.read("loaded_objects").select("object_name")
     return lookup(rows, Lookup(loaded, "object_name", "anti"), spread_by=[row_key])
 
@@ -69,16 +96,18 @@ def _by_delivery(objects: DataFrame, parts: int) -> Iterator[DataFrame]:
     yield objects
 
 
-def _commit(warehouse: Warehouse, screened: Screened, **rejects: DataFrame) -> Outcome:
+def _commit(warehouse: Warehouse, screened: Screened, run_no: int, **rejects: DataFrame) -> Outcome:
     """Store the entries together with the record of which objects they came from."""
     outcome = screened.outcome
     if not outcome.total:
         return outcome
     with warehouse.transaction():
         load_no = warehouse.properties["loads"] = warehouse.properties.get("loads", 0) + 1
+        warehouse.properties["runs"] = run_no
+        numbers = {"load_no": F.lit(load_no), "run_no": F.lit(run_no)}
 
         def record(table: str, rows: DataFrame):
-            return lambda: warehouse.append(table, rows.withColumn("load_no", F.lit(load_no)))
+            return lambda: warehouse.append(table, rows.withColumns(numbers))
 
         writes = []
         if outcome.ok:

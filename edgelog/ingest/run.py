@@ -4,15 +4,17 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgelog.ingest.cleanup import Retire, retire_loaded
 from edgelog.ingest.load import load_objects
 from edgelog.ingest.screening import Outcome
-from edgelog.networks.naming import try_naming
+from edgelog.networks.naming import Naming, try_naming
 from edgelog.reports.summary import write_summary
 from edgelog.site import Site
 from edgelog.sources.landing import read_landing
+from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import TableSet
 from edgelog.warehouse.tables import Warehouse
 
@@ -21,11 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run did."""
+    """What one run did. ``naming`` is None if there were no feeds or naming failed."""
 
     outcome: Outcome
     failed_removals: int
-    networks_named: bool
+    naming: Naming | None
 
 
 def ingest(
@@ -38,13 +40,14 @@ def ingest(
 ) -> RunReport:
     """Load every waiting object of a landing area, then name the networks.
 
-    A bad object rejects only itself: it stays where it is, and ``rejected_objects`` says why.
-    ``feeds`` is the folder with the saved registry responses and drop lists. Loaded objects stay
-    in the landing area unless ``retire`` is given; either way they are not loaded again.
-    ``commits`` splits a large backlog into that many loads.
+    An object that is bad or cannot be opened rejects only itself: it stays where it is, and
+    ``rejected_objects`` says why. ``feeds`` is the folder with the saved registry responses and
+    drop lists. Loaded objects stay in the landing area unless ``retire`` is given; either way
+    they are not loaded again. ``commits`` splits a large backlog into that many loads.
     """
     warehouse = Warehouse.create(spark, warehouse_root)
-    outcome = load_objects(warehouse, read_landing(spark, landing), commits)
+    with Scratch(spark) as scratch:
+        outcome = load_objects(warehouse, read_landing(spark, landing, scratch), commits)
     return finish_run(warehouse, outcome, landing, feeds, retire)
 
 
@@ -52,12 +55,15 @@ def finish_run(
     warehouse: Warehouse, outcome: Outcome, landing: str, feeds: str | None, retire: Retire | None
 ) -> RunReport:
     """The steps after a committed load. Neither a failed removal nor failed naming stops it."""
-    log.info("%d objects: %d loaded, %d rejected", outcome.total, outcome.ok, outcome.errors)
+    counts = outcome.ok, outcome.errors, outcome.redelivered
+    log.info("objects: %d loaded, %d rejected, %d delivered again", *counts)
     failed_removals = 0
     if retire is not None:
-        failed_removals = retire_loaded(warehouse, read_landing(warehouse.spark, landing), retire)
-    networks_named = feeds is not None and try_naming(warehouse, feeds)
-    return RunReport(outcome, failed_removals, networks_named)
+        with Scratch(warehouse.spark) as scratch:
+            waiting = read_landing(warehouse.spark, landing, scratch)
+            failed_removals = retire_loaded(warehouse, waiting, retire)
+    naming = None if feeds is None else try_naming(warehouse, feeds)
+    return RunReport(outcome, failed_removals, naming)
 
 
 def refresh(
@@ -68,7 +74,35 @@ def refresh(
     site: Site,
     as_of: datetime,
     summary_folder: str,
-) -> TableSet:
-    """Ingest, then write the weekly summary over the warehouse as it has been committed."""
-    ingest(spark, landing, warehouse_root, feeds)
-    return write_summary(Warehouse(spark, warehouse_root).star(site), as_of, summary_folder)
+    retire: Retire | None = None,
+    commits: int = 1,
+) -> tuple[RunReport, TableSet]:
+    """The whole update: ``ingest``, then the weekly summary over the warehouse as committed."""
+    report = ingest(spark, landing, warehouse_root, feeds, retire, commits)
+    return report, write_summary(Warehouse(spark, warehouse_root).star(site), as_of, summary_folder)
+
+
+def account(report: RunReport, summary: TableSet, landing: str, warehouse_root: str) -> DataFrame:
+    """One row for monitoring an update that has just ended.
+
+    It has what became of the objects and networks, the objects that are ``still_waiting`` under a
+    name that was never loaded, and the summary's two totals.
+    """
+    spark, outcome, naming = summary.spark, report.outcome, report.naming or Naming()
+    loaded = Warehouse(spark, warehouse_root).read("loaded_objects")
+    with Scratch(spark) as scratch:
+        waiting = read_landing(spark, landing, scratch).join(loaded, "object_name", "anti").count()
+    counts = {
+        "loaded": outcome.ok,
+        "rejected": outcome.errors,
+        "redelivered": outcome.redelivered,
+        "still_waiting": waiting,
+        "facts_added": outcome.entries,
+        "looked_up": naming.looked_up,
+        "named": naming.named,
+    }
+    return summary.read("non_404_traffic").select(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        "non_404_traffic",
+        summary.read("article_views").scalar().alias("article_views"),
+    )

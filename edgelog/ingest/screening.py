@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgelog.functions.http import total
-from edgelog.ingest.decode import UNREADABLE, decode_line_files, distinct_lines
+from edgelog.ingest.decode import decode_line_files, distinct_lines
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.schema import ENTRY_COLUMNS, SCHEMAS
+from edgelog.sources.objects import UNREADABLE
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table, TableSet
@@ -31,13 +32,17 @@ SCREENED_TABLES = {
 
 @dataclass(frozen=True)
 class Outcome:
-    """Objects counted by what became of them, and the entries of the ones that were ok."""
+    """Objects counted by what became of them, and the entries of the ones that were ok.
+
+    ``total`` counts those that were tried, and so not the ``redelivered`` ones.
+    """
 
     total: int = 0
     ok: int = 0
     errors: int = 0
     unreadable: int = 0
     entries: int = 0
+    redelivered: int = 0
 
     def __add__(self, other: "Outcome") -> "Outcome":
         return Outcome(*map(sum, zip(astuple(self), astuple(other))))
@@ -79,7 +84,7 @@ def screen(decoded: DataFrame, scratch: Scratch) -> Screened:
 
 
 def count_outcomes(decoded: DataFrame) -> DataFrame:
-    """One row with the fields of ``Outcome``: a dry run that stores nothing."""
+    """One row with the counts of an ``Outcome``: a dry run that stores nothing."""
     counts = [count.alias(name) for name, count in _outcome_counts().items()]
     return _judge_blocks(decoded).agg(*counts)
 

@@ -4,14 +4,17 @@ A network that has a name, even an empty one, is never looked up again.
 """
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgelog.networks.droplist import latest, listed_networks, log_downloads, parse_downloads
 from edgelog.networks.registry import read_responses, registry_names
 from edgelog.sources.tables import read_table
-from edgelog.storage.parallel import run_together
+from edgelog.storage.scratch import Scratch
 from edgelog.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,6 +22,8 @@ log = logging.getLogger(__name__)
 # The value of ``droplist`` for a network whose name came from the drop list.
 DROPLIST_FLAG = "spamhaus"
 
+Feed = Callable[[], DataFrame]
+
 
 def unnamed(networks: DataFrame) -> DataFrame:
     """The ``asn`` of each network that still needs a name."""
@@ -47,36 +52,54 @@ def apply_droplist(networks: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def name_networks(warehouse: Warehouse, responses: DataFrame, downloads: DataFrame) -> None:
-    """Update the warehouse's network table from the feeds.
+@dataclass(frozen=True)
+class Naming:
+    """How many networks had no name, and how many of them got one."""
+
+    looked_up: int = 0
+    named: int = 0
 
-    Only the latest download counts. If it is unusable, the registry's names are still stored.
-    Its copyright notices are logged and kept in the property ``droplist_notices``.
-    """
-    current = parse_downloads(latest(downloads))
-    networks = apply_registry_names(warehouse.read("autonomous_systems"), registry_names(responses))
-    networks = apply_droplist(networks, listed_networks(current)).hint("rebalance", "asn")
-    with warehouse.transaction():
-        warehouse.properties["droplist_notices"], _ = run_together(
-            warehouse.spark,
-            lambda: log_downloads(current),
-            lambda: warehouse.replace("autonomous_systems", networks),
-        )
 
+def name_networks(warehouse: Warehouse, responses: Feed, downloads: Feed) -> Naming:
+    """Update the warehouse's network table from the feeds, opening each only if it is needed.
 
-def try_naming(warehouse: Warehouse, feeds: str) -> bool:
-    """Name networks from a folder of saved feeds, and say whether that worked.
+    With no unnamed network nothing is read or written, and the drop list is read only if the
+    registry leaves one. Only its latest download counts; if that is unusable, the registry's names
+    are still stored. Its copyright notices are logged and kept as ``droplist_notices``.
+    """
+    stored = warehouse.read("autonomous_systems")
+    looked_up = unnamed(stored).count()
+    if not looked_up:
+        return Naming()
+    nameless, after = F.expr("count_if(name IS NULL)"), Observation()
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction():
+        networks = apply_registry_names(stored, registry_names(responses()))
+        networks, seen = scratch.save_and_measure(networks, nameless=nameless)
+        if seen["nameless"]:
+            current = scratch.save(parse_downloads(latest(downloads())))
+            warehouse.properties["droplist_notices"] = log_downloads(current)
+            networks = apply_droplist(networks, listed_networks(current))
+        networks = networks.hint("rebalance", "asn").observe(after, nameless.alias("nameless"))
+        warehouse.replace("autonomous_systems", networks)
+    return Naming(looked_up, looked_up - after.get["nameless"])
+
+
+def try_naming(warehouse: Warehouse, feeds: str) -> Naming | None:
+    """Name networks from a folder of saved feeds, and return None if that fails.
 
     A failure is only logged: the load before it stands, and the next run catches up.
     """
     try:
-        responses = read_table(warehouse.spark, feeds, "registry_responses")
-        downloads = read_table(warehouse.spark, feeds, "droplist_downloads")
-        name_networks(warehouse, responses, downloads)
+        return name_networks(warehouse, *saved_feeds(warehouse.spark, feeds))
     except Exception:
         log.exception("networks could not be named")
-        return False
-    return True
+        return None
+
+
+def saved_feeds(spark: SparkSession, folder: str) -> tuple[Feed, Feed]:
+    """The registry's responses and the drop list's downloads in a folder of exported tables."""
+    table = partial(read_table, spark, folder)
+    return partial(table, "registry_responses"), partial(table, "droplist_downloads")
 
 
 def unresolved(networks: DataFrame, responses: DataFrame, requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from edgelog.plans.settings import AS_OF, KEEP_FROM, SITE, or_scratch, star
 from edgelog.reports.summary import overview
 from edgelog.schema import FACT_COLUMNS
 from edgelog.sources.tables import read_table, table_path
-from edgelog.warehouse import audit, dimensions, facts, migration, retention
+from edgelog.warehouse import archive, audit, dimensions, facts, migration, retention
 from edgelog.warehouse.daily_totals import DailyTotals
 from edgelog.warehouse.tables import Warehouse
 
@@ -28,7 +28,13 @@ def refresh_and_report(spark: SparkSession, folder: str, output: str | None = No
     output = or_scratch(spark, output)
     root, landing = f"{output}/warehouse", table_path(folder, "log_objects")
     Warehouse.create(spark, root, copy_of=folder)
-    return overview(refresh(spark, landing, root, folder, SITE, AS_OF, f"{output}/summary"))
+    _, summary = refresh(spark, landing, root, folder, SITE, AS_OF, f"{output}/summary")
+    return overview(summary)
+
+
+def export_log_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the requests back out as log objects, and return the entries that those load as."""
+    return archive.export_archive(star(spark, folder), or_scratch(spark, output)).entries
 
 
 def bootstrap_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -81,5 +81,6 @@ def apply_droplist(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_networks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Name the networks in a copy of the warehouse, and return its network table."""
     warehouse = Warehouse.create(spark, or_scratch(spark, output), copy_of=folder)
-    naming.name_networks(warehouse, _responses(spark, folder), _downloads(spark, folder))
-    return warehouse.read("autonomous_systems")
+    looked_up = naming.name_networks(warehouse, *naming.saved_feeds(spark, folder)).looked_up
+    networks = warehouse.read("autonomous_systems")
+    return networks if looked_up else networks.selectExpr("* EXCEPT (source)", "'kept' AS source")

@@ -16,7 +16,7 @@ TRAIN_UNTIL = AS_OF - timedelta(days=7)
 NEW_CLIENTS_FROM = AS_OF - timedelta(days=30)
 KEEP_FROM = AS_OF - timedelta(days=30)
 BACKFILL_FROM = date(2023, 12, 11)
-# Seconds per partition of a live table: a day for daily catch-up runs, less for frequent batches.
+# Seconds per partition of decoded lines: a day for daily catch-up runs, less for frequent batches.
 STREAM_PERIOD = DAY
 
 

@@ -3,7 +3,7 @@
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, and fail on the
 colons of timestamped names. Every object has to be accounted for, so a landing folder is listed
 and read through Arrow's file systems (local, ``s3://``, ``gs://``, ``hdfs://``) inside tasks.
-Its subfolders, such as one per date, are listed in parallel.
+The subfolders of each level are dealt out to tasks, which pass names on in bounded batches.
 
 A listing has ``object_name`` (the path below the folder), ``delivered_at``, ``size`` and
 ``landing``, the folder. Bytes are fetched only when an object is unpacked, so objects that were
@@ -11,123 +11,101 @@ loaded before cost just their name. Listings are saved before use: listing again
 an executor could bring up a new object for only some of the tasks that share its entries.
 """
 
-import hashlib
+import os
 import re
-import uuid
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from edgelog.operators.partitioning import spread
 from edgelog.schema import SCHEMAS
 from edgelog.storage.files import Folder
 from edgelog.storage.scratch import Scratch
 
 LISTING = "object_name string, delivered_at timestamp, size bigint, landing string"
+# A stream's plan is fixed, so it deals out this many levels, such as year, month and day.
+STREAM_LEVELS = 3
 _BATCH_ROWS = 10_000
-_TIMESTAMP = pa.timestamp("us", "UTC")
+_IS_FOLDER = "size IS NULL"
 
 
-def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The objects of a landing folder, or of a ``.parquet`` table with their ``content``."""
+def read_landing(spark: SparkSession, landing: str, scratch: Scratch | None = None) -> DataFrame:
+    """The objects of a landing folder, or of a ``.parquet`` table with their ``content``.
+
+    The listing lasts as long as ``scratch`` or, without one, as the application.
+    """
     if landing.endswith(".parquet"):
         return spark.read.schema(SCHEMAS["log_objects"]).parquet(landing)
-    landing, scratch = Folder(spark, landing).resolved(), Scratch(spark)
-
-    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["object_name"].to_pylist():
-                yield from _as_listing(landing, _contents(landing, folder))
-
-    root = spark.range(1, numPartitions=1).selectExpr("'' AS object_name")
-    is_folder = F.isnull("size")
-    top, seen = scratch.save_and_measure(
-        root.mapInArrow(list_folders, LISTING), folders=F.count_if(is_folder)
-    )
-    if not seen["folders"]:
-        return top
-    nested = spread(top.where(is_folder), "object_name").mapInArrow(list_folders, LISTING)
-    return top.union(scratch.save(nested)).where(~is_folder)
+    landing, scratch = Folder(spark, landing).resolved(), scratch or Scratch(spark)
+    folders = _top_folder(spark.range(1, numPartitions=1))
+    objects = folders.limit(0)
+    while True:
+        level = _open_folders(folders, landing)
+        level, seen = scratch.save_and_measure(level, more=F.expr(f"bool_or({_IS_FOLDER})"))
+        objects = objects.union(level.where(f"NOT {_IS_FOLDER}"))
+        if not seen["more"]:
+            return objects
+        folders = _deal_out(level.where(_IS_FOLDER))
 
 
 def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """A stream that offers the listing of the landing folder, or of a subfolder, when it changes.
+    """A stream of which every batch lists the objects that are then in the landing folder.
 
-    A slow upload can appear with an earlier time than objects already seen, so the stream keeps
-    no high-water mark; its consumer knows which names it has handled.
+    A slow upload can appear with an earlier time than objects already seen, so there is no
+    high-water mark. The offset only counts batches, and the consumer knows which names it has
+    handled.
     """
-    # Streams that start together from one registration corrupt it, so each gets its own.
-    name = f"landing_{uuid.uuid4().hex}"
-    spark.dataSource.register(type(name, (_LandingSource,), {}))
-    return spark.readStream.format(name).load(landing=Folder(spark, landing).resolved())
+    landing = Folder(spark, landing).resolved()
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    listing = _top_folder(ticks)
+    for _ in range(STREAM_LEVELS):
+        listing = _deal_out(_open_folders(listing, landing))
+    return _open_folders(listing, landing, recursive=True).where(f"NOT {_IS_FOLDER}")
 
 
 def locate(landing: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a landing folder, and the folder's path in it."""
+    """The Arrow file system of a path in Hadoop's spelling, and the path within it."""
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(landing, safe="/:@")))
 
 
-def _contents(landing: str, folder: str) -> dict[str, fs.FileInfo]:
-    """By name, everything below a subfolder, or for ``""`` what lies at the top level."""
-    filesystem, root = locate(landing)
-    found = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=bool(folder)))
-    return {entry.path[len(root) :].lstrip("/"): entry for entry in found}
-
-
-def _files(contents: dict[str, fs.FileInfo]) -> dict[str, fs.FileInfo]:
-    return {name: entry for name, entry in contents.items() if entry.is_file}
-
-
-def _as_listing(landing: str, contents: dict[str, fs.FileInfo]) -> list[pa.RecordBatch]:
-    columns = {
-        "object_name": pa.array(contents.keys(), pa.string()),
-        "delivered_at": pa.array([entry.mtime for entry in contents.values()], _TIMESTAMP),
-        "size": pa.array([entry.size for entry in contents.values()], pa.int64()),
-        "landing": pa.repeat(landing, len(contents)),
-    }
-    return pa.table(columns).to_batches(_BATCH_ROWS)
-
-
-def _digest(contents: dict[str, fs.FileInfo]) -> str:
-    state = sorted((name, file.mtime_ns) for name, file in _files(contents).items())
-    return hashlib.sha256(repr(state).encode()).hexdigest()
-
-
-class _LandingSource(DataSource):
-    def schema(self) -> str:
-        return LISTING
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _LandingStream(self.options["landing"])
-
-
-class _LandingStream(DataSourceStreamReader):
-    """An offset holds a digest per folder, and a batch lists the folders whose digest differs."""
+def _top_folder(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "'' AS object_name", "timestamp(NULL) AS delivered_at", "bigint(NULL) AS size", "'' landing"
+    )
 
-    def __init__(self, landing: str):
-        self.landing = landing
-        self.latest: dict[str, str] = {}
 
-    def initialOffset(self) -> dict:
-        return {}
+def _deal_out(listing: DataFrame) -> DataFrame:
+    return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "object_name")
 
-    def latestOffset(self) -> dict:
-        top = _contents(self.landing, "")
-        self.latest = {"": _digest(top)}
-        for folder in sorted(top.keys() - _files(top).keys()):
-            self.latest[folder] = _digest(_contents(self.landing, folder))
-        return self.latest
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        # A batch that is replayed after a crash is its run's only one, so it reaches up to now.
-        now = self.latest or self.latestOffset()
-        changed = [folder for folder in now if start.get(folder) != now[folder]]
-        return [InputPartition(folder) for folder in changed or [""]]
+def _open_folders(listing: DataFrame, landing: str, recursive: bool = False) -> DataFrame:
+    """Replace each folder of a listing by its contents."""
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield from _as_listing(self.landing, _files(_contents(self.landing, partition.value)))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = locate(landing)
+        root = root.rstrip("/")
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            pending = batch["object_name"].filter(batch["size"].is_null()).to_pylist()
+            while pending:
+                entries = _entries(filesystem, f"{root}/{pending.pop()}".rstrip("/"))
+                found = ((e.path[len(root) + 1 :], e.mtime, e.size, landing) for e in entries)
+                while rows := list(islice(found, _BATCH_ROWS)):
+                    yield pa.record_batch(list(zip(*rows)), batch.schema)
+                    pending += [name for name, _, size, _ in rows if recursive and size is None]
+
+    return listing.mapInArrow(run, LISTING)
+
+
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. Arrow cannot page, so only a mounted folder is streamed."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as children:
+            found = (filesystem.get_file_info(child.path) for child in children)
+            yield from (entry for entry in found if entry.type != fs.FileType.NotFound)

@@ -27,41 +27,76 @@ from edgelog.operators.partitioning import estimated_bytes, spread
 from edgelog.sources.landing import locate
 
 BLOCK_CHARS = 2**20
-LINE_END = re.compile(r"\n")
-# A line feed cannot be inside a JSON string, so these braces belong to two different entries.
-ENTRY_END = re.compile(r"\}[ \t\r]*\n(?=\s*\{)")
+# Text that runs this long without the end of an entry is cut anyway, which rejects its object.
+MAX_ENTRY_CHARS = 2**26
+# Why an object has no text: its bytes are damaged, or it is gone or may not be read.
+UNREADABLE = "unreadable"
+UNAVAILABLE = "unavailable"
 
 _READ_BYTES = 2**16
 _BATCH_CHARS = 2**23
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
-_UNREADABLE = (zlib.error, UnicodeDecodeError)
+_ADJACENT_OBJECTS = re.compile(r"\}[ \t\r\n]*(?=\{)")
+_ESCAPE = re.compile(r"\\.")
+# How object stores refuse access. Arrow has no exception class for it.
+_DENIED = re.compile("ACCESS_DENIED|PERMISSION_DENIED")
 
 Opener = Callable[[], BinaryIO]
+# Finds the first place, from some position on, at which a text may be cut.
+Boundary = Callable[[str, int], int | None]
 
 
-def unpack(objects: DataFrame, boundary: re.Pattern, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def line_end(text: str, start: int) -> int | None:
+    """The place after the next line feed."""
+    return text.find("\n", start) + 1 or None
+
+
+def entry_end(text: str, start: int) -> int | None:
+    """The next place between two entries, for a text that begins outside any JSON string.
+
+    No string spans a line, so braces are outside one after an even number of quotes on theirs.
+    """
+    counted = quotes = 0
+    for braces in _ADJACENT_OBJECTS.finditer(text, start):
+        if line_start := text.rfind("\n", counted, braces.end()) + 1:
+            counted, quotes = line_start, 0
+        quotes += _ESCAPE.sub("", text[counted : braces.end()]).count('"')
+        counted = braces.end()
+        if quotes % 2 == 0:
+            return counted
+    return len(text) if len(text) > MAX_ENTRY_CHARS else None
+
+
+def unpack(objects: DataFrame, boundary: Boundary, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Each object's text as numbered blocks, cut at the first ``boundary`` past ``block_chars``.
 
-    A readable object gives at least one block, possibly empty. Any other gives exactly one, with
-    null ``text``. ``first_line`` is the number of lines before the block.
+    A readable object gives at least one block, possibly empty, and its last line always ends in a
+    line feed. Any other gives exactly one block, with null ``text`` and its ``fault``.
+    ``first_line`` is the number of line feeds before the block.
     """
 
     def describe(opener: Opener) -> Iterator[tuple]:
-        first_line = 0
-        for block, text in enumerate(_whole_or_nothing(opener, boundary, block_chars)):
-            yield block, first_line, text
-            first_line += text.count("\n") if text else 0
+        blocks, first_line = _blocks(opener, boundary, block_chars), 0
+        try:
+            # A longer object is first read through, so that none is passed on in part.
+            if len(head := list(islice(blocks, 2))) > 1:
+                deque(_text(opener), maxlen=0)
+        except Exception as error:
+            yield 0, 0, None, _fault(error)
+            return
+        for block, text in enumerate(chain(head, blocks)):
+            yield block, first_line, text, None
+            first_line += text.count("\n")
 
-    return _map_objects(objects, describe, "block bigint, first_line bigint, text string")
+    columns = "block bigint, first_line bigint, text string, fault string"
+    return _map_objects(objects, describe, columns)
 
 
 def scan_lines(objects: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per line of each readable object, and one row numbered -1 for each other object."""
-    lines = r"""
-        CASE WHEN endswith(text, '\n') THEN split(left(text, length(text) - 1), '\n')
-             WHEN text != '' THEN split(text, '\n') END"""
+    lines = r"split(left(text, length(text) - 1), '\n')"
     return (
-        unpack(objects, LINE_END, block_chars)
+        unpack(objects, line_end, block_chars)
         .where("text IS DISTINCT FROM ''")
         .selectExpr("object_name", "first_line", f"posexplode_outer({lines}) AS (position, line)")
         .selectExpr(
@@ -82,7 +117,7 @@ def fingerprint(objects: DataFrame) -> DataFrame:
             for data in map(str.encode, _text(opener)):
                 unpacked.update(data)
                 size += len(data)
-        except _UNREADABLE:
+        except (zlib.error, UnicodeDecodeError):
             return
         for data in _chunks(opener):
             packed.update(data)
@@ -152,26 +187,21 @@ def _text(opener: Opener) -> Iterator[str]:
     return codecs.iterdecode(_inflate(opener), "utf-8")
 
 
-def _blocks(opener: Opener, boundary: re.Pattern, block_chars: int) -> Iterator[str]:
+def _blocks(opener: Opener, boundary: Boundary, block_chars: int) -> Iterator[str]:
     pending = ""
     for text in _text(opener):
         searched = len(pending)
         pending += text
-        while cut := boundary.search(pending, max(block_chars, searched)):
-            yield pending[: cut.end()]
-            pending, searched = pending[cut.end() :], 0
-    yield pending
-
-
-def _whole_or_nothing(
-    opener: Opener, boundary: re.Pattern, block_chars: int
-) -> Iterable[str | None]:
-    """An object's blocks, or one None. A longer object is first read through as a check."""
-    blocks = _blocks(opener, boundary, block_chars)
-    try:
-        head = list(islice(blocks, 2))
-        if len(head) > 1:
-            deque(_text(opener), maxlen=0)
-    except _UNREADABLE:
-        return [None]
-    return chain(head, blocks)
+        while cut := boundary(pending, max(block_chars, searched)):
+            yield pending[:cut]
+            pending, searched = pending[cut:], 0
+    yield pending.removesuffix("\n") + "\n" if pending else ""
+
+
+def _fault(error: Exception) -> str:
+    """What a failure says about an object. Any other is raised, for Spark to try the task again."""
+    if isinstance(error, (zlib.error, UnicodeDecodeError)):
+        return UNREADABLE
+    if isinstance(error, (FileNotFoundError, PermissionError)) or _DENIED.search(str(error)):
+        return UNAVAILABLE
+    raise error

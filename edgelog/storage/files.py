@@ -27,12 +27,13 @@ class Folder:
         """The last path component of everything that matches a glob."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern))]
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file, in name order, that matches a glob."""
-        found = self._fs.globStatus(self._child(pattern))
-        if not found:
-            return None
-        stream = self._fs.open(found[len(found) - 1].getPath())
+    def exists(self, name: str) -> bool:
+        """Whether the folder has a file or folder of that name."""
+        return self._fs.exists(self._child(name))
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

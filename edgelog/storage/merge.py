@@ -38,3 +38,9 @@ def rewrite_partitions(
 def summing(keys: Sequence[str], *columns: str) -> Combine:
     """Combine rows with equal keys by adding up the given columns."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in columns))
+
+
+def largest(keys: Sequence[str], column: str) -> Combine:
+    """Of rows with equal keys keep the latest, which has the largest value of a growing count."""
+    latest = f"max_by(struct(*), {column}) AS row"
+    return lambda rows: rows.groupBy(*keys).agg(F.expr(latest)).select("row.*")

@@ -43,12 +43,13 @@ class TableSet:
         self.tables = tables
         self._root = Folder(spark, root)
         self._in_transaction = False
+        self.version = 0
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the latest commit."""
         commit = self._latest_commit()
-        self.version: int = commit.get("version", 0)
+        self.version = commit.get("version", 0)
         self.properties: dict[str, Any] = commit.get("properties", {})
         self._folders = {name: [] for name in self.tables} | commit.get("folders", {})
 
@@ -75,16 +76,33 @@ class TableSet:
         finally:
             self._in_transaction = False
 
+    def _latest_version(self, known: int) -> int:
+        """Search upwards from a known version, with a few probes and no listing.
+
+        Only if that commit has been cleared away are the remaining ones listed.
+        """
+        latest, step = max(known, 1), 1
+        if not self._root.exists(_commit_file(latest)):
+            return max((int(name[:-5]) for name in self._root.names("_commits/*.json")), default=0)
+        while step:
+            found = self._root.exists(_commit_file(latest + step))
+            latest, step = (latest + step, 2 * step) if found else (latest, step // 2)
+        return latest
+
     def _latest_commit(self) -> dict[str, Any]:
-        return json.loads(self._root.read_last("_commits/*.json") or "{}")
+        latest = self._latest_version(self.version)
+        return json.loads(self._root.read(_commit_file(latest))) if latest else {}
 
     def _commit(self) -> None:
         commit = {"version": self.version, "properties": self.properties, "folders": self._folders}
-        up_to_date = self._latest_commit().get("version", 0) == self.version - 1
-        name = f"_commits/{self.version:010d}.json"
-        if not (up_to_date and self._root.publish(name, json.dumps(commit))):
+        up_to_date = self._latest_version(self.version - 1) == self.version - 1
+        if not (up_to_date and self._root.publish(_commit_file(self.version), json.dumps(commit))):
             raise ConcurrentCommitError(f"another writer has committed to {self._root.path}")
 
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that now make up a table, for other tools to read."""
+        return [f"{self._root.path}/{name}/{folder}" for folder in self._folders[name]]
+
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         """A whole table, or only the partitions with the given values."""
         table, folders = self.tables[name], self._folders[name]
@@ -133,7 +151,7 @@ class TableSet:
     def unused_paths(self) -> list[str]:
         """Earlier commit files, and the folders left by replaced data and failed writes.
 
-        Their owner can delete them once no writer is running and no reader still uses them.
+        Their owner can delete them, in this order, once no writer or reader uses them.
         """
         commits = sorted(self._root.names("_commits/*.json"))
         unused = [f"_commits/{commit}" for commit in commits[:-1]]
@@ -162,5 +180,9 @@ class TableSet:
         return [f"{write}/{leaf}" for leaf in self._root.names(f"{name}/{write}/{column}=*")]
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]

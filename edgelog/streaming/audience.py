@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelog.analytics.audience import SESSION_GAP
-from edgelog.functions.clock import HOUR, utc_date
+from edgelog.functions.clock import utc_date
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.operators.ranking import top_per_group
 from edgelog.operators.sequences import merge_spans, to_spans
 from edgelog.reports.weekly import TOP_ROWS_PER_DATE
 from edgelog.site import Site
-from edgelog.storage.merge import merge_into, rewrite_partitions, summing
+from edgelog.storage.merge import rewrite_partitions, summing
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table
+from edgelog.streaming.deltas import Deltas, DeltaTables
 from edgelog.streaming.entries import clean, timed
-from edgelog.streaming.sink import LiveTables, PeriodicTables
 
+_VISITOR = ("client_ip", "user_agent")
+_SESSION_MEASURES = {"requests": F.sum, "response_bytes": F.sum}
 
-class TopArticles(LiveTables):
+
+class TopArticles(DeltaTables):
     """Each date's most requested articles, ranked again whenever the date's counts change."""
 
-    TABLES = {
-        "counts": Table("date date, url_path string, count bigint", "date"),
-        "ranking": Table("date date, rank int, url_path string, count bigint", "date"),
+    TABLES = {"ranking": Table("date date, rank int, url_path string, count bigint", "date")}
+    DELTAS = {
+        "counts": Deltas(
+            "day int, url_path string, count bigint", summing(["day", "url_path"], "count"), "day"
+        )
     }
 
     def __init__(self, spark: SparkSession, root: str, site: Site, limit: int = TOP_ROWS_PER_DATE):
@@ -31,89 +36,77 @@ class TopArticles(LiveTables):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reads = clean(stream, self.site).where(self.site.is_article())
-        return reads.select(utc_date("time").alias("date"), "url_path")
+        return reads.select(F.unix_date(utc_date("time")).alias("day"), "url_path")
 
     def apply(self, batch: DataFrame) -> None:
-        key = ["date", "url_path"]
-        dates = merge_into(self, "counts", batch.groupBy(*key).count(), summing(key, "count"))
-        order = [F.desc("count"), "url_path"]
-        ranking = top_per_group(self.read("counts", dates), ["date"], self.limit, order)
-        rewrite_partitions(self, "ranking", ranking, dates)
+        with Scratch(self.spark) as scratch:
+            counts, seen = scratch.save_and_measure(
+                batch.groupBy("day", "url_path").count(),
+                days=F.collect_set("day"),
+                dates=F.collect_set(F.date_from_unix_date("day").cast("string")),
+            )
+            self.add("counts", counts)
+        touched = self.current("counts", F.col("day").isin(list(seen["days"])))
+        ranking = top_per_group(touched, ["day"], self.limit, [F.desc("count"), "url_path"])
+        ranking = ranking.withColumn("date", F.date_from_unix_date("day"))
+        rewrite_partitions(self, "ranking", ranking, seen["dates"])
 
     def result(self) -> DataFrame:
         return self.read("ranking")
 
 
-class Sessions(PeriodicTables):
-    """The visits of each pair of address and agent, filed under the period in which they end.
+def _merge_sessions(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, _VISITOR, SESSION_GAP, _SESSION_MEASURES)
+
 
-    A late entry that bridges two stored sessions merges them.
-    """
+class Sessions(DeltaTables):
+    """The visits of each pair of address and agent. A late entry that bridges two merges them."""
 
-    TABLES = {
-        "sessions": Table(
+    DELTAS = {
+        "sessions": Deltas(
             """client_ip string, user_agent string, started_at timestamp, ended_at timestamp,
-            requests bigint, response_bytes bigint, period bigint""",
-            "period",
+            requests bigint, response_bytes bigint""",
+            _merge_sessions,
+            "ended_at",
         )
     }
-    _VISITOR = ("client_ip", "user_agent")
-    _MEASURES = {"requests": F.sum, "response_bytes": F.sum}
 
-    def __init__(self, spark: SparkSession, root: str, site: Site, period_seconds: int = HOUR):
-        super().__init__(spark, root, period_seconds)
+    def __init__(self, spark: SparkSession, root: str, site: Site):
+        super().__init__(spark, root)
         self.site = site
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = clean(stream, self.site)
-        return entries.selectExpr(*self._VISITOR, "time", "1L AS requests", "response_bytes")
+        return entries.selectExpr(*_VISITOR, "time", "1L AS requests", "response_bytes")
 
     def apply(self, batch: DataFrame) -> None:
-        first, last = self.period("started_at", -SESSION_GAP), self.period("ended_at", SESSION_GAP)
-        with Scratch(self.spark) as scratch:
-            spans, seen = scratch.save_and_measure(
-                to_spans(batch, self._VISITOR, SESSION_GAP, self._MEASURES),
-                within_reach=F.flatten(F.collect_set(F.sequence(first, last))),
-            )
-            periods = self._with_sessions_running_through(set(seen["within_reach"]))
-            spans = self.read("sessions", periods).drop("period").unionByName(spans)
-            sessions = merge_spans(spans, self._VISITOR, SESSION_GAP, self._MEASURES)
-            filed = sessions.withColumn("period", self.period("ended_at"))
-            rewrite_partitions(self, "sessions", filed, periods)
-
-    def _with_sessions_running_through(self, periods: set[int]) -> set[int]:
-        """The periods, plus the later ones under which sessions that cover them are filed."""
-        others = set(map(int, self.writes_per_partition("sessions"))) - periods
-        later = [other for other in others if periods and other > min(periods)]
-        if not later:
-            return periods
-        extents = self.read("sessions", later).groupBy("period")
-        extents = extents.agg(F.min(self.period("started_at"))).collect()
-        return periods | {end for end, start in extents if any(start <= p < end for p in periods)}
+        spans = to_spans(batch, _VISITOR, SESSION_GAP, _SESSION_MEASURES)
+        self.add("sessions", _merge_sessions(spans))
 
     def result(self) -> DataFrame:
-        return self.read("sessions").drop("period")
+        return self.current("sessions")
 
 
-class NewReferers(LiveTables):
-    """Outside referers that are not among the ``known`` ones, and their first request.
+def _first_sightings(referers: DataFrame) -> DataFrame:
+    first = F.min(F.struct("first_seen", "first_path")).alias("first")
+    combined = referers.groupBy("referer").agg(first, F.sum("requests").alias("requests"))
+    return combined.select("referer", "first.*", "requests")
 
-    ``buckets`` partitions the table by hash and must stay the same for the table's life.
-    """
 
-    TABLES = {
-        "referers": Table(
-            "referer string, first_seen timestamp, first_path string, requests bigint, bucket int",
-            "bucket",
+class NewReferers(DeltaTables):
+    """Outside referers that are not among the ``known`` ones, and their first request."""
+
+    DELTAS = {
+        "referers": Deltas(
+            "referer string, first_seen timestamp, first_path string, requests bigint",
+            _first_sightings,
+            "referer",
         )
     }
 
-    def __init__(
-        self, spark: SparkSession, root: str, site: Site, known: DataFrame, buckets: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str, site: Site, known: DataFrame):
         super().__init__(spark, root)
         self.site, self.known = site, known
-        self.buckets = self.properties.setdefault("buckets", buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         referred = timed(stream).where(self.site.is_outside())
@@ -122,17 +115,12 @@ class NewReferers(LiveTables):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        seen = self._combine(batch)
-        # Cutting the dimension down to the batch first saves shuffling all of it every time.
-        in_batch = Lookup(seen.select("referer"), "referer", "semi")
-        known = lookup(self.known, in_batch, spread_by=["referer"])
-        merge_into(self, "referers", seen.join(known, "referer", "anti"), self._combine)
-
-    def _combine(self, referers: DataFrame) -> DataFrame:
-        first = F.min(F.struct("first_seen", "first_path")).alias("first")
-        combined = referers.groupBy("referer").agg(first, F.sum("requests").alias("requests"))
-        bucket = f"pmod(hash(referer), {self.buckets}) AS bucket"
-        return combined.selectExpr("referer", "first.*", "requests", bucket)
+        with Scratch(self.spark) as scratch:
+            seen = scratch.save(_first_sightings(batch))
+            # Cutting the dimension down to the batch first saves shuffling all of it every time.
+            in_batch = Lookup(seen.select("referer"), "referer", "semi")
+            known = lookup(self.known, in_batch, spread_by=["referer"])
+            self.add("referers", seen.join(known, "referer", "anti"))
 
     def result(self) -> DataFrame:
-        return self.read("referers").drop("bucket")
+        return self.current("referers")

@@ -7,16 +7,18 @@ from edgelog.functions.clock import utc_date
 from edgelog.functions.http import is_cache_hit, is_server_error
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.schema import column_names
-from edgelog.storage.merge import merge_into, rewrite_partitions
+from edgelog.storage.merge import largest, merge_into
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table
+from edgelog.streaming.deltas import Deltas, DeltaTables, during, time_slots
 from edgelog.streaming.entries import timed
-from edgelog.streaming.sink import LiveTables, PeriodicTables
+from edgelog.streaming.sink import LiveTables
 
 RETRY_SECONDS = 60
 
-_REQUEST = "client_ip string, url_path string, time timestamp, period bigint"
+_REQUEST = "client_ip string, url_path string, second bigint"
+_ERROR = f"{_REQUEST}, object_name string, entry_no bigint"
 
 
 class SiteHealth(LiveTables):
@@ -51,65 +53,63 @@ class SiteHealth(LiveTables):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        def newest(windows: DataFrame) -> DataFrame:
-            # A window's request count only grows, so the larger one is the later state.
-            row = F.max_by(F.struct("*"), "requests").alias("row")
-            return windows.groupBy("window_start").agg(row).select("row.*")
-
-        merge_into(self, "windows", batch, newest)
+        merge_into(self, "windows", batch, largest(["window_start"], "requests"))
 
     def result(self) -> DataFrame:
         return self.read("windows").drop("date")
 
 
-class ErrorRetries(PeriodicTables):
+def _soonest(errors: DataFrame) -> DataFrame:
+    soonest = F.min("recovered_after_seconds").alias("recovered_after_seconds")
+    return errors.groupBy(*column_names(_ERROR)).agg(soonest)
+
+
+class ErrorRetries(DeltaTables):
     """Each server error, and how soon the same client got the same path after all.
 
-    Either side may arrive first and at any delay, so successes are kept in a table too.
+    Either side may arrive first and at any delay, so successes are kept in a table too. A batch
+    reads the minutes around its own entries, and writes an old error again only if it improves.
     """
 
-    TABLES = {
-        "errors": Table(
-            f"{_REQUEST}, object_name string, entry_no bigint, recovered_after_seconds bigint",
-            "period",
-        ),
-        "successes": Table(_REQUEST, "period"),
+    DELTAS = {
+        "errors": Deltas(f"{_ERROR}, recovered_after_seconds bigint", _soonest, "time"),
+        "successes": Deltas(_REQUEST, lambda rows: rows.distinct(), "time"),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             timed(stream)
-            .withColumns({"failed": is_server_error(), "period": self.period("time")})
+            .withColumns({"failed": is_server_error(), "second": F.unix_seconds("time")})
             .where("failed OR status BETWEEN 200 AND 399")
-            .select(*column_names(_REQUEST), "object_name", "entry_no", "failed")
+            .select(*column_names(_ERROR), "failed")
         )
 
     def apply(self, batch: DataFrame) -> None:
-        failed = F.col("failed")
-        looking_back = F.sequence(self.period("time", -RETRY_SECONDS), "period")
-        looking_ahead = F.sequence("period", self.period("time", RETRY_SECONDS))
         with Scratch(self.spark) as scratch:
-            batch, seen = scratch.save_and_measure(
+            batch, slots = scratch.save_and_measure(
                 batch,
-                error_periods=F.array_distinct(F.flatten(F.collect_set(looking_back))),
-                retry_periods=F.flatten(F.collect_set(F.when(failed, looking_ahead))),
+                errors=time_slots("IF(failed, second, NULL)"),
+                successes=time_slots("IF(failed, NULL, second)"),
             )
-            new_successes = batch.where(~failed).select(*column_names(_REQUEST))
+            near = {side: during(own, RETRY_SECONDS) for side, own in slots.items()}
+            new_successes = batch.where("NOT failed").select(*column_names(_REQUEST))
             # Stored errors have met the stored successes already; only new ones need them.
-            successes = self.read("successes", seen["retry_periods"]).union(new_successes)
-            periods = seen["error_periods"]
-            errors = self.read("errors", periods)
-            errors = errors.unionByName(batch.where(failed), allowMissingColumns=True)
+            successes = self.current("successes", near["errors"]).union(new_successes)
+            errors = self.current("errors", near["successes"])
+            errors = errors.unionByName(batch.where("failed"), allowMissingColumns=True)
+            changed = _match(errors, successes).where("failed OR improved")
             run_together(
                 self.spark,
-                lambda: rewrite_partitions(self, "errors", _match(errors, successes), periods),
-                lambda: self.append("successes", new_successes.hint("rebalance", "period")),
+                lambda: self.add("errors", changed),
+                lambda: self.add("successes", new_successes.distinct()),
             )
-        self.compact("successes", spare=periods)
 
     def result(self) -> DataFrame:
-        return self.read("errors").selectExpr(
-            "object_name", "entry_no", "time AS failed_at", "recovered_after_seconds"
+        return self.current("errors").selectExpr(
+            "object_name",
+            "entry_no",
+            "timestamp_seconds(second) AS failed_at",
+            "recovered_after_seconds",
         )
 
 
@@ -122,17 +122,18 @@ def _match(errors: DataFrame, successes: DataFrame) -> DataFrame:
     """
     request = F.xxhash64("client_ip", "url_path").alias("request")
     failing = Lookup(errors.select(request).distinct(), "request", "semi")
-    own_slice = f"floor(unix_seconds(time) / {RETRY_SECONDS})"
+    own_slice = f"floor(second / {RETRY_SECONDS})"
     key = F.struct("client_ip", "url_path", "slice").alias("key")
     retries = (
-        lookup(successes.select("*", request), failing, spread_by=["time"])
+        lookup(successes.select("*", request), failing, spread_by=["second"])
         .withColumn("slice", F.expr(f"explode(array({own_slice} - 1, {own_slice}))"))
         .groupBy(key)
-        .agg(F.collect_set(F.unix_seconds("time")).alias("seconds"))
+        .agg(F.collect_set("second").alias("seconds"))
     )
     errors = errors.withColumn("slice", F.expr(own_slice)).select("*", key)
     matched = lookup(errors, Lookup(retries, "key"), spread_by=["object_name", "entry_no"])
-    delays = "transform(seconds, second -> second - unix_seconds(time))"
+    delays = "transform(seconds, retry -> retry - second)"
     soonest = f"array_min(filter({delays}, delay -> delay > 0 AND delay <= {RETRY_SECONDS}))"
     recovered = F.expr(f"least(recovered_after_seconds, {soonest})")
-    return matched.withColumn("recovered_after_seconds", recovered)
+    improved = ~recovered.eqNullSafe(F.col("recovered_after_seconds"))
+    return matched.withColumns({"recovered_after_seconds": recovered, "improved": improved})

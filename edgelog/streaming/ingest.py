@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgelog.functions.clock import HOUR
 from edgelog.functions.http import total
 from edgelog.ingest.cleanup import Retire
-from edgelog.ingest.decode import LINE_KEY, parse_lines
+from edgelog.ingest.decode import parse_lines
 from edgelog.ingest.load import load_objects
 from edgelog.ingest.run import RunReport, finish_run
 from edgelog.ingest.screening import Outcome
+from edgelog.operators.joins import Lookup, lookup
 from edgelog.schema import ENTRY, SCHEMAS
 from edgelog.sources.landing import stream_landing
+from edgelog.sources.objects import UNAVAILABLE
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
 from edgelog.storage.tableset import Table
-from edgelog.streaming.sink import PeriodicTables, start_stream
+from edgelog.streaming.deltas import Deltas, DeltaTables
+from edgelog.streaming.sink import start_stream
 from edgelog.warehouse.tables import Warehouse
 
 
@@ -29,16 +33,19 @@ def ingest_available(
 ) -> RunReport:
     """Load the objects that have arrived in a landing folder since the last run, then stop.
 
-    The checkpoint tells whether anything has arrived, and the warehouse which objects it has
-    seen, so neither a replayed batch nor a lost checkpoint adds a fact twice. A rejected object
-    is read again only if it is delivered again. The other arguments are those of ``ingest``.
+    The checkpoint counts the batches and the warehouse knows which objects it has seen, so neither
+    a replayed batch nor a lost checkpoint adds a fact twice. An object with bad content is read
+    again only if it is delivered again. The other arguments are those of ``ingest``.
     """
     warehouse = Warehouse.create(spark, warehouse_root)
     outcomes = []
 
     def load(listing: DataFrame, batch_id: int) -> None:
-        rejected = warehouse.read("rejected_objects")
-        arrived = listing.join(rejected, ["object_name", "delivered_at"], "anti")
+        # A batch that is replayed after a crash lists the folder as it is now, and so is enough.
+        if outcomes:
+            return
+        bad = warehouse.read("rejected_objects").where(F.col("reason") != UNAVAILABLE)
+        arrived = listing.join(bad, ["object_name", "delivered_at"], "anti")
         with Scratch(spark) as scratch:
             outcomes.append(load_objects(warehouse, scratch.save(arrived), commits))
 
@@ -46,11 +53,16 @@ def ingest_available(
     return finish_run(warehouse, sum(outcomes, Outcome()), landing, feeds, retire)
 
 
-class DecodedLines(PeriodicTables):
+def _unite_bits(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("object_name", "block").agg(F.bit_or("bits").alias("bits"))
+
+
+class DecodedLines(DeltaTables):
     """A feed of raw lines, sorted line by line into typed ``entries`` and ``quarantine``.
 
-    A line that comes again, however much later, is dropped. To find out, a batch is compared only
-    with the delivery periods that had lines of the same files, as the table ``files`` tells.
+    A line that comes again, however much later, is dropped: ``handled`` has a bit for each line
+    seen, and a batch looks up only its own files there. The two tables are partitioned by period
+    of delivery, whose length the first run fixes. A period is compacted once batches have moved on.
     """
 
     TABLES = {
@@ -59,33 +71,48 @@ class DecodedLines(PeriodicTables):
             "period",
         ),
         "quarantine": Table(f"{SCHEMAS['log_lines']}, error string, period bigint", "period"),
-        "files": Table("object_name string, period bigint", "period"),
     }
+    DELTAS = {
+        "handled": Deltas(
+            "object_name string, block bigint, bits bigint", _unite_bits, "object_name"
+        )
+    }
+    _BLOCK, _BIT = "shiftright(line_no, 6) AS block", "shiftleft(1L, int(line_no & 63))"
+
+    def __init__(self, spark: SparkSession, root: str, period_seconds: int = HOUR):
+        super().__init__(spark, root)
+        self.period_seconds = self.properties.setdefault("period_seconds", period_seconds)
 
     def apply(self, batch: DataFrame) -> None:
+        period = F.floor(F.unix_seconds("delivered_at") / self.period_seconds)
         decoded = parse_lines(self._unseen(batch), "delivered_at", "line").withColumns(
-            {"line": F.expr("IF(error IS NULL, NULL, line)"), "period": self.period("delivered_at")}
+            {"line": F.expr("IF(error IS NULL, NULL, line)"), "period": period}
         )
 
-        def add(table: str, rows: DataFrame) -> None:
+        def file(table: str, rows: DataFrame) -> None:
             self.append(table, rows.hint("rebalance", "period"))
-            self.compact(table, spare=seen["periods"])
+            if seen["periods"]:
+                self.compact(table, spare=seen["periods"])
 
         with Scratch(self.spark) as scratch:
             decoded, seen = scratch.save_and_measure(decoded, periods=F.collect_set("period"))
+            bits = decoded.selectExpr("object_name", self._BLOCK, f"{self._BIT} AS bits")
             run_together(
                 self.spark,
-                lambda: add("entries", decoded.where("error IS NULL")),
-                lambda: add("quarantine", decoded.where("error IS NOT NULL")),
-                lambda: add("files", decoded.select("object_name", "period").distinct()),
+                lambda: file("entries", decoded.where("error IS NULL")),
+                lambda: file("quarantine", decoded.where("error IS NOT NULL")),
+                lambda: self.add("handled", _unite_bits(bits)),
             )
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
-        same_files = self.read("files").join(lines.select("object_name").distinct(), "object_name")
-        periods = same_files.agg(F.collect_set("period")).first()[0]
-        for table in ("entries", "quarantine"):
-            lines = lines.join(self.read(table, periods), LINE_KEY, "anti")
-        return lines
+        if not self.run_sizes("handled"):
+            return lines
+        first, last = lines.agg(F.min("object_name"), F.max("object_name")).first()
+        stored = self.read("handled").where(F.col("object_name").between(first, last))
+        in_batch = Lookup(lines.select("object_name").distinct(), "object_name", "semi")
+        handled = _unite_bits(lookup(stored, in_batch, spread_by=["block"]))
+        marked = lines.selectExpr("*", self._BLOCK).join(handled, ["object_name", "block"], "left")
+        return marked.where(f"coalesce(bits, 0) & {self._BIT} = 0").select(*lines.columns)
 
     def result(self) -> DataFrame:
         """Per file, the lines in each table and what its entries add up to."""

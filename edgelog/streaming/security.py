@@ -3,56 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgelog.functions.clock import HOUR
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.site import Site
-from edgelog.storage.merge import merge_into, rewrite_partitions, summing
-from edgelog.storage.tableset import Table
+from edgelog.storage.merge import largest, summing
+from edgelog.storage.scratch import Scratch
+from edgelog.streaming.deltas import Deltas, DeltaTables, during, time_slots
 from edgelog.streaming.entries import timed
-from edgelog.streaming.sink import PeriodicTables
 
-_KEY = ["window_start", "client_ip", "asn", "period"]
-_COUNTS = """
-    window_start timestamp, client_ip string, asn bigint, scan_requests bigint, period bigint
-"""
+_KEY = ["second", "client_ip", "asn"]
+# A window is stored as the epoch second at which it starts.
+_COUNTS = "second bigint, client_ip string, asn bigint, scan_requests bigint"
 
 
-class ScannerAlerts(PeriodicTables):
+class ScannerAlerts(DeltaTables):
     """Clients with at least ``min_scans`` scans in a sliding ten-minute window.
 
     Counts below the threshold are kept as well, since late entries can still lift them over it.
+    A batch writes only the alerts that it raises or changes.
     """
 
-    TABLES = {
-        "counts": Table(_COUNTS, "period"),
-        "alerts": Table(f"{_COUNTS}, asn_name string, droplist string", "period"),
+    DELTAS = {
+        "counts": Deltas(_COUNTS, summing(_KEY, "scan_requests"), "second"),
+        "alerts": Deltas(
+            f"{_COUNTS}, asn_name string, droplist string", largest(_KEY, "scan_requests"), "second"
+        ),
     }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        site: Site,
-        networks: DataFrame,
-        period_seconds: int = HOUR,
-        min_scans: int = 5,
+        self, spark: SparkSession, root: str, site: Site, networks: DataFrame, min_scans: int = 5
     ):
-        super().__init__(spark, root, period_seconds)
+        super().__init__(spark, root)
         self.site, self.min_scans = site, min_scans
         self.networks = networks.selectExpr("asn", "name AS asn_name", "droplist")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        window_start = F.window("time", "10 minutes", "5 minutes").start.alias("window_start")
+        window_start = F.window("time", "10 minutes", "5 minutes").start
         scans = timed(stream).where(self.site.is_scan_target())
-        scans = scans.select(window_start, "client_ip", "asn")
-        return scans.withColumn("period", self.period("window_start"))
+        return scans.select(F.unix_seconds(window_start).alias("second"), "client_ip", "asn")
 
     def apply(self, batch: DataFrame) -> None:
         counts = batch.groupBy(*_KEY).agg(F.count("*").alias("scan_requests"))
-        periods = merge_into(self, "counts", counts, summing(_KEY, "scan_requests"))
-        alerts = self.read("counts", periods).where(F.col("scan_requests") >= self.min_scans)
-        named = lookup(alerts, Lookup(self.networks, "asn"), spread_by=_KEY)
-        rewrite_partitions(self, "alerts", named, periods)
+        with Scratch(self.spark) as scratch:
+            counts, seen = scratch.save_and_measure(counts, slots=time_slots("second"))
+            self.add("counts", counts)
+            totals = self.current("counts", during(seen["slots"]))
+            alerts = totals.where(F.col("scan_requests") >= self.min_scans)
+            alerts = alerts.join(counts, _KEY, "semi")
+            self.add("alerts", lookup(alerts, Lookup(self.networks, "asn"), spread_by=_KEY))
 
     def result(self) -> DataFrame:
-        return self.read("alerts").drop("period")
+        window_start = "timestamp_seconds(second) AS window_start"
+        return self.current("alerts").selectExpr(window_start, "* EXCEPT (second)")

@@ -2,17 +2,15 @@
 
 Log files can be days late and none may be dropped, which rules out watermarks, and without them
 Spark's state store would grow forever. State that grows with traffic therefore lives in the
-output tables, partitioned by time, and a batch reads and rewrites only the periods it touches.
+output tables, to which a batch appends only what it changes.
 """
 
 import copy
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from edgelog.functions.clock import HOUR
 from edgelog.storage.tableset import Table, TableSet
 
 
@@ -43,8 +41,8 @@ class LiveTables(TableSet):
     TABLES: Mapping[str, Table]
     OUTPUT_MODE = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, self.TABLES)
+    def __init__(self, spark: SparkSession, root: str, more: Mapping[str, Table] | None = None):
+        super().__init__(spark, root, {**self.TABLES, **(more or {})})
         self.checkpoint = f"{root}/_checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,19 +81,3 @@ class LiveTables(TableSet):
             writer.apply(batch)
             writer.properties.update(query_id=query_id, batch_id=batch_id)
         self.refresh()
-
-
-class PeriodicTables(LiveTables):
-    """Live tables that grow with traffic and are partitioned by ``period``.
-
-    The busier the site, the shorter ``period_seconds`` should be. The first run fixes it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, period_seconds: int = HOUR):
-        super().__init__(spark, root)
-        self.period_seconds = self.properties.setdefault("period_seconds", period_seconds)
-
-    def period(self, time: str, shift_seconds: int = 0) -> Column:
-        """The number of the period that holds a timestamp, optionally some seconds off."""
-        seconds = f"unix_seconds({time}) + {shift_seconds}"
-        return F.expr(f"floor(({seconds}) / {self.period_seconds})")

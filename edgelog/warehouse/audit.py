@@ -141,6 +141,17 @@ def object_contents(warehouse: Warehouse) -> DataFrame:
     return loads.join(contents, "object_name", "left").fillna(0)
 
 
+def object_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What each run did with each object: ``loaded``, ``rejected`` or ``redelivered``."""
+    records = [
+        warehouse.read(f"{outcome}_objects").selectExpr(
+            "run_no", "object_name", "delivered_at", f"'{outcome}' AS outcome"
+        )
+        for outcome in ("loaded", "rejected", "redelivered")
+    ]
+    return reduce(DataFrame.union, records)
+
+
 def object_status(warehouse: Warehouse, waiting: DataFrame) -> DataFrame:
     """For each object tried so far: if it loaded, how often it was tried, if it still waits."""
     tries = [

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.addresses import by_family
 from edgelog.operators.joins import Lookup, lookup
+from edgelog.storage.scratch import materialize
 
 # New ids are dealt out in this many independent, interleaved sequences.
 ID_SEQUENCES = 8192
@@ -45,7 +46,7 @@ class Dimension:
 
     def extend(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
         """The dimension with the entries' new values added; ``kept_id`` is null for those."""
-        return _kept_and_added(rows, self.new_rows(assign_ids({self: rows}, entries)))
+        return _kept_and_added(rows, self.new_rows(_ids_of({self: rows}, entries)))
 
 
 CLIENT_IPS = Dimension(
@@ -64,15 +65,20 @@ DIMENSIONS = (CLIENT_IPS, *TEXT_DIMENSIONS)
 Stored = Mapping[Dimension, DataFrame]
 
 
-def assign_ids(stored: Stored, entries: DataFrame) -> DataFrame:
-    """Each distinct value of the entries with its stored id or, if it ``is_new``, an unused one.
+def distinct_values(entries: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """From one pass, each ``table_name`` with each ``value`` of the SQL that it maps to."""
+    named = [f"{column} AS {table}" for table, column in columns.items()]
+    return entries.selectExpr(*named).unpivot([], None, "table_name", "value").distinct()
+
+
+def assign_ids(stored: Stored, offered: DataFrame, last_id: int | None = None) -> DataFrame:
+    """Each of some ``distinct_values`` with its stored id or, if it ``is_new``, an unused one.
 
     The dimensions are first cut down to the batch's values, so a small batch never causes a large
     dimension to be shuffled. If a value was stored twice, its smallest id counts. Unlike a hash, a
-    new id cannot collide, and unlike a counter it needs no single task.
+    new id cannot collide, and unlike a counter it needs no single task. New ids lie above
+    ``last_id``; if that is not known, the dimensions are scanned for their largest.
     """
-    columns = [f"{dimension.column} AS {dimension.table}" for dimension in stored]
-    offered = entries.selectExpr(*columns).unpivot([], None, "table_name", "value").distinct()
     wanted = Lookup(offered.select("value"), "value", "semi")
     known = lookup(_values(stored), wanted, spread_by=["id"])
     batch = (
@@ -84,22 +90,29 @@ def assign_ids(stored: Stored, entries: DataFrame) -> DataFrame:
         .where("offered")
     )
     all_ids = reduce(DataFrame.union, (rows.select("id") for rows in stored.values()))
-    last_id = all_ids.selectExpr("greatest(max(id), 0)").scalar()
+    largest = all_ids.selectExpr("greatest(max(id), 0)").scalar()
+    floor = largest if last_id is None else F.lit(last_id).cast("bigint")
     turn = F.row_number().over(Window.partitionBy("table_name", "sequence").orderBy("id", "value"))
-    return batch.withColumns({"last_id": last_id, "turn": turn}).selectExpr(
+    return batch.withColumns({"last_id": floor, "turn": turn}).selectExpr(
         "table_name",
         "value",
         f"coalesce(id, last_id + 1 + (turn - 1L) * {ID_SEQUENCES} + sequence) AS id",
         "id IS NULL AS is_new",
+        "last_id",
     )
 
 
 def extend_together(stored: Stored, entries: DataFrame) -> DataFrame:
     """Like ``Dimension.extend``, for several dimensions as one table."""
-    added = assign_ids(stored, entries).where("is_new").drop("is_new")
+    added = _ids_of(stored, entries).where("is_new").drop("is_new", "last_id")
     return _kept_and_added(_values(stored), added)
 
 
+def _ids_of(stored: Stored, entries: DataFrame) -> DataFrame:
+    offered = distinct_values(entries, {dimension.table: dimension.column for dimension in stored})
+    return assign_ids(stored, materialize(offered))
+
+
 def _values(stored: Stored) -> DataFrame:
     return reduce(DataFrame.union, (dimension.values(rows) for dimension, rows in stored.items()))
 

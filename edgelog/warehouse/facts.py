@@ -10,11 +10,19 @@ from edgelog.operators.joins import Lookup, lookup
 from edgelog.schema import ENTRY_COLUMNS
 from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
-from edgelog.warehouse.dimensions import DIMENSIONS, Dimension, Stored, assign_ids, new_networks
+from edgelog.warehouse.dimensions import (
+    DIMENSIONS,
+    Dimension,
+    Stored,
+    assign_ids,
+    distinct_values,
+    new_networks,
+)
 from edgelog.warehouse.tables import Warehouse, arrange_by_date
 
 ENTRY_KEY = ["object_name", "entry_no"]
 LAST_FACT_ID = "last_fact_id"
+LAST_DIMENSION_ID = "last_dimension_id"
 
 
 def build_facts(stored: Stored, entries: DataFrame) -> DataFrame:
@@ -30,15 +38,24 @@ def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     """Add the entries' new values to the five dimensions and one fact per entry, in one commit."""
     spark = warehouse.spark
     stored = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
-    networks = new_networks(warehouse.read("autonomous_systems"), entries)
+    columns = {d.table: d.column for d in DIMENSIONS} | {"networks": "string(asn)"}
+    is_network = F.col("table_name") == "networks"
     with Scratch(spark) as scratch, warehouse.transaction():
-        grown = F.expr("collect_set(IF(is_new, table_name, NULL))")
+        offered = scratch.save(distinct_values(entries, columns))
+        asns = offered.where(is_network).selectExpr("try_cast(value AS bigint) AS asn")
+        networks = new_networks(warehouse.read("autonomous_systems"), asns)
+        last_dimension_id = warehouse.properties.get(LAST_DIMENSION_ID)
         (ids, seen), last_id, _ = run_together(
             spark,
-            lambda: scratch.save_and_measure(assign_ids(stored, entries), grown=grown),
+            lambda: scratch.save_and_measure(
+                assign_ids(stored, offered.where(~is_network), last_dimension_id),
+                grown=F.expr("collect_set(IF(is_new, table_name, NULL))"),
+                last_id=F.expr("max(greatest(id, last_id))"),
+            ),
             lambda: last_fact_id(warehouse),
             lambda: warehouse.append("autonomous_systems", networks),
         )
+        warehouse.properties[LAST_DIMENSION_ID] = seen["last_id"] or last_dimension_id
         facts = _translate(entries, {d: d.part_of(ids) for d in DIMENSIONS}, "value", "id")
         # Ids are drawn by the tasks that write the files, after the last shuffle, so they are
         # unique whichever attempt of a task is the one that succeeds.

@@ -12,7 +12,7 @@ from edgelog.storage.files import Folder
 from edgelog.storage.tableset import Table, TableSet
 from edgelog.warehouse.star import Star
 
-_OBJECT = "object_name string, delivered_at timestamp, load_no int, entries bigint"
+_OBJECT = "object_name string, delivered_at timestamp, run_no int, load_no int, entries bigint"
 
 WAREHOUSE_TABLES = {
     # A fact remembers the object and entry it came from.
@@ -29,6 +29,7 @@ WAREHOUSE_TABLES = {
     "rejected_objects": Table(
         f"{_OBJECT}, bad_entries bigint, first_bad_entry bigint, reason string"
     ),
+    "redelivered_objects": Table("object_name string, delivered_at timestamp, run_no int"),
     "quarantined_lines": Table(f"{SCHEMAS['quarantined_lines']}, load_no int"),
     "failed_removals": Table("object_name string, error string, failed_at timestamp"),
     "unconvertible_values": Table("id bigint, field string, value string"),

@@ -12,7 +12,7 @@ from edgelog.functions.addresses import with_address
 from edgelog.functions.timestamps import with_start_time
 from edgelog.ingest import decode, screening
 from edgelog.plans import decoding
-from edgelog.sources.objects import scan_lines
+from edgelog.sources.objects import entry_end, scan_lines, unpack
 from edgelog.sources.tables import read_table
 from edgelog.storage.scratch import Scratch
 from tests import brute_force as brute
@@ -251,3 +251,29 @@ def test_a_large_object_is_decoded_in_blocks_and_judged_whole(spark):
         assert numbered == [("good", number, number) for number in range(9000)]
         rejected = tuples(screened.rejected, "object_name", "reason", "first_bad_entry")
         assert rejected == [("bad", "clientIP", 9000), ("cut", "unreadable", None)]
+
+
+def test_entries_that_share_a_line_are_cut_into_bounded_blocks(spark):
+    tricky = 'a}{"b": \\"}  {\\'
+    text = "".join(log_line(respTotalBytes=number, httpUA=tricky) for number in range(3000))
+    # The second is made-up damage: a stray comma that does not end its line.
+    contents = {"good": text, "comma": f"{log_line(httpUA='a' * 2**15)[:-1]},}}{log_line()}"}
+    packed = object_rows({name: gzip.compress(own.encode()) for name, own in contents.items()})
+    objects = frame(spark, "log_objects", packed)
+    sizes = tuples(unpack(objects, entry_end, 2**15).selectExpr("length(text)"))
+    assert len(sizes) > 25 and max(sizes) < (2**15 + 1000,)
+    with Scratch(spark) as scratch:
+        screened = screening.screen(decode.decode_objects(objects, 2**15), scratch)
+        found = tuples(screened.entries, "entry_no", "response_bytes", "user_agent")
+        assert found == [(number, number, tricky) for number in range(3000)]
+        assert tuples(screened.rejected, "object_name", "reason") == [("comma", "json")]
+
+
+def test_lone_surrogates_and_the_limits_of_the_parser(spark):
+    valid = [r'"\ud83d\ude00"', r'"\\ud800"', "1" * 900, "[" * 900 + "]" * 900]
+    invalid = [r'"\ud800"', r'"\uDC00\uD83D"', r'"\ud83d\\ude00"']
+    invalid += ["1" * 1200, "[" * 1100 + "]" * 1100]
+    lines = [f'{log_line()[:-1]}, "ignored": {value}}}' for value in valid + invalid]
+    parsed = decode.parse_lines(frame(spark, "log_lines", line_rows("a", lines)))
+    errors = [error for _, error in tuples(parsed, "line_no", "error")]
+    assert errors == [None] * len(valid) + ["json"] * len(invalid)

@@ -15,12 +15,15 @@ from edgelog.ingest.load import load_entries, load_lines, load_objects
 from edgelog.ingest.run import ingest
 from edgelog.ingest.screening import Outcome
 from edgelog.plans import loading, sql
+from edgelog.plans.settings import SITE
 from edgelog.schema import ENTRY_COLUMNS, FACT_COLUMNS, STAR_TABLES
 from edgelog.sources.landing import read_landing
 from edgelog.sources.tables import read_table
 from edgelog.streaming.ingest import ingest_available
 from edgelog.warehouse import audit
+from edgelog.warehouse.archive import export_archive
 from edgelog.warehouse.facts import stored_entries
+from edgelog.warehouse.star import Star
 from edgelog.warehouse.tables import Warehouse
 from tests import brute_force as brute
 from tests.support import (
@@ -160,7 +163,7 @@ def test_a_landing_folder_is_read_whatever_the_names_and_left_alone(spark, odd,
         (landing / name).write_bytes(content)
 
     report = ingest(spark, str(landing), root, feeds=str(tmp_path / "no such folder"))
-    assert (report.outcome.total, report.networks_named) == (len(contents), False)
+    assert (report.outcome.total, report.naming) == (len(contents), None)
     stored = stored_entries(Warehouse(spark, root)).select(*ENTRY_WITH_KEY)
     assert_same(stored, brute.landed_entries(odd))
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == contents
@@ -203,7 +206,14 @@ def test_only_committed_objects_are_retired_and_failures_are_retried(spark, tmp_
     land(landing, "bad", log_line(), log_line())
     land(landing, "overwritten", log_line(), log_line(), log_line())
     report = ingest(spark, str(landing), root, retire=lambda name: (landing / name).unlink())
-    assert (report.outcome, report.failed_removals) == (Outcome(total=1, ok=1, entries=2), 0)
+    assert (report.outcome, report.failed_removals) == (Outcome(1, 1, entries=2, redelivered=1), 0)
+    outcomes = audit.object_outcomes(Warehouse(spark, root)).drop("delivered_at")
+    assert tuples(outcomes.where("object_name IN ('bad', 'overwritten')")) == [
+        (1, "bad", "rejected"),
+        (1, "overwritten", "loaded"),
+        (2, "bad", "loaded"),
+        (2, "overwritten", "redelivered"),
+    ]
     assert os.listdir(landing) == ["overwritten"]
     assert Warehouse(spark, root).read("requests").count() == 5
 
@@ -219,8 +229,8 @@ def test_incremental_runs_take_only_what_is_new(spark, odd, tmp_path):
     assert run() == Outcome(total=2, ok=1, errors=1, entries=2)
     assert run() == Outcome()
 
-    land(landing / "subfolder", "slow upload", log_line(ispID=77))
-    os.utime(landing / "subfolder" / "slow upload", (0, 0))
+    land(landing / "2024/01/25/03/a", "slow upload", log_line(ispID=77))
+    os.utime(landing / "2024/01/25/03/a/slow upload", (0, 0))
     assert run() == Outcome(total=1, ok=1, entries=1)
     assert run("lost checkpoint") == Outcome()
 
@@ -250,3 +260,43 @@ def test_a_run_stops_while_objects_keep_arriving_and_survives_a_replay(spark, tm
         run()
     facts = tuples(Warehouse(spark, root).read("requests"), "object_name")
     assert facts == [("first",), ("next day/second",)]
+
+
+def test_an_object_that_vanishes_is_recorded_while_the_others_load(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+    land(landing, "here", log_line())
+    listing = read_landing(spark, str(landing))
+    listing = listing.union(listing.replace("here", "gone"))
+    assert load_objects(warehouse, listing) == Outcome(total=2, ok=1, errors=1, entries=1)
+    rejected = tuples(warehouse.read("rejected_objects"), "object_name", "reason")
+    assert rejected == [("gone", "unavailable")]
+    land(landing, "gone", log_line())
+    assert load_objects(warehouse, listing) == Outcome(total=1, ok=1, entries=1)
+
+
+def exportable_entries(folder: str) -> list[dict]:
+    entries = query(
+        folder,
+        f"""SELECT {", ".join(ENTRY_COLUMNS)} FROM (
+                SELECT r.* REPLACE (coalesce(c.ipv4, c.ipv6) AS client_ip, p.path AS url_path,
+                                    f.referer AS referer, a.user_agent AS user_agent)
+                FROM requests r JOIN client_ips c ON c.id = r.client_ip
+                JOIN paths p ON p.id = r.url_path JOIN referers f ON f.id = r.referer
+                JOIN user_agents a ON a.id = r.user_agent)
+            WHERE asn BETWEEN 0 AND 4294967295 AND epoch_us(request_start_time) % 1000000 = 0
+              AND least(requests, response_status, response_bytes, response_duration_us) >= 0""",
+    )
+    entries = [e | {"client_ip": brute.attempt(brute.address, e["client_ip"])} for e in entries]
+    return [e for e in entries if None not in (e | {"country_code": ""}).values()]
+
+
+def test_an_archive_loads_as_the_requests_that_were_not_set_aside(spark, folder, tmp_path):
+    archive = export_archive(Star.from_export(spark, folder, SITE), str(tmp_path))
+    expected = exportable_entries(folder)
+    assert_same(archive.entries, expected)
+    set_aside = dict(tuples(archive.set_aside))
+    assert len(set_aside) + len(expected) == len(read_rows(folder, "requests"))
+    assert set(set_aside.values()) <= set(ENTRY_COLUMNS)
+    for file in filter(Path.is_file, Path(archive.landing).rglob("*")):
+        entries = brute.object_entries(file.read_bytes())
+        assert len({entry["request_start_time"].date() for entry in entries}) == 1

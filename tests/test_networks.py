@@ -4,17 +4,17 @@ import logging
 from collections import Counter, defaultdict
 from io import BytesIO
 from itertools import groupby
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 from edgelog.networks import fetch
-from edgelog.networks.naming import name_networks, unnamed
+from edgelog.networks.naming import Naming, name_networks, unnamed
 from edgelog.plans import networks
 from edgelog.sources.tables import read_table
 from edgelog.warehouse.tables import Warehouse
 from tests import brute_force as brute
-from tests.support import DELIVERED, assert_same, query, read_rows, tuples, write_tables
+from tests.support import DELIVERED, assert_same, frame, query, read_rows, tuples, write_tables
 
 
 def usable(folder: str) -> dict:
@@ -78,7 +78,8 @@ def test_precedence_of_stored_name_registry_and_droplist(spark, odd, tmp_path, c
 def test_an_unusable_latest_download_leaves_only_registry_names(spark, odd, tmp_path, caplog):
     warehouse = Warehouse.create(spark, str(tmp_path), copy_of=odd)
     downloads = read_table(spark, odd, "droplist_downloads").where("fetched_at < '2024-01-01'")
-    name_networks(warehouse, read_table(spark, odd, "registry_responses"), downloads)
+    responses = read_table(spark, odd, "registry_responses")
+    name_networks(warehouse, lambda: responses, lambda: downloads)
     sources = set(tuples(warehouse.read("autonomous_systems"), "source"))
     assert sources == {("kept",), ("registry",), ("unresolved",)}
     assert "unusable: bad_record" in caplog.text
@@ -98,7 +99,7 @@ def test_fetched_feeds_cover_only_unnamed_networks(spark, odd, tmp_path):
     wanted = unnamed(warehouse.read("autonomous_systems"))
     responses = fetch.fetch_registry(wanted, "registry/{asn}", get=get)
     assert tuples(responses, "asn") == tuples(wanted)
-    name_networks(warehouse, responses, fetch.fetch_droplist(spark, "list", get))
+    name_networks(warehouse, lambda: responses, lambda: fetch.fetch_droplist(spark, "list", get))
     named = warehouse.read("autonomous_systems").where("source IN ('registry', 'droplist')")
     assert tuples(named, "name", "source") == [("FIVE", "droplist"), ("FOUR", "registry")]
 
@@ -176,3 +177,15 @@ def test_flag_audit_tells_an_empty_list_from_no_list(spark, tmp_path):
             tmp_path / str(status), autonomous_systems=flagged, droplist_downloads=[download]
         )
         assert tuples(networks.droplist_flag_audit(spark, folder), "finding") == findings
+
+
+def test_a_feed_is_opened_only_if_a_network_still_needs_a_name(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.append("autonomous_systems", frame(spark, "autonomous_systems", [{"asn": 4}]))
+    response = {"asn": 4, "http_status": 200, "body": '{"data":[{"4":"FOUR"}],"meta":{}}'}
+    responses = frame(spark, "registry_responses", [response])
+    unopened = Mock(side_effect=AssertionError)
+    assert name_networks(warehouse, lambda: responses, unopened) == Naming(looked_up=1, named=1)
+    version = warehouse.version
+    assert name_networks(warehouse, unopened, unopened) == Naming()
+    assert Warehouse(spark, str(tmp_path)).version == version

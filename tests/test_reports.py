@@ -10,7 +10,7 @@ from edgelog.reports import summary, views, weekly
 from edgelog.schema import STAR_TABLES
 from edgelog.site import Site
 from edgelog.warehouse.star import Star
-from tests.support import log_line, query, read_rows, tuples, utc
+from tests.support import log_line, query, read_rows, tuples, utc, write_tables
 
 
 def test_path_rules(spark):
@@ -41,12 +41,37 @@ def test_another_site_has_its_own_patterns(spark, odd):
         """SELECT count(*) AS n FROM {{ spelled_out }} WHERE url_path = '/tags/'
            AND status <> 404 AND user_agent IS NOT NULL AND time > '2024-01-24'""",
     )
-    week = weekly.clean_week(star, AS_OF)
+    week = weekly.last_week(star, AS_OF)
     assert tuples(weekly.top_articles(star, week)) == [(1, "/tags/", tags["n"])]
     referers = tuples(weekly.top_referers(star, week, limit=100), "top_referer")
     assert referers and not any("news" in referer.lower() for (referer,) in referers)
 
 
+def test_the_edge_of_the_week_ties_and_repeated_labels(spark, tmp_path):
+    long = "/writing/" + "x" * 60
+    paths = ["/writing/b/", "/writing/a/", f"{long}1/", f"{long}2/", "/writing/old/"]
+    hits = [(path, "2024-01-25", 200, 0) for path in (0, 0, 1, 2, 3)]
+    hits += [(1, "2024-01-24 00:00:01", 200, 0), (4, "2024-01-24", 200, 0)]
+    hits += [(3, "2024-02-01", 500, 0), (2, "2024-01-25", 404, 0)]
+    hits += [(2, "2024-01-25", 200, 1), (2, "2024-01-25", 200, None)]
+    folder = write_tables(
+        tmp_path,
+        paths=[{"id": number, "path": path} for number, path in enumerate(paths)],
+        user_agents=[{"id": 0, "user_agent": ""}, {"id": 1, "user_agent": "BlackBox/1"}],
+        requests=[
+            {"id": number, "url_path": path, "request_start_time": utc(time)}
+            | {"response_status": status, "user_agent": agent}
+            for number, (path, time, status, agent) in enumerate(hits)
+        ],
+    )
+    star = Star.from_export(spark, folder, SITE)
+    week = weekly.last_week(star, AS_OF)
+    assert tuples(weekly.non_404_traffic(star, week)) == [(7,)]
+    ranking = [(1, "/writing/a/", 2), (2, "/writing/b/", 2), (3, long, 2), (4, long, 1)]
+    assert tuples(weekly.top_articles(star, week)) == ranking
+    assert tuples(weekly.top_errors(star, week)) == [(1, 500, long, 1)]
+
+
 def test_sql_sees_six_tables_and_five_views_with_the_same_columns(spark, odd):
     star = Star.from_export(spark, odd, SITE)
     layouts = {tuple(spark.table(view).columns) for view in views.register_views(star, AS_OF)}
@@ -79,5 +104,7 @@ def test_commands(spark, odd, tmp_path, capsys):
     assert "/writing/post/" in run("refresh", str(landing), root, output, "--feeds", odd, *site)
     assert "total=0" in run("ingest", str(landing), root)
     assert "Newcomer" in run("sql", root, "SELECT asn_name FROM recent_articles", *site)
+    run("sql", root, "SELECT status FROM r", "--save", str(tmp_path / "answer"), *site)
+    assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(200,)]
     assert "date=2024-01-25" in run("expire", root, "--days", "1", "--as-of", "2024-01-31")
     assert "/writing/post/" not in run("summary", root, output, *site)

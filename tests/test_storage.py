@@ -1,10 +1,12 @@
 """Table sets change atomically, and scratch space cleans up after itself and nothing else."""
 
 import os
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 
+from edgelog.storage.files import Folder
 from edgelog.storage.scratch import Scratch, shared_folder
 from edgelog.storage.tableset import ConcurrentCommitError, Table, TableSet
 from tests.support import tuples
@@ -88,3 +90,24 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert os.path.dirname(path) == urlparse(shared_folder(spark)).path
     assert not os.path.exists(path)
     assert neighbour.count() == 2
+
+
+def test_commits_are_listed_only_after_the_early_ones_were_cleared_away(open_tables):
+    tables = open_tables()
+    with tables.transaction():
+        pass
+    with patch.object(Folder, "names", side_effect=AssertionError):
+        for version in range(2, 20):
+            with tables.transaction():
+                pass
+            assert open_tables().version == version
+    for path in tables.unused_paths():
+        os.remove(urlparse(path).path)
+    assert open_tables().version == 19
+
+
+def test_other_tools_can_read_a_table_by_its_current_paths(spark, open_tables):
+    tables = open_tables()
+    tables.append("plain", numbers(spark, 1))
+    tables.replace("plain", numbers(spark, 2))
+    assert tuples(spark.read.parquet(*tables.paths("plain")), "id") == [(2,)]

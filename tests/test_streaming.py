@@ -14,6 +14,7 @@ from edgelog.plans import sql, streams
 from edgelog.plans.settings import SITE
 from edgelog.sources.tables import stream_table
 from edgelog.streaming.audience import Sessions, TopArticles
+from edgelog.streaming.deltas import GROWTH, SLOT_SECONDS, during
 from edgelog.streaming.health import SiteHealth
 from edgelog.streaming.ingest import DecodedLines
 from edgelog.streaming.sink import LiveTables
@@ -96,7 +97,7 @@ def test_lines_that_come_again_much_later_are_dropped(spark, odd, tmp_path, cras
     assert tuples(result) == decoded_per_file(odd)
 
 
-def test_late_entries_bridge_and_join_sessions_across_periods(spark, tmp_path):
+def test_late_entries_bridge_and_join_sessions_without_a_rewrite(spark, tmp_path):
     start, step = utc("2024-01-01 23:00"), timedelta(minutes=30)
     sessions = Sessions(spark, str(tmp_path / "output"), SITE)
 
@@ -108,11 +109,10 @@ def test_late_entries_bridge_and_join_sessions_across_periods(spark, tmp_path):
 
     far_off = (start + 900 * step, start + 900 * step, 1)
     assert len(add(0, *range(2, 200), 900)) == 3
-    far_period = [int(far_off[0].timestamp()) // sessions.period_seconds]
-    (untouched,) = sessions.read("sessions", far_period).inputFiles()
+    (untouched,) = sessions.read("sessions").inputFiles()
     assert add(1) == [(start, start + 199 * step, 200), far_off]
     assert add(70) == [(start, start + 199 * step, 201), far_off]
-    assert sessions.read("sessions", far_period).inputFiles() == [untouched]
+    assert sessions.read("sessions", [0]).inputFiles() == [untouched]
 
 
 def test_errors_meet_retries_across_midnight_in_either_order(spark, tmp_path):
@@ -190,3 +190,54 @@ def test_tables_refuse_another_checkpoint(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="ForeignCheckpointError"):
         articles.catch_up(stream)
     assert tuples(articles.result(), "count") == [(1,)]
+
+
+def stored_rows(output: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in output.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("name", [*ENTRY_STREAMS, "stream_decode_lines"])
+def test_a_small_batch_writes_little_however_much_is_stored(spark, odd, tmp_path, name):
+    def entry(number: int) -> dict:
+        return entry_row(
+            entry_no=number,
+            client_ip=f"client {number // 5}",
+            url_path=f"/reading/{number // 2}.php",
+            referer=f"https://example.net/{number}",
+            response_status=(500, 200)[number % 2],
+            request_start_time=utc("2024-01-25") + timedelta(seconds=number % 20_000),
+        )
+
+    def add(numbers: range) -> int:
+        if name == "stream_decode_lines":
+            arrive(inbox, "log_lines", line_rows(f"file {numbers[0]}", [log_line()] * len(numbers)))
+        else:
+            arrive(inbox, "log_entries", [entry(number) for number in numbers])
+        getattr(streams, name)(spark, str(inbox), str(output))
+        return stored_rows(output)
+
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    for table in ("referers", "autonomous_systems"):
+        arrive(inbox, table, read_rows(odd, table))
+    before = add(range(20_000))
+    assert 0 < add(range(20_000, 20_100)) - before <= 200
+
+
+def test_runs_stay_few_and_are_rewritten_rarely(spark, tmp_path):
+    articles, batches = TopArticles(spark, str(tmp_path), SITE), GROWTH**2 + 2
+    for batch in range(batches):
+        paths = f"explode(array('/shared/', '/{batch}/', '/{batch}/more/')) AS url_path"
+        with articles.transaction():
+            counts = spark.sql(f"SELECT DATE '2024-01-01' AS date, {paths}, 1L AS count")
+            articles.add("counts", counts)
+        assert len(articles.run_sizes("counts")) < 2 * GROWTH
+    counts = dict(tuples(articles.current("counts"), "url_path", "count"))
+    assert (counts.pop("/shared/"), list(counts.values())) == (batches, [1] * 2 * batches)
+    assert stored_rows(tmp_path) <= 3 * (3 * batches)
+
+
+def test_many_scattered_slots_are_all_read(spark):
+    slots = [number**2 for number in range(-3, 50)]
+    times = spark.range(3000).selectExpr("id", f"id * {SLOT_SECONDS} + 1 AS second")
+    read = {slot for (slot,) in tuples(times.where(during(set(slots))), "id")}
+    assert read >= set(slots) and len(read) < 500
