@@ -10,7 +10,7 @@ from edgelog.operators.graphs import connected_components
 from edgelog.operators.itemsets import frequent_itemsets
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.operators.sequences import rolling_counts
-from edgelog.operators.similarity import similar_owners
+from edgelog.operators.similarity import similar_owners, similar_sets
 from edgelog.storage.scratch import materialize
 from edgelog.warehouse.star import Star
 
@@ -93,3 +93,19 @@ def similar_scanners(
     """Every pair of clients with nearly the same targets, and so probably the same tool."""
     pairs = similar_owners(scans(star), threshold, min_targets)
     return pairs.toDF("client_a", "client_b", "similarity")
+
+
+def scanner_groups(
+    star: Star, threshold: Fraction = Fraction(4, 5), min_targets: int = 5
+) -> DataFrame:
+    """What ``similar_scanners`` finds, in rows that grow only linearly with a botnet.
+
+    Clients with equal targets form a group, named after its smallest client. A ``member`` row
+    links each ``client_ip`` to its ``group``. A ``similar`` row links the client that names one
+    group to another group with nearly the same targets, once for each such pair.
+    """
+    owners, alike = similar_sets(scans(star), threshold, min_targets)
+    members = owners.selectExpr("'member'", "owner", "set_id", "1D")
+    ends = ("greatest(set_a, set_b)", "least(set_a, set_b)")
+    pairs = alike.selectExpr("'similar'", *ends, "similarity")
+    return members.union(pairs).toDF("link", "client_ip", "group", "similarity")

@@ -1,9 +1,9 @@
 """User-agent families: the same software under all its versions and platforms.
 
-There is no list of known browsers to maintain. An agent string names several products, most of
-them for compatibility (``Mozilla/5.0``, a rendering engine); these give themselves away by
-appearing beside many different products. The product that appears in the fewest distinct
-combinations is the software itself.
+An agent string names several products. Versions, comments, and the tokens of engines and
+platforms are dropped, and agents are grouped by the products that remain. A group is then named
+after its most telling product: not one that browsers borrow for compatibility if there is
+another, and among those the one that appears in the fewest groups.
 """
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,26 @@ from edgelog.storage.scratch import materialize
 from edgelog.warehouse.star import Star
 
 UNKNOWN_FAMILY = "(unknown)"
+# Tokens that name an engine, a platform or nothing at all.
+NO_PRODUCTS = """applewebkit build debian fedora gecko khtml mobile mozilla presto trident ubuntu
+                 version""".split()
+# What browsers call themselves on other platforms.
+ALIASES = {
+    "crios": "chrome",
+    "edg": "edge",
+    "edga": "edge",
+    "edgios": "edge",
+    "fxios": "firefox",
+    "opr": "opera",
+    "opios": "opera",
+}
+# Browsers whose tokens others carry too, the most widely borrowed last.
+BORROWED = ("firefox", "chrome", "safari")
 
 _URL = r"\+?https?://[^\s;)]*"
 # A name and a version. Only at the start of the text can the name have several words.
 _PRODUCT = r"(\A\s*\p{L}[\p{L}\d ._-]*+|(?<![\p{L}\d._-])\p{L}[\p{L}\d._-]*+)/v?\d"
-_COMMENT_OR_VERSION = r"\([^)]*\)?|\bv?\d\S*"
+_COMMENT_OR_VERSION = r"\([^)]*\)?|/?\bv?\d\S*"
 
 
 def agent_families(star: Star) -> DataFrame:
@@ -31,6 +46,9 @@ def agent_families(star: Star) -> DataFrame:
         f"transform(regexp_extract_all(text, r'{_PRODUCT}'), name -> trim(name)) AS products",
         rf"trim(regexp_replace(text, r'(?:{_COMMENT_OR_VERSION}|\s)++', ' ')) AS bare_name",
     )
+    aliases = F.map_from_arrays(F.lit(list(ALIASES)), F.lit(list(ALIASES.values())))
+    products = F.transform("products", lambda name: F.coalesce(aliases[name], name))
+    agents = agents.withColumn("products", F.array_except(products, F.lit(NO_PRODUCTS)))
     traffic = star.facts.groupBy("agent_id").agg(F.count("*").alias("requests"))
     agents = materialize(agents.join(traffic, "agent_id", "left").fillna({"requests": 0}))
 
@@ -47,12 +65,13 @@ def agent_families(star: Star) -> DataFrame:
 
 
 def _most_specific_products(agents: DataFrame) -> DataFrame:
-    """For each combination of ``products``, the rarest ``product``; on a tie, the last."""
+    """For each combination of ``products``, the most telling ``product``; on a tie, the last."""
     combinations = agents.select("products").distinct()
     mentions = combinations.selectExpr("products", "posexplode(products) AS (position, product)")
     reach = Lookup(mentions.groupBy("product").count(), "product")
     return (
         lookup(mentions, reach, spread_by=["products"])
+        .withColumn("borrowed", F.array_position(F.lit(list(BORROWED)), F.col("product")))
         .groupBy("products")
-        .agg(F.expr("min_by(product, struct(count, -position)) AS product"))
+        .agg(F.expr("min_by(product, struct(borrowed, count, -position)) AS product"))
     )

@@ -1,50 +1,93 @@
-"""Hours in which a network's or a path's traffic departs from its normal pattern."""
+"""Hours in which the traffic of a network, a path or the site departs from its own pattern.
 
-from pyspark.sql import Column, DataFrame, Window
+Spark sums the traffic up by series and hour. A series then has at most one number per hour of the
+calendar, however busy it is, and is fitted and judged on its own inside a task.
+"""
+
+from collections.abc import Iterable, Iterator
+from datetime import datetime
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelog.functions.clock import HOUR
-from edgelog.operators.joins import Lookup, lookup
-from edgelog.storage.scratch import materialize
+from edgelog.functions.clock import HOUR, as_utc
+from edgelog.operators.partitioning import spread
+from edgelog.storage.scratch import Scratch
 from edgelog.warehouse.star import Star
 
-_SERIES = ["kind", "key"]
-# A series' own time-of-day profile is blended with this many requests of the site's profile.
-PROFILE_PRIOR = 20
-# Silence that has lasted this long is the series' new normal.
-RETIRED_AFTER_HOURS = 168
+WEEK_HOURS = 168
+# A series' rhythm and trend are blended with this many requests' worth of no rhythm and no trend.
+PRIOR_REQUESTS = 10
+FITS = 3
+# The hours of an episode are all off by this factor, and by this many deviations on average.
+EPISODE_FACTOR = 1.5
+EPISODE_MEAN_SCORE = 2.0
+
+
+def traffic_anomalies(star: Star, until: datetime | None = None) -> DataFrame:
+    """The unusual hours of the logged requests, as ``unusual_hours`` describes them."""
+    traffic = star.facts.selectExpr("time", "asn", "path_id", "1L AS requests")
+    return _named(unusual_hours(traffic, until), star)
+
+
+def counter_anomalies(counters: DataFrame, star: Star, until: datetime | None = None) -> DataFrame:
+    """The same for edge servers that deliver hourly counts in place of logs."""
+    columns = ("hour_start AS time", "asn", "url_path AS path_id", "request_count AS requests")
+    return _named(unusual_hours(counters.selectExpr(*columns), until), star)
 
 
-def traffic_anomalies(star: Star, min_score: float = 5.0, min_change: int = 20) -> DataFrame:
-    """One row per network or path and hour with far more or far fewer requests than ``expected``.
+def unusual_hours(
+    traffic: DataFrame, until: datetime | None = None, min_score: float = 5.0, min_change: int = 20
+) -> DataFrame:
+    """One row per series and hour with far more or far fewer ``requests`` than ``expected``.
 
-    A series is expected to keep its usual share of the site's traffic at that time of day, so the
-    site's rhythm, growth and lost hours raise no alarms. Each hour is judged against the series'
-    other hours. Its ``score`` is the Poisson deviance residual in units of the series' own
-    burstiness, and it is flagged from ``min_score`` if it is off by at least ``min_change``.
+    Every network, every path and the whole site is a series. Its level, trend, and daily and
+    weekly rhythm are learned from its own usual hours, so one series cannot raise an alarm for
+    another. All hours from its first are judged, silent ones too, up to ``until`` if given.
 
-    A series has at most one row per hour, so its windows are bounded by the calendar.
+    ``score`` is the Poisson deviance residual in units of the series' own burstiness. An hour is
+    flagged from ``min_score`` if it is off by ``min_change`` requests, and so is every hour of an
+    episode that passes both tests as a whole, however long it lasts.
     """
-    hour = f"floor(unix_seconds(time) / {HOUR}) AS hour"
-    series = "stack(2, 'network', asn, 'path', path_id) AS (kind, key)"
-    timed = star.facts.where("time IS NOT NULL").selectExpr(hour, series)
-    counts = materialize(timed.groupBy(*_SERIES, "hour").agg(F.count("*").alias("requests")))
-    site = counts.where("kind = 'path'").groupBy("hour").agg(F.sum("requests").alias("site"))
-    site = site.withColumn("site_then", F.sum("site").over(Window.partitionBy(_time_of_day())))
-
-    filled = _with_silent_hours(counts.where("key IS NOT NULL"), min_change)
-    scored = _score(lookup(filled, Lookup(site, "hour", "inner"), spread_by=_SERIES), site)
-    unusual = f"abs(score) >= {min_score} AND abs(requests - expected) >= {min_change}"
-
-    names = star.paths.selectExpr("'path' AS kind", "path_id AS key", "url_path AS name").union(
+    series = "stack(3, 'network', asn, 'path', path_id, 'site', NULL) AS (kind, id)"
+    counts = (
+        traffic.where("time IS NOT NULL")
+        .selectExpr(f"floor(unix_seconds(time) / {HOUR}) AS hour", series, "requests")
+        .groupBy("kind", "id", "hour")
+        .agg(F.sum("requests").alias("requests"))
+    )
+    scratch = Scratch(traffic.sparkSession)
+    counts, seen = scratch.save_and_measure(counts, hours=F.collect_set("hour"))
+    last_hour = [] if until is None else [int(as_utc(until).timestamp()) // HOUR - 1]
+    calendar = _calendar([*seen["hours"], *last_hour])
+
+    def judge_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, history in enumerate(batch["history"]):
+                active, requests = (part.to_numpy() for part in history.values.flatten())
+                if found := _judge(calendar, active, requests, min_score, min_change):
+                    names = batch.select(["kind", "id"]).take([row] * len(found["hour"]))
+                    yield pa.record_batch(dict(zip(names.column_names, names.columns)) | found)
+
+    by_series = spread(counts, "kind", "id").groupBy("kind", "id")
+    flagged = by_series.agg(F.expr("collect_list(struct(hour, requests)) AS history")).mapInArrow(
+        judge_all,
+        "kind string, id bigint, hour bigint, requests bigint, expected double, score double",
+    )
+    return flagged.withColumn("hour", F.timestamp_seconds(F.col("hour") * HOUR))
+
+
+def _named(flagged: DataFrame, star: Star) -> DataFrame:
+    names = star.paths.selectExpr("'path' AS kind", "path_id AS id", "url_path AS name").union(
         star.networks.selectExpr("'network'", "asn", "asn_name")
     )
-    flagged = scored.where(unusual).join(names, _SERIES, "left")
-    return flagged.selectExpr(
+    return flagged.join(names.hint("merge"), ["kind", "id"], "left").selectExpr(
         "kind",
-        "key AS id",
+        "id",
         "name",
-        f"timestamp_seconds(hour * {HOUR}) AS hour_start",
+        "hour AS hour_start",
         "requests",
         "expected",
         "score",
@@ -52,39 +95,73 @@ def traffic_anomalies(star: Star, min_score: float = 5.0, min_change: int = 20)
     )
 
 
-def _time_of_day() -> Column:
-    return F.pmod("hour", F.lit(24))
+def _calendar(known_hours: list[int]) -> np.ndarray:
+    """The known hours and the silent ones between them.
 
+    A gap that is longer than all known hours together is no outage but a stray timestamp.
+    """
+    known = np.unique(np.array(known_hours, np.int64))
+    eras = np.split(known, np.flatnonzero(np.diff(known) > len(known)) + 1)
+    return np.concatenate([np.arange(era[0], era[-1] + 1) if len(era) else era for era in eras])
 
-def _with_silent_hours(counts: DataFrame, min_change: int) -> DataFrame:
-    """Add zero rows after the active hours of each series that ever reaches ``min_change``."""
-    series = Window.partitionBy(*_SERIES)
-    busy = F.max("requests").over(series) >= min_change
-    next_active = F.lead("hour").over(series.orderBy("hour"))
-    until = F.least(next_active - 1, F.col("hour") + RETIRED_AFTER_HOURS)
-    return (
-        counts.withColumns({"busy": busy, "active": F.col("hour"), "until": until})
-        .where("busy")
-        .withColumn("hour", F.explode(F.sequence("active", "until")))
-        .selectExpr(*_SERIES, "hour", "IF(hour = active, requests, 0) AS requests")
-    )
 
+def _judge(
+    calendar: np.ndarray, active: np.ndarray, counts: np.ndarray, min_score: float, min_change: int
+) -> dict[str, np.ndarray] | None:
+    """The flagged hours of one series. Each fit leaves out what the one before it flagged."""
+    first = min(np.searchsorted(calendar, active.min()), max(len(calendar) - WEEK_HOURS, 0))
+    hours = calendar[first:]
+    requests = np.zeros(len(hours), np.int64)
+    requests[np.searchsorted(hours, active)] = counts
 
-def _score(hours: DataFrame, site: DataFrame) -> DataFrame:
-    """Add ``expected`` and ``score``, leaving each hour out of the sums that it is judged by."""
-    series, same_time = Window.partitionBy(*_SERIES), Window.partitionBy(*_SERIES, _time_of_day())
-    requests, site_now = F.col("requests"), F.col("site")
-    site_otherwise = site.agg(F.sum("site")).scalar() - site_now
-    usual_share = (F.sum(requests).over(series) - requests + 1) / (site_otherwise + 1)
-    profile = (F.sum(requests).over(same_time) - requests + PROFILE_PRIOR) / (
-        usual_share * (F.col("site_then") - site_now) + PROFILE_PRIOR
-    )
-    deviance = "2 * (coalesce(requests * ln(requests / expected), 0) - requests + expected)"
-    other_hours = F.greatest(F.count("*").over(series) - 1, F.lit(1))
-    burstiness = (F.sum("deviance").over(series) - F.col("deviance")) / other_hours
-    return (
-        hours.withColumn("expected", site_now * usual_share * profile)
-        .withColumn("deviance", F.greatest(F.expr(deviance), F.lit(0.0)))
-        .withColumn("burstiness", F.greatest(burstiness, F.lit(1.0)))
-        .withColumn("score", F.expr("sign(requests - expected) * sqrt(deviance / burstiness)"))
-    )
+    def flag(score: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        change, ratio = requests - expected, requests / expected
+        direction = (ratio >= EPISODE_FACTOR).astype(int) - (ratio <= 1 / EPISODE_FACTOR)
+        episode = np.concatenate(([0], (direction[1:] != direction[:-1]).cumsum()))
+        length, total, moved = (np.abs(np.bincount(episode, by)) for by in (None, score, change))
+        needed = np.maximum(min_score * np.sqrt(length), EPISODE_MEAN_SCORE * length)
+        lasting = ((total >= needed) & (moved >= min_change))[episode] & (direction != 0)
+        return lasting | (np.abs(score) >= min_score) & (np.abs(change) >= min_change)
+
+    expected = _median_day(hours, requests)
+    residuals = _residuals(requests, expected)
+    flagged = flag(residuals / max(1.4826 * np.median(np.abs(residuals)), 1), expected)
+    for _ in range(FITS):
+        expected = _fit(hours, requests, ~flagged)
+        residuals = _residuals(requests, expected)
+        telling = residuals[~flagged & (requests + expected >= 1)]
+        score = residuals / np.sqrt(max(telling @ telling / max(len(telling), 1), 1))
+        before, flagged = flagged, flag(score, expected)
+        if np.array_equal(before, flagged):
+            break
+    columns = {"hour": hours, "requests": requests, "expected": expected, "score": score}
+    return {name: values[flagged] for name, values in columns.items()} if flagged.any() else None
+
+
+def _median_day(hours: np.ndarray, requests: np.ndarray) -> np.ndarray:
+    """A first expectation that floods and outages cannot move: the median at each time of day."""
+    time_of_day = hours % 24
+    sizes = np.bincount(time_of_day)
+    middles = sizes.cumsum() - sizes + sizes // 2
+    medians = requests[np.lexsort((requests, time_of_day))][middles[time_of_day]]
+    return np.maximum(medians, (np.count_nonzero(requests) + 0.5) / len(requests))
+
+
+def _fit(hours: np.ndarray, requests: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Level, trend, time of day and weekday as factors, each fitted to the usual hours in turn."""
+    seen = requests * usual
+    level = (seen.sum() + 0.5) / max(usual.sum(), 1)
+    position = np.linspace(-1, 1, len(hours))
+    position -= position @ usual / max(usual.sum(), 1)
+    slope = position @ seen / (level * (position**2 @ usual) + PRIOR_REQUESTS)
+    expected = np.exp(np.clip(slope, -2, 2) * position)
+    expected *= (seen.sum() + 0.5) / max(expected @ usual, 1)
+    for phase in (hours % 24, hours // 24 % 7):
+        observed, predicted = (np.bincount(phase, by) for by in (seen, expected * usual))
+        expected *= ((observed + PRIOR_REQUESTS) / (predicted + PRIOR_REQUESTS))[phase]
+    return expected
+
+
+def _residuals(requests: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    deviance = 2 * (requests * np.log(np.maximum(requests, 1) / expected) - requests + expected)
+    return np.sign(requests - expected) * np.sqrt(np.maximum(deviance, 0))

@@ -1,85 +1,117 @@
-"""Article recommendations from an item-neighbourhood model.
+"""Article recommendations: a client's mix of topics times an article's popularity in its topic.
 
-Two articles are neighbours if readers tend to read one soon after the other. A client is offered
-the unread neighbours of what it has read, with overall popularity as prior and fallback. All
-work is linear in the number of reads, also for a gateway that has read everything.
+Topics are groups of articles that the same clients read more often than chance would have it.
+Every read counts, and all work is linear in their number, also for a gateway that read everything.
 """
 
 from datetime import datetime
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgelog.functions.clock import as_utc
-from edgelog.operators.graphs import both_ways
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.operators.ranking import number_rows, top_per_group
-from edgelog.storage.parallel import run_together
-from edgelog.storage.scratch import materialize
+from edgelog.storage.scratch import Scratch, materialize
 from edgelog.warehouse.star import Star
 
-# How many following reads count as "soon after", and how many neighbours an article has.
-CONTEXT = 5
-NEIGHBOURS = 20
-# Added to an article's co-reads, so that a chance pair of rare articles carries little weight.
-SHRINKAGE = 100
-# The prior of the most popular article; it falls with the square root of the rank.
-POPULARITY_WEIGHT = 0.01
-# Long histories are walked in stretches of this many reads, each in any task.
-STRETCH = 1000
+# A client's mix starts from this many imagined reads that follow the mix of all readers.
+PRIOR_READS = 10
+# Only this share of the articles may move in a step, or pairs of them would swap topics forever.
+ACTIVITY = 0.7
+# Topics count as learned once a step raises their modularity by less than this.
+MIN_GAIN = 0.002
 
 
-def recommend_articles(star: Star, cutoff: datetime, limit: int = 5) -> DataFrame:
+def recommend_articles(star: Star, cutoff: datetime, limit: int = 5, topics: int = 16) -> DataFrame:
     """For each client with reads before ``cutoff``, the best ``limit`` articles it has not read."""
     reads = star.article_reads(star.timed_visits.where(F.col("time") < as_utc(cutoff)))
-    reads = materialize(reads.groupBy("client_ip", "url_path").agg(F.min("time").alias("time")))
-    by_popularity, in_order = run_together(
-        reads.sparkSession,
-        lambda: number_rows(reads.groupBy("url_path").count(), [F.desc("count"), "url_path"]),
-        lambda: number_rows(reads, ["time", "url_path"], keys=["client_ip"]),
-    )
-    # An article's place in the popularity ranking serves as its id.
-    articles = materialize(by_popularity.selectExpr("url_path", "rank AS article"))
-    history = lookup(in_order, Lookup(articles, "url_path", "inner"), spread_by=["client_ip"])
-    history = materialize(history.selectExpr("client_ip", "article", "rank AS nth"))
-
-    exists = F.col("article") <= articles.agg(F.count("*")).scalar()
-    unread = _score_unread(history, limit).where(exists)
+    with Scratch(reads.sparkSession) as scratch:
+        reads = reads.select("client_ip", "url_path").distinct()
+        reads, seen = scratch.save_and_measure(reads, total=F.greatest(F.count("*"), F.lit(1)))
+        # An article's place in the popularity ranking serves as its id.
+        ranked = number_rows(reads.groupBy("url_path").count(), [F.desc("count"), "url_path"])
+        names = materialize(ranked.selectExpr("rank AS article", "url_path", "count AS readers"))
+        history = lookup(reads, Lookup(names, "url_path", "inner"), spread_by=["client_ip"])
+        history = materialize(history.select("client_ip", "article"))
+        articles = names.selectExpr("article", "readers", f"article % {topics} AS topic")
+        articles = _learn_topics(history, articles, seen["total"], scratch)
+        articles = materialize(number_rows(articles, ["article"], keys=["topic"]))
+    unread = _score_candidates(history, articles, limit, seen["total"])
+    unread = unread.join(history, ["client_ip", "article"], "anti")
     best = top_per_group(unread, ["client_ip"], limit, [F.desc("score"), "article"])
-    named = lookup(best, Lookup(articles, "article", "inner"), spread_by=["client_ip"])
+    named = lookup(best, Lookup(names, "article", "inner"), spread_by=["client_ip"])
     return named.select("client_ip", "rank", "url_path")
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    """Each ``article`` with its closest ``neighbour`` articles and their ``affinity``."""
-    stretch = Window.partitionBy("client_ip", F.expr(f"nth DIV {STRETCH}")).orderBy("nth")
-    following = F.collect_list("article").over(stretch.rowsBetween(1, CONTEXT))
-    pairs = history.withColumn("following", following).selectExpr(
-        "article AS src", "explode(following) AS dst"
+def _mixes(history: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each client's ``count`` of reads in each ``topic``."""
+    topics = Lookup(articles.select("article", "topic"), "article", "inner")
+    return lookup(history, topics, spread_by=["client_ip"]).groupBy("client_ip", "topic").count()
+
+
+def _learn_topics(
+    history: DataFrame, articles: DataFrame, total: int, scratch: Scratch
+) -> DataFrame:
+    """Move articles to the ``topic`` that most exceeds its usual share among their readers.
+
+    Each read casts one vote, split over the topics of all the client's other reads. That weighs
+    every pair of reads without ever forming the pairs.
+    """
+    modularity = -1.0
+    for step in count():
+        mixes = _mixes(history, articles).groupBy("client_ip")
+        mixes = mixes.agg(F.expr("collect_list(struct(topic, count)) mix"), F.expr("sum(count) n"))
+        current = Lookup(articles.selectExpr("article", "readers", "topic AS own"), "article")
+        readers = Lookup(scratch.save(mixes), "client_ip")
+        moves = f"pmod(xxhash64(article, {step}), 1000) < {ACTIVITY * 1000}"
+        by_chance = f"readers / {total} * (topic_reads - IF(topic = own, readers, 0))"
+        articles, seen = scratch.save_and_measure(
+            lookup(history, readers, current, spread_by=history.columns)
+            .selectExpr("article", "readers", "own", "n", "inline(mix)")
+            .groupBy("article", "readers", "own", "topic")
+            .agg(F.expr("sum((count - IF(topic = own, 1, 0)) / n) AS votes"))
+            .join(_topic_sizes(articles), "topic")
+            .withColumn("excess", F.expr(f"votes - {by_chance}"))
+            .groupBy("article", "readers", "own")
+            .agg(
+                F.expr(f"IF({moves}, max_by(topic, struct(excess, topic)), own) AS topic"),
+                F.expr(f"sum(IF(topic = own, excess, 0)) / {total} AS modularity"),
+            ),
+            modularity=F.expr("coalesce(sum(modularity), 0)"),
+        )
+        if seen["modularity"] < modularity + MIN_GAIN:
+            return articles.select("article", "readers", "topic")
+        modularity = seen["modularity"]
+
+
+def _topic_sizes(articles: DataFrame) -> DataFrame:
+    return F.broadcast(articles.groupBy("topic").agg(F.sum("readers").alias("topic_reads")))
+
+
+def _score_candidates(history: DataFrame, articles: DataFrame, limit: int, total: int) -> DataFrame:
+    """The ``score`` of every article that can be among a client's best unread ones.
+
+    Within a topic the score follows popularity, so after n reads there, the first n + ``limit``
+    articles are enough. The same holds across all the topics that the client has not touched.
+    """
+    mixes = materialize(_mixes(history, articles).join(_topic_sizes(articles), "topic"))
+    prior = f"{PRIOR_READS}D / {total}"
+    in_topics = mixes.selectExpr(
+        "client_ip",
+        f"count / topic_reads + {prior} AS weight",
+        f"explode(transform(sequence(1, count + {limit}), rank -> struct(topic, rank))) AS place",
+    )
+    overall = mixes.groupBy("client_ip").agg(F.sum("count").alias("count"))
+    overall = overall.selectExpr(
+        "client_ip", f"{prior} AS weight", f"explode(sequence(1, count + {limit})) AS article"
     )
-    counts = both_ways(pairs).groupBy("src", "dst").count()
-    closest = top_per_group(counts, ["src"], NEIGHBOURS, [F.desc("count"), "dst"])
-    affinity = F.col("count") / (F.sum("count").over(Window.partitionBy("src")) + SHRINKAGE)
-    return closest.select("src", "dst", affinity).toDF("article", "neighbour", "affinity")
-
-
-def _score_unread(history: DataFrame, limit: int) -> DataFrame:
-    """Each client's candidate articles and their ``score``."""
-    related = Lookup(materialize(_neighbours(history)), "article", "inner")
-    # Among the n + limit most popular articles, a client with n reads has enough unread ones.
-    popular = f"explode(sequence(IF(nth = 1, 1, nth + {limit}), nth + {limit}))"
-    evidence = [
-        history.selectExpr("client_ip", "article", "0D AS affinity", "true AS read"),
-        history.selectExpr("client_ip", popular, "0D", "false"),
-        lookup(history, related, spread_by=["client_ip"]).selectExpr(
-            "client_ip", "neighbour", "affinity", "false"
-        ),
-    ]
+    places = articles.selectExpr("struct(topic, rank) AS place", "article", "readers")
+    by_place, by_id = Lookup(places, "place", "inner"), Lookup(articles, "article", "inner")
     return (
-        reduce(DataFrame.union, evidence)
+        lookup(in_topics, by_place, spread_by=["client_ip"])
+        .unionByName(lookup(overall, by_id, spread_by=["client_ip"]), allowMissingColumns=True)
         .groupBy("client_ip", "article")
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("read").alias("read"))
-        .where("NOT read")
-        .withColumn("score", F.expr(f"affinity + {POPULARITY_WEIGHT}D / sqrt(article)"))
+        .agg(F.expr("max(weight * readers) AS score"))
     )

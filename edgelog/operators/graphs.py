@@ -149,30 +149,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame, named_by: str = "no
         return materialize(labelled.drop("name", "value"))
 
 
-def label_propagation(edges: DataFrame, jobs: int = 2, activity: float = 0.7) -> DataFrame:
+def label_propagation(edges: DataFrame, activity: float = 0.7) -> DataFrame:
     """Each node's ``label``, shared within a densely linked community; edges have a ``weight``.
 
-    Nodes repeatedly take the label that weighs most among their neighbours. Only a share
-    ``activity`` of them moves in each step, as neighbours that all move would swap labels forever.
-    Hashes pick those nodes and break ties, so the result is reproducible.
+    A node takes the label that weighs most among its neighbours, and keeps its own on a tie, until
+    no node has a strictly heavier one. Only a share ``activity`` of them moves in each step, as
+    neighbours that all move would swap labels forever. Hashes pick those nodes and break other
+    ties, so the result is reproducible.
     """
     with Scratch(edges.sparkSession) as scratch:
         graph = _Graph(scratch, both_ways(edges), nodes_of(edges))
-        labels = graph.nodes.withColumn("label", F.xxhash64("node"))
-        for step in range(1, jobs * STEPS_PER_JOB + 1):
-            moves = f"pmod(xxhash64(node, {step}), 1000) < {activity * 1000}"
-            heaviest = f"max_by(label, struct(weight, xxhash64(label, {step})))"
-            label = F.when(F.expr(moves), F.expr(heaviest)).otherwise(_own("label"))
-            labels = (
-                graph.send(labels)
-                .groupBy("node", "label")
-                .agg(F.sum("weight").alias("weight"), F.max("loop").alias("loop"))
-                .groupBy("node")
-                .agg(label.alias("label"))
-            )
-            if step % STEPS_PER_JOB == 0 and step < jobs * STEPS_PER_JOB:
-                labels = scratch.save(labels)
-        return materialize(labels)
+        # The step is a column and not a literal, so that all steps share their compiled code.
+        labels = scratch.save(graph.nodes.selectExpr("node", "xxhash64(node) label", "0 step"))
+        moves = F.expr(f"pmod(xxhash64(node, step), 1000) < {activity * 1000}")
+        heaviest = F.expr("max_by(label, struct(weight, xxhash64(label, step)))")
+        unsettled = F.max("weight") > _own("weight")
+        label = F.when(unsettled & moves, heaviest).otherwise(_own("label"))
+        while True:
+            for _ in range(STEPS_PER_JOB):
+                labels = (
+                    graph.send(labels.selectExpr("node", "label", "step + 1 AS step"))
+                    .groupBy("node", "step", "label")
+                    .agg(F.expr("coalesce(sum(weight), 0) AS weight"), F.expr("max(loop) AS loop"))
+                    .groupBy("node", "step")
+                    .agg(label.alias("label"), unsettled.alias("unsettled"))
+                )
+            labels, seen = scratch.save_and_measure(labels, unsettled=F.count_if("unsettled"))
+            if not seen["unsettled"]:
+                return materialize(labels.select("node", "label"))
 
 
 def _own(column: str) -> Column:

@@ -2,6 +2,9 @@
 
 MLlib's FP-growth has no size limit, and owners that share a list of forty items would make it
 enumerate 2^40 sets. Here only sets already known to be frequent are extended, by one item.
+
+A row holds a set and the *rest* of a basket after it, as numbers. Each level is saved and dealt
+out anew, so a row expands to one row per item at most and a large basket spreads over all tasks.
 """
 
 from fractions import Fraction
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgelog.operators.joins import Lookup, lookup
+from edgelog.operators.partitioning import spread
 from edgelog.storage.scratch import Scratch, materialize
 
 
@@ -28,33 +32,44 @@ def frequent_itemsets(
         all_owners = members.select("owner").distinct().count()
         enough = F.col("owners") >= max(min_owners, ceil(min_support * all_owners))
         items = members.groupBy("item").agg(F.count("*").alias("owners")).where(enough)
+        items = materialize(items.select("item", F.monotonically_increasing_id().alias("number")))
 
         # A basket holds frequent items only, of which there are at most the mean number of items
-        # per owner divided by the support. Equal baskets are worked on once.
-        baskets = scratch.save(
-            lookup(members, Lookup(items.select("item"), "item", "semi"), spread_by=["owner"])
+        # per owner divided by the support.
+        found = (
+            lookup(members, Lookup(items, "item", "inner"), spread_by=["owner"])
             .groupBy("owner")
-            .agg(F.sort_array(F.collect_list("item")).alias("basket"))
-            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("number")).alias("rest"))
+            .groupBy(F.array().cast("array<bigint>").alias("numbers"), "rest")
             .agg(F.count("*").alias("owners"))
         )
-        singles = "posexplode(transform(basket, item -> array(item))) AS (last, itemset)"
-        found, levels = baskets.selectExpr("*", singles), []
+        found, levels = extend(found), []
         for _ in range(2, max_size + 1):
             if levels:
-                frequent = Lookup(levels[-1].select("itemset"), "itemset", "semi")
-                found = lookup(found, frequent, spread_by=["basket"])
-            found = _extend(found)
-            counts = found.groupBy("itemset").agg(F.sum("owners").alias("owners"))
+                frequent = Lookup(levels[-1].select("numbers"), "numbers", "semi")
+                found = lookup(found, frequent, spread_by=["rest"])
+            found = extend(scratch.save(regroup(found)))
+            counts = found.groupBy("numbers").agg(F.sum("owners").alias("owners"))
             levels.append(materialize(counts.where(enough)))
-    support = F.try_divide("owners", F.lit(all_owners))
-    return reduce(DataFrame.union, levels).withColumn("support", support)
+    parts = reduce(DataFrame.union, levels).withColumn("number", F.explode("numbers"))
+    return (
+        lookup(parts, Lookup(items, "number", "inner"), spread_by=["numbers"])
+        .groupBy("numbers", "owners")
+        .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
+        .select("itemset", "owners", F.try_divide("owners", F.lit(all_owners)).alias("support"))
+    )
 
 
-def _extend(found: DataFrame) -> DataFrame:
-    """Extend each set by each item of its basket that comes after position ``last``."""
-    return (
-        found.where("last + 1 < size(basket)")
-        .withColumn("last", F.expr("explode(sequence(last + 1, size(basket) - 1))"))
-        .withColumn("itemset", F.expr("array_append(itemset, basket[last])"))
+def extend(found: DataFrame) -> DataFrame:
+    """Move each item of the rest, in turn, into the set, and keep only what comes after it."""
+    return found.select("*", F.posexplode("rest").alias("at", "next")).selectExpr(
+        "array_append(numbers, next) AS numbers",
+        "slice(rest, at + 2, size(rest)) AS rest",
+        "owners",
     )
+
+
+def regroup(found: DataFrame) -> DataFrame:
+    """Merge the rows that will grow alike, and deal them out to all tasks."""
+    growing = found.where("size(rest) > 0").groupBy("numbers", "rest")
+    return spread(growing.agg(F.sum("owners").alias("owners")), "numbers", "rest")

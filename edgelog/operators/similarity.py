@@ -16,11 +16,15 @@ from edgelog.operators.ranking import number_rows
 from edgelog.storage.scratch import materialize
 
 
-def similar_owners(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs ``owner_a < owner_b`` whose ``similarity`` is at least ``threshold``.
+def similar_sets(
+    members: DataFrame, threshold: Fraction, min_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``owner`` with its ``set_id``, and the pairs of different sets that are alike.
 
     ``members`` holds distinct pairs of ``owner`` and ``item``; owners of fewer than ``min_size``
-    items are left out. Owners of equal sets are compared as one, and listed only at the end.
+    items are left out. Owners of equal sets share the smallest one's id and are compared as one,
+    so both results stay linear in the number of copies. A pair has ``set_a``, ``set_b`` and a
+    ``similarity`` of at least ``threshold``.
     """
     members = materialize(members)
     owners = materialize(_group_equal_sets(members, min_size))
@@ -29,8 +33,16 @@ def similar_owners(members: DataFrame, threshold: Fraction, min_size: int) -> Da
     frequencies = Lookup(members.groupBy("item").count(), "item", "inner")
     items = lookup(items, frequencies, spread_by=["owner"]).drop("owner")
     items = materialize(number_rows(items, order=["count", "item"], keys=["set_id"]))
+    return owners, _verify(_candidates(items, threshold), items, threshold)
+
+
+def similar_owners(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The result of ``similar_sets`` spelled out as all pairs ``owner_a < owner_b``.
 
-    alike = _verify(_candidates(items, threshold), items, threshold)
+    That is quadratic in the owners of one set, so prefer the grouped form for large tables.
+    """
+    owners, alike = similar_sets(members, threshold, min_size)
+    sets = owners.where("owner = set_id")
     equal = sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
     return _pairs_of_owners(materialize(alike.union(equal)), owners)
 

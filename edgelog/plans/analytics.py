@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgelog.analytics import audience, content, links, reliability, security, sketches, traffic
+from edgelog.analytics import (
+    audience,
+    caching,
+    content,
+    links,
+    reliability,
+    security,
+    sketches,
+    traffic,
+)
 from edgelog.plans.settings import AS_OF, or_scratch, star
 from edgelog.sources.tables import read_table
 
@@ -27,6 +36,11 @@ def cache_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return reliability.cache_efficiency(star(spark, folder))
 
 
+def simulate_cache_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily hit ratio and origin load if pages were cached for a minute, an hour or a day."""
+    return caching.simulate_cache_lifetimes(star(spark, folder))
+
+
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily response-time percentiles by cache state."""
     return reliability.latency_percentiles(star(spark, folder))
@@ -117,6 +131,11 @@ def similar_scanners(spark: SparkSession, folder: str) -> DataFrame:
     return security.similar_scanners(star(spark, folder))
 
 
+def scanner_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scanner's group of clients with equal targets, and the pairs of similar groups."""
+    return security.scanner_groups(star(spark, folder))
+
+
 def approx_rolling_visitors(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

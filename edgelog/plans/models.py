@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgelog.models import agents, anomalies, clients, forecast, recommend, requests
-from edgelog.plans.settings import NEW_CLIENTS_FROM, TRAIN_UNTIL, star
+from edgelog.plans.settings import AS_OF, NEW_CLIENTS_FROM, TRAIN_UNTIL, star
+from edgelog.sources.tables import read_table
 
 
 def classify_scanners(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +38,16 @@ def recommend_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours in which a network or a path had far more or far less traffic than usual."""
+    """Hours in which a network, a path or the site had far more or far less traffic than usual."""
     return anomalies.traffic_anomalies(star(spark, folder))
 
 
+def counter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Floods, dips and outages in the hourly counts of the edge servers that keep no logs."""
+    counters = read_table(spark, folder, "edge_counters")
+    return anomalies.counter_anomalies(counters, star(spark, folder), AS_OF)
+
+
 def agent_families(spark: SparkSession, folder: str) -> DataFrame:
     """Agent strings grouped by software, so that versions do not split the agent report."""
     return agents.agent_families(star(spark, folder))

@@ -37,6 +37,9 @@ SCHEMAS = {
     "autonomous_systems": "asn bigint, name string, droplist string",
     "registry_responses": "asn bigint, http_status int, body string",
     "droplist_downloads": "fetched_at timestamp, http_status int, body string",
+    "edge_counters": """
+        id bigint, hour_start timestamp, asn bigint, url_path bigint, request_count bigint
+    """,
 }
 
 STAR_TABLES = ("requests", "client_ips", "paths", "referers", "user_agents", "autonomous_systems")

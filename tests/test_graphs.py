@@ -1,7 +1,7 @@
 """Graph algorithms against exact solutions."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -100,5 +100,15 @@ def test_article_communities_are_modular(spark, sample):
         assert row["community_size"] == sizes[row["community"]]
 
 
+def test_no_article_has_a_strictly_heavier_community_than_its_own(spark, large_sample):
+    found = analytics.article_communities(spark, large_sample)
+    community, weights = dict(tuples(found, "url_path", "community")), defaultdict(Counter)
+    for src, dst, weight in clicks(large_sample):
+        if src in community and dst in community:
+            weights[src][community[dst]] += weight
+            weights[dst][community[src]] += weight
+    assert all(max(own.values()) == own[community[path]] for path, own in weights.items())
+
+
 def test_no_clicks_no_communities(spark, empty):
     assert analytics.article_communities(spark, empty).isEmpty()

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from edgelog.plans import models
-from edgelog.plans.settings import NEW_CLIENTS_FROM, TRAIN_UNTIL
+from edgelog.plans.settings import AS_OF, NEW_CLIENTS_FROM, TRAIN_UNTIL
 from tests.support import assert_same, query, read_rows, rows, tuples, utc, write_tables
 
 TABLE_SETS = ("large_sample", "sample", "odd", "empty")
@@ -154,8 +154,8 @@ def test_recommendations(run, folder):
 
 def test_anomalies_are_the_planted_ones(spark, tmp_path):
     start, chance, requests = utc("2024-01-01"), random.Random(3), []
-    spike, outage, lost_logs = 100, 205, 150
-    for hour in set(range(336)) - {lost_logs}:
+    spike, outage = 100, 205
+    for hour in range(336):
         rhythm = 2 if hour % 24 > 11 else 1
         for source in range(1, 7):
             size = rhythm * chance.randint(27, 33)
@@ -170,7 +170,7 @@ def test_anomalies_are_the_planted_ones(spark, tmp_path):
         paths=[{"id": 1, "path": "/viral/"}, {"id": 2, "path": "/down/"}],
         autonomous_systems=[{"asn": 1, "name": "NOISY"}],
     )
-    found = models.traffic_anomalies(spark, folder)
+    found = models.traffic_anomalies(spark, folder).where("kind != 'site'")
     assert tuples(found, "kind", "id", "name", "hour_start", "direction") == [
         ("network", 1, "NOISY", start + timedelta(hours=spike), "spike"),
         ("network", 2, None, start + timedelta(hours=outage), "drop"),
@@ -179,6 +179,34 @@ def test_anomalies_are_the_planted_ones(spark, tmp_path):
     ]
 
 
+def test_each_series_is_judged_by_its_own_history_in_every_hour(spark, tmp_path):
+    hours, chance = 1000, random.Random(4)
+    usual = {1: 30, 2: 30, 3: 30, 4: 30, 5: 4}
+    # By source and hour: a flood, a site-wide flood and outage, and two outages of over a week.
+    factors = {(1, 100): 100}
+    factors |= {(source, hour): by for source in usual for hour, by in ((200, 20), (300, 0))}
+    factors |= {(5, hour): 0 for hour in range(400, 600)}
+    factors |= {(2, hour): 0 for hour in range(750, hours)}
+    times = [AS_OF - timedelta(hours=hours - hour) for hour in range(hours)]
+    counters = [
+        {"hour_start": time, "asn": source, "url_path": 0}
+        | {"request_count": (level + chance.randint(0, 2)) * factors.get((source, hour), 1)}
+        for hour, time in enumerate(times)
+        for source, level in usual.items()
+        if factors.get((source, hour), 1)
+    ]
+    stray = {"hour_start": utc("1970-01-01"), "asn": 3, "url_path": 0, "request_count": 30}
+    folder = write_tables(tmp_path, edge_counters=[*counters, stray])
+    found = rows(models.counter_anomalies(spark, folder))
+    # One silent hour costs the smallest source five requests, which is too few to report.
+    del factors[5, 300]
+    flagged = {(row["kind"], row["id"], row["hour_start"]): row["direction"] for row in found}
+    assert {key[1:]: way for key, way in flagged.items() if key[0] == "network"} == {
+        (source, times[hour]): "spike" if by else "drop" for (source, hour), by in factors.items()
+    }
+    assert [flagged["site", None, times[hour]] for hour in (200, 300)] == ["spike", "drop"]
+
+
 def test_anomalies_are_rare(run, folder):
     flagged = rows(run(models.traffic_anomalies))
     assert len(flagged) <= len(read_rows(folder, "requests")) / 100
@@ -209,6 +237,27 @@ def test_agent_families_ignore_versions_platforms_and_compatibility_tokens(spark
     assert skiff == [(1, 2, 3), (2, 2, 3)]
 
 
+def test_each_common_browser_is_one_family_across_versions_and_platforms(spark, tmp_path):
+    windows, mac = "(Windows NT 10.0; Win64; x64)", "(Macintosh; Intel Mac OS X 10_15_7)"
+    iphone, android = "(iPhone; CPU iPhone OS 17_2 like Mac OS X)", "(Linux; Android 14; K Build/1)"
+    webkit = "AppleWebKit/537.36 (KHTML, like Gecko)"
+    families = {
+        f"{mac} {webkit} Version/17.2 Safari/605.1.15": "safari",
+        f"{iphone} {webkit} Version/16.6 Mobile/15E148 Safari/604.1": "safari",
+        f"{windows} {webkit} Chrome/120.0.0.0 Safari/537.36": "chrome",
+        f"{android} {webkit} Chrome/119.0.0.0 Mobile Safari/537.36": "chrome",
+        f"{iphone} {webkit} CriOS/120.0 Mobile/15E148 Safari/604.1": "chrome",
+        f"{windows} {webkit} Chrome/120.0.0.0 Safari/537.36 Edg/120.0.2210.91": "edge",
+        f"{android} {webkit} Chrome/120.0 Mobile Safari/537.36 EdgA/120.0": "edge",
+        "(Windows NT 10.0; rv:121.0) Gecko/20100101 Firefox/121.0": "firefox",
+        "(X11; Linux i686; rv:1.9.2) Gecko/20100308 Ubuntu/10.04 (lucid) Firefox/3.6": "firefox",
+        f"{iphone} {webkit} FxiOS/121.0 Mobile/15E148 Safari/605.1.15": "firefox",
+    }
+    agents = [{"id": n, "user_agent": f"Mozilla/5.0 {text}"} for n, text in enumerate(families)]
+    result = models.agent_families(spark, write_tables(tmp_path, user_agents=agents))
+    assert tuples(result, "agent_id", "family") == list(enumerate(families.values()))
+
+
 def test_every_agent_gets_one_family(run, folder):
     ids = sorted((row["id"],) for row in read_rows(folder, "user_agents"))
     assert tuples(run(models.agent_families).dropna(), "agent_id") == ids

@@ -6,9 +6,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from edgelog.operators.itemsets import frequent_itemsets
-from edgelog.operators.similarity import similar_owners
+from edgelog.operators.itemsets import extend, frequent_itemsets, regroup
+from edgelog.operators.similarity import similar_owners, similar_sets
 from tests.support import tuples
 
 
@@ -39,3 +40,19 @@ def test_a_long_shared_list_yields_only_sets_up_to_the_size_limit(spark):
     expected = [(list(subset), n, n / len(sets)) for subset, n in counts.items() if n >= 3]
     found = frequent_itemsets(members(spark, sets), Fraction(3, 7), min_owners=1, max_size=3)
     assert tuples(found) == sorted(expected)
+
+
+def test_a_botnet_with_one_target_list_gives_one_row_per_client(spark):
+    botnet = spark.range(100_000).selectExpr("id AS owner", "explode(sequence(1L, 9L)) AS item")
+    variant = spark.range(1, 11).selectExpr("-1L AS owner", "id AS item")
+    owners, alike = similar_sets(botnet.union(variant), Fraction(4, 5), min_size=5)
+    assert tuples(owners.groupBy("set_id").count()) == [(-1, 1), (0, 100_000)]
+    assert tuples(alike) == [(0, -1, 0.9)]
+
+
+def test_one_large_basket_spreads_over_several_tasks(spark):
+    basket = spark.sql("SELECT array(0) AS numbers, sequence(1, 200) AS rest, 1L AS owners")
+    pairs = extend(regroup(extend(basket)))
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200 * 199 // 2
+    assert max(per_task) < 2 * sum(per_task) / spark.sparkContext.defaultParallelism
