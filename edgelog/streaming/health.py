@@ -72,8 +72,8 @@ class ErrorRetries(DeltaTables):
     """
 
     DELTAS = {
-        "errors": Deltas(f"{_ERROR}, recovered_after_seconds bigint", _soonest, "time"),
-        "successes": Deltas(_REQUEST, lambda rows: rows.distinct(), "time"),
+        "errors": Deltas(f"{_ERROR}, recovered_after_seconds bigint", _soonest, "second"),
+        "successes": Deltas(_REQUEST, lambda rows: rows.distinct(), "second"),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
