@@ -28,7 +28,7 @@ def encode(
     def compute(texts: list[bytes]) -> pa.Array:
         encoder, decoder = compiled[Encoder], compiled[Decoder]
         ids = [np.frombuffer(encoder.encode(text), np.int32) for text in texts]
-        intact = [decoder.decode(own.tolist()).encode() == text for own, text in zip(ids, texts)]
+        intact = [decoder.decode(own).encode() == text for own, text in zip(ids, texts)]
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
         return pa.StructArray.from_arrays([lists, pa.array(intact)], ["token_ids", "round_trip"])
 
@@ -48,7 +48,7 @@ def decode(
         for batch in batches:
             lists = (ids.values for ids in batch)
             texts = (
-                None if ids is None or ids.null_count else decoder.decode(ids.to_numpy().tolist())
+                None if ids is None or ids.null_count else decoder.decode(ids.to_numpy())
                 for ids in lists
             )
             yield pa.array(texts, pa.string())

@@ -15,13 +15,17 @@ Composition is lazy: a state or weight is built when a text first reaches it, an
 
 import re
 from array import array
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
 from math import inf
 
+import numpy as np
+
 from edgelog.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 
-# Kept paths, states and weights are forgotten after this many words, which bounds the memory.
-REMEMBERED_WORDS = 400_000
+# Kept paths, states and weights are forgotten after this much new input, which bounds the memory.
+REMEMBERED_CHARACTERS = 4_000_000
+IDS_AT_ONCE = 2**16
 STRETCH_CHARACTERS = 2**18
 UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
@@ -140,6 +144,7 @@ class Encoder:
         else:
             unknown_score = min(scores.values()) - UNKNOWN_PENALTY
             self._weight = lambda previous, piece: -scores.get(piece, unknown_score)
+        self._longest_piece, self._remembered = max(map(len, self._outputs)), 0
         self._paths = Lazy(self.shortest_path)
         self._states = Lazy(self._state)
         self._arcs = Lazy(self._arc)
@@ -147,11 +152,11 @@ class Encoder:
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text."""
         normalised, parts, start = self.normalise(text), [], 0
-        if not self._by_word:
-            return self._fuse_unknowns(self.shortest_path(normalised))
         while start < len(normalised):
-            if len(self._paths) > REMEMBERED_WORDS:
+            if self._remembered > REMEMBERED_CHARACTERS:
                 self._forget()
+            if not self._by_word:
+                return self._fuse_unknowns(self.shortest_path(normalised))
             cut = _WORD_START.search(normalised, start + STRETCH_CHARACTERS)
             end = cut.start() if cut else len(normalised)
             words = _WORD.findall(normalised, start, end)
@@ -165,8 +170,9 @@ class Encoder:
         Arcs lead forward only, so one pass relaxes them all. One path per position is enough:
         unigram weights ignore the piece before, and BPE leaves a single path of finite weight.
         """
+        self._remembered += len(text)
         transitions, _ = self._states[""]
-        reached = [(0.0, "", b"", None)]
+        reached = deque([(0.0, "", b"", None)], self._longest_piece)
         for character in text:
             transitions, arcs = transitions[character]
             least, best = inf, None
@@ -220,6 +226,7 @@ class Encoder:
             transitions.clear()
         for table in (self._paths, self._states, self._arcs):
             table.clear()
+        self._remembered = 0
 
 
 class Decoder:
@@ -227,24 +234,23 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._outputs = [self._output(*entry) for entry in zip(model.pieces, model.kinds)]
+        self._outputs = np.array([*map(self._output, model.pieces, model.kinds)], object)
 
-    def decode(self, ids: list[int]) -> str | None:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str | None:
         """The text of some ids, or None if one is not in the vocabulary.
 
         Control pieces give nothing, and each byte that is not part of a character gives U+FFFD.
         """
-        model = self._model
-        if ids and not 0 <= min(ids) <= max(ids) < len(model.pieces):
+        model, ids, content, done = self._model, np.asarray(ids), bytearray(), 0
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(model.pieces):
             return None
-        outputs = list(map(self._outputs.__getitem__, ids))
-        if model.add_dummy_prefix or model.remove_extra_spaces:
-            for at, number in enumerate(ids):
-                marked = model.pieces[number].startswith(SPACE)
-                outputs[at] = outputs[at][marked:]
-                if outputs[at] or (marked and not model.remove_extra_spaces):
-                    break
-        content = b"".join(outputs)
+        at_start = model.add_dummy_prefix or model.remove_extra_spaces
+        while at_start and done < len(ids):
+            marked = model.pieces[ids[done]].startswith(SPACE)
+            content += self._outputs[ids[done]][marked:]
+            at_start, done = not content and (model.remove_extra_spaces or not marked), done + 1
+        for start in range(done, len(ids), IDS_AT_ONCE):
+            content += b"".join(self._outputs[ids[start : start + IDS_AT_ONCE]].tolist())
         try:
             return content.decode()
         except UnicodeDecodeError:

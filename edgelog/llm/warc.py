@@ -59,7 +59,8 @@ def write_archives(
     and further columns are ignored. No rows give no archives.
 
     A file is closed once it holds ``archive_bytes``. The folder's manifest is committed last and
-    lists only the files of successful tasks, so a retried task cannot repeat records.
+    lists only the files of successful tasks, so a retried task cannot repeat records. Beside it,
+    ``originals.parquet`` has the digest and first id of every payload that is revisited.
     """
     spark, payload = pages.sparkSession, utf8(html_column)
     rows = pages.select(

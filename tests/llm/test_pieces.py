@@ -81,7 +81,7 @@ def test_any_ids(ids):
 
 
 def test_forgetting_and_stretches_change_nothing(monkeypatch):
-    monkeypatch.setattr(transducer, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(transducer, "REMEMBERED_CHARACTERS", 50)
     monkeypatch.setattr(transducer, "STRETCH_CHARACTERS", 30)
     library, encoder, _ = variant()
     text = prose(2, 200).replace("a ", "a     ")
