@@ -11,6 +11,9 @@ from edgelog.llm.piece_model import PieceModel
 from edgelog.llm.texts import map_texts
 from edgelog.llm.transducer import Decoder, Encoder, Lazy
 
+# The more text is encoded at once, the more of its words repeat.
+BATCH_BYTES = 4 * 2**20
+
 
 def encode(
     docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text"
@@ -27,12 +30,13 @@ def encode(
 
     def compute(texts: list[bytes]) -> pa.Array:
         encoder, decoder = compiled[Encoder], compiled[Decoder]
-        ids = [np.frombuffer(encoder.encode(text), np.int32) for text in texts]
+        ids = encoder.encode(texts)
         intact = [decoder.decode(own).encode() == text for own, text in zip(ids, texts)]
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
         return pa.StructArray.from_arrays([lists, pa.array(intact)], ["token_ids", "round_trip"])
 
-    encoded = map_texts(text_column, compute, "token_ids array<int>, round_trip boolean")
+    kind = "token_ids array<int>, round_trip boolean"
+    encoded = map_texts(text_column, compute, kind, BATCH_BYTES)
     return docs.select(id_column, encoded.alias("encoded")).select(
         id_column, F.size("encoded.token_ids").cast("bigint").alias("n_tokens"), "encoded.*"
     )

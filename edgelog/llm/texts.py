@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 PORTION_BYTES = 2**18
-PORTION_ROWS = 256
+# A shorter text counts as this long, which bounds the number of texts in a portion.
+LEAST_TEXT_BYTES = 2**10
 _SPACE = re.compile(rb"\s")
 _CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 
@@ -35,7 +36,12 @@ def row_key(identifier: Column | str, text: Column | str) -> Column:
     )
 
 
-def map_texts(text: Column | str, compute: Callable[[list[bytes]], object], kind: str) -> Column:
+def map_texts(
+    text: Column | str,
+    compute: Callable[[list[bytes]], object],
+    kind: str,
+    portion_bytes: int = PORTION_BYTES,
+) -> Column:
     """A column of the DDL type ``kind``; ``compute`` gives one value for each of a list of texts.
 
     It gets the texts as UTF-8, a portion at a time, and returns a list or an Arrow array.
@@ -45,20 +51,20 @@ def map_texts(text: Column | str, compute: Callable[[list[bytes]], object], kind
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in portions(value.as_py() for value in batch):
+            for texts in portions((value.as_py() for value in batch), portion_bytes):
                 values = compute(texts)
                 yield values if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     return F.arrow_udf(over_batches, spark_type)(utf8(text))
 
 
-def portions(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """Consecutive texts in lists that are small enough to be worked on in the CPU's cache."""
+def portions(texts: Iterable[bytes], portion_bytes: int = PORTION_BYTES) -> Iterator[list[bytes]]:
+    """Consecutive texts in lists that, by default, can be worked on within the CPU's cache."""
     portion, size = [], 0
     for text in texts:
         portion.append(text)
-        size += len(text)
-        if size >= PORTION_BYTES or len(portion) == PORTION_ROWS:
+        size += max(len(text), LEAST_TEXT_BYTES)
+        if size >= portion_bytes:
             yield portion
             portion, size = [], 0
     if portion:

@@ -10,33 +10,32 @@ The encoding of a text is the shortest path through ``text ∘ normaliser ∘ le
   if no merge would cross between any two neighbours (Berglund and van der Merwe, 2023). Such
   pairs weigh 1 and all others infinity, so the shortest path is the model's own encoding.
 
-Composition is lazy: a state or weight is built when a text first reaches it, and then kept.
+A transition or weight is worked out when a text first needs it, and each distinct word of a batch
+is searched once.
 """
 
 import re
 from array import array
-from collections import deque
 from collections.abc import Callable, Sequence
 from math import inf
 
 import numpy as np
+import pyarrow as pa
 
+from edgelog.llm.lattice import Lexicon, Memo, shortest_paths
 from edgelog.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 
-# Kept paths, states and weights are forgotten after this much new input, which bounds the memory.
-REMEMBERED_CHARACTERS = 4_000_000
+WORDS_AT_ONCE = 2**13
 IDS_AT_ONCE = 2**16
-STRETCH_CHARACTERS = 2**18
 UNKNOWN_PENALTY = 10.0
-_WORD = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
 _WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
+# Stands for any character that occurs in no piece. A lone surrogate cannot be part of one.
+_FOREIGN = "\ud800"
 
 
 class Lazy(dict):
     """A table that works out an entry when it is first asked for."""
 
-    __slots__ = ("compute",)
-
     def __init__(self, compute: Callable):
         self.compute = compute
 
@@ -94,10 +93,9 @@ class MergeGrammar:
 
     def weight(self, previous: str, piece: str) -> float:
         """Replay the merges of both pieces in rank order, watching for one between them."""
-        right = self._histories[piece]
-        if not right or not previous:
-            return 1.0 if right else inf
-        left, right = iter(self._histories[previous]), iter(right)
+        if not self._histories[piece]:
+            return inf
+        left, right = iter(self._histories[previous]), iter(self._histories[piece])
         (left_rank, _, last), (right_rank, first, _) = next(left), next(right)
         while True:
             across = self._ranks.get(last + first, inf)
@@ -127,106 +125,75 @@ class MergeGrammar:
 
 
 class Encoder:
-    """Turns texts into piece ids, packed as 32-bit integers."""
+    """Turns texts into piece ids.
+
+    A piece is labelled by its id. The labels after those are the characters that need a fallback.
+    """
 
     def __init__(self, model: PieceModel):
-        self.normalise = Normaliser(model)
+        self._normalise, self._pieces = Normaliser(model), len(model.pieces)
         by_kind = Lazy(lambda kind: [i for i, own in enumerate(model.kinds) if own == kind])
-        self._outputs = {model.pieces[i]: _packed([i]) for i in by_kind[NORMAL]}
-        self._byte_ids = {int(model.pieces[i][1:-1], 16): i for i in by_kind[BYTE]}
+        self._byte_ids = np.array(sorted(by_kind[BYTE], key=model.pieces.__getitem__), np.int32)
         self._unknown = by_kind[UNKNOWN][0]
-        self._prefixes = {piece[:end] for piece in self._outputs for end in range(len(piece) + 1)}
-        # If no piece reaches from one word into the next, all paths meet between the words.
-        self._by_word = not any(_WORD_START.search(piece, 1) for piece in self._outputs)
         scores = {model.pieces[i]: model.scores[i] for i in by_kind[NORMAL]}
-        if model.algorithm == BPE:
-            self._weight = MergeGrammar(scores).weight
-        else:
-            unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-            self._weight = lambda previous, piece: -scores.get(piece, unknown_score)
-        self._longest_piece, self._remembered = max(map(len, self._outputs)), 0
-        self._paths = Lazy(self.shortest_path)
-        self._states = Lazy(self._state)
-        self._arcs = Lazy(self._arc)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole UTF-8 text."""
-        normalised, parts, start = self.normalise(text), [], 0
-        while start < len(normalised):
-            if self._remembered > REMEMBERED_CHARACTERS:
-                self._forget()
-            if not self._by_word:
-                return self._fuse_unknowns(self.shortest_path(normalised))
-            cut = _WORD_START.search(normalised, start + STRETCH_CHARACTERS)
-            end = cut.start() if cut else len(normalised)
-            words = _WORD.findall(normalised, start, end)
-            parts.append(b"".join(map(self._paths.__getitem__, words)))
-            start = end
-        return self._fuse_unknowns(b"".join(parts))
-
-    def shortest_path(self, text: str) -> bytes:
-        """The output of the lightest path that reads a normalised text.
-
-        Arcs lead forward only, so one pass relaxes them all. One path per position is enough:
-        unigram weights ignore the piece before, and BPE leaves a single path of finite weight.
-        """
-        self._remembered += len(text)
-        transitions, _ = self._states[""]
-        reached = deque([(0.0, "", b"", None)], self._longest_piece)
-        for character in text:
-            transitions, arcs = transitions[character]
-            least, best = inf, None
-            for back, piece, weights, output in arcs:
-                origin = reached[back]
-                distance = origin[0] + weights[origin[1]]
-                if distance < least:
-                    least, best = distance, (distance, piece, output, origin)
-            reached.append(best)
-        outputs, step = [], reached[-1]
-        while step:
-            outputs.append(step[2])
-            step = step[3]
-        return b"".join(outputs[::-1])
-
-    def _state(self, read: str) -> tuple[Lazy, list[tuple]]:
-        """The state after the characters ``read``: its transitions, and the arcs that end in it.
-
-        It stands for all places in the lexicon that those characters can lead to, and is named by
-        the longest of their endings that begins a piece.
-        """
-
-        def advance(character: str) -> tuple[Lazy, list[tuple]]:
-            longer = read + character
-            while len(longer) > 1 and longer not in self._prefixes:
-                longer = longer[1:]
-            return self._states[longer]
-
-        endings = (read[start:] for start in range(len(read)))
-        return Lazy(advance), [self._arcs[e] for e in endings if e in self._outputs or len(e) == 1]
-
-    def _arc(self, piece: str) -> tuple[int, str, Lazy, bytes]:
-        """How far back an arc starts, its input, its weight after each piece, and its output."""
-        if piece in self._outputs:
-            output = self._outputs[piece]
-        elif self._byte_ids:
-            output = _packed([self._byte_ids[byte] for byte in piece.encode()])
-        else:
-            output = _packed([self._unknown])
-        return -len(piece), piece, Lazy(lambda previous: self._weight(previous, piece)), output
-
-    def _fuse_unknowns(self, packed: bytes) -> bytes:
+        spellings = [*model.pieces, *sorted(set("".join(scores)) - scores.keys()), _FOREIGN]
+        labels = {spellings[i]: i for i in (*by_kind[NORMAL], *range(self._pieces, len(spellings)))}
+        self._foreign = labels[_FOREIGN]
+        self._lexicon = Lexicon(labels, self._foreign)
+        # If no piece reaches from one word into the next, all paths meet between the words.
+        self._by_word = not any(_WORD_START.search(piece, 1) for piece in scores)
+        merges, unknown_score = MergeGrammar(scores), min(scores.values()) - UNKNOWN_PENALTY
+
+        def weight(before: int, label: int) -> float:
+            if model.algorithm == BPE:
+                return merges.weight(spellings[before], spellings[label])
+            return -scores.get(spellings[label], unknown_score)
+
+        self._weight = Memo(weight, np.float32)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each of some whole UTF-8 texts."""
+        normalised = [self._normalise(text) for text in texts]
+        codes = np.frombuffer("".join(normalised).encode("utf-32-le"), np.int32)
+        if not len(codes):
+            return [codes] * len(texts)
+        text_bounds = np.cumsum([0, *map(len, normalised)])
+        is_bound, space = np.zeros(len(codes) + 1, bool), codes == ord(SPACE)
+        is_bound[1:-1] = self._by_word & space[1:] & ~space[:-1]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds * codes.itemsize), pa.py_buffer(codes)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = words.dictionary_encode()
+        blocks = range(0, len(words.dictionary), WORDS_AT_ONCE)
+        paths = [self._encode_words(words.dictionary.slice(at, WORDS_AT_ONCE)) for at in blocks]
+        ids = pa.concat_arrays(paths).take(words.indices)
+        cuts = ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds[1:-1])]
+        return [self._fuse_unknowns(own) for own in np.split(ids.values.to_numpy(), cuts)]
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        _, offsets, content = words.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.offset :][: len(words) + 1] // 4
+        codes = np.frombuffer(content, np.int32, bounds[-1])[bounds[0] :]
+        bounds -= bounds[0]
+        arcs = self._lexicon.compose(codes, bounds)
+        ends, labels = shortest_paths(arcs, bounds, self._weight, self._foreign)
+        fallback, sizes = labels >= self._pieces, np.ones(len(labels), np.int64)
+        characters, substitutes = codes[ends[fallback] - 1], self._unknown
+        if len(self._byte_ids):
+            sizes[fallback] += np.searchsorted([0x7F, 0x7FF, 0xFFFF], characters)
+            as_utf8 = characters.tobytes().decode("utf-32-le").encode()
+            substitutes = self._byte_ids[np.frombuffer(as_utf8, np.uint8)]
+        ids = labels.repeat(sizes).astype(np.int32)
+        ids[fallback.repeat(sizes)] = substitutes
+        word_starts = np.r_[0, sizes.cumsum()][np.searchsorted(ends, bounds, "right")]
+        return pa.ListArray.from_arrays(word_starts, ids)
+
+    def _fuse_unknowns(self, ids: np.ndarray) -> np.ndarray:
         """Without byte fallback, a run of unknown characters is one unknown piece."""
-        if self._byte_ids:
-            return packed
-        ids = array("i", packed)
-        return _packed([i for i, last in zip(ids, [-1, *ids]) if not i == last == self._unknown])
-
-    def _forget(self) -> None:
-        for transitions, _ in self._states.values():
-            transitions.clear()
-        for table in (self._paths, self._states, self._arcs):
-            table.clear()
-        self._remembered = 0
+        if len(self._byte_ids):
+            return ids
+        return ids[(ids != self._unknown) | (np.diff(ids, prepend=-1) != 0)]
 
 
 class Decoder:
@@ -261,7 +228,3 @@ class Decoder:
             return bytes([int(piece[1:-1], 16)])
         special = {CONTROL: "", UNKNOWN: self._model.unknown_text}
         return special.get(kind, piece.replace(SPACE, " ")).encode()
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()

@@ -1,16 +1,16 @@
 """The transducers give the same ids and texts as the SentencePiece library."""
 
 import os
-from array import array
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgelog.llm import pieces, plans, transducer
+from edgelog.llm import lattice, pieces, plans, transducer
 from edgelog.llm.piece_model import PieceModel
 from edgelog.llm.transducer import Decoder, Encoder
 from tests.llm.support import documents, in_order, odd_rows, prose
@@ -39,7 +39,7 @@ def variant(name: str = "as it is") -> tuple:
 
 
 def encode(encoder: Encoder, text: str) -> list[int]:
-    return array("i", encoder.encode(text.encode())).tolist()
+    return encoder.encode([text.encode()])[0].tolist()
 
 
 def test_sample_documents(spark, sample):
@@ -80,12 +80,14 @@ def test_any_ids(ids):
     assert decoder.decode([1, *ids, 0, 2]) == library.decode([1, *ids, 0, 2])
 
 
-def test_forgetting_and_stretches_change_nothing(monkeypatch):
-    monkeypatch.setattr(transducer, "REMEMBERED_CHARACTERS", 50)
-    monkeypatch.setattr(transducer, "STRETCH_CHARACTERS", 30)
+@pytest.mark.parametrize("few", [1, 10**9])
+@given(st.lists(TEXTS, max_size=12))
+@settings(deadline=None)
+def test_arrays_and_plain_loops_find_the_same_paths_in_any_batch(few, texts):
     library, encoder, _ = variant()
-    text = prose(2, 200).replace("a ", "a     ")
-    assert encode(encoder, text) == library.encode(text)
+    with patch.object(lattice, "FEW", few), patch.object(transducer, "WORDS_AT_ONCE", 5):
+        found = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found] == [library.encode(text) for text in texts]
 
 
 def test_odd_rows_make_the_round_trip(spark):
