@@ -46,6 +46,7 @@ def unusual_hours(
     Every network, every path and the whole site is a series. Its level, trend, and daily and
     weekly rhythm are learned from its own usual hours, so one series cannot raise an alarm for
     another. All hours from its first are judged, silent ones too, up to ``until`` if given.
+    Traffic of an unknown network counts for its path and for the site.
 
     ``score`` is the Poisson deviance residual in units of the series' own burstiness. An hour is
     flagged from ``min_score`` if it is off by ``min_change`` requests, and so is every hour of an
@@ -55,6 +56,7 @@ def unusual_hours(
     counts = (
         traffic.where("time IS NOT NULL")
         .selectExpr(f"floor(unix_seconds(time) / {HOUR}) AS hour", series, "requests")
+        .where("id IS NOT NULL OR kind = 'site'")
         .groupBy("kind", "id", "hour")
         .agg(F.sum("requests").alias("requests"))
     )
