@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edgelog.networks.droplist import latest, listed_networks, log_downloads, parse_downloads
 from edgelog.networks.registry import read_responses, registry_names
 from edgelog.sources.tables import read_table
+from edgelog.storage.parallel import run_together
 from edgelog.storage.scratch import Scratch
 from edgelog.warehouse.tables import Warehouse
 
@@ -75,12 +76,16 @@ def name_networks(warehouse: Warehouse, responses: Feed, downloads: Feed) -> Nam
     with Scratch(warehouse.spark) as scratch, warehouse.transaction():
         networks = apply_registry_names(stored, registry_names(responses()))
         networks, seen = scratch.save_and_measure(networks, nameless=nameless)
-        if seen["nameless"]:
-            current = scratch.save(parse_downloads(latest(downloads())))
-            warehouse.properties["droplist_notices"] = log_downloads(current)
+        current = parse_downloads(latest(downloads())) if seen["nameless"] else None
+        if current is not None:
             networks = apply_droplist(networks, listed_networks(current))
         networks = networks.hint("rebalance", "asn").observe(after, nameless.alias("nameless"))
-        warehouse.replace("autonomous_systems", networks)
+        notices = warehouse.properties.get("droplist_notices", [])
+        warehouse.properties["droplist_notices"], _ = run_together(
+            warehouse.spark,
+            lambda: notices if current is None else log_downloads(current),
+            lambda: warehouse.replace("autonomous_systems", networks),
+        )
     return Naming(looked_up, looked_up - after.get["nameless"])
 
 

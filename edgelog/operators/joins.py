@@ -25,6 +25,8 @@ HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 # Distinct eight-byte keys take a byte or more each in a compressed file.
 NUMBER_COMPRESSION = 8
+# Measuring a table with files this small is not worth a shuffle.
+ONE_TASK_BYTES = 2**20
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -74,8 +76,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     if limit <= 0:
         return False
     numbers_only = all(isinstance(field.dataType, _FIXED_WIDTH) for field in table.schema)
-    if numbers_only and estimated_bytes(table) * NUMBER_COMPRESSION <= limit:
+    estimate = estimated_bytes(table)
+    if numbers_only and estimate * NUMBER_COMPRESSION <= limit:
         return True
+    if estimate <= ONE_TASK_BYTES:
+        table = table.coalesce(1)
     row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(8))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
