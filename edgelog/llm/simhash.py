@@ -71,7 +71,7 @@ def drop_near_duplicates(
     groups = _groups(docs, id_column, text_column, shingle_words, max_distance)
     keepers = groups.where("key = component").select("key").distinct()
     keyed = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    # Dropping repeats first leaves no hot key, and the join reuses that shuffle.
+    # Dropping repeats first leaves the join no hot key.
     return keyed.dropDuplicates(["key"]).join(keepers.hint("merge"), "key", "semi").select("row.*")
 
 
