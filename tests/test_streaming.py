@@ -228,7 +228,7 @@ def test_runs_stay_few_and_are_rewritten_rarely(spark, tmp_path):
     for batch in range(batches):
         paths = f"explode(array('/shared/', '/{batch}/', '/{batch}/more/')) AS url_path"
         with articles.transaction():
-            counts = spark.sql(f"SELECT DATE '2024-01-01' AS date, {paths}, 1L AS count")
+            counts = spark.sql(f"SELECT 0 AS day, {paths}, 1L AS count")
             articles.add("counts", counts)
         assert len(articles.run_sizes("counts")) < 2 * GROWTH
     counts = dict(tuples(articles.current("counts"), "url_path", "count"))
