@@ -11,20 +11,19 @@ import numpy as np
 # Below this many arcs in one step, a plain loop is faster than array operations.
 FEW = 48
 _ARCS_AT_ONCE = 2**16
-_MEMO_BITS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Memo:
-    """A function of two small integers, applied to arrays through a cache of fixed size."""
+    """A function of two small integers, applied to arrays through a cache of 2^bits slots."""
 
-    def __init__(self, compute: Callable[[int, int], float], dtype: type):
-        self.compute = compute
-        self._keys, self._values = np.full(2**_MEMO_BITS, -1), np.zeros(2**_MEMO_BITS, dtype)
+    def __init__(self, compute: Callable[[int, int], float], dtype: type, bits: int):
+        self.compute, self._shift = compute, np.uint64(64 - bits)
+        self._keys, self._values = np.full(2**bits, -1), np.zeros(2**bits, dtype)
 
     def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys = first << 32 | second
-        slots = (keys.view(np.uint64) * _SPREAD >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+        slots = (keys.view(np.uint64) * _SPREAD >> self._shift).view(np.int64)
         values, missed = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
         if len(missed):
             new, which = np.unique(keys[missed], return_inverse=True)
@@ -52,7 +51,7 @@ class Lexicon:
         prefixes = sorted({word[:end] for word in labels for end in range(len(word) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self._writes, self._foreign = np.array([labels.get(p, -1) for p in prefixes]), foreign
-        self._next = Memo(lambda state, code: states.get(prefixes[state] + chr(code), -1), np.int64)
+        self._next = Memo(lambda at, code: states.get(prefixes[at] + chr(code), -1), np.int64, 19)
 
     def compose(self, codes: np.ndarray, bounds: np.ndarray) -> Arcs:
         """The arcs that read the code points of words, which lie end to end between ``bounds``."""

@@ -11,8 +11,8 @@ from edgelog.llm.piece_model import PieceModel
 from edgelog.llm.texts import map_texts
 from edgelog.llm.transducer import Decoder, Encoder, Lazy
 
-# The more text is encoded at once, the more of its words repeat.
-BATCH_BYTES = 4 * 2**20
+# The more text is encoded at once, the more of its words repeat, and the more memory it takes.
+BATCH_BYTES = 2**20
 
 
 def encode(

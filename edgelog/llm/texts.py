@@ -54,6 +54,8 @@ def map_texts(
             for texts in portions((value.as_py() for value in batch), portion_bytes):
                 values = compute(texts)
                 yield values if isinstance(values, pa.Array) else pa.array(values, arrow_type)
+        # The worker lives on to serve other jobs, and Arrow would keep its largest buffers.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, spark_type)(utf8(text))
 

@@ -149,7 +149,7 @@ class Encoder:
                 return merges.weight(spellings[before], spellings[label])
             return -scores.get(spellings[label], unknown_score)
 
-        self._weight = Memo(weight, np.float32)
+        self._weight = Memo(weight, np.float32, 20)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each of some whole UTF-8 texts."""
