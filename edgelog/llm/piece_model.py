@@ -24,6 +24,12 @@ class PieceModel:
     add_dummy_prefix: bool
     remove_extra_spaces: bool
 
+    @property
+    def user_defined(self) -> list[str]:
+        """The pieces, such as chat markers, that are never rewritten or split; longest first."""
+        own = (piece for piece, kind in zip(self.pieces, self.kinds) if kind == USER_DEFINED)
+        return sorted(own, key=len, reverse=True)
+
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
         """Read a file where the job is submitted; the model then travels with the job."""
@@ -50,7 +56,9 @@ class PieceModel:
         )
         unsupported = {
             "word and character models": model.algorithm not in (UNIGRAM, BPE),
-            "user-defined and unused pieces": {USER_DEFINED, UNUSED} & set(model.kinds),
+            "unused pieces": UNUSED in model.kinds,
+            "user-defined unigram pieces": model.algorithm == UNIGRAM and model.user_defined,
+            "user-defined pieces with unescaped spaces": " " in "".join(model.user_defined),
             "models without an unknown piece": UNKNOWN not in model.kinds,
             "spaces as suffixes or unescaped": trainer.get(24) or not normalizer.get(5, True),
             "denormalisation rules": denormalizer.get(2),

@@ -10,6 +10,9 @@ The encoding of a text is the shortest path through ``text ∘ normaliser ∘ le
   if no merge would cross between any two neighbours (Berglund and van der Merwe, 2023). Such
   pairs weigh 1 and all others infinity, so the shortest path is the model's own encoding.
 
+The user-defined pieces of a BPE model pass the normaliser unchanged. The leftmost longest ones are
+words of their own, whose single arc is lighter than any other path.
+
 A transition or weight is worked out when a text first needs it, and each distinct word of a batch
 is searched once.
 """
@@ -23,7 +26,16 @@ import numpy as np
 import pyarrow as pa
 
 from edgelog.llm.lattice import Lexicon, Memo, shortest_paths
-from edgelog.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
+from edgelog.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 
 WORDS_AT_ONCE = 2**13
 IDS_AT_ONCE = 2**16
@@ -52,6 +64,7 @@ class Normaliser:
         trie_end = 4 + int.from_bytes(model.character_map[:4], "little")
         self._units = array("I", model.character_map[4:trie_end])
         self._outputs = model.character_map[trie_end:]
+        self._protected = re.compile(_any_of(model.user_defined).encode())
 
     def __call__(self, text: bytes) -> str:
         if not text:
@@ -70,6 +83,10 @@ class Normaliser:
             return unit >> 10 << ((unit & 0x200) >> 6)
 
         while start < len(text):
+            if self._protected.pattern and (whole := self._protected.match(text, start)):
+                result += whole[0]
+                start = whole.end()
+                continue
             state, output, end = offset(units[0]), text[start : start + 1], start + 1
             for at in range(start, len(text)):
                 unit = units[state := state ^ text[at]]
@@ -93,7 +110,7 @@ class MergeGrammar:
 
     def weight(self, previous: str, piece: str) -> float:
         """Replay the merges of both pieces in rank order, watching for one between them."""
-        if not self._histories[piece]:
+        if not (self._histories[previous] and self._histories[piece]):
             return inf
         left, right = iter(self._histories[previous]), iter(self._histories[piece])
         (left_rank, _, last), (right_rank, first, _) = next(left), next(right)
@@ -137,7 +154,9 @@ class Encoder:
         self._unknown = by_kind[UNKNOWN][0]
         scores = {model.pieces[i]: model.scores[i] for i in by_kind[NORMAL]}
         spellings = [*model.pieces, *sorted(set("".join(scores)) - scores.keys()), _FOREIGN]
-        labels = {spellings[i]: i for i in (*by_kind[NORMAL], *range(self._pieces, len(spellings)))}
+        user_defined, fallbacks = set(by_kind[USER_DEFINED]), range(self._pieces, len(spellings))
+        labels = {spellings[i]: i for i in (*by_kind[NORMAL], *fallbacks, *user_defined)}
+        self._whole = re.compile(_any_of(model.user_defined))
         self._foreign = labels[_FOREIGN]
         self._lexicon = Lexicon(labels, self._foreign)
         # If no piece reaches from one word into the next, all paths meet between the words.
@@ -145,8 +164,11 @@ class Encoder:
         merges, unknown_score = MergeGrammar(scores), min(scores.values()) - UNKNOWN_PENALTY
 
         def weight(before: int, label: int) -> float:
+            if label in user_defined:
+                return -(len(spellings[label]) ** 2)
             if model.algorithm == BPE:
-                return merges.weight(spellings[before], spellings[label])
+                previous = _FOREIGN if before in user_defined else spellings[before]
+                return merges.weight(previous, spellings[label])
             return -scores.get(spellings[label], unknown_score)
 
         self._weight = Memo(weight, np.float32, 20)
@@ -161,6 +183,11 @@ class Encoder:
         is_bound, space = np.zeros(len(codes) + 1, bool), codes == ord(SPACE)
         is_bound[1:-1] = self._by_word & space[1:] & ~space[:-1]
         is_bound[text_bounds] = True
+        if self._whole.pattern:
+            for text, own_bounds in zip(normalised, (is_bound[start:] for start in text_bounds)):
+                for start, end in map(re.Match.span, self._whole.finditer(text)):
+                    own_bounds[start:end] = False
+                    own_bounds[start] = own_bounds[end] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds * codes.itemsize), pa.py_buffer(codes)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
@@ -228,3 +255,7 @@ class Decoder:
             return bytes([int(piece[1:-1], 16)])
         special = {CONTROL: "", UNKNOWN: self._model.unknown_text}
         return special.get(kind, piece.replace(SPACE, " ")).encode()
+
+
+def _any_of(spellings: list[str]) -> str:
+    return "|".join(map(re.escape, spellings))

@@ -11,17 +11,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgelog.llm import lattice, pieces, plans, transducer
-from edgelog.llm.piece_model import PieceModel
+from edgelog.llm.piece_model import USER_DEFINED, PieceModel
 from edgelog.llm.transducer import Decoder, Encoder
 from tests.llm.support import documents, in_order, odd_rows, prose
 from tests.support import physical_plan, read_rows, tuples
 
 FRAGMENTS = [*"ae \n\t▁.=é語😀ﬁ①́ ", "the", "ing", "    ", "<s>", "<0x41>", "\r\n"]
+# Markers made up for the test. They overlap, span words, and hold characters that get normalised.
+MARKERS = ("<|user|>", "<|end|>", "<|end|><|user|>", "|><", "ﬁ①", "▁<sep>▁the", "\n")
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
 @cache
-def variant(name: str = "as it is") -> tuple:
+def variant(name: str = "as it is", user_defined: tuple[str, ...] = ()) -> tuple:
     """The library's processor and the transducers. Fields appended to a model override its own."""
     content = Path(os.environ["TOKENIZER_DIR"], plans.PIECE_MODEL_FILE).read_bytes()
     if name == "normalising":
@@ -34,6 +36,8 @@ def variant(name: str = "as it is") -> tuple:
         content += rules.serialized_model_proto()
     if name == "unigram":
         content += b"\x12\x02\x18\x01"
+    for piece in map(str.encode, user_defined):
+        content += bytes([0x0A, len(piece) + 4, 0x0A, len(piece), *piece, 0x18, USER_DEFINED])
     model = PieceModel.parse(content)
     return sentencepiece.SentencePieceProcessor(model_proto=content), Encoder(model), Decoder(model)
 
@@ -60,6 +64,22 @@ def test_any_text(name, text):
     assert decoder.decode(ids) == library.decode(ids)
 
 
+@pytest.mark.parametrize("name", ["as it is", "normalising"])
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *MARKERS, "<sep>", "<|"])).map("".join)))
+@settings(deadline=None, max_examples=200)
+def test_user_defined_pieces_stay_whole(name, texts):
+    library, encoder, decoder = variant(name, MARKERS)
+    found = [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])]
+    assert found == [library.encode(text) for text in texts]
+    assert [decoder.decode(ids) for ids in found] == [library.decode(ids) for ids in found]
+
+
+@pytest.mark.parametrize("name, markers", [("unigram", MARKERS), ("as it is", ("<a b>",))])
+def test_user_defined_pieces_that_would_encode_differently_are_refused(name, markers):
+    with pytest.raises(ValueError, match="user-defined"):
+        variant(name, markers)
+
+
 def test_unigram_weights_give_the_path_of_the_highest_score():
     library, encoder, _ = variant("unigram")
     scores = {library.id_to_piece(number): library.get_score(number) for number in range(32_000)}
