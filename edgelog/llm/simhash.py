@@ -69,10 +69,13 @@ def drop_near_duplicates(
     Null ids rank last. Of rows that are equal in id and text, any one stays.
     """
     groups = _groups(docs, id_column, text_column, shingle_words, max_distance)
-    keepers = groups.where("key = component").select("key").distinct()
+    keepers = groups.where("key = component").selectExpr("key", "true AS kept")
     keyed = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    # Dropping repeats first leaves the join no hot key.
-    return keyed.dropDuplicates(["key"]).join(keepers.hint("merge"), "key", "semi").select("row.*")
+    # One aggregation both joins and drops repeats. Texts are shuffled once, and a row that is
+    # repeated very often leaves each task only once.
+    by_key = keyed.unionByName(keepers, allowMissingColumns=True).groupBy("key")
+    judged = by_key.agg(F.expr("first(row, true) AS row"), F.expr("bool_or(kept) AS kept"))
+    return judged.where("kept").select("row.*")
 
 
 def close_links(nodes: DataFrame, size: int, max_distance: int, scratch: Scratch) -> DataFrame:

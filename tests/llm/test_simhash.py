@@ -10,7 +10,7 @@ import xxhash
 from edgelog.llm import plans, simhash
 from edgelog.storage.scratch import Scratch
 from tests.llm.support import documents, in_order, odd_rows, prose, smallest_reachable
-from tests.support import read_rows, tuples
+from tests.support import physical_plan, read_rows, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -60,6 +60,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert in_order(tuples(kept, "doc_id", "text")) == in_order(expected)
 
 
+def test_texts_are_shuffled_once_and_after_repeats_are_dropped(spark, sample):
+    plan = physical_plan(simhash.drop_near_duplicates(plans.read_corpus_table(spark, sample)))
+    _, before_the_shuffle = plan.split("Exchange hashpartitioning")
+    assert "partial_first(row" in before_the_shuffle
+
+
 def test_crowded_buckets_are_tiled_without_losing_a_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_ROWS", 20)
     prints = random.Random(0).sample(range(2**19), 400)
