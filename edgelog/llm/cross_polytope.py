@@ -7,6 +7,7 @@ and a vector also probes the buckets that it missed most narrowly.
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -16,6 +17,8 @@ ROUNDS = 3
 MIN_WIDTH = 64
 BUCKETS_PER_VECTOR = 16
 CALIBRATION_PAIRS = 2_000
+VECTORS_AT_ONCE = 512
+_NOWHERE = np.iinfo(np.int64).max
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -61,15 +64,13 @@ class CrossPolytope:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket keys by vector, table and probe. The first probe is the vector's home."""
-        shape = (self.tables, self.axes, ROUNDS, self.width, 1)
-        flips = np.random.default_rng(self.seed).choice([-1.0, 1.0], shape)
-        tables = [self._probe(vectors, table, flips[table]) for table in range(self.tables)]
-        return np.stack(tables, axis=1).view(np.int64)
+        return np.stack([self.probe(vectors, table) for table in range(self.tables)], axis=1)
 
-    def _probe(self, vectors: np.ndarray, table: int, flips: np.ndarray) -> np.ndarray:
+    def probe(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """One table's bucket keys by vector and probe. They depend on no other vector."""
         count = len(vectors)
         keys, costs = scramble(np.full((count, 1), table + 1, np.uint64)), np.zeros((count, 1))
-        for rotation in flips:
+        for rotation in self._flips[table]:
             rotated = vectors.T
             for signs in rotation:
                 rotated = hadamard(rotated * signs)
@@ -81,7 +82,47 @@ class CrossPolytope:
             costs = (costs[:, :, None] + shortfall[:, None, :]).reshape(count, -1)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             keys, costs = (np.take_along_axis(part, best, axis=1) for part in (keys, costs))
-        return keys
+        return keys.view(np.int64)
+
+    @cached_property
+    def _flips(self) -> np.ndarray:
+        shape = (self.tables, self.axes, ROUNDS, self.width, 1)
+        return np.random.default_rng(self.seed).choice([-1.0, 1.0], shape)
+
+
+class Meetings:
+    """Picks one of the buckets in which two vectors meet, so that their link is counted once.
+
+    A vector's keys take more room than the vector, so they are worked out again instead of being
+    shuffled with it, and only as far as needed: most close pairs meet in the first table.
+    """
+
+    def __init__(self, hashing: CrossPolytope, vectors: np.ndarray):
+        self._hashing, self._vectors = hashing, vectors
+        self._keys = np.zeros((hashing.tables, len(vectors), hashing.probes), np.int64)
+        self._known = np.zeros((hashing.tables, len(vectors)), bool)
+
+    def first(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of rows, the smaller visited home in the first table that has one."""
+        buckets, waiting = np.full(len(left), _NOWHERE), np.arange(len(left))
+        for table in range(self._hashing.tables):
+            if not len(waiting):
+                break
+            one, other = self._probes(table, np.stack([left[waiting], right[waiting]]))
+            buckets[waiting] = np.minimum(
+                np.where(visits(one, other), other[:, 0], _NOWHERE),
+                np.where(visits(other, one), one[:, 0], _NOWHERE),
+            )
+            waiting = waiting[buckets[waiting] == _NOWHERE]
+        return buckets
+
+    def _probes(self, table: int, rows: np.ndarray) -> np.ndarray:
+        new = np.unique(rows[~self._known[table, rows]])
+        for start in range(0, len(new), VECTORS_AT_ONCE):
+            some = new[start : start + VECTORS_AT_ONCE]
+            self._keys[table, some] = self._hashing.probe(self._vectors[some], table)
+        self._known[table, new] = True
+        return self._keys[table, rows]
 
 
 def visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:

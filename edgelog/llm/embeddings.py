@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgelog.llm.buckets import Pairs, assign_tiles, compare_tiles, unite
-from edgelog.llm.cross_polytope import CrossPolytope, visits
+from edgelog.llm.cross_polytope import VECTORS_AT_ONCE, CrossPolytope, Meetings
 from edgelog.operators.graphs import connected_components
 from edgelog.operators.joins import Lookup, lookup
 from edgelog.storage.scratch import Scratch, materialize
 
 SHARD_ROWS = 256
-VECTORS_AT_ONCE = 512
 # Crowded buckets beyond the largest few are compared tile by tile, without this shortcut.
 MAX_CLIQUES = 256
 _USABLE = """forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -47,7 +46,9 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < probes <= 64):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and 1 to 64 probes")
-    vector = F.col(vector_column).cast("array<double>")
+    # Single precision is shuffled as it is, and widened inside the tasks.
+    ((_, kind),) = embeddings.select(vector_column).dtypes
+    vector = F.col(vector_column).cast(kind if kind == "array<float>" else "array<double>")
     digest = f"IF({_USABLE}, struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b), NULL)"
     rows = embeddings.select(F.col(id_column).alias("id"), vector.alias("vector"))
     rows = rows.withColumn("digest", F.expr(digest))
@@ -96,7 +97,7 @@ def _links(
     entries = nodes.selectExpr("node", "clique", "posexplode(keys) AS (probe, bucket)")
     entries = entries.withColumn("home", F.col("probe") % hashing.probes == 0).drop("probe")
     tiles = scratch.save(assign_tiles(entries, scratch, SHARD_ROWS))
-    vectors = Lookup(nodes.select("node", "copies", "vector", "keys"), "node", "inner")
+    vectors = Lookup(nodes.select("node", "copies", "vector"), "node", "inner")
     verified = compare_tiles(
         lookup(tiles, vectors, spread_by=["bucket", "high_shard"]),
         lambda rows, pairs: _verify(rows, pairs, hashing, threshold),
@@ -139,8 +140,7 @@ def _verify(rows: pa.RecordBatch, pairs: Pairs, hashing: CrossPolytope, threshol
         for name in ("node", "copies", "bucket", "home", "clique")
     )
     vectors, sizes = _padded(rows["vector"], hashing.width), np.diff(rows["vector"].offsets)
-    norms = np.linalg.norm(vectors, axis=1)
-    keys = rows["keys"].flatten().to_numpy().reshape(len(rows), hashing.tables, -1)
+    norms, meetings = np.linalg.norm(vectors, axis=1), Meetings(hashing, vectors)
     roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     for left, right in pairs:
         # A missing clique arrives as NaN, which differs even from itself.
@@ -150,7 +150,7 @@ def _verify(rows: pa.RecordBatch, pairs: Pairs, hashing: CrossPolytope, threshol
         dots = np.einsum("ij,ij->i", vectors[left], vectors[right])
         close = dots / (norms[left] * norms[right]) >= threshold
         left, right = left[close], right[close]
-        here = _first_meeting(keys[left], keys[right]) == buckets[left]
+        here = meetings.first(left, right) == buckets[left]
         left, right = left[here], right[here]
         links[left] += copies[right]
         links[right] += copies[left]
@@ -159,15 +159,6 @@ def _verify(rows: pa.RecordBatch, pairs: Pairs, hashing: CrossPolytope, threshol
     return {"node": nodes[found], "root": nodes[roots[found]], "links": links[found]}
 
 
-def _first_meeting(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Of the buckets that are home to one end of a pair and probed by the other, the smallest."""
-    first = np.full(len(one), np.iinfo(np.int64).max)
-    for table in range(one.shape[1]):
-        for guests, hosts in ((one[:, table], other[:, table]), (other[:, table], one[:, table])):
-            np.minimum(first, hosts[:, 0], out=first, where=visits(guests, hosts))
-    return first
-
-
 def _map_vectors(compute: Callable[[np.ndarray], pa.Array], width: int, kind: str) -> Column:
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from edgelog.llm import embeddings, plans
-from edgelog.llm.cross_polytope import CrossPolytope, hadamard, visits
+from edgelog.llm.cross_polytope import CrossPolytope, Meetings, hadamard, visits
 from tests.llm.support import in_order, smallest_reachable, with_clashing_columns
 from tests.support import read_rows, tuples
 
@@ -84,6 +84,17 @@ def test_recall_does_not_fall_with_the_size_of_the_corpus(size):
     assert np.any([visits(a, b) | visits(b, a) for a, b in zip(one, other)], axis=0).mean() >= 0.97
 
 
+def test_a_pair_meets_first_in_the_same_bucket_whatever_else_a_task_holds():
+    chance, hashing = np.random.default_rng(4), CrossPolytope.tuned(64, 10**6, 0.9, 0.9999, 8, 0)
+    originals = unit(chance.normal(size=(600, 64)))
+    vectors, rows = np.vstack([originals, turned(originals, 0.92, chance)]), np.arange(600)
+    found, keys = Meetings(hashing, vectors).first(rows, rows + 600), hashing.buckets(vectors)
+    for row in rows[::20]:
+        pair = [row + 600, row]
+        assert Meetings(hashing, vectors[pair]).first(rows[:1], rows[1:2]) == found[row]
+        assert found[row] in keys[pair, :, 0] and all(found[row] in own for own in keys[pair])
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     assert hadamard(np.eye(16)) == pytest.approx(np.array(signs) / 4)
