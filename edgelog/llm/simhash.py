@@ -51,9 +51,12 @@ def near_duplicate_groups(
     each other. Repeated rows are returned as often as they occur. A null id names a component
     only if it has no other. Further columns are ignored.
     """
-    groups = _groups(docs, id_column, text_column, shingle_words, max_distance)
-    return groups.select(
-        F.col("key.id").alias(id_column), "fingerprint", F.col("component.id").alias("component_id")
+    rows = materialize(_fingerprinted(docs, id_column, text_column, shingle_words))
+    components = Lookup(_components(rows, max_distance), "node")
+    return lookup(rows, components, spread_by=["key"]).select(
+        F.col("key.id").alias(id_column),
+        F.col("node").alias("fingerprint"),
+        F.col("component.id").alias("component_id"),
     )
 
 
@@ -68,8 +71,8 @@ def drop_near_duplicates(
 
     Null ids rank last. Of rows that are equal in id and text, any one stays.
     """
-    groups = _groups(docs, id_column, text_column, shingle_words, max_distance)
-    keepers = groups.where("key = component").selectExpr("key", "true AS kept")
+    rows = _fingerprinted(docs, id_column, text_column, shingle_words)
+    keepers = _components(rows, max_distance).selectExpr("component AS key", "true AS kept")
     keyed = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
     # One aggregation both joins and drops repeats. Texts are shuffled once, and a row that is
     # repeated very often leaves each task only once.
@@ -119,19 +122,21 @@ def block_masks(size: int, max_distance: int) -> list[int]:
     return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
-def _groups(
-    docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int
+def _fingerprinted(
+    docs: DataFrame, id_column: str, text_column: str, shingle_words: int
 ) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the smallest key of its ``component``."""
+    """Each row's ``key``, and its fingerprint as ``node``."""
     key, node = row_key(id_column, text_column), fingerprint(text_column, shingle_words)
-    rows = materialize(docs.select(key.alias("key"), node.alias("node")))
-    with Scratch(docs.sparkSession) as scratch:
+    return docs.select(key.alias("key"), node.alias("node"))
+
+
+def _components(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``node`` with the smallest key that it can reach, its ``component``."""
+    with Scratch(rows.sparkSession) as scratch:
         distinct = rows.groupBy("node").agg(F.min("key").alias("key"))
         nodes, seen = scratch.save_and_measure(distinct, size=F.count("*"))
         links = close_links(nodes, seen["size"], max_distance, scratch)
-        components = connected_components(nodes, links, named_by="key").drop("size")
-    grouped = lookup(rows, Lookup(components, "node"), spread_by=["key"])
-    return grouped.withColumnRenamed("node", "fingerprint")
+        return connected_components(nodes, links, named_by="key").drop("size")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
