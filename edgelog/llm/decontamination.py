@@ -3,28 +3,19 @@
 Documents and items are joined on *seeds*, their runs of ``min_match`` tokens. Pairs whose seeds
 could cover enough of the item are tiled, and the share of the item under tiles decides.
 
-The join is a broadcast hash join inside the scan, so the corpus is never shuffled. A benchmark
-is measured first; one that is larger than ``block_bytes`` is joined a block at a time.
+The benchmark is measured first. Up to ``broadcast_bytes``, the join is a broadcast hash join inside
+the scan. A larger one is joined by shuffling seeds (``seed_join``). Both give the same rows.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgelog.llm.hashing import RunningHash
-from edgelog.llm.texts import folded_characters, map_texts, utf8
-from edgelog.llm.tiling import greedy_tiles
-from edgelog.storage.scratch import materialize
-
-# A seed that stands in more places of a block than this is template wording.
-TEMPLATE_PLACES = 16
-# Kana and Han ideographs, which are written without spaces and count as a token each.
-_UNSPACED = (0x3040, 0xA000)
-_FILTER_BITS = 24
+from edgelog.llm.seed_join import TILES, contained_items
+from edgelog.llm.seeds import SeedIndex
+from edgelog.llm.texts import map_texts, text_digest, utf8
+from edgelog.operators.joins import Lookup, lookup
 
 
 @dataclass(frozen=True)
@@ -41,7 +32,11 @@ class Benchmark:
     text_column: str = "text"
     min_match: int = 4
     min_coverage: float = 0.6
-    block_bytes: int = 8 * 2**20
+    broadcast_bytes: int = 8 * 2**20
+
+    def __post_init__(self):
+        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("need min_match >= 1 and 0 < min_coverage <= 1")
 
 
 def find_contamination(
@@ -53,125 +48,51 @@ def find_contamination(
     Null and empty texts contain nothing. Ids are passed on as they are, null or repeated, and
     further columns are ignored.
     """
-    found = None
-    for matches in _matches_by_block(benchmark, text_column):
-        more = docs.select(id_column, F.inline(matches))
-        found = more if found is None else materialize(found).union(more)
-    return found
+    if _fits_broadcast(benchmark):
+        return docs.select(id_column, F.inline(_matches_in_scan(benchmark, text_column)))
+    rows = docs.select(F.col(id_column).alias("id"), text_digest(text_column).alias("digest"))
+    matches = Lookup(_matches_by_digest(docs, benchmark, text_column), "digest", "inner")
+    return lookup(rows, matches, spread_by=["id"]).select(
+        F.col("id").alias(id_column), "item_id", "item_tokens", "coverage", "tiles"
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: Benchmark, text_column: str = "text"
 ) -> DataFrame:
     """The rows that contain no item, unchanged. Null texts and repeated clean rows all stay."""
-    for block, matches in enumerate(_matches_by_block(benchmark, text_column)):
-        docs = (materialize(docs) if block else docs).where(F.size(matches) == 0)
-    return docs
-
-
-def tokenize(texts: list[bytes], hasher: RunningHash) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of all texts in one array, and the bounds between the texts."""
-    tokens, counts = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)
-    for codes, owners in folded_characters(texts, str.isalnum):
-        inside = codes != 0
-        spaced = inside & ((codes < _UNSPACED[0]) | (codes >= _UNSPACED[1]))
-        apart = ~(spaced[1:] & spaced[:-1])
-        starts, ends = (np.flatnonzero(side & apart) + 1 for side in (inside[1:], inside[:-1]))
-        tokens.append(hasher.spans(codes, starts, ends))
-        counts += np.bincount(owners[starts], minlength=len(texts))
-    return np.concatenate(tokens), np.r_[0, counts.cumsum()]
-
-
-class SeedIndex:
-    """The seeds of one block of items, sorted by hash, and the search of texts against them."""
-
-    def __init__(self, ids: list, texts: list[bytes], min_match: int, min_coverage: float):
-        self.ids, self.min_match, self.min_coverage = ids, min_match, min_coverage
-        self.tokens, self.bounds = tokenize(texts, RunningHash())
-        self.sizes, self.hasher = np.diff(self.bounds), RunningHash()
-        places, seeds = _seeds(self.tokens, self.bounds, min_match, RunningHash())
-
-        # Template wording would pair a document with every item that uses it. Where an item needs
-        # more than that to be covered, the wording is not indexed but taken as always present.
-        _, which, counts = np.unique(seeds, return_inverse=True, return_counts=True)
-        template = counts[which] > TEMPLATE_PLACES
-        items, covered = self._covered(places[template])
-        self.granted = np.zeros(len(ids), np.int64)
-        self.granted[items] = np.where(covered / self.sizes[items] < min_coverage, covered, 0)
-        indexed = ~template | (self.granted[_owners(self.bounds, places)] == 0)
-
-        order = np.argsort(seeds[indexed])
-        self.seeds, self.places = seeds[indexed][order], places[indexed][order]
-        self.occupied = np.zeros(2**_FILTER_BITS // 8, np.uint8)
-        np.bitwise_or.at(self.occupied, *_filter_slots(self.seeds))
-
-    def search(self, texts: list[bytes]) -> list[list[tuple]]:
-        """For each text, the id, size, coverage and tiles of every item that it contains."""
-        tokens, bounds = tokenize(texts, self.hasher)
-        places, seeds = _seeds(tokens, bounds, self.min_match, self.hasher)
-        slots, bits = _filter_slots(seeds)
-        hits = np.flatnonzero(self.occupied[slots] & bits)
-        first, stop = (np.searchsorted(self.seeds, seeds[hits], side) for side in ("left", "right"))
-        joined = np.stack([_owners(bounds, places[hits]), first, stop], axis=1)[first < stop]
-        postings: dict[int, list[np.ndarray]] = {}
-        for row, low, high in np.unique(joined, axis=0).tolist():
-            postings.setdefault(row, []).append(self.places[low:high])
-        found: list[list[tuple]] = [[] for _ in texts]
-        for row, shared in postings.items():
-            doc = tokens[bounds[row] : bounds[row + 1]]
-            found[row] = list(self._tile(doc, np.sort(np.concatenate(shared))))
-        return found
-
-    def _tile(self, doc: np.ndarray, shared_places: np.ndarray) -> Iterator[tuple]:
-        items, covered = self._covered(shared_places)
-        at_most = (covered + self.granted[items]) / self.sizes[items]
-        for item in items[at_most >= self.min_coverage]:
-            tokens = self.tokens[self.bounds[item] : self.bounds[item + 1]]
-            tiles = greedy_tiles(tokens, doc, self.min_match, self.hasher)
-            coverage = sum(tile.length for tile in tiles) / len(tokens)
-            if coverage >= self.min_coverage:
-                yield self.ids[item], len(tokens), coverage, sorted(tiles)
-
-    def _covered(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The items that own some sorted seed places, and their tokens under those seeds."""
-        items, which = np.unique(_owners(self.bounds, places), return_inverse=True)
-        fresh = np.minimum(np.diff(places, append=len(self.tokens)), self.min_match)
-        return items, np.bincount(which, fresh).astype(np.int64)
-
-
-def _matches_by_block(benchmark: Benchmark, text_column: str) -> Iterator[Column]:
-    """For each block of the benchmark, the array of its items that a text contains."""
-    if benchmark.min_match < 1 or not 0 < benchmark.min_coverage <= 1:
-        raise ValueError("need min_match >= 1 and 0 < min_coverage <= 1")
-    columns = F.col(benchmark.id_column).alias("id"), utf8(benchmark.text_column).alias("text")
-    items = benchmark.items.select(*columns).distinct()
-    size = items.agg(F.sum(F.length("text") + 16)).first()[0] or 1
-    blocks = math.ceil(size / benchmark.block_bytes)
-    kind = f"""array<struct<
-        item_id: {items.schema["id"].dataType.simpleString()}, item_tokens: int, coverage: double,
-        tiles: array<struct<item_start: int, doc_start: int, length: int>>>>"""
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        ids, texts = [row["id"] for row in rows], [bytes(row["text"]) for row in rows]
-        index = SeedIndex(ids, texts, benchmark.min_match, benchmark.min_coverage)
-        # Spark ships a function of this size to the executors as a broadcast.
-        yield map_texts(text_column, index.search, kind)
+    if _fits_broadcast(benchmark):
+        return docs.where(F.size(_matches_in_scan(benchmark, text_column)) == 0)
+    leaks = _matches_by_digest(docs, benchmark, text_column).select("digest").distinct()
+    rows = docs.select(text_digest(text_column).alias("digest"), F.struct("*").alias("row"))
+    # Only a salted join computes this. Unlike the row itself, it can be hashed whatever the types.
+    rows = rows.withColumn("spelled", F.col("row").cast("string"))
+    return lookup(rows, Lookup(leaks, "digest", "anti"), spread_by=["spelled"]).select("row.*")
 
 
-def _owners(bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.searchsorted(bounds, places, "right") - 1
+def _items(benchmark: Benchmark) -> DataFrame:
+    columns = F.col(benchmark.id_column).alias("item_id"), utf8(benchmark.text_column).alias("text")
+    return benchmark.items.select(*columns).distinct()
 
 
-def _seeds(
-    tokens: np.ndarray, bounds: np.ndarray, length: int, hasher: RunningHash
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the runs of ``length`` tokens that lie within one text."""
-    text_ends = np.repeat(bounds[1:], np.diff(bounds))
-    places = np.flatnonzero(np.arange(len(tokens)) + length <= text_ends)
-    return places, hasher.windows(tokens, length)[places]
+def _fits_broadcast(benchmark: Benchmark) -> bool:
+    size = _items(benchmark).agg(F.sum(F.length("text") + 16)).first()[0] or 0
+    return size <= benchmark.broadcast_bytes
 
 
-def _filter_slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each seed's byte and bit in the filter that spares most seeds the binary search."""
-    slots = (seeds >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
-    return slots >> 3, (1 << (slots & 7)).astype(np.uint8)
+def _matches_in_scan(benchmark: Benchmark, text_column: str) -> Column:
+    """The array of the items that a text contains, for a benchmark that may be broadcast."""
+    items = _items(benchmark)
+    kind = f"""array<struct<
+        item_id: {items.schema["item_id"].dataType.simpleString()}, item_tokens: int,
+        coverage: double, tiles: {TILES}>>"""
+    rows = items.collect()
+    ids, texts = [row["item_id"] for row in rows], [bytes(row["text"]) for row in rows]
+    index = SeedIndex(ids, texts, benchmark.min_match, benchmark.min_coverage)
+    # Spark ships a function of this size to the executors as a broadcast.
+    return map_texts(text_column, index.search, kind)
+
+
+def _matches_by_digest(docs: DataFrame, benchmark: Benchmark, text_column: str) -> DataFrame:
+    texts = docs.select(text_digest(text_column).alias("digest"), utf8(text_column).alias("text"))
+    return contained_items(texts, _items(benchmark), benchmark.min_match, benchmark.min_coverage)

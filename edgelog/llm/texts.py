@@ -23,6 +23,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def text_digest(text: Column | str) -> Column:
+    """128 bits that stand for a text in joins; null counts as empty."""
+    content = utf8(text)
+    return F.struct(F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b"))
+
+
 def row_key(identifier: Column | str, text: Column | str) -> Column:
     """A join key that tells documents apart even if ids repeat or are null.
 

@@ -1,15 +1,18 @@
 """Greedy string tiling against its definition, and benchmark items planted in documents."""
 
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgelog.llm import plans
-from edgelog.llm.decontamination import Benchmark, SeedIndex, drop_contaminated, find_contamination
+from edgelog.llm import plans, seed_join
+from edgelog.llm.decontamination import Benchmark, drop_contaminated, find_contamination
 from edgelog.llm.hashing import RunningHash
+from edgelog.llm.seeds import SeedIndex
 from edgelog.llm.tiling import greedy_tiles
 from tests.llm.support import documents, in_order, odd_rows, prose
 from tests.support import physical_plan, read_rows, tuples
@@ -55,8 +58,8 @@ def test_sample_documents(spark, sample):
     assert "Exchange" not in physical_plan(found)
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 200])
-def test_reordered_and_restyled_items_are_caught(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 200])
+def test_reordered_and_restyled_items_are_caught(spark, broadcast_bytes):
     words = prose("item", 30).split()
     first, second, third = (" ".join(words[at : at + 10]) for at in (0, 10, 20))
     tests = [(1, " ".join(words))] * 2 + [(2, None), (3, "too short"), (None, "天地玄黃宇宙洪荒")]
@@ -67,7 +70,7 @@ def test_reordered_and_restyled_items_are_caught(spark, block_bytes):
     ]
     clean = [(4, f"{first} " * 5), (5, " ".join(words[::-1])), (6, "too short"), *odd_rows()]
     docs = documents(spark, leaks + clean)
-    benchmark = Benchmark(items(spark, tests), block_bytes=block_bytes)
+    benchmark = Benchmark(items(spark, tests), broadcast_bytes=broadcast_bytes)
     found = tuples(find_contamination(docs, benchmark), "doc_id", "item_id", "coverage")
     assert found == [(1, 1, 1.0), (2, 1, 2 / 3), (3, None, 1.0)]
     kept = drop_contaminated(docs, benchmark)
@@ -85,12 +88,42 @@ def test_template_wording_is_not_indexed_but_still_counts():
     assert found == [[], [(7, 16, 0.75, [(0, 0, 12)])]]
 
 
+def test_the_shuffled_join_equals_tiling_every_pair(spark, as_if_huge):
+    template = "which one of the following statements is true"
+    tests = [(number, f"{template} {prose(number, 8)}") for number in range(20)]
+    tests += [(20, f"{template} now"), (21, "la " * 30 + "end"), (21, tests[3][1])]
+    rows = [(0, template), (1, " ".join(tests[7][1].split()[:12])), (2, "la " * 40)]
+    rows += [(3, "la " * 10), (4, prose("clean", 30))]
+    rows += [(number, f"{prose(3, 8)} and {template}") for number in range(5, 12)]
+    expected = []
+    for (doc_id, text), (item_id, item) in product(rows, tests):
+        tiles = sorted(plain_tiles(item.split(), text.split(), 4))
+        if (coverage := sum(length for *_, length in tiles) / len(item.split())) >= 0.6:
+            expected.append((doc_id, item_id, len(item.split()), coverage, tiles))
+    benchmark = Benchmark(items(spark, tests), broadcast_bytes=0)
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert "Broadcast" not in physical_plan(found)
+    found = [(*row[:4], [tuple(tile) for tile in row["tiles"]]) for row in found.collect()]
+    assert in_order(found) == in_order(expected)
+
+
+@pytest.mark.parametrize("address_bits, strangers", [(22, 0.01), (4, 1)])
+def test_the_filter_loses_no_seed_however_full(spark, monkeypatch, address_bits, strangers):
+    monkeypatch.setattr(seed_join, "MAX_FILTER_ADDRESS_BITS", address_bits)
+    own, others = np.random.default_rng(0).integers(2**64, size=(2, 5_000), dtype=np.uint64)
+    table = spark.createDataFrame(pa.table({"seed": own.view(np.int64)}))
+    known = seed_join.SeedFilter(table, len(own))
+    assert known.passes(own).all() and known.passes(others).mean() <= strangers
+
+
 def test_a_periodic_item_in_a_long_periodic_text():
     (found,) = SeedIndex([1], [b"la " * 300 + b"end"], 4, 0.6).search([b"la " * 200_000])
     assert found == [(1, 301, 300 / 301, [(0, 0, 300)])]
 
 
-def test_empty_tables(spark):
-    assert drop_contaminated(documents(spark, [(1, "a")]), Benchmark(items(spark, []))).count() == 1
-    benchmark = Benchmark(items(spark, [(1, "a b c d")]))
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_empty_tables(spark, broadcast_bytes):
+    nothing = Benchmark(items(spark, []), broadcast_bytes=broadcast_bytes)
+    assert drop_contaminated(documents(spark, [(1, "a")]), nothing).count() == 1
+    benchmark = Benchmark(items(spark, [(1, "a b c d")]), broadcast_bytes=broadcast_bytes)
     assert tuples(find_contamination(documents(spark, []), benchmark)) == []
