@@ -72,4 +72,6 @@ def extend(found: DataFrame) -> DataFrame:
 def regroup(found: DataFrame) -> DataFrame:
     """Merge the rows that will grow alike, and deal them out to all tasks."""
     growing = found.where("size(rest) > 0").groupBy("numbers", "rest")
-    return spread(growing.agg(F.sum("owners").alias("owners")), "numbers", "rest")
+    merged = growing.agg(F.sum("owners").alias("owners"))
+    # Spark may skip a second shuffle on the grouping keys, and then pack the rows into one task.
+    return spread(merged.withColumn("lot", F.xxhash64("numbers", "rest")), "lot").drop("lot")
