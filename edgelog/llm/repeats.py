@@ -160,7 +160,7 @@ def _search(
     fields = "concat_ws(' ', bucket, nearest, farthest, length(before), '')"
     digest = F.unhex(F.sha2(F.concat(F.expr(fields).cast("binary"), "before", "after"), 256))
     placed = placed.withColumn("digest", digest)
-    distinct = placed.groupBy("digest", "bucket", *_SEGMENT).count()
+    distinct = placed.groupBy("digest", "bucket", *_SEGMENT).agg(F.sum(F.size("positions")))
     buckets = distinct.repartition("bucket").sortWithinPartitions("bucket")
     reports = Lookup(scratch.save(_map_rows(buckets, scan, columns)), "digest", "inner")
     return lookup(placed.select("digest", "key", "positions"), reports, spread_by=["key"])

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,6 +23,8 @@ from tests.llm.support import documents, in_order, odd_rows, prose
 from tests.support import read_rows, tuples
 
 SMALL_TEXTS = st.lists(st.text("ab", max_size=40).map(str.encode), min_size=1, max_size=6)
+PASSAGE = prose("ten times", 700, "a b c d e f")[:2_000]
+TEN_TIMES = "".join(f"{number}{PASSAGE}" for number in range(10))
 
 
 def covered_bytes(texts: list[bytes], length: int) -> list[bytes]:
@@ -89,6 +92,12 @@ def test_odd_rows_boundaries_and_periodic_text(spark):
     assert in_order(row[1:] for row in found) == in_order(expected_rows(rows, 400))
 
 
+@pytest.mark.parametrize("text", ["x" * 1_000, TEN_TIMES], ids=["one byte", "passage"])
+def test_text_that_recurs_only_within_one_document_is_removed(spark, text):
+    rows = [(1, text)]
+    assert tuples(repeats.remove_repeats(documents(spark, rows))) == expected_rows(rows, 400)
+
+
 def test_groups_hold_all_occurrences_also_when_buckets_are_split(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_SEGMENTS", 8)
     shared = prose("shared", 8)
