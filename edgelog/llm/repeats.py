@@ -8,11 +8,15 @@ the same one, so every interval that matters lies within one bucket.
 2. The other suffixes are cut out as segments, each as far as the text's anchors stay shared.
    Equal segments travel as one row with a count, and crowded buckets are split at pivots.
 3. Each bucket is sorted and scanned for maximal repeats, comparing the bytes themselves.
+
+Removal only needs the bytes that repeats cover, so its segments end with their sheet or period.
+To list repeats whole, those that fill their segments are searched again with longer ones.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -34,6 +38,7 @@ SHEET_BYTES = 2**15
 # A bucket with more distinct segments than this is split.
 BUCKET_SEGMENTS = 1_000
 ROWS_AT_ONCE = 256
+_REPEAT = ("repeat_id", "length", "occurrences")
 _SEGMENT = ("after", "before", "nearest", "farthest")
 _PLACED = (
     "positions array<int>, bucket bigint, splitting string, "
@@ -52,10 +57,10 @@ def maximal_repeats(
     """Every occurrence of every maximal repeat of at least ``min_length`` UTF-8 bytes.
 
     Rows have the ``repeat_id``, its ``length``, its number of ``occurrences``, and one of them as
-    the document's id and a byte ``start``. Repeats never cross documents. One that crosses a
-    multiple of ``sheet_bytes`` in a text, or runs through periodic text, comes as overlapping
-    repeats. Nested repeats are all listed, so many near copies make a large result;
-    ``remove_repeats`` keeps them as intervals instead. Odd rows are treated as there.
+    the document's id and a byte ``start``. Repeats never cross documents, and the result does
+    not depend on ``sheet_bytes``. Nested repeats are all listed, so many near copies make a large
+    result, and a stretch of n periods has about n * n / 2 occurrences; ``remove_repeats`` keeps
+    them as intervals instead. Odd rows are treated as there.
     """
 
     def occurrences(segments: list[Segment]) -> Iterator[tuple]:
@@ -67,12 +72,23 @@ def maximal_repeats(
                 yield from ((member.digest, name, length, total, offset) for member in members)
 
     columns = "repeat_id string, length bigint, occurrences bigint, offset bigint"
+    start = F.expr("explode(transform(positions, position -> position - offset)) AS start")
+    texts, whole = _keyed_texts(docs, id_column, text_column), []
+    winnower, reach = Winnower(min_length, sheet_bytes), max(min_length, sheet_bytes)
     with _workspace(docs.sparkSession) as scratch:
-        texts = _keyed_texts(docs, id_column, text_column)
-        found = _search(texts, Winnower(min_length, sheet_bytes), occurrences, columns, scratch)
-        start = F.expr("explode(transform(positions, position -> position - offset)) AS start")
-        owner = F.col("key.id").alias(id_column)
-        return materialize(found.select("repeat_id", "length", "occurrences", owner, start))
+        placed = _place(texts, winnower, partial(winnower.segments_up_to, reach), scratch)
+        while True:
+            found = _search(placed, min_length, occurrences, columns, scratch)
+            ended = F.expr(f"length - offset < {reach} AS ended")
+            found = materialize(found.select(*_REPEAT, "key", start, ended))
+            whole.append(found.where("ended"))
+            unfinished = found.where("NOT ended")
+            if unfinished.isEmpty():
+                break
+            reach *= 2
+            placed = _place_longer(texts, unfinished, reach, scratch)
+    owner = F.col("key.id").alias(id_column)
+    return reduce(DataFrame.unionByName, whole).select(*_REPEAT, owner, "start")
 
 
 def remove_repeats(
@@ -106,7 +122,8 @@ def remove_repeats(
     texts = _keyed_texts(docs, id_column, text_column)
     with _workspace(docs.sparkSession) as scratch:
         winnower = Winnower(min_length, sheet_bytes)
-        found = _search(texts, winnower, extents, "back int, forth int", scratch)
+        placed = _place(texts, winnower, winnower.segments_by_sheet, scratch)
+        found = _search(placed, min_length, extents, "back int, forth int", scratch)
         ranges = F.collect_set(F.struct("positions", "back", "forth")).alias("ranges")
         covered = materialize(found.groupBy("key").agg(ranges))
     marked = texts.join(covered.hint("merge"), "key", "left")
@@ -132,31 +149,55 @@ def _workspace(spark: SparkSession) -> Iterator[Scratch]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _search(
+def _place(
     texts: DataFrame,
     winnower: Winnower,
-    report: Callable[[list[Segment]], Iterable[tuple]],
-    columns: str,
+    segments: Callable[[bytes, set[int], set[int]], Iterable[tuple[int, Segment, list[int]]]],
     scratch: Scratch,
 ) -> DataFrame:
-    """What ``report`` says of each segment's digest, with each ``key`` and its ``positions``."""
+    """The ``segments`` of each text with shared anchors, in the buckets of their anchors."""
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, text, shared, diverse in rows:
-            shared, diverse = set(shared), set(diverse)
-            for runs in winnower.sheets(text):
-                places = runs.segments(text, winnower.window, shared, diverse)
-                for (anchor, segment), positions in places.items():
-                    yield key, positions, anchor, "pivot", *segment[:4]
+            for anchor, segment, positions in segments(text, set(shared), set(diverse)):
+                yield key, positions, anchor, "pivot", *segment[:4]
+
+    texts = texts.where(F.length("text") >= winnower.window)
+    candidates = texts.join(_shared_anchors(texts, winnower, scratch).hint("merge"), "key")
+    return scratch.save(_map_rows(candidates, cut, _PLACED))
+
+
+def _place_longer(texts: DataFrame, found: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
+    """Up to ``reach`` bytes from the start of each occurrence, in one bucket per repeat.
+
+    Whatever begins with a repeat occurs only where that does, so a bucket misses no occurrence.
+    """
+
+    def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for key, text, places in rows:
+            for bucket, start in (place.values() for place in places):
+                after, before = text[start : start + reach], text[max(start - 1, 0) : start]
+                yield key, [start], bucket, "pivot", after, before, 0, 0
+
+    places = F.collect_set(F.struct(F.xxhash64("repeat_id").alias("bucket"), "start"))
+    by_text = found.groupBy("key").agg(places.alias("places"))
+    return scratch.save(_map_rows(texts.join(by_text.hint("merge"), "key"), cut, _PLACED))
+
+
+def _search(
+    placed: DataFrame,
+    min_length: int,
+    report: Callable[[list[Segment]], Iterable[tuple]],
+    columns: str,
+    scratch: Scratch,
+) -> DataFrame:
+    """What ``report`` says of each segment's digest, with each ``key`` and its ``positions``."""
 
     def scan(rows: Iterable[tuple]) -> Iterator[tuple]:
         for _, bucket in groupby(rows, itemgetter(1)):
             yield from report([Segment(*fields, digest) for digest, _, *fields in bucket])
 
-    texts = texts.where(F.length("text") >= winnower.window)
-    candidates = texts.join(_shared_anchors(texts, winnower, scratch).hint("merge"), "key")
-    placed = scratch.save(_map_rows(candidates, cut, _PLACED))
-    placed = _split_crowded_buckets(placed, winnower.window, scratch)
+    placed = _split_crowded_buckets(placed, min_length, scratch)
     fields = "concat_ws(' ', bucket, nearest, farthest, length(before), '')"
     digest = F.unhex(F.sha2(F.concat(F.expr(fields).cast("binary"), "before", "after"), 256))
     placed = placed.withColumn("digest", digest)

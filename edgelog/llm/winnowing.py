@@ -24,7 +24,7 @@ class Runs(NamedTuple):
 
     The windows of a run start from ``first`` up to but excluding ``stop``. ``context`` hashes the
     bytes from just before the first window to the anchor. A run that ``opens`` has no context:
-    it begins the text, a sheet or a period, and no repeat is followed across its start.
+    it begins the text, a sheet or a period, and ``segments`` follows no repeat across its start.
     """
 
     first: np.ndarray
@@ -69,6 +69,31 @@ class Winnower:
         for start in range(0, len(text) - self.window + 1, self.sheet_bytes):
             yield self._runs(data[start : start + self.sheet_bytes + self.window - 1], start)
 
+    def segments_by_sheet(
+        self, text: bytes, shared: set[int], diverse: set[int]
+    ) -> Iterator[tuple[int, Segment, list[int]]]:
+        """Anchors, segments and their positions. The segments end with their sheet or period."""
+        for runs in self.sheets(text):
+            places = runs.segments(text, self.window, shared, diverse)
+            yield from ((*place, positions) for place, positions in places.items())
+
+    def segments_up_to(
+        self, reach: int, text: bytes, shared: set[int], diverse: set[int]
+    ) -> Iterator[tuple[int, Segment, list[int]]]:
+        """Like ``segments_by_sheet``, but across sheets and periods, for up to ``reach`` bytes.
+
+        The reach counts from the anchor, so equal suffixes end alike wherever they stand.
+        """
+        end = None
+        for runs in reversed(list(self.sheets(text))):
+            for first, stop, position, anchor in zip(*(part[::-1].tolist() for part in runs[:4])):
+                end = (end or stop - 1 + self.window) if anchor in shared else None
+                if anchor in diverse:
+                    after = text[position : min(end, position + reach)]
+                    before = text[max(first - 1, 0) : position][::-1]
+                    segment = Segment(after, before, position - stop + 1, position - first)
+                    yield anchor, segment, [position]
+
     def _runs(self, sheet: np.ndarray, start: int) -> Runs:
         hashes = self._hash.windows(sheet, self._anchor_bytes)
         ranks = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)

@@ -66,6 +66,15 @@ def all_maximal_repeats(texts: list[bytes], length: int) -> set[tuple]:
     }
 
 
+def listed_repeats(spark, rows: list[tuple], **options) -> list[tuple]:
+    """The length and the sorted occurrences of each repeat that is found."""
+    groups, found = defaultdict(list), repeats.maximal_repeats(documents(spark, rows), **options)
+    for name, length, occurrences, doc_id, start in tuples(found):
+        groups[name, length, occurrences].append((doc_id, start))
+    assert all(occurrences == len(own) for (*_, occurrences), own in groups.items())
+    return sorted((length, sorted(own)) for (_, length, _), own in groups.items())
+
+
 def test_sample_documents(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     expected = [
@@ -112,6 +121,26 @@ def test_groups_hold_all_occurrences_also_when_buckets_are_split(spark, monkeypa
     assert {(length, frozenset(own)) for (_, length, _), own in groups.items()} == expected
 
 
+def test_repeats_are_whole_across_sheet_marks(spark):
+    start, twice = repeats.SHEET_BYTES - 1_000, (4, prose("twice", 5_000))
+    lead = prose("lead", 9_000, "g h i j k l")[:start]
+    rows = [(1, f"{lead}{PASSAGE}!"), (2, f"<{PASSAGE}>"), (3, PASSAGE), twice, twice]
+    assert len(twice[1].encode()) > repeats.SHEET_BYTES
+    assert listed_repeats(spark, rows) == [
+        (2_000, [(1, start), (2, 1), (3, 0)]),
+        (len(twice[1].encode()), [(4, 0), (4, 0)]),
+    ]
+
+
+def test_nested_and_periodic_repeats_longer_than_a_sheet_are_whole(spark):
+    shared = prose("shared", 8)
+    texts = [f"{prose(n, n % 4)}{shared[n % 3 : len(shared) - 5 * n]}" for n in range(8)]
+    texts += [shared, "x" * 50, "ab" * 25, f"({'ab' * 12}){'x' * 20}"]
+    expected = all_maximal_repeats([text.encode() for text in texts], 6)
+    found = listed_repeats(spark, list(enumerate(texts)), min_length=6, sheet_bytes=20)
+    assert found == sorted((length, sorted(own)) for length, own in expected)
+
+
 def test_no_documents(spark):
     assert tuples(repeats.remove_repeats(documents(spark, []))) == []
 
