@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgelog.functions.clock import utc_date
 from edgelog.functions.http import total
-from edgelog.operators.joins import Lookup, fits_broadcast, lookup, sized_for_joining
+from edgelog.operators.joins import Lookup, fits_broadcast, lookup, sized_for_joining, split_lookup
 from edgelog.site import NOT_FOUND, Site
 from edgelog.sources.tables import read_table
 from edgelog.storage.scratch import materialize
@@ -92,8 +92,8 @@ class Star:
         return self.paths.where(self.site.is_scan_target())
 
     def join(self, facts: DataFrame, *lookups: Lookup) -> DataFrame:
-        """Join lookups to facts without letting a hot key overload a task."""
-        return lookup(facts, *lookups, spread_by=["id"])
+        """Join lookups to facts without shuffling them all, or letting a hot key fill a task."""
+        return split_lookup(facts, *lookups, spread_by=["id"])
 
     def clean(self, facts: DataFrame, *lookups: Lookup) -> DataFrame:
         """Keep facts with a status other than 404 and a genuine agent, then join lookups."""

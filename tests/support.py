@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgelog.operators import joins
 from edgelog.plans.sql import expand
 from edgelog.schema import SCHEMAS, column_types
+from edgelog.storage.scratch import Scratch
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -170,6 +171,33 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that all its shuffles write."""
+
+    def below(plan) -> int:
+        children, written = plan.children(), plan.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return below(plan)
+
+
+@contextmanager
+def saves_measured_by(measure):
+    """Gather ``measure(rows)`` for every intermediate table, just before it is saved."""
+    found, save = [], Scratch.save
+
+    def measure_and_save(scratch: Scratch, result: DataFrame) -> DataFrame:
+        found.append(measure(result))
+        return save(scratch, result)
+
+    with patch.object(Scratch, "save", measure_and_save):
+        yield found
+
+
 @contextmanager
 def routes_for_huge_tables(spark: SparkSession):
     """Treat small tables like huge ones: no broadcasts, many tasks, and hot keys salted."""
