@@ -58,22 +58,25 @@ def decode_line_files(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     return decode_entries(texts).withColumn("error", F.expr("IF(position IS NULL, NULL, error)"))
 
 
-def decode_objects(objects: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def decode_objects(
+    objects: DataFrame, block_chars: int = BLOCK_CHARS, all_small: bool = False
+) -> DataFrame:
     """Decode gzipped objects, whose entries may share or span lines, for ``screening``.
 
     Gzip cannot be split, so one task inflates each object. The blocks are then dealt out again,
-    because decoding costs many times more than inflating.
+    because decoding costs many times more than inflating. Objects known to be ``all_small`` are
+    decoded where they are inflated, which saves shuffling their text.
     """
     block = ["object_name", "block"]
-    texts = (
-        spread(unpack(objects, entry_end, block_chars), *block, size=packed_bytes(objects))
-        .withColumn("text", F.regexp_replace("text", _TRAILING_COMMA_ON_ANY_LINE, "}"))
-        .selectExpr(
-            *block,
-            "delivered_at",
-            "fault",
-            f"posexplode_outer({split_objects('text')}) AS (position, text)",
-        )
+    blocks = unpack(objects, entry_end, block_chars)
+    if not all_small:
+        blocks = spread(blocks, *block, size=packed_bytes(objects))
+    blocks = blocks.withColumn("text", F.regexp_replace("text", _TRAILING_COMMA_ON_ANY_LINE, "}"))
+    texts = blocks.selectExpr(
+        *block,
+        "delivered_at",
+        "fault",
+        f"posexplode_outer({split_objects('text')}) AS (position, text)",
     )
     error = F.expr("IF(position IS NULL, fault, error)")
     return decode_entries(texts).withColumn("error", error).drop("fault")

@@ -62,8 +62,11 @@ class Screened:
         return self.objects.where("NOT accepted")
 
 
-def screen(decoded: DataFrame, scratch: Scratch) -> Screened:
-    """Judge every object, decoding it only once."""
+def screen(decoded: DataFrame, scratch: Scratch, numbered: bool = True) -> Screened:
+    """Judge every object, decoding it only once.
+
+    Only ``numbered`` entries have an ``entry_no``, whose join Spark runs even if nobody reads it.
+    """
     decoded = scratch.save(decoded)
     blocks, counts = scratch.save_and_measure(
         _judge_blocks(decoded), continued=F.expr("count_if(offset > 0)"), **_outcome_counts()
@@ -73,13 +76,15 @@ def screen(decoded: DataFrame, scratch: Scratch) -> Screened:
     lookups, entry_no = [], "bigint(position)"
     if counts["errors"]:
         lookups.append(Lookup(blocks.where("NOT accepted").select(key), "block_key", "anti"))
-    if counts.pop("continued"):
+    if counts.pop("continued") and numbered:
         lookups.append(Lookup(blocks.where("offset > 0").select(key, "offset"), "block_key"))
         entry_no = "coalesce(offset, 0) + position"
     entries = decoded.where("position IS NOT NULL").select("*", key)
     entries = lookup(entries, *lookups, spread_by=["position"]).selectExpr(
         "object_name", f"{entry_no} AS entry_no", "delivered_at", *ENTRY_COLUMNS
     )
+    if not numbered:
+        entries = entries.drop("entry_no")
     return Screened(_verdicts(blocks), entries, Outcome(**counts))
 
 

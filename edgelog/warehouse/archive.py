@@ -5,6 +5,7 @@ independent one, in the CDN's own format: gzipped, one entry per line, one folde
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from edgelog.functions.timestamps import STORABLE_EPOCHS
 from edgelog.ingest.decode import decode_objects
 from edgelog.ingest.entry import COLUMN_OF_KEY, NUMBERS
 from edgelog.ingest.screening import screen
-from edgelog.operators.joins import Lookup
+from edgelog.operators.joins import Lookup, find_hot_keys, fits_broadcast, salted_join
 from edgelog.schema import ENTRY_COLUMNS, MAX_ASN
 from edgelog.sources.landing import read_landing
 from edgelog.storage.parallel import run_together
@@ -55,31 +56,63 @@ def export_archive(star: Star, folder: str) -> Archive:
     with Scratch(spark) as scratch:
         addresses = with_address(star.addresses.withColumnRenamed("address", "stored"), "stored")
         texts = (scratch.save(addresses.drop("stored")), star.paths, star.referers, star.agents)
-        spelled_out = star.join(star.facts, *(Lookup(table, table.columns[0]) for table in texts))
-        entries = spelled_out.drop("client_ip").withColumnsRenamed(
-            {"address": "client_ip", "status": "response_status", "time": "request_start_time"}
-        )
-        judged, seen = scratch.save_and_measure(
-            entries.select("id", "date", *ENTRY_COLUMNS, _first_fault().alias("reason")),
-            set_aside=F.count("reason"),
-        )
-        lines = judged.where("reason IS NULL").hint("rebalance", "date").select("date", _line())
-        faults = judged.where("reason IS NOT NULL").select("id", "reason")
+        entries = _judged(_spelled_out(star, *texts)).where("reason IS NULL")
+        # A client's entries have much in common, so they pack better side by side.
+        lines = entries.sortWithinPartitions("date", "client_ip").select("date", _line())
         objects = lines.write.options(maxRecordsPerFile=ENTRIES_PER_OBJECT, **_ONLY_OBJECTS)
         *_, requests = run_together(
             spark,
             lambda: objects.partitionBy("date").text(landing, compression="gzip"),
-            lambda: faults.write.parquet(set_aside),
+            lambda: _faults(star, texts, scratch).write.parquet(set_aside),
             star.facts.count,
         )
         written = read_landing(spark, landing, scratch).where("endswith(object_name, '.gz')")
-        loaded = screen(decode_objects(written), Scratch(spark))
-    if loaded.outcome.errors or loaded.outcome.entries + seen["set_aside"] != requests:
-        raise IncompleteArchiveError(f"{requests} requests, but {seen} and {loaded.outcome}")
+        loaded = screen(decode_objects(written, all_small=True), Scratch(spark), numbered=False)
     left_out = spark.read.schema("id bigint, reason string").parquet(set_aside)
+    faults = left_out.count()
+    if loaded.outcome.errors or loaded.outcome.entries + faults != requests:
+        found = f"{faults} set aside and {loaded.outcome}"
+        raise IncompleteArchiveError(f"{requests} requests, but {found}")
     return Archive(landing, loaded.entries.select(*ENTRY_COLUMNS), left_out)
 
 
+def _spelled_out(star: Star, addresses: DataFrame, *texts: DataFrame) -> DataFrame:
+    """Facts with their texts, dealt out to the writing tasks by the one shuffle that all take.
+
+    That shuffle is by date if it can be. Addresses that are too many to broadcast need one by
+    client, and each of its tasks then writes its own objects for every date.
+    """
+    rows = star.join(star.facts, *(Lookup(table, table.columns[0]) for table in texts))
+    if fits_broadcast(addresses):
+        return rows.join(F.broadcast(addresses), "client_ip", "left").hint("rebalance", "date")
+    hot = find_hot_keys(star.facts, ["client_ip"])["client_ip"]
+    return salted_join(rows, Lookup(addresses.hint("merge"), "client_ip"), hot, spread_by=["id"])
+
+
+def _faults(star: Star, texts: tuple[DataFrame, ...], scratch: Scratch) -> DataFrame:
+    """The ``id`` and ``reason`` of the requests to set aside, found without spelling any out."""
+
+    def unresolved(table: DataFrame) -> Lookup:
+        key, text = table.columns
+        known = table.where(F.isnotnull(text)).select(key).hint("merge")
+        keys = scratch.save(star.facts.select(key).distinct().join(known, key, "anti"))
+        return Lookup(keys.withColumn(f"no_{text}", F.lit(True)), key)
+
+    lookups = run_together(scratch.spark, *(partial(unresolved, table) for table in texts))
+    # Any text is valid, so an id that resolves can stand in for it.
+    columns = (table.columns for table in texts)
+    resolved = {text: F.when(F.isnull(f"no_{text}"), F.col(key)) for key, text in columns}
+    judged = _judged(star.join(star.facts, *lookups).withColumns(resolved))
+    return judged.where("reason IS NOT NULL").select("id", "reason")
+
+
+def _judged(spelled_out: DataFrame) -> DataFrame:
+    entries = spelled_out.drop("client_ip").withColumnsRenamed(
+        {"address": "client_ip", "status": "response_status", "time": "request_start_time"}
+    )
+    return entries.select("id", "date", *ENTRY_COLUMNS, _first_fault().alias("reason"))
+
+
 def _first_fault() -> Column:
     time = "request_start_time"
     valid = {column: f"{column} IS NOT NULL" for column in ENTRY_COLUMNS}

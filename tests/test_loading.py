@@ -31,9 +31,11 @@ from tests.support import (
     entry_row,
     frame,
     log_line,
+    physical_plan,
     query,
     read_rows,
     rows,
+    saves_measured_by,
     tuples,
     write_tables,
 )
@@ -300,3 +302,14 @@ def test_an_archive_loads_as_the_requests_that_were_not_set_aside(spark, folder,
     for file in filter(Path.is_file, Path(archive.landing).rglob("*")):
         entries = brute.object_entries(file.read_bytes())
         assert len({entry["request_start_time"].date() for entry in entries}) == 1
+
+
+def test_a_huge_archive_is_saved_once_and_read_back_unshuffled(spark, odd, as_if_huge, tmp_path):
+    with saves_measured_by(lambda saved: (saved.columns, physical_plan(saved))) as saves:
+        archive = export_archive(Star.from_export(spark, odd, SITE), str(tmp_path))
+    expected = exportable_entries(odd)
+    assert_same(archive.entries, expected)
+    assert len(dict(tuples(archive.set_aside))) + len(expected) == len(read_rows(odd, "requests"))
+    (decoding,) = (plan for columns, plan in saves if "user_agent" in columns)
+    assert "Exchange" not in decoding.partition("MapInArrow")[0]
+    assert "Exchange" not in physical_plan(archive.entries)
