@@ -61,3 +61,7 @@ def test_a_split_lookup_is_a_plain_join_on_null_unmatched_and_repeated_keys(spar
 
 def test_probes_are_dropped_without_shuffling_all_requests(spark, long_tail):
     assert_same_rows_with_few_shuffled(spark, reports.drop_probes, long_tail)
+
+
+def test_requests_are_spelled_out_without_shuffling_them_all(spark, long_tail):
+    assert_same_rows_with_few_shuffled(spark, reports.denormalize_requests, long_tail)
