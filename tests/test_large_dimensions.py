@@ -65,3 +65,7 @@ def test_probes_are_dropped_without_shuffling_all_requests(spark, long_tail):
 
 def test_requests_are_spelled_out_without_shuffling_them_all(spark, long_tail):
     assert_same_rows_with_few_shuffled(spark, reports.denormalize_requests, long_tail)
+
+
+def test_spam_is_dropped_without_shuffling_all_requests(spark, long_tail):
+    assert_same_rows_with_few_shuffled(spark, reports.drop_spam, long_tail)
