@@ -9,7 +9,7 @@ import pytest
 
 from edgelog.operators import graphs
 from edgelog.plans import analytics
-from tests.support import query, rows, tuples
+from tests.support import query, rows, saves_measured_by, settings, shuffled_rows, tuples
 
 
 def clicks(folder: str) -> list[tuple]:
@@ -84,6 +84,31 @@ def test_label_propagation_separates_loosely_linked_cliques(spark):
     assert len({label for _, label in labels}) == 4
 
 
+@pytest.fixture(scope="module")
+def topics(spark):
+    """A made-up graph of twelve linked cliques, and the labels that polling all nodes gives it."""
+    chance = random.Random(0)
+    cliques = [[f"/{topic}/{page}/" for page in range(12)] for topic in range(12)]
+    pairs = [pair for clique in cliques for pair in combinations(clique, 2)]
+    pairs += pairwise(clique[0] for clique in cliques)
+    edges = [(*pair, chance.randint(2, 3)) for pair in pairs]
+    edges = spark.createDataFrame(edges, "src string, dst string, weight bigint")
+    return edges, tuples(graphs.label_propagation(edges))
+
+
+def test_label_propagation_stops_shuffling_the_edges_of_settled_nodes(spark, topics):
+    edges, expected = topics
+    only_nodes_fit = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with settings(spark, only_nodes_fit), saves_measured_by(shuffled_rows) as shuffled:
+        assert tuples(graphs.label_propagation(edges)) == expected
+    assert sum(shuffled[-2:]) < len(expected)
+
+
+def test_label_propagation_finds_the_same_labels_without_broadcasts(topics, as_if_huge):
+    edges, expected = topics
+    assert tuples(graphs.label_propagation(edges)) == expected
+
+
 def test_article_communities_are_modular(spark, sample):
     articles = {row["url_path"]: row for row in rows(analytics.article_communities(spark, sample))}
     community = {path: row["community"] for path, row in articles.items()}
