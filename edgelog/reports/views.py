@@ -131,6 +131,7 @@ def profile_views(star: Star, as_of: datetime) -> DataFrame:
 
     The views are nested, so one scan of the widest is enough. Each row is tagged with the number
     of views that it is in, and the counts fan out to the views only after they are summed up.
+    A text is in as many views as its deepest request, so it is shuffled just once.
     """
     spark, names = star.facts.sparkSession, register_views(star, as_of, salted=True)
     depth = F.lit(0)
@@ -138,21 +139,21 @@ def profile_views(star: Star, as_of: datetime) -> DataFrame:
         depth = F.when(condition, depth + 1).otherwise(0)
     statement = """
         WITH texts AS (
-            SELECT date, kind, text, depth, count(*) AS requests
+            SELECT date, kind, text, max(depth) AS depth, count_if(kind = 3) AS requests
             FROM {tagged}
-            LATERAL VIEW stack(3, 0, url_path, 1, referer, 2, asn_name) AS kind, text
-            GROUP BY ALL
+            LATERAL VIEW stack(4, 0, url_path, 1, referer, 2, asn_name, 3, string(depth))
+                AS kind, text
+            GROUP BY date, kind, text
         ), depths AS (
-            SELECT date, kind, depth, sum(requests) AS requests,
-                   count(IF(deepest, text, NULL)) AS texts
-            FROM (SELECT *, depth = max(depth) OVER (PARTITION BY date, kind, text) AS deepest
-                  FROM texts)
+            SELECT date, depth, sum(requests) AS requests,
+                   count(text) FILTER (WHERE kind = 0) AS paths,
+                   count(text) FILTER (WHERE kind = 1) AS referers,
+                   count(text) FILTER (WHERE kind = 2) AS asn_names
+            FROM texts
             GROUP BY ALL
         )
-        SELECT view_name, date, sum(requests) FILTER (WHERE kind = 0) AS requests,
-               sum(texts) FILTER (WHERE kind = 0) AS paths,
-               sum(texts) FILTER (WHERE kind = 1) AS referers,
-               sum(texts) FILTER (WHERE kind = 2) AS asn_names
+        SELECT view_name, date, sum(requests) AS requests, sum(paths) AS paths,
+               sum(referers) AS referers, sum(asn_names) AS asn_names
         FROM depths
         LATERAL VIEW explode(slice(split({names}, ' '), 1, depth)) AS view_name
         GROUP BY ALL"""

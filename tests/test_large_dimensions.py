@@ -69,3 +69,7 @@ def test_requests_are_spelled_out_without_shuffling_them_all(spark, long_tail):
 
 def test_spam_is_dropped_without_shuffling_all_requests(spark, long_tail):
     assert_same_rows_with_few_shuffled(spark, reports.drop_spam, long_tail)
+
+
+def test_views_are_profiled_without_shuffling_all_requests(spark, long_tail):
+    assert_same_rows_with_few_shuffled(spark, reports.register_views, long_tail)
