@@ -1,14 +1,18 @@
 """Dimensions that are too large to broadcast give the same rows, and few are shuffled."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from edgelog.operators.joins import Lookup, split_lookup
+from edgelog.operators import joins
+from edgelog.operators.joins import Lookup, fits_broadcast, split_lookup
 from edgelog.plans import reports
+from edgelog.sources.tables import read_table, table_path
 from tests.support import ENTRY, settings, shuffled_rows, tuples, write_tables
 
 REQUESTS = 20_000
 TEXTS = 500
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+DEFAULT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +37,37 @@ def long_tail(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def many_referers(spark, long_tail, tmp_path_factory) -> str:
+    """A million made-up requests, which outweigh their 14 MB of evenly used referers."""
+    folder = str(tmp_path_factory.mktemp("many_referers"))
+    names = ("requests", "paths", "user_agents", "autonomous_systems")
+    tables = {name: read_table(spark, long_tail, name) for name in names}
+    varied = {
+        "id": F.expr(f"copy * {REQUESTS} + id"),
+        "referer": F.expr("pmod(xxhash64(copy, id), 101000)"),
+        "client_ip": F.expr("xxhash64(id, copy)"),
+        "response_bytes": F.expr("abs(xxhash64(id, copy, 1))"),
+    }
+    copies = spark.range(50).toDF("copy")
+    tables["requests"] = tables["requests"].crossJoin(copies).withColumns(varied).drop("copy")
+    referer = "rpad('https://' || id || '.example/', 110, 'x') AS referer"
+    tables["referers"] = spark.range(100_000).selectExpr("id", referer)
+    for name, table in tables.items():
+        table.write.parquet(table_path(folder, name))
+    return folder
+
+
+def assert_same_rows_with_none_shuffled(spark, plan, folder: str) -> None:
+    digest = F.count("*"), F.sum(F.hash("*"))
+    expected = plan(spark, folder).agg(*digest).first()
+    with settings(spark, DEFAULT_BROADCASTS):
+        assert not fits_broadcast(read_table(spark, folder, "referers"))
+        result = plan(spark, folder)
+        assert result.agg(*digest).first() == expected
+        assert shuffled_rows(result) == 0
+
+
 def assert_same_rows_with_few_shuffled(spark, plan, folder: str) -> None:
     expected = tuples(plan(spark, folder))
     with settings(spark, SMALL_BROADCASTS):
@@ -73,3 +108,25 @@ def test_spam_is_dropped_without_shuffling_all_requests(spark, long_tail):
 
 def test_views_are_profiled_without_shuffling_all_requests(spark, long_tail):
     assert_same_rows_with_few_shuffled(spark, reports.register_views, long_tail)
+
+
+def test_no_request_is_shuffled_while_its_texts_fit_in_memory(spark, many_referers):
+    assert_same_rows_with_none_shuffled(spark, reports.denormalize_requests, many_referers)
+
+
+def test_less_memory_shuffles_more_requests_and_gives_the_same_rows(spark, long_tail, monkeypatch):
+    expected, shuffled = tuples(reports.denormalize_requests(spark, long_tail)), []
+    for memory in (0, 100_000):
+        monkeypatch.setattr(joins, "broadcast_memory", lambda rows, memory=memory: memory)
+        with settings(spark, SMALL_BROADCASTS):
+            result = reports.denormalize_requests(spark, long_tail)
+            assert tuples(result) == expected
+            shuffled.append(shuffled_rows(result))
+    assert shuffled[0] > shuffled[1] > 0
+
+
+def test_a_lowered_broadcast_limit_is_not_exceeded(spark):
+    with settings(spark, SMALL_BROADCASTS):
+        assert joins.broadcast_memory(spark.range(1)) == 0
+    with settings(spark, DEFAULT_BROADCASTS):
+        assert 0 < joins.broadcast_memory(spark.range(1)) <= joins.MAX_BROADCAST_BYTES
