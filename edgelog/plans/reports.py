@@ -26,22 +26,21 @@ def drop_probes(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_spam(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean request, with all view columns."""
-    return views.drop_spam(drop_probes(spark, folder), SITE)
+    tables = star(spark, folder)
+    return views.denormalize_clean(tables, tables.facts)
 
 
 def clean_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean request, with just its status, time, path and agent."""
     tables = star(spark, folder)
-    requests = views.denormalize(tables, tables.facts, ["user_agent", "url_path"])
-    clean = views.drop_spam(views.drop_probes(requests, SITE), SITE)
+    clean = views.denormalize_clean(tables, tables.facts, ["user_agent", "url_path"])
     return clean.select("id", "status", "time", "url_path", "user_agent")
 
 
 def recent_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's clean requests, with all view columns."""
     tables = star(spark, folder)
-    requests = views.denormalize(tables, views.recent(tables.facts, AS_OF))
-    return views.drop_spam(views.drop_probes(requests, SITE), SITE)
+    return views.denormalize_clean(tables, views.recent(tables.facts, AS_OF))
 
 
 def recent_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,16 @@ def drop_spam(requests: DataFrame, site: Site) -> DataFrame:
     return requests.where(_is_no_spam(site))
 
 
+def denormalize_clean(star: Star, facts: DataFrame, texts: Sequence[str] = TEXTS) -> DataFrame:
+    """The rows of ``denormalize`` that are neither probes nor spam.
+
+    404s go first. Otherwise, of a dimension that is only partly broadcast, their texts would take
+    the room of those that the result needs.
+    """
+    requests = denormalize(star, facts.where(F.col("status") != NOT_FOUND), texts)
+    return drop_spam(drop_probes(requests, star.site), star.site)
+
+
 def _is_no_spam(site: Site) -> Column:
     return (F.col("status") != NOT_FOUND) & ~site.is_spoofed()
 

@@ -130,3 +130,27 @@ def test_a_lowered_broadcast_limit_is_not_exceeded(spark):
         assert joins.broadcast_memory(spark.range(1)) == 0
     with settings(spark, DEFAULT_BROADCASTS):
         assert 0 < joins.broadcast_memory(spark.range(1)) <= joins.MAX_BROADCAST_BYTES
+
+
+def test_no_clean_request_is_shuffled_while_its_texts_fit_in_memory(spark, many_referers):
+    assert_same_rows_with_none_shuffled(spark, reports.drop_spam, many_referers)
+
+
+def test_missing_pages_do_not_push_clean_ones_out_of_the_broadcast(spark, tmp_path):
+    # Made-up traffic: one request in forty reads one of ten pages, and all others are 404s.
+    def request(number: int) -> dict:
+        path, status = (10 + number % 97, 404) if number % 40 else (number // 40 % 10, 200)
+        ids = {"id": number, "client_ip": 1, "url_path": path, "referer": 1, "user_agent": 1}
+        return ENTRY | ids | {"response_status": status}
+
+    folder = write_tables(
+        tmp_path,
+        requests=[request(number) for number in range(2 * REQUESTS)],
+        paths=[{"id": key, "path": f"/writing/{key}/"} for key in range(TEXTS)],
+        user_agents=[{"id": 1, "user_agent": "Browser/1"}],
+    )
+    expected = [(number, f"/writing/{number // 40 % 10}/") for number in range(0, 2 * REQUESTS, 40)]
+    with settings(spark, SMALL_BROADCASTS):
+        result = reports.drop_spam(spark, folder)
+        assert tuples(result, "id", "url_path") == expected
+        assert shuffled_rows(result) <= TEXTS
